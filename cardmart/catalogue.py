@@ -1,0 +1,40 @@
+"""All queries by name, for the command line and the tests."""
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+SUBJECTS = (
+    "plans.ingest",
+    "plans.modelling",
+    "plans.audit",
+    "plans.quality",
+    "plans.risk",
+    "plans.market",
+    "plans.identity",
+    "plans.maintenance",
+    "streaming",
+    "plans.learning",
+    "plans.steps",
+)
+
+Query = Callable[..., DataFrame]
+
+
+def queries_of(subject: str) -> dict[str, Query]:
+    """The public functions of a subject's ``queries`` module, in the order they are written."""
+    module = import_module(f"cardmart.{subject}.queries")
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query, each a function of ``(spark, data_dir)`` and optional parameters."""
+    return {name: query for subject in SUBJECTS for name, query in queries_of(subject).items()}
