@@ -84,15 +84,15 @@ def _range_offsets(ranged: DataFrame) -> DataFrame:
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    same_value = F.lag("_value").over(in_order).eqNullSafe(F.col("_first_value"))
     ends = ranged.where("_is_last").withColumns(
         {
             "_rows_before": F.coalesce(F.sum("_row").over(earlier), F.lit(0)),
             "_total_before": F.sum("_total").over(earlier),
-            "_continues_tie": F.lag("_range").over(in_order).isNotNull() & same_value,
+            "_value_before": F.lag("_value").over(in_order),
         }
     )
-    continues_tie = F.col("_continues_tie")
+    follows_a_range = F.col("_rows_before") > 0
+    continues_tie = follows_a_range & F.equal_null("_value_before", "_first_value")
     last_value_is_new = ~continues_tie | (F.col("_rank") > 1)
     rank_of_last_value = F.when(last_value_is_new, F.col("_rows_before") + F.col("_rank"))
     values_before = F.sum("_dense_rank").over(earlier) - F.count_if(continues_tie).over(so_far)
@@ -103,7 +103,7 @@ def _range_offsets(ranged: DataFrame) -> DataFrame:
         "_total_before",
         values_before.alias("_values_before"),
         F.when(continues_tie, F.max(rank_of_last_value).over(earlier)).alias("_continued_rank"),
-    ).where(F.col("_rows_before") > 0)
+    ).where(follows_a_range)
 
 
 def number_distinct(rows: DataFrame, label: str, key: str, start: int = 1) -> DataFrame:

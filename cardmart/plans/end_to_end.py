@@ -7,9 +7,9 @@ from cardmart import model
 from cardmart.functions.risk import BY_DESCRIPTION_TEXT, RiskAccounts
 from cardmart.plans.ingest.export_files import load_export
 from cardmart.plans.modelling.build import Download, build_star
-from cardmart.plans.modelling.fact import load_exceptions
+from cardmart.plans.modelling.fact import LOAD_EXCEPTIONS, load_exceptions
 from cardmart.plans.modelling.star import Star
-from cardmart.plans.risk.measures import measure_risk, rank_by_risk, risk_rows
+from cardmart.plans.risk.measures import keyed_accounts, measure_risk, rank_by_risk
 from cardmart.plans.risk.summaries import RISK_VIEW, risk_by_franchise
 from cardmart.sources.csv_files import STANDARD_EXPORT, ExportFormat
 from cardmart.sources.warehouse import Layers
@@ -34,10 +34,11 @@ def rank_export(
     layers = Layers(spark, output)
     raw = load_export(layers.raw, export_dir, layout)
     star = Star(build_star(layers.curated, Download(raw, institution_types)).read)
+    accounts = keyed_accounts(star, accounts)
     with layers.reports.change() as reports:
         reports.save_all(
             {
-                "load_exceptions": load_exceptions(raw),
+                LOAD_EXCEPTIONS: load_exceptions(raw),
                 RISK_VIEW: risk_by_franchise(star, accounts),
                 RISK_RANKING: _rank_every_name(star, accounts),
             }
@@ -46,7 +47,7 @@ def rank_export(
 
 
 def _rank_every_name(star: Star, accounts: RiskAccounts) -> DataFrame:
-    measured = measure_risk(risk_rows(star, accounts), ["id_nombre_identidad"], accounts)
+    measured = measure_risk(star.fact, ["id_nombre_identidad"], accounts)
     named = star.table(model.DIM_INSTITUTION).where(F.isnotnull("nombre_entidad"))
     every_name = named.join(measured, "id_nombre_identidad", "left").drop("id_nombre_identidad")
     return rank_by_risk(every_name)

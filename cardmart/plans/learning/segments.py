@@ -80,5 +80,7 @@ def _fit(weighted: DataFrame, count: int, mode: str, seed: int) -> tuple[KMeansM
         seed=seed,
         maxIter=100,
         tol=1e-3,
+        # The block solver fails when there are fewer distinct points than clusters.
+        solver="row",
     ).fit(weighted)
     return fit, [cluster for cluster, size in enumerate(fit.summary.clusterSizes) if size]

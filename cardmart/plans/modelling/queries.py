@@ -23,8 +23,6 @@ from cardmart.session import run_concurrently
 from cardmart.sources.tables import read_table
 from cardmart.sources.warehouse import Layers
 
-LOAD_EXCEPTIONS = "load_exceptions"
-
 
 def _download(spark: SparkSession, data_dir: str, table: str = "card_raw") -> Download:
     names = (table, "dim_institution_type", "dim_concept")
@@ -53,7 +51,7 @@ def build_star_v2(spark: SparkSession, data_dir: str, output: str | None = None)
         spark,
         [
             lambda: build_star(layers.curated, download),
-            lambda: layers.reports.save(LOAD_EXCEPTIONS, fact.load_exceptions(download.raw)),
+            lambda: layers.reports.save(fact.LOAD_EXCEPTIONS, fact.load_exceptions(download.raw)),
         ],
     )
     star = Star.in_warehouse(layers.curated)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from cardmart import model
 from cardmart.functions.risk import (
     BY_DESCRIPTION_KEY,
+    BY_DESCRIPTION_TEXT,
     OnZero,
     RiskAccounts,
     comparable_index,
     risk_index,
 )
-from cardmart.operators.joins import lookup
 from cardmart.operators.ranking import with_positions
 from cardmart.operators.selection import where_filled
 from cardmart.plans.modelling.star import Star
@@ -22,12 +22,19 @@ from cardmart.plans.modelling.star import Star
 MEASURES = ("portfolio", "impairment", "risk_index")
 
 
-def risk_rows(star: Star, accounts: RiskAccounts) -> DataFrame:
-    """The fact rows of the risk accounts, whether these are given by description key or by text."""
-    if accounts.selector in model.FACT_COLUMNS:
-        return star.fact.where(accounts.is_relevant())
-    descriptions = star.table(model.DIM_DESCRIPTION).where(accounts.is_relevant())
-    return lookup(star.fact, descriptions, "id_descripcion", "inner")
+def keyed_accounts(star: Star, accounts: RiskAccounts = BY_DESCRIPTION_TEXT) -> RiskAccounts:
+    """Translate accounts given by description text into this star's description keys.
+
+    Every build numbers its descriptions afresh, and a filter on keys reaches the fact's scan.
+    """
+    described = star.table(model.DIM_DESCRIPTION).where(accounts.is_relevant())
+    found = described.select(accounts.selector, "id_descripcion").collect()
+
+    def keys(wanted: tuple) -> tuple:
+        return tuple(sorted(key for value, key in found if value in wanted))
+
+    groups = (accounts.portfolio, accounts.arrears, accounts.write_offs)
+    return RiskAccounts("id_descripcion", *map(keys, groups), figure=accounts.figure)
 
 
 def measure_risk(
@@ -65,7 +72,7 @@ def rank_by_risk(
 
 def rank_institutions(star: Star, accounts: RiskAccounts = BY_DESCRIPTION_KEY) -> DataFrame:
     """Rank the listed institutions that have any portfolio or impairment rows."""
-    measured = measure_risk(risk_rows(star, accounts), ["id_nombre_identidad"], accounts)
+    measured = measure_risk(star.fact, ["id_nombre_identidad"], accounts)
     named = measured.join(star.table(model.DIM_INSTITUTION), "id_nombre_identidad")
     return rank_by_risk(named.select("id_nombre_identidad", "nombre_entidad", *MEASURES))
 

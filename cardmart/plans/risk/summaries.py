@@ -13,7 +13,7 @@ from cardmart.operators.joins import lookup
 from cardmart.operators.ranking import with_positions
 from cardmart.operators.selection import where_filled
 from cardmart.plans.modelling.star import Star
-from cardmart.plans.risk.measures import MEASURES, measure_risk, risk_rows
+from cardmart.plans.risk.measures import MEASURES, measure_risk
 
 RISK_VIEW = "indice_de_riesgo"
 
@@ -27,8 +27,7 @@ def risk_by_franchise(star: Star, accounts: RiskAccounts = BY_DESCRIPTION_KEY) -
         accounts.total_of(accounts.arrears).alias("arrears"),
         accounts.total_of(accounts.write_offs).alias("write_offs"),
     ]
-    rows = where_filled(risk_rows(star, accounts), *grain)
-    measured = measure_risk(rows, grain, accounts, also=parts)
+    measured = measure_risk(where_filled(star.fact, *grain), grain, accounts, also=parts)
     named = measured.join(star.table(model.DIM_INSTITUTION), "id_nombre_identidad")
     # One name per code, or a code filed under two names would show its figures twice.
     franchises = star.table(model.DIM_FRANCHISE).groupBy("cod_uca")

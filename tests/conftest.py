@@ -7,8 +7,8 @@ import pytest
 
 from cardmart.session import build_session
 from cardmart.sources.warehouse import Layers
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +33,22 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def data_dir(request, sample_data, awkward_dir) -> str:
+    """A realistic data folder, and then the awkward one."""
+    return str(sample_data / "sf0.01") if request.param == "sample" else awkward_dir
+
+
 @pytest.fixture
 def layers(spark, tmp_path) -> Layers:
     return Layers(spark, str(tmp_path / "mart"))

@@ -158,3 +158,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def edit_distance(one: str, other: str) -> int:
+    """The fewest insertions, deletions and replacements of code points between two texts."""
+    previous = list(range(len(other) + 1))
+    for row, letter in enumerate(one, start=1):
+        current = [row]
+        for diagonal, above, other_letter in zip(previous, previous[1:], other):
+            current.append(min(above + 1, current[-1] + 1, diagonal + (letter != other_letter)))
+        previous = current
+    return previous[-1]
+
+
+def files_under(folder: str) -> dict[Path, int]:
+    """Every file below a folder, with the time at which it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
