@@ -154,7 +154,8 @@ def _parser() -> argparse.ArgumentParser:
             metavar="DESCRIPTION",
         )
     add(_rehearse, common, export, mart)
-    add(_profile, common, mart).add_argument("--description", type=int, required=True, metavar="KEY")
+    profile = add(_profile, common, mart)
+    profile.add_argument("--description", type=int, required=True, metavar="KEY")
     audit = add(_audit, common, mart)
     audit.add_argument("--date", type=int, required=True, metavar="YYYYMMDD")
     audit.add_argument("--institution", type=int, required=True, metavar="KEY")

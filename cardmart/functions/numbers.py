@@ -62,7 +62,7 @@ def is_whole_float32(figure: Column) -> Column:
     """Whether the figure is a whole number that a 32-bit float holds exactly.
 
     It is if the gap between floats of its size divides it. The remainder is taken in decimal
-    arithmetic, so figures beyond the precision of a double are judged correctly too.
+    arithmetic, so figures beyond the precision of a double are classed correctly too.
     """
     exponent = F.floor(F.log2(F.abs(figure))) - _FLOAT32_FRACTION_BITS
     gap = F.pow(F.lit(2), F.greatest(exponent, F.lit(0))).cast("bigint")

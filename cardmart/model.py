@@ -150,6 +150,9 @@ CANCELLED_CARDS = 12
 PURCHASE_COUNT = 33
 PURCHASE_AMOUNT = 41
 
+# A filing is due this many days after its cut-off.
+DUE_DAYS = 30
+
 # The cut-off and the institution that audits look at unless told otherwise.
 AUDIT_DATE = 20260712
 AUDIT_INSTITUTION = 28

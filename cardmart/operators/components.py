@@ -51,4 +51,4 @@ def _is_settled(links: DataFrame) -> bool:
     degrees = ends.groupBy("member").agg(
         F.count("*").alias("links"), F.bool_or(F.col("end") == "node").alias("links_down")
     )
-    return degrees.where(F.col("links_down") & (F.col("links") > 1)).isEmpty()
+    return degrees.where(F.col("links_down") & (F.col("links") > 1)).count() == 0

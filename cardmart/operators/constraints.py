@@ -14,20 +14,19 @@ _EXAMPLES_IN_ERROR = 5
 
 def require_empty(violations: DataFrame, problem: str) -> None:
     """Raise, showing a few of the rows, unless there are none."""
-    examples = violations.take(_EXAMPLES_IN_ERROR)
+    # An unordered limit would search the partitions in waves, and usually has to search them all.
+    examples = violations.orderBy(*violations.columns).take(_EXAMPLES_IN_ERROR)
     if examples:
         raise IntegrityError(f"{problem}, for example {[row.asDict() for row in examples]}")
 
 
 def key_violations(candidates: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """The null and repeated values of each ``candidate``, given as a table and its key column."""
-    keys = union_labelled(
-        {name: rows.select(rows[key].alias("key_value")) for name, (rows, key) in candidates.items()},
-        "candidate",
-    )
+    keys = {name: rows.select(key).toDF("key_value") for name, (rows, key) in candidates.items()}
     is_null = F.isnull("key_value")
     return (
-        keys.groupBy("candidate", "key_value")
+        union_labelled(keys, "candidate")
+        .groupBy("candidate", "key_value")
         .agg(F.count("*").alias("row_count"))
         .where(is_null | (F.col("row_count") > 1))
         .withColumn("problem", F.when(is_null, "null_key").otherwise("repeated_key"))

@@ -27,7 +27,9 @@ def where_like(rows: DataFrame, column: str, pattern: str) -> DataFrame:
 def sort_rows(rows: DataFrame, *columns: str, descending: bool = False) -> DataFrame:
     """Sort the whole table, with null as the largest value. Spark's default is the opposite."""
     direction = F.desc_nulls_first if descending else F.asc_nulls_last
-    return rows.orderBy(*map(direction, columns))
+    # The source partition breaks ties, so that a long run of them is not sorted by a single task.
+    tagged = rows.withColumn("_source", F.spark_partition_id())
+    return tagged.orderBy(*map(direction, columns), "_source").drop("_source")
 
 
 def top_rows(rows: DataFrame, column: str, count: int = 10) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Changing rows of a stored table while rewriting as little of it as possible."""
+"""Changing rows of a stored table while rewriting only the partitions that they lie in."""
 
 from collections.abc import Sequence
 
@@ -29,22 +29,35 @@ def upsert(
 ) -> list:
     """Replace all stored rows of each incoming key by the incoming rows of that key.
 
-    The table's partition column must be among the keys, and null is a key like any other. Incoming
-    rows for which ``is_delete`` holds only remove. Partitions without incoming rows keep their
-    files; the values of the others are returned. ``incoming`` is read three times, so it should
-    be stored or cheap.
+    Null is a key like any other, and incoming rows for which ``is_delete`` holds only remove.
+    ``incoming`` is read three times, so it should be stored or cheap. Returns the values of the
+    rewritten partitions.
     """
-    stored = draft.table(table)
-    if stored.partition_by not in keys:
-        raise ValueError(f"{table} is not partitioned by one of the keys {list(keys)}")
-    touched = partition_values(incoming, stored.partition_by)
-    if not touched:
-        return touched
-
-    merged = (incoming if is_delete is None else incoming.where(~is_delete)).select(*stored.columns)
-    if stored.folders:
-        current = draft.read(table).where(in_partitions(stored.partition_by, touched))
+    touched, stored = _affected(draft, table, incoming, keys)
+    if touched:
+        added = incoming if is_delete is None else incoming.where(~is_delete)
         replaced = incoming.select(*keys).distinct()
-        merged = merged.unionByName(lookup(current, replaced, keys, "left_anti", nulls_match=True))
-    draft.insert(table, merged, replacing=touched)
+        kept = lookup(stored, replaced, keys, "left_anti", nulls_match=True)
+        draft.insert(table, kept.unionByName(added.select(*stored.columns)), replacing=touched)
+    return touched
+
+
+def add_to_totals(draft: Version, table: str, increments: DataFrame, keys: Sequence[str]) -> list:
+    """Add to the stored totals of each key, and return the values of the rewritten partitions."""
+    touched, stored = _affected(draft, table, increments, keys)
+    if touched:
+        sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
+        totals = stored.unionByName(increments).groupBy(*keys).agg(*sums)
+        draft.insert(table, totals, replacing=touched)
     return touched
+
+
+def _affected(
+    draft: Version, table: str, incoming: DataFrame, keys: Sequence[str]
+) -> tuple[list, DataFrame]:
+    """The partitions in which incoming rows lie, and the rows now stored in them."""
+    column = draft.table(table).partition_by
+    if column not in keys:
+        raise ValueError(f"{table} is not partitioned by one of the keys {list(keys)}")
+    touched = partition_values(incoming, column)
+    return touched, draft.read(table).where(in_partitions(column, touched))

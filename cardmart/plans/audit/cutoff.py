@@ -65,8 +65,13 @@ def list_rows(star: Star, date_key: int, pattern: str = PORTFOLIO_PATTERN) -> Da
         "descripcion",
         "valor",
     )
-    ranked = with_positions(listing, F.col("valor"), direction=F.desc_nulls_first)
-    return ranked.select(F.col("rank").alias("place"), *listing.columns)
+    # Equal figures share a place, so only the distinct ones need to be put in order.
+    figures = listing.groupBy("valor").count()
+    ranked = with_positions(
+        figures, F.col("valor"), direction=F.desc_nulls_first, accumulate="count"
+    )
+    places = ranked.select("valor", (F.col("running_total") - F.col("count") + 1).alias("place"))
+    return lookup(listing, places, "valor", nulls_match=True).select("place", *listing.columns)
 
 
 def total_by_description(

@@ -65,8 +65,11 @@ def descriptions_by_code(raw: DataFrame, concepts: DataFrame) -> DataFrame:
     """Every description filed under each account code, beside the code's hand-kept label."""
     pairs = raw.groupBy("subcuenta", "descripcion").agg(F.count("*").alias("row_count"))
     same_text = F.coalesce(F.col("descripcion") == F.col("descripcion_concepto"), F.lit(False))
-    return lookup(pairs, concepts.withColumnRenamed("id_concepto", "subcuenta"), "subcuenta").select(
-        "subcuenta", "descripcion", "descripcion_concepto", same_text.alias("same_text"), "row_count"
+    labels = concepts.withColumnRenamed("id_concepto", "subcuenta")
+    return (
+        lookup(pairs, labels, "subcuenta")
+        .withColumn("same_text", same_text)
+        .select("subcuenta", "descripcion", "descripcion_concepto", "same_text", "row_count")
     )
 
 

@@ -11,7 +11,7 @@ from cardmart.operators.selection import top_rows, union_labelled
 from cardmart.plans.audit import cutoff, profiling
 from cardmart.plans.modelling.dimensions import metric_types
 from cardmart.plans.modelling.star import Star
-from cardmart.sources.tables import read_table
+from cardmart.sources.tables import read_table, read_tables
 from cardmart.sources.warehouse import Layers, Warehouse
 
 
@@ -29,7 +29,7 @@ def post_load_profile(
     description_key: int = model.PORTFOLIO,
 ) -> DataFrame:
     """Store all eight profiling reports of a load, and tell how many rows each has."""
-    raw, concepts = (read_table(spark, data_dir, name) for name in ("card_raw", "dim_concept"))
+    raw, concepts = read_tables(spark, data_dir, "card_raw", "dim_concept")
     star = Star.in_folder(spark, data_dir)
     reports = profiling.profile_reports(star, raw, concepts, description_key)
     return row_counts(_deliver(Layers(spark, output).reports, "profile", reports), "report_name")
@@ -80,7 +80,7 @@ def entity_balance(
 def description_detail(
     spark: SparkSession, data_dir: str, description_key: int = model.PORTFOLIO
 ) -> DataFrame:
-    """Show ten rows of a description, to judge whether it holds money or counts."""
+    """Show ten rows of a description, to see whether it holds money or counts."""
     return profiling.preview_description(Star.in_folder(spark, data_dir), description_key)
 
 
@@ -97,7 +97,7 @@ def metric_types_loaded(spark: SparkSession, data_dir: str, output: str | None =
 
 def code_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the wording filed under each account code with the code's hand-kept label."""
-    tables = (read_table(spark, data_dir, name) for name in ("card_raw", "dim_concept"))
+    tables = read_tables(spark, data_dir, "card_raw", "dim_concept")
     return profiling.descriptions_by_code(*tables)
 
 

@@ -40,7 +40,7 @@ def rank_export(
             {
                 LOAD_EXCEPTIONS: load_exceptions(raw),
                 RISK_VIEW: risk_by_franchise(star, accounts),
-                RISK_RANKING: _rank_every_name(star, accounts),
+                RISK_RANKING: lambda: _rank_every_name(star, accounts),
             }
         )
     return reports.read(RISK_RANKING)

@@ -111,7 +111,7 @@ def _concept_texts(filed: DataFrame, concepts: DataFrame) -> DataFrame:
 
 
 def _entries(texts: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """Per meaning, its key and wording: stored before filed before hand-kept, then the commonest."""
+    """Each meaning's key and wording: stored before filed before hand-kept, then the commonest."""
     preference = F.array_position(F.lit(["dimension", "download", "concept"]), F.col("origin"))
     best = F.min(F.struct(preference, -F.col("row_count"), "source_text", "source_key", "origin"))
     entries = texts.groupBy("meaning").agg(

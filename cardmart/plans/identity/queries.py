@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.plans.identity import clusters, names
 from cardmart.plans.identity.descriptions import unified_catalogue
-from cardmart.sources.tables import read_table
+from cardmart.sources.tables import read_table, read_tables
 
 
 def institution_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,5 +31,5 @@ def consolidated_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unify_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map concept labels, stored descriptions and filed spellings to one description catalogue."""
-    tables = ("card_raw", "dim_concept", "dim_description")
-    return unified_catalogue(*(read_table(spark, data_dir, name) for name in tables))
+    tables = read_tables(spark, data_dir, "card_raw", "dim_concept", "dim_description")
+    return unified_catalogue(*tables)

@@ -57,8 +57,8 @@ def figure_deviations(fact: DataFrame) -> DataFrame:
     residuals = materialize(_residuals(materialize(_figure_sizes(fact))))
     kind = ["id_descripcion", "has_history"]
     quartiles = F.percentile_approx("residual", [0.25, 0.75])
-    spread = F.greatest((quartiles[1] - quartiles[0]) / _NORMAL_INTERQUARTILE_RANGE, F.lit(_MIN_SPREAD))
-    spreads = residuals.groupBy(*kind).agg(spread.alias("spread"))
+    spread = (quartiles[1] - quartiles[0]) / _NORMAL_INTERQUARTILE_RANGE
+    spreads = residuals.groupBy(*kind).agg(F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"))
     deviation = F.col("residual") / F.col("spread")
     capped = F.when(F.abs(deviation) > _MAX_DEVIATION, _MAX_DEVIATION).otherwise(deviation)
     return lookup(residuals, spreads, kind).withColumns({"deviation": deviation, "capped": capped})
@@ -72,7 +72,8 @@ def _figure_sizes(fact: DataFrame) -> DataFrame:
 
 
 def _residuals(figures: DataFrame) -> DataFrame:
-    typical = figures.groupBy("id_descripcion").agg(F.percentile_approx("size", 0.5).alias("typical"))
+    median_size = F.percentile_approx("size", 0.5)
+    typical = figures.groupBy("id_descripcion").agg(median_size.alias("typical"))
     # Both windows lie within one franchise of one institution: its descriptions times its dates.
     franchise = ["id_nombre_identidad", "cod_uca"]
     series = Window.partitionBy(*franchise, "id_descripcion")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.plans.learning import anomalies, early_warning, forecast, metric_types, segments
 from cardmart.plans.market.balances import portfolio_balances
-from cardmart.sources.tables import read_table
+from cardmart.sources.tables import read_table, read_tables
 
 
 def institution_segments(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
@@ -33,7 +33,7 @@ def high_risk_early_warning(
 
 def metric_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest count or money for each filed description, from its wording and its figures."""
-    tables = (read_table(spark, data_dir, name) for name in ("card_raw", "dim_concept"))
+    tables = read_tables(spark, data_dir, "card_raw", "dim_concept")
     return metric_types.predict_metric_types(*tables)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmart import model
 from cardmart.plans.maintenance import deliveries, dimensions, downloads
 from cardmart.plans.modelling.dimensions import extract_dates
-from cardmart.sources.tables import read_table
+from cardmart.sources.tables import read_table, read_tables
 from cardmart.sources.warehouse import Layers, Warehouse
 
 
@@ -34,17 +34,17 @@ def incremental_fact_load(
     """Bring the stored fact up to date with the feed's newest filings, and return it."""
     fact = read_table(spark, data_dir, "card_fact")
     curated = _start_from(Layers(spark, output).curated, model.FACT, fact, "id_fecha")
-    names = ("card_deliveries", "dim_institution", "dim_description")
-    return deliveries.merge_into_fact(curated, *(read_table(spark, data_dir, name) for name in names))
+    tables = read_tables(spark, data_dir, "card_deliveries", "dim_institution", "dim_description")
+    return deliveries.merge_into_fact(curated, *tables)
 
 
 def extend_dimension_keys(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Give keys to the institution names that the download and the feed bring for the first time."""
+    """Give keys to the institution names that are new in the download or the feed."""
     institutions = read_table(spark, data_dir, "dim_institution")
     curated = _start_from(Layers(spark, output).curated, model.DIM_INSTITUTION, institutions)
-    raw, feed = (read_table(spark, data_dir, name) for name in ("card_raw", "card_deliveries"))
+    raw, feed = read_tables(spark, data_dir, "card_raw", "card_deliveries")
     return dimensions.add_institutions(curated, raw.unionByName(feed.select(*raw.columns)))
 
 
@@ -76,5 +76,5 @@ def reload_changed_cutoffs(
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the filings whose risk figures differ between the earlier and the current download."""
-    tables = (read_table(spark, data_dir, name) for name in ("card_raw_prior", "card_raw"))
+    tables = read_tables(spark, data_dir, "card_raw_prior", "card_raw")
     return downloads.restated_filings(*tables)

@@ -1,6 +1,7 @@
 WITH copies AS (
     SELECT {{raw_order}},
-           count(*) FILTER (side = 'old') AS old_copies, count(*) FILTER (side = 'new') AS new_copies
+           count(*) FILTER (side = 'old') AS old_copies,
+           count(*) FILTER (side = 'new') AS new_copies
     FROM (SELECT 'new' AS side, * FROM card_raw UNION ALL SELECT 'old', * FROM card_raw_prior)
     GROUP BY ALL
 )

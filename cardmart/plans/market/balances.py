@@ -87,7 +87,7 @@ def balances_as_of(
         .withColumn("valid_until", valid_until)
         .withColumn("month", F.explode(months))
     )
-    cutoffs = _calendar(star).withColumn("month", _month_number("fecha_corte"))
+    cutoffs = star.calendar().withColumn("month", _month_number("fecha_corte"))
     return (
         balances.join(cutoffs, "month")
         .where(F.col("fecha_corte").between(F.col("day"), F.col("valid_until")))
@@ -105,11 +105,6 @@ def _month_number(day: str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def _calendar(star: Star) -> DataFrame:
-    """The star's dates. They can always be broadcast, as there is at most one row per day."""
-    return F.broadcast(star.table(model.DIM_DATE).select("id_fecha", "fecha_corte", "final_mes"))
-
-
 def accumulate_flows(star: Star, descriptions: Sequence[int] = FLOWS) -> DataFrame:
     """Monthly flows with their totals for the year so far, this year and last.
 
@@ -119,7 +114,7 @@ def accumulate_flows(star: Star, descriptions: Sequence[int] = FLOWS) -> DataFra
     key = F.col("id_fecha")
     months = (
         where_filled(where_in(star.fact, "id_descripcion", descriptions), *series, "valor")
-        .join(_calendar(star).where("final_mes"), "id_fecha", "left_semi")
+        .join(star.calendar().where("final_mes"), "id_fecha", "left_semi")
         .groupBy(*series, "id_fecha")
         .agg(total("valor").alias("month_amount"))
         .repartition(*series)

@@ -52,12 +52,15 @@ def market_leaders(
 def franchise_shares(fact: DataFrame, portfolio_key: int = model.PORTFOLIO) -> DataFrame:
     """Per date key and franchise, the portfolio by institution type and the share of the market."""
     kind = F.col("id_tipo_entidad")
+    by_type = [
+        total_or_zero("valor", kind == key).alias(name) for name, key in _TYPE_COLUMNS.items()
+    ]
     is_other = kind.isNull() | ~kind.isin(*_TYPE_COLUMNS.values())
     franchises = checkpoint(
         where_filled(portfolio_rows(fact, portfolio_key), "id_fecha")
         .groupBy("id_fecha", "cod_uca")
         .agg(
-            *(total_or_zero("valor", kind == key).alias(name) for name, key in _TYPE_COLUMNS.items()),
+            *by_type,
             total_or_zero("valor", is_other).alias("other_types"),
             total("valor").alias("portfolio"),
         )

@@ -34,14 +34,16 @@ def write_first_dimensions(draft: Version, download: Download) -> None:
     """Store the five dimensions of the first star."""
     raw, spark = download.raw, draft.spark
     types = download.institution_types or dimensions.standard_institution_types(spark)
-    descriptions = dimensions.extract_descriptions(raw, "id_descr_detallada")
+    description_key = model.DIMENSION_KEYS[model.DIM_DETAILED_DESCRIPTION]
     draft.save_all(
         {
+            model.DIM_INSTITUTION: lambda: dimensions.extract_institutions(raw),
+            model.DIM_DETAILED_DESCRIPTION: lambda: dimensions.extract_descriptions(
+                raw, description_key
+            ),
+            model.DIM_FRANCHISE: dimensions.extract_franchises(raw),
             model.DIM_INSTITUTION_TYPE: types,
             model.DIM_CONCEPT: download.concepts or dimensions.standard_concepts(spark),
-            model.DIM_INSTITUTION: dimensions.extract_institutions(raw),
-            model.DIM_FRANCHISE: dimensions.extract_franchises(raw),
-            model.DIM_DETAILED_DESCRIPTION: descriptions,
         }
     )
 

@@ -20,17 +20,17 @@ from cardmart.plans.modelling.build import (
 from cardmart.plans.modelling.rehearsal import rehearse
 from cardmart.plans.modelling.star import Star, labelled_fact
 from cardmart.session import run_concurrently
-from cardmart.sources.tables import read_table
+from cardmart.sources.tables import read_table, read_tables
 from cardmart.sources.warehouse import Layers
 
 
 def _download(spark: SparkSession, data_dir: str, table: str = "card_raw") -> Download:
-    names = (table, "dim_institution_type", "dim_concept")
-    return Download(*(read_table(spark, data_dir, name) for name in names))
+    tables = read_tables(spark, data_dir, table, "dim_institution_type", "dim_concept")
+    return Download(*tables)
 
 
 def _download_without_concepts(spark: SparkSession, data_dir: str, table: str) -> Download:
-    return Download(*(read_table(spark, data_dir, name) for name in (table, "dim_institution_type")))
+    return Download(*read_tables(spark, data_dir, table, "dim_institution_type"))
 
 
 def build_star_v1(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def validate_load(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the stored fact and of the download side by side."""
-    tables = (read_table(spark, data_dir, name) for name in ("card_fact", "card_raw"))
+    tables = read_tables(spark, data_dir, "card_fact", "card_raw")
     return validation.reconcile_row_counts(*tables)
 
 
@@ -141,15 +141,15 @@ def date_dimension(spark: SparkSession, data_dir: str, output: str | None = None
 
 def resolve_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row of a download the keys of the stored star; unknown text gets a null key."""
-    names = ("card_raw", "dim_institution", "dim_description")
-    return fact.final_fact(*(read_table(spark, data_dir, name) for name in names)).select(
+    tables = read_tables(spark, data_dir, "card_raw", "dim_institution", "dim_description")
+    return fact.final_fact(*tables).select(
         "id_tipo_entidad", "cod_uca", "id_nombre_identidad", "id_descripcion", "id_fecha", "valor"
     )
 
 
 def classify_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per account code whether it loads as money or as a count, and if only by default."""
-    tables = (read_table(spark, data_dir, name) for name in ("card_raw", "dim_concept"))
+    tables = read_tables(spark, data_dir, "card_raw", "dim_concept")
     return fact.classification_summary(*tables)
 
 

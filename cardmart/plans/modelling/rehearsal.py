@@ -1,5 +1,6 @@
 """A dry run of the build: what would change, and what is wrong, if a download were published."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,11 @@ from cardmart.plans.modelling.fact import final_fact, has_unreadable_number
 from cardmart.plans.modelling.star import Star, flat_fact
 from cardmart.plans.modelling.validation import dimension_key_violations
 from cardmart.session import run_concurrently
-from cardmart.sources.scratch import materialize
+from cardmart.sources.scratch import checkpoint
 from cardmart.sources.warehouse import Layers
 
+logger = logging.getLogger(__name__)
+
 _SIDES = ("rebuilt", "published")
 
 
@@ -47,15 +50,20 @@ def rehearse(download: Download, published: Star) -> Rehearsal:
     fact = final_fact(raw, built.read(model.DIM_INSTITUTION), built.read(model.DIM_DESCRIPTION))
     rebuilt = Star(lambda name: fact if name == model.FACT else built.read(name))
 
+    fact_differences = multiset_difference(flat_fact(rebuilt), flat_fact(published), _SIDES)
     dates = [star.table(model.DIM_DATE) for star in (rebuilt, published)]
-    fact_differences, date_differences, key_violations = run_concurrently(
+    date_differences, key_violations = run_concurrently(
         spark,
         [
-            lambda: materialize(multiset_difference(*map(flat_fact, (rebuilt, published)), _SIDES)),
-            lambda: materialize(multiset_difference(*dates, _SIDES)),
-            lambda: materialize(dimension_key_violations(built)),
+            lambda: checkpoint(multiset_difference(*dates, _SIDES)),
+            lambda: checkpoint(dimension_key_violations(built)),
         ],
     )
+    logger.info(
+        "rehearsal: %d date rows differ, %d dimension keys are null or repeated",
+        date_differences.count(),
+        key_violations.count(),
+    )
     checks = _count_findings(raw, rebuilt, fact_differences)
     return Rehearsal(checks, fact_differences, date_differences, key_violations)
 

@@ -51,6 +51,11 @@ class Star:
         """The fact table."""
         return self.table(model.FACT)
 
+    def calendar(self) -> DataFrame:
+        """The cut-off dates, marked for broadcasting: there is at most one row per day."""
+        dates = self.table(model.DIM_DATE)
+        return F.broadcast(dates.select("id_fecha", "fecha_corte", "final_mes"))
+
     def label(self, rows: DataFrame, *dimensions: str, how: JoinType = "inner") -> DataFrame:
         """Add the columns of the named dimensions to rows that hold their keys."""
         for name in dimensions:

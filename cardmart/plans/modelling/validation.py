@@ -98,8 +98,8 @@ def prove_lossless(workspace: Warehouse, raw: DataFrame) -> DataFrame:
     with workspace.change() as draft:
         draft.save_all(
             {
-                model.DIM_INSTITUTION: dimensions.extract_institutions(raw),
-                model.DIM_DESCRIPTION: dimensions.extract_descriptions(raw),
+                model.DIM_INSTITUTION: lambda: dimensions.extract_institutions(raw),
+                model.DIM_DESCRIPTION: lambda: dimensions.extract_descriptions(raw),
                 model.DIM_DATE: dimensions.extract_dates(raw, "fechacorte"),
             }
         )

@@ -37,9 +37,9 @@ def monthly_sketches(raw: DataFrame) -> DataFrame:
 
 def coverage_by_period(sketches: DataFrame) -> DataFrame:
     """Merge monthly sketches into estimates for each month, each year and ``all``."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    month, year = (F.date_format("month", pattern) for pattern in ("yyyy-MM", "yyyy"))
     return (
-        sketches.withColumn("period_label", F.explode(periods))
+        sketches.withColumn("period_label", F.explode(F.array(month, year, F.lit("all"))))
         .groupBy("period_label")
         .agg(
             F.sum("row_count").alias("row_count"),

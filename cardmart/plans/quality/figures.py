@@ -21,7 +21,7 @@ def reconcile_holders(fact: DataFrame) -> DataFrame:
     """Per institution, how often the individuals' and companies' figures add up to the total."""
     natural, corporate = F.col("persona_natural"), F.col("persona_juridica")
     gap, verdict = F.col("gap"), F.col("verdict")
-    judged = fact.withColumn("gap", F.abs(F.col("valor") - natural - corporate)).withColumn(
+    classed = fact.withColumn("gap", F.abs(F.col("valor") - natural - corporate)).withColumn(
         "verdict",
         F.when(gap.isNull(), "incomplete")
         .when(gap == 0, "balanced")
@@ -29,7 +29,7 @@ def reconcile_holders(fact: DataFrame) -> DataFrame:
         .otherwise("mismatched"),
     )
     verdicts = ("incomplete", "balanced", "not_split", "mismatched")
-    return judged.groupBy("id_nombre_identidad").agg(
+    return classed.groupBy("id_nombre_identidad").agg(
         *(F.count_if(verdict == name).alias(name) for name in verdicts),
         total_or_zero(gap, verdict == "mismatched").alias("total_gap"),
     )

@@ -6,9 +6,10 @@ from cardmart import model
 from cardmart.operators import constraints
 from cardmart.operators.compare import multiset_difference
 from cardmart.plans.modelling.dimensions import extract_franchises
+from cardmart.plans.modelling.fact import final_fact
 from cardmart.plans.modelling.star import Star
-from cardmart.plans.quality import downloads, estimates, figures
-from cardmart.sources.tables import read_table
+from cardmart.plans.quality import downloads, estimates, figures, filings
+from cardmart.sources.tables import read_table, read_tables
 from cardmart.sources.warehouse import Layers
 
 REPAIRED_DOWNLOAD = "repaired_download"
@@ -63,10 +64,33 @@ def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that the current or the earlier download has more copies of."""
-    tables = (read_table(spark, data_dir, name) for name in ("card_raw", "card_raw_prior"))
+    tables = read_tables(spark, data_dir, "card_raw", "card_raw_prior")
     return multiset_difference(*tables, sides=("current", "prior"))
 
 
+def _rebuilt_and_published(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    tables = read_tables(spark, data_dir, "card_raw", "dim_institution", "dim_description")
+    return final_fact(*tables), read_table(spark, data_dir, "card_fact")
+
+
+def diff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the fact from the download, and list the rows in which the stored fact differs."""
+    rebuilt, published = _rebuilt_and_published(spark, data_dir)
+    return multiset_difference(rebuilt, published, sides=("rebuilt", "published"))
+
+
+def reconcile_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the filings whose rows or total in the stored fact are not those of the download."""
+    return filings.unreconciled_filings(*_rebuilt_and_published(spark, data_dir))
+
+
+def filing_timeliness(
+    spark: SparkSession, data_dir: str, due_days: int = model.DUE_DAYS
+) -> DataFrame:
+    """Rate each institution in the feed by its late and its restated filings."""
+    return filings.filing_discipline(read_table(spark, data_dir, "card_deliveries"), due_days)
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each column of a download by its nulls, distinct values and commonest value."""
     return downloads.profile_columns(read_table(spark, data_dir, "card_raw"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardmart import model
 from cardmart.functions.risk import BY_DESCRIPTION_KEY
 from cardmart.plans.modelling.star import Star
-from cardmart.plans.risk import history, measures, summaries
+from cardmart.plans.risk import changes, history, measures, summaries
 from cardmart.sources.tables import read_table
 from cardmart.sources.warehouse import Layers
 
@@ -87,3 +87,13 @@ def smoothed_risk_index(
 ) -> DataFrame:
     """Damp the jumps in each institution's risk index by exponential smoothing."""
     return history.smooth_index(read_table(spark, data_dir, "card_fact"), weight)
+
+
+def risk_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which institutions moved the system's index each month, by their risk or their size."""
+    return changes.attribute_change(Star.in_folder(spark, data_dir))
+
+
+def risk_band_migration(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
+    """Tabulate how institutions pass between low, watch, high and critical risk in a quarter."""
+    return changes.band_transitions(read_table(spark, data_dir, "card_fact"), months)

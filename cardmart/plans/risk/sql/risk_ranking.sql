@@ -5,6 +5,7 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT *, {{risk_index}} AS risk_index,
-       CASE WHEN {{risk_score}} IS NOT NULL THEN dense_rank() OVER riskiest END::INTEGER AS risk_rank
+       CASE WHEN {{risk_score}} IS NOT NULL
+            THEN dense_rank() OVER riskiest END::INTEGER AS risk_rank
 FROM totals
 WINDOW riskiest AS (ORDER BY {{risk_score}} DESC NULLS LAST)

@@ -10,6 +10,7 @@ WITH RECURSIVE indexes AS (
     SELECT *, risk_index AS smoothed_index FROM indexes WHERE n = 1
     UNION ALL
     SELECT i.*, 0.3 * i.risk_index + 0.7 * s.smoothed_index
-    FROM smoothed s JOIN indexes i ON i.id_nombre_identidad = s.id_nombre_identidad AND i.n = s.n + 1
+    FROM smoothed s
+    JOIN indexes i ON i.id_nombre_identidad = s.id_nombre_identidad AND i.n = s.n + 1
 )
 SELECT * EXCLUDE (n) FROM smoothed

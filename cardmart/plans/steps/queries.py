@@ -22,7 +22,9 @@ def table_scan(spark: SparkSession, data_dir: str, table: str = "card_fact") ->
     return read_table(spark, data_dir, table)
 
 
-def preview(spark: SparkSession, data_dir: str, table: str = "card_fact", count: int = 10) -> DataFrame:
+def preview(
+    spark: SparkSession, data_dir: str, table: str = "card_fact", count: int = 10
+) -> DataFrame:
     """Show any ten rows of a table."""
     return read_table(spark, data_dir, table).limit(count)
 
@@ -54,6 +56,11 @@ def seed_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.union_labelled(usage, "table_name")
 
 
+def surrogate_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the distinct descriptions of a download from 1, in text order."""
+    return dimensions.extract_descriptions(read_table(spark, data_dir, "card_raw"))
+
+
 def create_table_as(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the row count and total of every filing and metric type as a table."""
     totals = (
@@ -67,9 +74,10 @@ def create_table_as(spark: SparkSession, data_dir: str, output: str | None = Non
 def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the columns that need no lookup into a declared fact; its other columns stay null."""
     raw = columns.rename_columns(read_table(spark, data_dir, "card_raw"), _FACT_NAMES)
+    ready = raw.select("valor", "persona_juridica", "cod_uca", "id_tipo_entidad")
     with Layers(spark).curated.change() as draft:
         draft.declare(model.FACT, model.FACT_COLUMNS)
-        draft.insert(model.FACT, raw.select("valor", "persona_juridica", "cod_uca", "id_tipo_entidad"))
+        draft.insert(model.FACT, ready)
     return draft.read(model.FACT)
 
 
@@ -186,4 +194,5 @@ def month_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_cutoff_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the fact rows that belong to the last cut-off of their month."""
     star = Star.in_folder(spark, data_dir)
-    return star.label(star.fact, model.DIM_DATE, how="left").select(*model.FACT_COLUMNS, "final_mes")
+    dated = star.label(star.fact, model.DIM_DATE, how="left")
+    return dated.select(*model.FACT_COLUMNS, "final_mes")

@@ -12,6 +12,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression multiplies planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build runs dozens of small jobs, whose generated code overflows the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _CONCURRENT_JOBS = 8

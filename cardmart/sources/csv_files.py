@@ -21,6 +21,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Left at its default, a NUL character after a doubled quote would be taken for an escape.
+_LINE_DIALECT = {**_DIALECT, "charToEscapeQuoteEscaping": "\n"}
+
 _HEADER = r'\A\uFEFF?"?TIPOENTIDAD'
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(model.RAW_COLUMNS) - 1}}}\z"
@@ -60,6 +63,11 @@ def read_export_lines(reader: DataFrameReader | DataStreamReader, folder: str) -
     )
 
 
+def holds_no_data(line: Column) -> Column:
+    """Whether a line is empty or a header."""
+    return (line == "") | line.rlike(_HEADER)
+
+
 def parse_export_lines(lines: DataFrame, layout: ExportFormat = STANDARD_EXPORT) -> DataFrame:
     """Add to each ``line_text`` its ``outcome`` and the typed raw columns.
 
@@ -68,8 +76,8 @@ def parse_export_lines(lines: DataFrame, layout: ExportFormat = STANDARD_EXPORT)
     line = F.col("line_text")
     as_text = model.ddl(dict.fromkeys(model.RAW_COLUMNS, "string"))
     # Spark's CSV parser forgives stray quotes, so the shape is checked on the line itself.
-    fields = F.when(line.rlike(_WELL_FORMED), F.from_csv(line, as_text, _DIALECT))
-    # As a generator's output the fields are parsed once, not again in each filter above them.
+    fields = F.when(line.rlike(_WELL_FORMED), F.from_csv(line, as_text, _LINE_DIALECT))
+    # As a generator's output the fields are parsed once, not again for each of their uses.
     split = lines.withColumn("fields", F.explode(F.array(fields)))
 
     text = {name: F.nullif(F.col(f"fields.{name}"), F.lit("")) for name in model.RAW_COLUMNS}
@@ -84,7 +92,7 @@ def parse_export_lines(lines: DataFrame, layout: ExportFormat = STANDARD_EXPORT)
         return F.coalesce(*(F.when(F.isnull(name), text[name]) for name in names)).isNotNull()
 
     outcome = (
-        F.when((line == "") | line.rlike(_HEADER), "skipped")
+        F.when(holds_no_data(line), "skipped")
         .when(F.isnull("fields"), "bad_shape")
         .when(unreadable(*_CODES), "bad_code")
         .when(unreadable("fechacorte"), "bad_date")

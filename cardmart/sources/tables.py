@@ -34,6 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables of a data folder."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], columns: dict[str, str]
 ) -> DataFrame:

@@ -11,7 +11,7 @@ opened, and whatever a failed job leaves behind is never listed.
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -105,9 +105,14 @@ class Version:
         self.declare(name, dict(rows.dtypes), partition_by)
         self.insert(name, rows)
 
-    def save_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Store several tables side by side."""
-        run_concurrently(self.spark, [partial(self.save, *table) for table in tables.items()])
+    def save_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> None:
+        """Store several tables side by side. Pass a function if making the rows runs jobs too."""
+
+        def save(name: str) -> None:
+            rows = tables[name]
+            self.save(name, rows() if callable(rows) else rows)
+
+        run_concurrently(self.spark, [partial(save, name) for name in tables])
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a table another name without moving its files."""
@@ -171,6 +176,23 @@ class Warehouse:
             draft.save(name, rows, partition_by)
         return draft.read(name)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that no current table needs, for a retention policy to clear away.
+
+        Readers of older versions and unfinished builds may still be using some of them.
+        """
+        version = self.current()
+        used = {folder for table in version.tables.values() for folder in table.folders}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        folders = []
+        for write in files.list_names(self.spark, version.data_dir):
+            if write in partly_used:
+                partitions = files.list_names(self.spark, f"{version.data_dir}/{write}")
+                folders += [f"{write}/{partition}" for partition in partitions]
+            else:
+                folders.append(write)
+        return [f"{version.data_dir}/{folder}" for folder in folders if folder not in used]
+
     def staging(self, name: str) -> "Warehouse":
         """A durable place, hidden from readers, for tables that this warehouse will take over."""
         return Warehouse(self.spark, self.root, history=f"staging/{name}")

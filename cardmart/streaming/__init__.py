@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep warehouse tables current as files and feed lines arrive.
 
-Each call takes in whatever has arrived since the last one and then returns. Source offsets and
-state live beside the tables, so a job resumes after any stop without losing or doubling a row.
+Each call takes in whatever has arrived since the last one and then returns. Source offsets are
+kept beside the tables, so a job resumes after any stop without losing or doubling a row.
 """

@@ -1,21 +1,21 @@
 """Streams that append rows: export files to the raw table, and feed lines to a fact."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from cardmart import model
-from cardmart.plans.ingest.export_files import (
-    REJECTED_LINES,
-    append_export_lines,
-    declare_export_tables,
-)
+from cardmart.plans.ingest.export_files import append_export_lines, declare_export_tables
 from cardmart.plans.modelling.fact import final_fact
 from cardmart.sources.csv_files import STANDARD_EXPORT, ExportFormat, read_export_lines
-from cardmart.sources.scratch import checkpoint
 from cardmart.sources.warehouse import Version, Warehouse
+from cardmart.streaming.feed import distinct_lines
 from cardmart.streaming.runner import drain, file_stream
 
 DELIVERED_FACT = "delivered_fact"
 
+_LANDING_FOLDER = "landing_folder"
+
 
 def load_new_exports(
     raw_layer: Warehouse,
@@ -23,12 +23,18 @@ def load_new_exports(
     layout: ExportFormat = STANDARD_EXPORT,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append the files of a folder that have not been loaded yet, and return the raw table."""
+    """Append the files of a folder that have not been loaded yet, and return the raw table.
+
+    A raw table that was loaded in another way is refused, as its files would be loaded again.
+    """
     with raw_layer.change() as draft:
-        if REJECTED_LINES not in draft.tables:
+        if model.RAW not in draft.tables:
             declare_export_tables(draft)
+            draft.notes[_LANDING_FOLDER] = folder
+        if draft.notes.get(_LANDING_FOLDER) != folder:
+            raise ValueError(f"the raw table in {raw_layer.root} is not streamed from {folder}")
     lines = read_export_lines(file_stream(raw_layer.spark, files_per_batch), folder)
-    drain(lines, raw_layer, model.RAW, lambda draft, batch: append_export_lines(draft, batch, layout))
+    drain(lines, raw_layer, model.RAW, partial(append_export_lines, layout=layout))
     return raw_layer.read(model.RAW)
 
 
@@ -37,13 +43,13 @@ def append_feed_to_fact(
 ) -> DataFrame:
     """Append each line of a feed stream once as a fact row, and return the stored rows."""
 
-    def append(draft: Version, lines: DataFrame) -> None:
-        # A salted lookup reads its rows twice, which a stateful batch must be spared.
-        draft.insert(DELIVERED_FACT, final_fact(checkpoint(lines), institutions, descriptions))
+    def append(draft: Version, batch: DataFrame) -> None:
+        lines = distinct_lines(batch, draft, DELIVERED_FACT).where("is_new").select(*batch.columns)
+        draft.insert(DELIVERED_FACT, final_fact(lines, institutions, descriptions))
 
     with curated.change() as draft:
         if DELIVERED_FACT not in draft.tables:
             columns = {"line_id": "bigint", "delivery_id": "bigint", **model.FACT_COLUMNS}
             draft.declare(DELIVERED_FACT, columns)
-    drain(feed.drop("sent_at").dropDuplicates(["line_id"]), curated, DELIVERED_FACT, append)
+    drain(feed.drop("sent_at"), curated, DELIVERED_FACT, append)
     return curated.read(DELIVERED_FACT)

@@ -1,54 +1,110 @@
 """Streams that keep reports on the feed current.
 
-Each monitor keeps running totals per delivery in streaming state, where late lines simply add
-to them. Every micro-batch upserts the totals that changed, and derives the report afresh for the
-partitions that they fall in. So a late line can withdraw an alert as well as raise one.
+Each monitor keeps running totals per delivery, to which late lines simply add. A micro-batch
+updates the totals of the dates that it touches and derives the report afresh for those dates, so
+a late line can withdraw an alert as well as raise one.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart import model
 from cardmart.functions.dates import utc_date
 from cardmart.functions.numbers import total
 from cardmart.functions.risk import BY_ACCOUNT_CODE, RiskAccounts, is_high_risk, risk_index
+from cardmart.operators.ranking import with_positions
 from cardmart.operators.selection import where_filled, where_in
-from cardmart.operators.upsert import in_partitions, upsert
+from cardmart.operators.upsert import add_to_totals, in_partitions
+from cardmart.session import run_concurrently
 from cardmart.sources.scratch import materialize
 from cardmart.sources.warehouse import Version, Warehouse
+from cardmart.streaming.feed import distinct_lines
 from cardmart.streaming.runner import drain
 
 CURRENT_RISK = "current_filing_risk"
 DAILY_DELIVERIES = "daily_deliveries"
 RESTATEMENT_ALERTS = "restatement_alerts"
 
-DUE_DAYS = 30
 ALERT_PERCENT = 1
 
 _VERSION = (*model.RAW_FILING, "delivery_id")
 
 
+@dataclass(frozen=True)
+class Monitor:
+    """A report that follows from additive totals of the feed's lines.
+
+    ``summarize`` totals a batch's distinct lines by ``keys``, and ``derive`` turns all totals of
+    some partitions into the report's rows for those partitions.
+    """
+
+    name: str
+    keys: Sequence[str]
+    partition_by: str
+    summarize: Callable[[DataFrame], DataFrame]
+    derive: Callable[[DataFrame], DataFrame]
+
+    @property
+    def _totals_table(self) -> str:
+        return f"{self.name}_totals"
+
+    @property
+    def _seen_table(self) -> str:
+        return f"{self.name}_line_ids"
+
+    def follow(self, reports: Warehouse, feed: DataFrame) -> DataFrame:
+        """Catch up with a feed stream, and return the stored report."""
+        with reports.change() as draft:
+            if self.name not in draft.tables:
+                self._declare_tables(draft, draft.spark.createDataFrame([], feed.schema))
+        drain(feed, reports, self.name, self._apply)
+        return reports.read(self.name)
+
+    def _declare_tables(self, draft: Version, no_lines: DataFrame) -> None:
+        draft.declare(self._seen_table, {"line_id": "bigint"})
+        totals = self.summarize(distinct_lines(no_lines, draft, self._seen_table))
+        draft.declare(self._totals_table, dict(totals.dtypes), self.partition_by)
+        report = self.derive(draft.read(self._totals_table))
+        draft.declare(self.name, dict(report.dtypes), self.partition_by)
+
+    def _apply(self, draft: Version, batch: DataFrame) -> None:
+        lines = materialize(distinct_lines(batch, draft, self._seen_table))
+        touched, _ = run_concurrently(
+            draft.spark,
+            [
+                lambda: add_to_totals(draft, self._totals_table, self.summarize(lines), self.keys),
+                lambda: draft.insert(self._seen_table, lines.where("is_new").select("line_id")),
+            ],
+        )
+        totals = draft.read(self._totals_table).where(in_partitions(self.partition_by, touched))
+        draft.insert(self.name, self.derive(totals), replacing=touched)
+
+
 def track_filing_risk(
     reports: Warehouse, feed: DataFrame, accounts: RiskAccounts = BY_ACCOUNT_CODE
 ) -> DataFrame:
     """Keep the measures of every filing's newest version, and return them."""
-    figures = ["line_count", "portfolio", "impairment"]
+
+    def per_version(lines: DataFrame) -> DataFrame:
+        versions = lines.where("is_new").groupBy(*_VERSION)
+        return versions.agg(F.count("*").alias("line_count"), *accounts.totals())
 
     def newest(versions: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct("delivery_id", *figures), "delivery_id").alias("latest")
+        version = F.struct("delivery_id", "line_count", "portfolio", "impairment")
         return (
             versions.groupBy(*model.RAW_FILING)
-            .agg(latest)
-            .select(*model.RAW_FILING, "latest.*")
+            .agg(F.max(version).alias("newest"))
+            .select(*model.RAW_FILING, "newest.*")
             .withColumn("risk_index", risk_index())
             .withColumn("high_risk", F.coalesce(is_high_risk("risk_index"), F.lit(False)))
         )
 
-    lines = _once(where_filled(feed, *model.RAW_FILING), *_VERSION, accounts.selector, accounts.figure)
-    totals = lines.groupBy(*_VERSION).agg(F.count("*").alias("line_count"), *accounts.totals())
-    return _keep_current(reports, CURRENT_RISK, totals, _VERSION, "fechacorte", newest)
+    lines = feed.select("line_id", *_VERSION, accounts.selector, accounts.figure)
+    monitor = Monitor(CURRENT_RISK, _VERSION, "fechacorte", per_version, newest)
+    return monitor.follow(reports, where_filled(lines, *model.RAW_FILING))
 
 
 def track_restatements(
@@ -59,30 +115,52 @@ def track_restatements(
 ) -> DataFrame:
     """Keep an alert for each version that moves its filing's portfolio by over ``percent``."""
 
+    def per_version(lines: DataFrame) -> DataFrame:
+        versions = lines.where("is_new").groupBy(*_VERSION)
+        return versions.agg(total(accounts.figure).alias("portfolio"))
+
     def alerts(versions: DataFrame) -> DataFrame:
-        history = Window.partitionBy(*model.RAW_FILING).orderBy("delivery_id")
+        # Nothing limits how often a filing is restated, so its versions do not share a window.
+        numbered = with_positions(versions, F.col("delivery_id"), within=model.RAW_FILING)
+        predecessors = numbered.select(
+            *model.RAW_FILING,
+            (F.col("row_number") + 1).alias("row_number"),
+            F.col("delivery_id").alias("previous_delivery_id"),
+            F.col("portfolio").alias("previous_portfolio"),
+        )
         now, before = F.col("portfolio"), F.col("previous_portfolio")
-        return versions.select(
-            *_VERSION,
-            F.lag("delivery_id").over(history).alias("previous_delivery_id"),
-            now,
-            F.lag(now).over(history).alias("previous_portfolio"),
-        ).where(F.abs(now - before) * 100 > F.abs(before) * percent)
+        return (
+            numbered.join(predecessors, [*model.RAW_FILING, "row_number"])
+            .where(F.abs(now - before) * 100 > F.abs(before) * percent)
+            .select(*_VERSION, "previous_delivery_id", now, before)
+        )
 
-    stated = where_filled(feed, *model.RAW_FILING, accounts.figure)
-    lines = _once(where_in(stated, accounts.selector, accounts.portfolio), *_VERSION, accounts.figure)
-    totals = lines.groupBy(*_VERSION).agg(total(accounts.figure).alias("portfolio"))
-    return _keep_current(reports, RESTATEMENT_ALERTS, totals, _VERSION, "fechacorte", alerts)
+    stated = where_in(feed, accounts.selector, accounts.portfolio)
+    lines = stated.select("line_id", *_VERSION, accounts.figure)
+    monitor = Monitor(RESTATEMENT_ALERTS, _VERSION, "fechacorte", per_version, alerts)
+    return monitor.follow(reports, where_filled(lines, *lines.columns))
 
 
 def track_daily_deliveries(
-    reports: Warehouse, feed: DataFrame, due_days: int = DUE_DAYS
+    reports: Warehouse, feed: DataFrame, due_days: int = model.DUE_DAYS
 ) -> DataFrame:
     """Keep the counts of lines, resends, deliveries and overdue lines per UTC day and type."""
     day = ("sent_month", "sent_day", "tipoentidad")
     delivery = (*day, "delivery_id")
 
-    def daily(deliveries: DataFrame) -> DataFrame:
+    def per_delivery(lines: DataFrame) -> DataFrame:
+        is_overdue = F.date_diff("sent_day", "fechacorte") > due_days
+        return (
+            lines.withColumn("sent_month", F.trunc("sent_day", "month"))
+            .groupBy(*delivery)
+            .agg(
+                F.sum("arrivals").alias("arrivals"),
+                F.count_if("is_new").alias("lines"),
+                F.count_if(F.col("is_new") & is_overdue).alias("overdue"),
+            )
+        )
+
+    def per_day(deliveries: DataFrame) -> DataFrame:
         return deliveries.groupBy(*day).agg(
             F.sum("lines").alias("line_count"),
             F.sum(F.col("arrivals") - F.col("lines")).alias("resent_rows"),
@@ -90,52 +168,7 @@ def track_daily_deliveries(
             F.sum("overdue").alias("overdue_lines"),
         )
 
-    sent_day = utc_date("sent_at")
-    arrivals = feed.withColumns(
-        {
-            "sent_day": sent_day,
-            "sent_month": F.trunc(sent_day, "month"),
-            "is_overdue": F.date_diff(sent_day, "fechacorte") > due_days,
-        }
-    ).select("line_id", *delivery, "is_overdue")
-    # Streams have no exact distinct count, so a line is seen twice: whenever it arrives, and once.
-    is_first = F.col("is_first")
-    both = arrivals.withColumn("is_first", F.lit(False)).unionByName(
-        _once(arrivals, *delivery, "is_overdue").withColumn("is_first", F.lit(True))
-    )
-    totals = both.groupBy(*delivery).agg(
-        F.count_if(~is_first).alias("arrivals"),
-        F.count_if(is_first).alias("lines"),
-        F.count_if(is_first & F.col("is_overdue")).alias("overdue"),
-    )
-    report = _keep_current(reports, DAILY_DELIVERIES, totals, delivery, "sent_month", daily)
-    return report.drop("sent_month")
-
-
-def _once(lines: DataFrame, *columns: str | Column) -> DataFrame:
-    return lines.select("line_id", *columns).dropDuplicates(["line_id"])
-
-
-def _keep_current(
-    reports: Warehouse,
-    name: str,
-    totals: DataFrame,
-    keys: Sequence[str],
-    partition_by: str,
-    derive: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Mirror a streaming aggregate in one table, and keep the report derived from it in another."""
-    mirror = f"{name}_totals"
-
-    def refresh(draft: Version, updates: DataFrame) -> None:
-        touched = upsert(draft, mirror, materialize(updates), keys)
-        if touched:
-            affected = draft.read(mirror).where(in_partitions(partition_by, touched))
-            draft.insert(name, derive(affected), replacing=touched)
-
-    with reports.change() as draft:
-        if name not in draft.tables:
-            draft.declare(mirror, dict(totals.dtypes), partition_by)
-            draft.declare(name, dict(derive(draft.read(mirror)).dtypes), partition_by)
-    drain(totals, reports, name, refresh, output_mode="update")
-    return reports.read(name)
+    sent_day = utc_date("sent_at").alias("sent_day")
+    lines = feed.select("line_id", "delivery_id", sent_day, "tipoentidad", "fechacorte")
+    monitor = Monitor(DAILY_DELIVERIES, delivery, "sent_month", per_delivery, per_day)
+    return monitor.follow(reports, lines).drop("sent_month")

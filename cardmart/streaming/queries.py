@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.sources.tables import read_table
+from cardmart.sources.tables import read_tables
 from cardmart.sources.warehouse import Layers
 from cardmart.streaming import loads, monitors
-from cardmart.streaming.runner import read_feed
+from cardmart.streaming.feed import read_feed
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,9 +14,9 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every feed line once as a keyed, cleaned fact row, and return those rows."""
-    dimensions = (read_table(spark, data_dir, name) for name in ("dim_institution", "dim_description"))
+    institutions, descriptions = read_tables(spark, data_dir, "dim_institution", "dim_description")
     curated = Layers(spark, output).curated
-    return loads.append_feed_to_fact(curated, _feed(spark, data_dir), *dimensions)
+    return loads.append_feed_to_fact(curated, _feed(spark, data_dir), institutions, descriptions)
 
 
 def stream_risk_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

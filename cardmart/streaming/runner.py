@@ -1,23 +1,12 @@
-"""Reading the feed as a stream, and committing each micro-batch to a warehouse exactly once."""
+"""Committing each micro-batch of a file stream to a warehouse exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from cardmart import model
 from cardmart.sources.warehouse import Version, Warehouse
 
-# A line counts however late it comes, so no watermark may expire state. RocksDB keeps state that
-# grows with the feed on disk instead of on the executors' heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes at most this many new files into one micro-batch."""
@@ -25,20 +14,11 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The feed of deliveries as a stream, from a Parquet folder or a single Parquet file."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    # A file source takes a single file only in the form of a glob.
-    pattern = f"{parent}{slash}{{{name}}}"
-    return file_stream(spark, files_per_batch).schema(model.ddl(model.FEED_COLUMNS)).parquet(pattern)
-
-
 def drain(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
     apply_batch: Callable[[Version, DataFrame], None],
-    output_mode: str = "append",
 ) -> None:
     """Run a stream until it has caught up, applying each micro-batch to the warehouse.
 
@@ -52,32 +32,14 @@ def drain(
             if batch_id > applied.get(name, -1):
                 apply_batch(draft, batch)
                 applied[name] = batch_id
-            else:
-                # Stateful operators save their state only when their output is consumed.
-                batch.write.format("noop").mode("append").save()
 
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+    query = (
+        stream.writeStream.option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .foreachBatch(commit)
         .trigger(availableNow=True)
+        .start()
     )
-    with _state_settings(stream.sparkSession):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query copies them."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

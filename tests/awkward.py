@@ -13,7 +13,7 @@ NAMES = [
     "Banco Uno",
     "banco  uno ",
     "Banco Unó",
-    "Banco Unó",
+    "Banco Uno\u0301",
     'Caja "Dos", S.A.',
     "Línea\nrota\r\ny \\barra",
     "",
@@ -63,7 +63,7 @@ NUMBER_TEXTS = [
 EXPORT_LINES = [
     "1,7,Banco Uno,31/01/2025,1,Sello A,85,Saldo de cartera,\"1.000,5\",40,100",
     "1,7,Banco Uno,31/01/2025,1,Sello A,65,Mora sobre saldo,N/A,,5.005",
-    '"4","8","Caja ""Dos"", S.A.","29/02/2024","2","","75","Baja de cartera principal","","-1.","+.5"',
+    '"4",8,"Caja ""Dos"", S.A.","29/02/2024",2,"","75","Baja de cartera principal","","-1.","+.5"',
     "+1,-0, espacios ,31/01/2025,001,\\,85,Saldo de cartera, 1 ,0,0",
     "32,9,Sin riesgo,31/01/2025,1,Sello A,5,Plásticos activos,3,4,7",
     ",,,,,,,,,,",
@@ -83,7 +83,7 @@ EXPORT_LINES = [
     "1,7,Banco Uno,31/01/2025,1,Sello A,85,Saldo de cartera,1,4e1,100",
     f"1,7,Banco Uno,31/01/2025,1,Sello A,85,Saldo de cartera,1,40,{'9' * 22}.995",
 ]
-HEADERS = ["TIPOENTIDAD,CODIGOENTIDAD", '"TIPOENTIDAD","CODIGOENTIDAD"', "﻿TIPOENTIDAD"]
+HEADERS = ["TIPOENTIDAD,CODIGOENTIDAD", '"TIPOENTIDAD","CODIGOENTIDAD"', "\ufeffTIPOENTIDAD"]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list]:

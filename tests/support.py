@@ -1,9 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -28,6 +30,8 @@ _ARROW_TYPES = {
     "decimal(24,2)": pa.decimal128(24, 2),
 }
 
+_UNSCALABLE_STEP = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
+
 # Makes small tables take the paths of large ones: no broadcasts, and many partitions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -119,8 +123,9 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(spark: SparkSession, query, data_dir: str) -> None:
-    """The query returns the columns and rows of its SQL; only doubles may differ, slightly."""
+    """The query returns the columns and rows of its SQL, without pairing all rows or Python."""
     actual = query(spark, data_dir)
+    assert not _UNSCALABLE_STEP.search(physical_plan(actual))
     with database(data_dir) as connection:
         expected = connection.sql(expected_sql(query))
         assert actual.columns == expected.columns
@@ -160,6 +165,15 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The physical plan as text, with scan details in full."""
+    text = io.StringIO()
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        with redirect_stdout(text):
+            rows.explain()
+    return text.getvalue()
+
+
 def edit_distance(one: str, other: str) -> int:
     """The fewest insertions, deletions and replacements of code points between two texts."""
     previous = list(range(len(other) + 1))

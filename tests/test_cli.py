@@ -5,6 +5,7 @@ import pytest
 from cardmart import model
 from cardmart.cli import main
 from cardmart.registry import all_queries
+from cardmart.sources.csv_files import read_csv
 from cardmart.sources.warehouse import Layers
 from tests.support import files_under, tuples
 
@@ -48,7 +49,8 @@ def test_load_publishes_every_layer(spark, mart):
 def test_sql_reaches_the_published_tables(spark, mart, tmp_path):
     statement = """
         SELECT `año`, final_mes, sum(valor) AS total
-        FROM datos_tarjetas.fact_tarjetas_credito_debito JOIN datos_tarjetas.dim_fecha USING (id_fecha)
+        FROM datos_tarjetas.fact_tarjetas_credito_debito
+        JOIN datos_tarjetas.dim_fecha USING (id_fecha)
         GROUP BY ALL
     """
     main(["sql", mart, statement, "--save", str(tmp_path)])
@@ -69,8 +71,9 @@ def test_reading_commands_leave_the_mart_alone(mart, export_dir, capsys):
 
 def test_run_passes_parameters_and_saves_csv(spark, awkward_dir, tmp_path):
     main(["run", "latest_raw_rows", awkward_dir, "count=3", "--save", str(tmp_path), "--csv"])
-    saved = spark.read.csv(str(tmp_path / "latest_raw_rows"), header=True, multiLine=True, escape='"')
-    assert [row.place for row in saved.collect()] == ["1", "2", "3"]
+    columns = {"place": "int", **model.RAW_COLUMNS}
+    saved = read_csv(spark, str(tmp_path / "latest_raw_rows"), columns)
+    assert [row.place for row in saved.collect()] == [1, 2, 3]
 
 
 def test_list_describes_every_query(capsys):

@@ -71,7 +71,8 @@ def test_converting_fails_on_text_that_is_no_number_but_not_on_null(rows):
 
 def test_null_sorts_as_the_largest_value(rows):
     assert [row.a for row in selection.sort_rows(rows, "a").collect()] == [1, 2, None]
-    assert [row.a for row in selection.sort_rows(rows, "a", descending=True).collect()] == [None, 2, 1]
+    descending = selection.sort_rows(rows, "a", descending=True)
+    assert [row.a for row in descending.collect()] == [None, 2, 1]
 
 
 def test_like_is_case_sensitive(rows):

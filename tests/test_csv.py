@@ -29,7 +29,7 @@ few_batches = settings(max_examples=8, deadline=None, database=None, derandomize
 def test_a_load_keeps_good_lines_and_quarantines_bad_ones(layers, tmp_path):
     folder = tmp_path / "export"
     (folder / "later").mkdir(parents=True)
-    (folder / "a.csv").write_text("\n".join(["﻿" + HEADER, UNCLOSED, GOOD, "", GOOD]), "utf-8")
+    (folder / "a.csv").write_bytes(f"\ufeff{HEADER}\n{UNCLOSED}\n{GOOD}\n\n{GOOD}".encode())
     (folder / "later" / "b.csv").write_bytes(f"{HEADER}\r\n{BAD_DATE}\r\n{GOOD}\r\n".encode())
 
     for _ in range(2):
@@ -57,7 +57,8 @@ def test_any_text_that_a_csv_writer_quotes_is_read_back(spark, names):
         return buffer.getvalue().removesuffix("\r\n")
 
     names = [*names, 'x"' * 20_000]
-    lines = [(name, line(name, how)) for name in names for how in (csv.QUOTE_ALL, csv.QUOTE_MINIMAL)]
+    quotings = (csv.QUOTE_ALL, csv.QUOTE_MINIMAL)
+    lines = [(name, line(name, quoting)) for name in names for quoting in quotings]
     parsed = parse_export_lines(frame(spark, lines, {"name": "string", "line_text": "string"}))
     found = parsed.select("name", "outcome", "nombreentidad", "nombre_uca", "persona_natural")
     for name, outcome, *texts in tuples(found):
@@ -69,7 +70,8 @@ def test_any_text_that_a_csv_writer_quotes_is_read_back(spark, names):
 def test_written_files_are_standard_csv(spark, tmp_path_factory, names):
     columns = {"id": "int", "name": "string", "flag": "boolean"}
     folder = tmp_path_factory.mktemp("csv") / "out"
-    write_csv(frame(spark, [(1, name, True) for name in names], columns).repartition(2), str(folder))
+    rows = frame(spark, [(1, name, True) for name in names], columns)
+    write_csv(rows.repartition(2), str(folder))
 
     records = []
     for path in folder.glob("*.csv"):

@@ -140,8 +140,9 @@ def test_similar_pairs_equal_comparing_all_pairs(spark, max_edits, bucket_size):
 
 
 def test_copies_are_numbered_across_blocks(spark):
-    rows = frame(spark, [("a",)] * 25 + [(None,)] * 10 + [("b",)], {"text": "string"})
-    expected = [(text, n + 1) for text, copies in [("a", 25), (None, 10), ("b", 1)] for n in range(copies)]
+    copies = {"a": 25, None: 10, "b": 1}
+    expected = [(text, number + 1) for text in copies for number in range(copies[text])]
+    rows = frame(spark, [(text,) for text, _ in expected], {"text": "string"})
     assert multiset(number_copies(rows, block=10)) == Counter(expected)
 
 
@@ -168,7 +169,8 @@ COLUMNS = {"a": "int", "b": "int"}
 def test_difference_counts_copies_in_both_directions(spark):
     left = frame(spark, [(1, None)] * 3 + [(2, 2)], COLUMNS)
     right = frame(spark, [(1, None), (2, 2), (None, 1)], COLUMNS)
-    assert set(tuples(multiset_difference(left, right))) == {("left", 2, 1, None), ("right", 1, None, 1)}
+    difference = multiset_difference(left, right)
+    assert set(tuples(difference)) == {("left", 2, 1, None), ("right", 1, None, 1)}
 
 
 def test_changes_treat_null_as_a_key_and_as_a_value(spark):

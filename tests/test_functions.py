@@ -92,7 +92,7 @@ def test_date_keys_name_exactly_the_calendar_days(spark):
 def test_dates_are_parsed_strictly(spark):
     rejected = ["31/02/2024", "12/31/2024", "1/1/2024", "31/12/24", " 31/12/2024", "01/01/0000"]
     expected = {"31/12/2024": date(2024, 12, 31), **dict.fromkeys([*rejected, "01/01/+12345"])}
-    parsed = evaluate(spark, lambda value: dates.parse_date(value, "dd/MM/yyyy"), expected, "string")
+    parsed = evaluate(spark, lambda day: dates.parse_date(day, "dd/MM/yyyy"), expected, "string")
     assert parsed == expected
 
 
@@ -115,7 +115,7 @@ def test_text_forms(spark):
     written = "  BANCO   de Ñandú,  S.A. "
     assert evaluate(spark, text.plain_form, [written], "string")[written] == "banco de ñandú, s.a."
     assert evaluate(spark, text.bare_form, [written], "string")[written] == "banco de nandu s a"
-    decomposed = "Plásticos de la banda"
+    decomposed = "Pla\u0301sticos de la banda"
     words = evaluate(spark, text.content_words, [decomposed], "string")
     assert words[decomposed] == ["plasticos", "banda"]
 

@@ -1,4 +1,4 @@
-"""The fitted models, judged on data that they were not fitted to or on planted structure."""
+"""The fitted models, measured on data that they were not fitted to or on planted structure."""
 
 import random
 
@@ -10,7 +10,7 @@ from cardmart import model
 from cardmart.plans.learning import anomalies, early_warning, metric_types, queries, segments
 from cardmart.plans.learning.forecast import project_trends
 from cardmart.plans.market.balances import portfolio_balances
-from cardmart.sources.tables import read_table
+from cardmart.sources.tables import read_table, read_tables
 from tests.support import assert_same_rows, database, fact_row, frame, multiset, tuples
 
 FEATURE_COLUMNS = {"id_nombre_identidad": "bigint", **dict.fromkeys(segments.FEATURES, "double")}
@@ -110,7 +110,7 @@ def test_without_history_a_warning_follows_the_index(spark):
 
 @pytest.mark.parametrize(("scale", "held_out"), [("sf0.001", 6), ("sf0.01", 10)])
 def test_metric_types_of_held_out_and_unlisted_codes(spark, sample_data, scale, held_out):
-    raw, concepts = (read_table(spark, str(sample_data / scale), t) for t in ("card_raw", "dim_concept"))
+    raw, concepts = read_tables(spark, str(sample_data / scale), "card_raw", "dim_concept")
     remaining = concepts.where(~F.col("id_concepto").isin(15, 30, 115, 40, 65, 90))
     pairs = metric_types.predict_metric_types(raw, remaining).collect()
 
@@ -125,7 +125,7 @@ def test_metric_types_of_held_out_and_unlisted_codes(spark, sample_data, scale,
 
 
 def test_metric_types_without_known_codes_follow_the_figures(spark, awkward_dir):
-    raw, concepts = (read_table(spark, awkward_dir, name) for name in ("card_raw", "dim_concept"))
+    raw, concepts = read_tables(spark, awkward_dir, "card_raw", "dim_concept")
     raw = raw.withColumn("total_tarjetas", F.when(F.col("subcuenta") == 5, 3.0).otherwise(2.5))
     pairs = metric_types.predict_metric_types(raw, concepts.limit(0)).collect()
     assert {(pair.subcuenta == 5, pair.predicted_type) for pair in pairs} == {(True, 2), (False, 1)}

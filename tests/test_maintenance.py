@@ -13,6 +13,10 @@ from tests.support import fact_row, feed_row, frame, multiset, raw_row, tuples,
 JANUARY, MID_FEBRUARY, FEBRUARY = date(2025, 1, 31), date(2025, 2, 14), date(2025, 2, 28)
 
 
+def change_kinds(changes) -> set[str]:
+    return {row.change_kind for row in changes.collect()}
+
+
 @pytest.fixture
 def small_dir(tmp_path) -> str:
     return write_data_folder(
@@ -52,7 +56,8 @@ def test_merging_a_feed_twice(spark, layers, small_dir, job, layer, figure, figu
 
 
 def test_extending_a_dimension_twice(spark, layers, small_dir):
-    once, twice = (queries.extend_dimension_keys(spark, small_dir, layers.location) for _ in range(2))
+    once = queries.extend_dimension_keys(spark, small_dir, layers.location)
+    twice = queries.extend_dimension_keys(spark, small_dir, layers.location)
     assert set(tuples(once)) == {(1, "Banco Uno", False), (40, None, False), (41, "Nueva", True)}
     assert set(tuples(twice)) == {(1, "Banco Uno", False), (40, None, False), (41, "Nueva", False)}
 
@@ -67,8 +72,8 @@ def test_a_refreshed_date_dimension_equals_a_rebuilt_one(spark, layers, small_di
 
 def test_a_refreshed_view_equals_a_rebuilt_one(spark, layers, awkward_dir):
     once, twice = (queries.refresh_risk_view(spark, awkward_dir, layers.location) for _ in range(2))
-    assert {row.change_kind for row in once.collect()} == {"inserted", "updated", "deleted", "unchanged"}
-    assert {row.change_kind for row in twice.collect()} == {"unchanged"}
+    assert change_kinds(once) == {"inserted", "updated", "deleted", "unchanged"}
+    assert change_kinds(twice) == {"unchanged"}
     rebuilt = downloads.filing_risk_view(read_table(spark, awkward_dir, "card_raw"))
     assert multiset(layers.reports.read(downloads.FILING_RISK_VIEW)) == multiset(rebuilt)
     assert layers.reports.current().number == 2
@@ -90,5 +95,5 @@ def test_a_reload_keeps_the_files_of_unchanged_dates(spark, layers, small_dir):
     assert before & set(stored.inputFiles()) == {path for path in before if "2025-02-14" in path}
 
     version = layers.raw.current().number
-    assert {row.change_kind for row in downloads.reload_cutoffs(layers.raw, raw).collect()} == {"kept"}
+    assert change_kinds(downloads.reload_cutoffs(layers.raw, raw)) == {"kept"}
     assert layers.raw.current().number == version

@@ -14,6 +14,7 @@ from cardmart.plans.audit import queries as audit
 from cardmart.plans.identity import queries as identity
 from cardmart.plans.quality import estimates
 from cardmart.plans.quality import queries as quality
+from cardmart.plans.risk import queries as risk
 from cardmart.plans.risk.measures import measure_risk, rank_by_risk, rank_selection
 from cardmart.plans.steps import queries as steps
 from tests.support import (
@@ -67,6 +68,14 @@ def test_deselected_institutions_take_no_rank(seven_institutions):
     assert ranks(rank_selection(seven_institutions, selection, within=[])) == [1, 1, 2]
 
 
+def test_contributions_add_up_to_the_change_of_the_system_index(spark, sample_data):
+    data_dir = str(sample_data / "sf0.01")
+    index = dict(tuples(risk.financial_health(spark, data_dir).select("id_fecha", "risk_index")))
+    march = risk.risk_change_attribution(spark, data_dir).where("month_key = 202503")
+    (explained,) = march.agg(F.sum(F.col("rate_effect") + F.col("mix_effect"))).first()
+    assert explained == pytest.approx(index[20250331] - index[20250228])
+
+
 def test_previews_show_ten_of_the_candidates(spark, data_dir):
     candidates = select(
         data_dir,
@@ -173,7 +182,8 @@ def test_similar_names_equal_comparing_all_pairs(spark, data_dir):
         for a, b in combinations(sorted(names), 2)
         if (edits := edit_distance(forms[a], forms[b])) <= 2
     ]
-    assert expected and sorted(tuples(identity.similar_institution_names(spark, data_dir))) == expected
+    assert expected
+    assert sorted(tuples(identity.similar_institution_names(spark, data_dir))) == expected
 
 
 def test_the_catalogue_merges_what_means_the_same_and_nothing_else(spark, tmp_path):
@@ -186,11 +196,13 @@ def test_the_catalogue_merges_what_means_the_same_and_nothing_else(spark, tmp_pa
         (70, "Cuota de cajero", 5),
         (20, "Plásticos en pausa", 1),
     ]
+    raw = [raw_row(subcuenta=code, descripcion=text) for code, text, n in filed for _ in range(n)]
+    labels = {85: "Deuda", 5: "Plasticos activos", 70: "Cuota", 20: "Plásticos en pausa"}
     data_dir = write_data_folder(
         tmp_path,
-        card_raw=[raw_row(subcuenta=code, descripcion=text) for code, text, n in filed for _ in range(n)],
+        card_raw=raw,
         dim_description=[(60, "Saldo de cartera"), (3, "Texto retirado"), (61, None)],
-        dim_concept=[(85, "Deuda"), (5, "Plasticos activos"), (70, "Cuota"), (20, "Plásticos en pausa")],
+        dim_concept=list(labels.items()),
     )
     catalogue = identity.unify_descriptions(spark, data_dir).drop("source_key", "row_count")
     assert set(tuples(catalogue)) == {

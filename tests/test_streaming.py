@@ -13,7 +13,7 @@ from cardmart.plans.ingest.export_files import REJECTED_LINES, loaded_totals
 from cardmart.sources import files
 from cardmart.sources.tables import INPUT_COLUMNS
 from cardmart.streaming import loads, monitors, queries
-from cardmart.streaming.runner import STATE_SETTINGS, read_feed
+from cardmart.streaming.feed import read_feed
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_same_rows, database, feed_row, raw_row, tuples
 
@@ -78,7 +78,6 @@ def test_a_late_line_withdraws_an_alert(spark, layers, tmp_path):
     assert [row[2:] for row in alerts()] == [(2, 1, 50, 100)]
     deliver(feed, [feed_row(3, 2, total_tarjetas=51)])
     assert alerts() == []
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
 def test_each_export_file_is_loaded_once(layers, tmp_path, monkeypatch):

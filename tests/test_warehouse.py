@@ -120,6 +120,18 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.shared_folder(session("yarn", {}))
 
 
+def test_unused_folders_are_exactly_those_without_current_files(warehouse, rows):
+    with warehouse.change() as draft:
+        draft.save("replaced", rows)
+        draft.save("replaced", rows)
+        draft.save("patched", rows, "day")
+        draft.insert("patched", rows.where("value = 2"), replacing=[FEBRUARY])
+    current = {path for name in draft.tables for path in draft.read(name).inputFiles()}
+    unused = {path for folder in warehouse.unused_folders() for path in files_under(folder)}
+    for path in Path(warehouse.root).rglob("*.parquet"):
+        assert (path in unused) != (path.as_uri().replace("%3D", "=") in current)
+
+
 def test_no_file_is_ever_removed_or_rewritten(warehouse, rows):
     warehouse.save("t", rows, "day")
     before = files_under(warehouse.root)
