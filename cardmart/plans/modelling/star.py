@@ -65,8 +65,9 @@ class Star:
 
 def fact_dates(fact: DataFrame) -> DataFrame:
     """The date dimension of those keys in a fact that name a calendar day."""
-    keys = fact.select("id_fecha").distinct()
-    return extract_dates(keys.select(date_from_key(F.col("id_fecha")).alias("day")), "day")
+    # Decoding an aggregate keeps Catalyst from pushing the work down to every row of the fact.
+    days = fact.groupBy("id_fecha").agg(date_from_key(F.max("id_fecha")).alias("day"))
+    return extract_dates(days, "day")
 
 
 def labelled_fact(star: Star) -> DataFrame:

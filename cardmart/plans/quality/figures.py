@@ -92,14 +92,10 @@ def series_outliers(
         .withColumn("mad_x4", doubled_median(F.col("distances_x2")))
     )
     limit = F.nullif("mad_x4", F.lit(0)) * deviations
-    return (
-        series.select(*SERIES, F.inline("points"), "median_x2", "mad_x4")
-        .where(doubled_distance(F.col("amount")) * 2 > limit)
-        .select(
-            *SERIES,
-            "id_fecha",
-            "amount",
-            (F.col("median_x2").cast("double") / 2).alias("series_median"),
-            (F.col("mad_x4").cast("double") / 4).alias("series_mad"),
-        )
+    outliers = F.filter("points", lambda point: doubled_distance(point["amount"]) * 2 > limit)
+    return series.select(
+        *SERIES,
+        F.inline(outliers),
+        (F.col("median_x2").cast("double") / 2).alias("series_median"),
+        (F.col("mad_x4").cast("double") / 4).alias("series_mad"),
     )
