@@ -2,7 +2,7 @@
 
 Texts that differ only in case, accents, punctuation or spacing are one entry. A concept label is
 usually worded differently from any description, so it is matched through its account code. A
-label that covers several descriptions is broader than each, and stays an entry of its own.
+label spread over several descriptions is broader than each, and stays an entry of its own.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from cardmart.operators.selection import where_filled
 from cardmart.sources.scratch import materialize
 
 # A label means the same as the description on at least this share of its code's rows ...
-SOLE_DESCRIPTION_SHARE = 0.95
+DOMINANT_SHARE = 0.8
 # ... or else as the only one under its code with the best word overlap, if it reaches this.
 MIN_WORD_OVERLAP = 0.6
 
@@ -88,11 +88,11 @@ def _concept_texts(filed: DataFrame, concepts: DataFrame) -> DataFrame:
             F.min(F.struct(-F.col("overlap"), "meaning"))["meaning"].alias("first_closest"),
         )
     )
-    is_sole = F.col("commonest.rows") >= SOLE_DESCRIPTION_SHARE * F.col("code_rows")
+    is_dominant = F.col("commonest.rows") >= DOMINANT_SHARE * F.col("code_rows")
     is_untied = F.col("closest.meaning") == F.col("first_closest")
     matched_by = (
         F.when(F.col("is_filed"), None)
-        .when(is_sole, "account_code")
+        .when(is_dominant, "account_code")
         .when(is_untied & (F.col("closest.overlap") >= MIN_WORD_OVERLAP), "wording")
     )
     meaning = (

@@ -1,21 +1,23 @@
 """Scoring how unlike a normal filing each filing is.
 
 Figures are compared on a logarithmic scale, since institutions differ in size by orders of
-magnitude. A figure is expected at its own series' usual level. Where the series is too short to
-have one, it is expected at the proportion that all filings keep between it and their other
-figures. How far figures normally stray from that is learnt per description. Everything learnt is
-a median or a quartile, so the errors being looked for do not blur it.
+magnitude. A figure is expected at the level that it has in the filings before and after, which
+follows any growth. Where there are too few of those, it is expected at the proportion that all
+filings keep between it and their other figures. How far figures normally stray from that is learnt
+per description. Everything learnt is a median or a quartile, so errors do not blur it.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart import model
+from cardmart.functions.numbers import doubled_median
 from cardmart.operators.joins import lookup
 from cardmart.operators.selection import where_filled
 from cardmart.sources.scratch import materialize
 
-MIN_HISTORY = 4
+# A figure is compared with this many filings on either side, if it has as many on both together.
+NEIGHBOURS = 3
 
 # A figure this many standard deviations from what is expected counts as unusual.
 UNUSUAL_DEVIATION = 6.0
@@ -28,6 +30,8 @@ _MIN_SPREAD = 0.05
 
 _NORMAL_INTERQUARTILE_RANGE = 1.349
 
+_FIGURE = (*model.FACT_FILING, "cod_uca", "id_descripcion")
+
 
 def score_filings(fact: DataFrame) -> DataFrame:
     """One row per institution and date key, with its ``anomaly_score`` and its worst figure.
@@ -65,10 +69,10 @@ def figure_deviations(fact: DataFrame) -> DataFrame:
 
 
 def _figure_sizes(fact: DataFrame) -> DataFrame:
-    # The inverse hyperbolic sine is a logarithm that also takes zero and negative amounts.
-    size = F.when(F.isnotnull("id_descripcion"), F.asinh(F.sum("valor")))
-    figures = where_filled(fact, *model.FACT_FILING)
-    return figures.groupBy(*model.FACT_FILING, "cod_uca", "id_descripcion").agg(size.alias("size"))
+    # A logarithm that also takes zero and negative amounts.
+    amount = F.sum("valor")
+    size = F.when(F.isnotnull("id_descripcion"), F.signum(amount) * F.log1p(F.abs(amount)))
+    return where_filled(fact, *model.FACT_FILING).groupBy(*_FIGURE).agg(size.alias("size"))
 
 
 def _residuals(figures: DataFrame) -> DataFrame:
@@ -76,17 +80,21 @@ def _residuals(figures: DataFrame) -> DataFrame:
     typical = figures.groupBy("id_descripcion").agg(median_size.alias("typical"))
     # Both windows lie within one franchise of one institution: its descriptions times its dates.
     franchise = ["id_nombre_identidad", "cod_uca"]
-    series = Window.partitionBy(*franchise, "id_descripcion")
+    series = Window.partitionBy(*franchise, "id_descripcion").orderBy("id_fecha")
     form = Window.partitionBy(*franchise, "id_fecha")
 
-    size, excess = F.col("size"), F.col("size") - F.col("typical")
-    has_history = F.count(size).over(series) >= MIN_HISTORY
-    residual = F.when(has_history, size - F.median(size).over(series)).otherwise(
-        excess - F.median(excess).over(form)
-    )
+    steps = [step for step in range(-NEIGHBOURS, NEIGHBOURS + 1) if step]
+    neighbours = F.array_compact(F.array(*(F.lag("size", step).over(series) for step in steps)))
+    excess = F.col("size") - F.col("typical")
+    has_history = F.size("neighbours") >= NEIGHBOURS
+    from_history = F.col("size") - doubled_median(F.col("neighbours")) / 2
     return (
         lookup(figures, typical, "id_descripcion")
         .repartition(*franchise)
-        .withColumns({"has_history": has_history, "residual": residual})
-        .drop("size", "typical")
+        .withColumns({"neighbours": neighbours, "from_form": excess - F.median(excess).over(form)})
+        .select(
+            *_FIGURE,
+            has_history.alias("has_history"),
+            F.when(has_history, from_history).otherwise(F.col("from_form")).alias("residual"),
+        )
     )

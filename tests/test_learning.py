@@ -134,7 +134,7 @@ def test_metric_types_without_known_codes_follow_the_figures(spark, awkward_dir)
 def test_planted_errors_get_the_highest_anomaly_scores(spark):
     chance = random.Random(2)
     # Made-up errors: a wrong unit, a lost sign, a zero, and a wrong unit in a first filing.
-    errors = {(3, 5, 4): 1000, (8, 2, 1): -1, (11, 9, 6): 0, (20, 1, 2): 1000}
+    errors = {(3, 5, 4): 1000, (9, 2, 8): -1, (11, 9, 6): 0, (20, 1, 2): 1000}
     rows = [
         fact_row(
             id_nombre_identidad=institution,
@@ -160,5 +160,6 @@ def test_planted_errors_get_the_highest_anomaly_scores(spark):
         for row in scored[:4]
     }
     assert worst == set(errors)
+    assert np.isfinite([row.worst_deviation for row in scored]).all()
     assert scored[3].anomaly_score > 4 * scored[4].anomaly_score
     assert 0.7 < scored[125].anomaly_score < 1.3
