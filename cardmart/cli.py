@@ -14,6 +14,7 @@ from cardmart.plans.audit.cutoff import audit_reports
 from cardmart.plans.audit.profiling import profile_reports
 from cardmart.plans.end_to_end import rank_export
 from cardmart.plans.ingest.export_files import load_export
+from cardmart.plans.maintenance.deliveries import REJECTED_LINES, update_mart
 from cardmart.plans.modelling.build import Download
 from cardmart.plans.modelling.dimensions import standard_concepts
 from cardmart.plans.modelling.rehearsal import rehearse
@@ -75,6 +76,14 @@ def _rehearse(spark: SparkSession, options: argparse.Namespace) -> Results:
     return vars(rehearse(Download(raw), _published(spark, options)))
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Apply a feed of new and restated filings to a mart's raw table and star."""
+    feed = spark.read.schema(model.ddl(model.FEED_COLUMNS)).parquet(options.feed)
+    layers = Layers(spark, options.mart)
+    update_mart(layers, feed)
+    return {REJECTED_LINES: layers.raw.read(REJECTED_LINES)}
+
+
 def _profile(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Profile a mart's published star."""
     raw = Layers(spark, options.mart).raw.read(model.RAW)
@@ -154,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
             metavar="DESCRIPTION",
         )
     add(_rehearse, common, export, mart)
+    add(_update, common, mart).add_argument("feed", help="a Parquet file or folder of feed lines")
     profile = add(_profile, common, mart)
     profile.add_argument("--description", type=int, required=True, metavar="KEY")
     audit = add(_audit, common, mart)

@@ -33,19 +33,25 @@ def lookup(
         key = F.struct(*keys).alias("_key")
         joined = lookup(rows.select("*", key), side.select("*", key).drop(*keys), "_key", how)
         return joined.drop("_key")
-    if not fits_broadcast(side):
+    if not (_fits_broadcast(side) or _is_stored(side)):
         # The estimate for a derived table is far too high; once it is stored its size is known.
         side = materialize(side)
-        if not fits_broadcast(side):
-            return _salted_join(rows, side, keys, how)
-    return rows.join(F.broadcast(side), keys, how)
+    if _fits_broadcast(side):
+        return rows.join(F.broadcast(side), keys, how)
+    return _salted_join(rows, side, keys, how)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size for the table is within the session's broadcast limit."""
+def _fits_broadcast(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+    return int(str(_optimized_plan(rows).stats().sizeInBytes())) <= limit
+
+
+def _is_stored(rows: DataFrame) -> bool:
+    return _optimized_plan(rows).nodeName() == "LogicalRelation"
+
+
+def _optimized_plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

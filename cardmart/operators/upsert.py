@@ -38,7 +38,8 @@ def upsert(
         added = incoming if is_delete is None else incoming.where(~is_delete)
         replaced = incoming.select(*keys).distinct()
         kept = lookup(stored, replaced, keys, "left_anti", nulls_match=True)
-        draft.insert(table, kept.unionByName(added.select(*stored.columns)), replacing=touched)
+        merged = kept.unionByName(added, allowMissingColumns=True).select(*stored.columns)
+        draft.insert(table, merged, replacing=touched)
     return touched
 
 

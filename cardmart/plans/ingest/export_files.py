@@ -17,6 +17,9 @@ from cardmart.sources.warehouse import Version, Warehouse
 
 REJECTED_LINES = "rejected_export_lines"
 
+# The note that names the folder whose files a stream appends to the raw table, if any does.
+STREAMED_FROM = "streamed_from"
+
 _TABLES = {
     model.RAW: {**model.RAW_COLUMNS, "file_name": "string"},
     REJECTED_LINES: {"file_name": "string", "line_text": "string", "outcome": "string"},
@@ -36,10 +39,11 @@ def load_export(
     return draft.read(model.RAW).select(*model.RAW_COLUMNS)
 
 
-def declare_export_tables(draft: Version) -> None:
+def declare_export_tables(draft: Version, streamed_from: str | None = None) -> None:
     """Start an empty raw table, whose rows remember their file, and an empty quarantine."""
     for name, columns in _TABLES.items():
         draft.declare(name, columns)
+    draft.notes[STREAMED_FROM] = streamed_from
 
 
 def append_export_lines(draft: Version, lines: DataFrame, layout: ExportFormat) -> None:

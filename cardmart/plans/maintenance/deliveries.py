@@ -1,11 +1,12 @@
 """Applying the feed of new and restated filings to stored tables.
 
 A filing's newest version replaces it whole, and only the cut-off dates that the feed mentions are
-rewritten. Each job commits its table and its quarantine together, so it can be repeated after a
-stop. Versions are compared within the feed that is given: pass all lines of the filings in it.
+rewritten. Applying a feed twice gives the same tables as applying it once. Versions are compared
+within the feed that is given, so pass all lines of the filings in it.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,23 @@ from cardmart import model
 from cardmart.operators.joins import lookup
 from cardmart.operators.selection import where_filled
 from cardmart.operators.upsert import upsert
+from cardmart.plans.maintenance import dimensions
 from cardmart.plans.modelling.fact import final_fact
+from cardmart.plans.modelling.star import Star
+from cardmart.plans.modelling.validation import require_same_count, require_sound_keys
 from cardmart.session import run_concurrently
 from cardmart.sources.scratch import materialize
-from cardmart.sources.warehouse import Warehouse
+from cardmart.sources.warehouse import Layers, Version
 
 REJECTED_LINES = "rejected_feed_lines"
 
+_EXTENSIONS = (
+    dimensions.add_institutions,
+    dimensions.add_descriptions,
+    dimensions.add_franchises,
+    dimensions.add_dates,
+)
+
 
 def newest_versions(lines: DataFrame, filing: Sequence[str]) -> DataFrame:
     """Each line of every filing's highest ``delivery_id``, once however often it was sent."""
@@ -30,35 +41,60 @@ def newest_versions(lines: DataFrame, filing: Sequence[str]) -> DataFrame:
     return current.distinct().drop("line_id", "delivery_id")
 
 
-def merge_into_raw(raw_layer: Warehouse, feed: DataFrame) -> DataFrame:
-    """Apply the feed to the stored raw table, and return the table."""
+def merge_into_raw(draft: Version, feed: DataFrame) -> DataFrame:
+    """Apply the feed to the raw table, and return the raw rows that it contributed.
+
+    Lines without a name or a date belong to no filing, and are quarantined.
+    """
+    delivered = materialize(newest_versions(feed, model.RAW_FILING))
     rejected = feed.where(F.isnull("nombreentidad") | F.isnull("fechacorte"))
-    return _replace_filings(raw_layer, model.RAW, model.RAW_FILING, feed, rejected)
+    if not draft.table(model.RAW).partition_by:
+        # A table fresh from export files is laid out by date on its first merge.
+        draft.save(model.RAW, draft.read(model.RAW), "fechacorte")
+    _replace_filings(draft, model.RAW, model.RAW_FILING, delivered, rejected)
+    return delivered
 
 
 def merge_into_fact(
-    curated: Warehouse, feed: DataFrame, institutions: DataFrame, descriptions: DataFrame
-) -> DataFrame:
-    """Apply the feed to the stored fact under the keys it already uses, and return the fact.
+    draft: Version, feed: DataFrame, institutions: DataFrame, descriptions: DataFrame
+) -> None:
+    """Apply the feed to the fact under the keys that it already uses.
 
-    Lines of institutions that the dimension lacks are quarantined; extend it first to load them.
+    Lines without a date, and lines of institutions that the dimension lacks, are quarantined.
     """
+    lines = final_fact(feed, institutions, descriptions)
+    delivered = materialize(newest_versions(lines, model.FACT_FILING))
     listed = institutions.select(F.col("nombre_entidad").alias("_name")).distinct()
     dated_name = F.when(F.isnotnull("fechacorte"), F.col("nombreentidad"))
     rejected = lookup(feed.withColumn("_name", dated_name), listed, "_name", "left_anti")
-    lines = final_fact(feed, institutions, descriptions)
-    return _replace_filings(curated, model.FACT, model.FACT_FILING, lines, rejected.drop("_name"))
+    _replace_filings(draft, model.FACT, model.FACT_FILING, delivered, rejected.drop("_name"))
 
 
 def _replace_filings(
-    warehouse: Warehouse, table: str, filing: Sequence[str], lines: DataFrame, rejected: DataFrame
-) -> DataFrame:
-    with warehouse.change() as draft:
-        run_concurrently(
-            warehouse.spark,
-            [
-                lambda: upsert(draft, table, materialize(newest_versions(lines, filing)), filing),
-                lambda: draft.save(REJECTED_LINES, rejected.distinct()),
-            ],
+    draft: Version, table: str, filing: Sequence[str], delivered: DataFrame, rejected: DataFrame
+) -> None:
+    run_concurrently(
+        draft.spark,
+        [
+            lambda: upsert(draft, table, delivered, filing),
+            lambda: draft.save(REJECTED_LINES, rejected.distinct()),
+        ],
+    )
+
+
+def update_mart(layers: Layers, feed: DataFrame) -> Star:
+    """Apply the feed to a mart's raw table and its star, and return the updated star.
+
+    The dimensions grow first, so new institutions are loaded too and every existing key keeps its
+    meaning. Neither layer is committed until the fact has been reconciled with the raw table.
+    """
+    with layers.curated.change() as star, layers.raw.change() as raw:
+        delivered = merge_into_raw(raw, feed)
+        run_concurrently(layers.spark, [partial(extend, star, delivered) for extend in _EXTENSIONS])
+        keyed = final_fact(
+            delivered, star.read(model.DIM_INSTITUTION), star.read(model.DIM_DESCRIPTION)
         )
-    return draft.read(table)
+        upsert(star, model.FACT, materialize(keyed), model.FACT_FILING)
+        require_sound_keys(star)
+        require_same_count(star.read(model.FACT), raw.read(model.RAW))
+    return Star(star.read)

@@ -8,39 +8,50 @@ from cardmart.operators.compare import changes_by_key
 from cardmart.operators.constraints import require_empty
 from cardmart.operators.ranking import number_distinct
 from cardmart.operators.selection import where_filled
-from cardmart.plans.modelling.dimensions import extract_dates
-from cardmart.plans.modelling.validation import require_sound_keys
-from cardmart.sources.warehouse import Warehouse
+from cardmart.plans.modelling.dimensions import extract_dates, extract_franchises
+from cardmart.sources.warehouse import Version
 
 
-def add_institutions(curated: Warehouse, raw: DataFrame) -> DataFrame:
-    """Append the names that the stored dimension lacks, numbered after its largest key.
+def add_institutions(draft: Version, raw: DataFrame) -> DataFrame:
+    """Give keys to new institution names; return the dimension with ``is_new`` on their rows."""
+    names = raw.select(F.col("nombreentidad").alias("nombre_entidad"))
+    return _add_labels(draft, model.DIM_INSTITUTION, names)
 
-    Returns the whole dimension, with ``is_new`` on the appended rows.
-    """
-    name, key = "nombre_entidad", "id_nombre_identidad"
-    with curated.change() as draft:
-        stored = draft.read(model.DIM_INSTITUTION)
-        last_key = stored.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-        seen = where_filled(raw.select(F.col("nombreentidad").alias(name)), name).distinct()
-        added = number_distinct(seen.join(stored, name, "left_anti"), name, key, last_key + 1)
-        if not added.isEmpty():
-            draft.insert(model.DIM_INSTITUTION, added)
-
-        extended = draft.read(model.DIM_INSTITUTION).withColumn("is_new", F.col(key) > last_key)
-        names = extended.groupBy(name).agg(F.count("*").alias("keys"), F.max("is_new").alias("new"))
-        require_empty(names.where(F.col("new") & (F.col("keys") > 1)), "a name got a second key")
-        require_sound_keys(draft)
-    return extended.select(key, name, "is_new")
-
-
-def add_dates(curated: Warehouse, raw: DataFrame) -> DataFrame:
+
+def add_descriptions(draft: Version, raw: DataFrame) -> DataFrame:
+    """Give keys to new description texts; return the dimension with ``is_new`` on their rows."""
+    return _add_labels(draft, model.DIM_DESCRIPTION, raw.select("descripcion"))
+
+
+def _add_labels(draft: Version, dimension: str, labels: DataFrame) -> DataFrame:
+    """Append the labels that a dimension lacks, numbered in order after its largest key."""
+    (label,), key = labels.columns, model.DIMENSION_KEYS[dimension]
+    stored = draft.read(dimension)
+    (last_key,) = stored.agg(F.zeroifnull(F.max(key))).first()
+    unlisted = where_filled(labels, label).distinct().join(stored, label, "left_anti")
+    added = number_distinct(unlisted, label, key, start=last_key + 1)
+    if not added.isEmpty():
+        draft.insert(dimension, added)
+
+    extended = draft.read(dimension).select(key, label, (F.col(key) > last_key).alias("is_new"))
+    uses = extended.groupBy(label).agg(F.count("*").alias("keys"), F.max("is_new").alias("is_new"))
+    require_empty(uses.where("is_new AND keys > 1"), f"a label got a second key in {dimension}")
+    return extended
+
+
+def add_franchises(draft: Version, raw: DataFrame) -> None:
+    """Add the pairs of franchise code and name that the stored dimension lacks."""
+    franchises = draft.read(model.DIM_FRANCHISE).unionByName(extract_franchises(raw))
+    draft.save(model.DIM_FRANCHISE, franchises.distinct())
+
+
+def add_dates(draft: Version, raw: DataFrame) -> DataFrame:
     """Add the cut-offs that the stored date dimension lacks, moving flags that they overtake.
 
     Returns every date with its ``change_kind``.
     """
-    stored = curated.read(model.DIM_DATE)
+    stored = draft.read(model.DIM_DATE)
     days = stored.select("fecha_corte").union(raw.select("fechacorte"))
-    refreshed = curated.save(model.DIM_DATE, extract_dates(days, "fecha_corte"))
-    changes = changes_by_key(stored, refreshed, ["id_fecha"])
+    draft.save(model.DIM_DATE, extract_dates(days, "fecha_corte"))
+    changes = changes_by_key(stored, draft.read(model.DIM_DATE), ["id_fecha"])
     return changes.select("id_fecha", "new.fecha_corte", "new.final_mes", "change_kind")

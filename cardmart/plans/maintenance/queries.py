@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import model
 from cardmart.plans.maintenance import deliveries, dimensions, downloads
+from cardmart.plans.modelling.build import Download, build_star
 from cardmart.plans.modelling.dimensions import extract_dates
+from cardmart.plans.modelling.star import flat_fact
+from cardmart.plans.modelling.validation import require_sound_keys
 from cardmart.sources.tables import read_table, read_tables
 from cardmart.sources.warehouse import Layers, Warehouse
 
@@ -23,38 +26,58 @@ def _start_from(
 
 def merge_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the stored raw table up to date with the feed's newest filings, and return it."""
-    raw = read_table(spark, data_dir, "card_raw")
+    raw, feed = read_tables(spark, data_dir, "card_raw", "card_deliveries")
     raw_layer = _start_from(Layers(spark, output).raw, model.RAW, raw, "fechacorte")
-    return deliveries.merge_into_raw(raw_layer, read_table(spark, data_dir, "card_deliveries"))
+    with raw_layer.change() as draft:
+        deliveries.merge_into_raw(draft, feed)
+    return draft.read(model.RAW)
 
 
 def incremental_fact_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Bring the stored fact up to date with the feed's newest filings, and return it."""
-    fact = read_table(spark, data_dir, "card_fact")
+    fact, feed = read_tables(spark, data_dir, "card_fact", "card_deliveries")
+    institutions, descriptions = read_tables(spark, data_dir, "dim_institution", "dim_description")
     curated = _start_from(Layers(spark, output).curated, model.FACT, fact, "id_fecha")
-    tables = read_tables(spark, data_dir, "card_deliveries", "dim_institution", "dim_description")
-    return deliveries.merge_into_fact(curated, *tables)
+    with curated.change() as draft:
+        deliveries.merge_into_fact(draft, feed, institutions, descriptions)
+    return draft.read(model.FACT)
+
+
+def update_published_star(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Apply the feed to the raw table, all dimensions and the fact; return the labelled fact."""
+    raw, feed = read_tables(spark, data_dir, "card_raw", "card_deliveries")
+    layers = Layers(spark, output)
+    _start_from(layers.raw, model.RAW, raw, "fechacorte")
+    if model.FACT not in layers.curated.current().tables:
+        build_star(layers.curated, Download(raw))
+    return flat_fact(deliveries.update_mart(layers, feed))
 
 
 def extend_dimension_keys(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Give keys to the institution names that are new in the download or the feed."""
+    raw, feed = read_tables(spark, data_dir, "card_raw", "card_deliveries")
     institutions = read_table(spark, data_dir, "dim_institution")
     curated = _start_from(Layers(spark, output).curated, model.DIM_INSTITUTION, institutions)
-    raw, feed = read_tables(spark, data_dir, "card_raw", "card_deliveries")
-    return dimensions.add_institutions(curated, raw.unionByName(feed.select(*raw.columns)))
+    with curated.change() as draft:
+        extended = dimensions.add_institutions(draft, raw.unionByName(feed.select(*raw.columns)))
+        require_sound_keys(draft)
+    return extended
 
 
 def refresh_date_dimension(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Add the feed's cut-offs to the stored date dimension, and tell what changed for each date."""
-    dates = extract_dates(read_table(spark, data_dir, "card_raw"), "fechacorte")
-    curated = _start_from(Layers(spark, output).curated, model.DIM_DATE, dates)
-    return dimensions.add_dates(curated, read_table(spark, data_dir, "card_deliveries"))
+    raw, feed = read_tables(spark, data_dir, "card_raw", "card_deliveries")
+    dates = extract_dates(raw, "fechacorte")
+    with _start_from(Layers(spark, output).curated, model.DIM_DATE, dates).change() as draft:
+        return dimensions.add_dates(draft, feed)
 
 
 def refresh_risk_view(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -57,9 +57,10 @@ def read_export_lines(reader: DataFrameReader | DataStreamReader, folder: str) -
     Files are split into lines before any quote is looked at. So an unclosed quote cannot swallow
     the lines after it, and many tasks can share one large file.
     """
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.rtrim("value", F.lit("\r")).alias("line_text"),
+        F.col("_metadata.file_path").alias("file_name"), without_return.alias("line_text")
     )
 
 

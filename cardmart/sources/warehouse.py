@@ -75,6 +75,12 @@ class Version:
         """Create an empty table, replacing any of that name. Partition by a date or an integer."""
         self.tables[name] = StoredTable(columns, partition_by=partition_by)
 
+    def declare_if_absent(
+        self, name: str, columns: dict[str, str], partition_by: str | None = None
+    ) -> None:
+        """Create an empty table unless there is one of that name."""
+        self.tables.setdefault(name, StoredTable(columns, partition_by=partition_by))
+
     def insert(self, name: str, rows: DataFrame, replacing: Collection = ()) -> None:
         """Append rows by column name, after dropping the partitions with the ``replacing`` values.
 

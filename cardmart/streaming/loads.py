@@ -5,7 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cardmart import model
-from cardmart.plans.ingest.export_files import append_export_lines, declare_export_tables
+from cardmart.plans.ingest.export_files import (
+    STREAMED_FROM,
+    append_export_lines,
+    declare_export_tables,
+)
 from cardmart.plans.modelling.fact import final_fact
 from cardmart.sources.csv_files import STANDARD_EXPORT, ExportFormat, read_export_lines
 from cardmart.sources.warehouse import Version, Warehouse
@@ -14,8 +18,6 @@ from cardmart.streaming.runner import drain, file_stream
 
 DELIVERED_FACT = "delivered_fact"
 
-_LANDING_FOLDER = "landing_folder"
-
 
 def load_new_exports(
     raw_layer: Warehouse,
@@ -29,9 +31,8 @@ def load_new_exports(
     """
     with raw_layer.change() as draft:
         if model.RAW not in draft.tables:
-            declare_export_tables(draft)
-            draft.notes[_LANDING_FOLDER] = folder
-        if draft.notes.get(_LANDING_FOLDER) != folder:
+            declare_export_tables(draft, streamed_from=folder)
+        if draft.notes.get(STREAMED_FROM) != folder:
             raise ValueError(f"the raw table in {raw_layer.root} is not streamed from {folder}")
     lines = read_export_lines(file_stream(raw_layer.spark, files_per_batch), folder)
     drain(lines, raw_layer, model.RAW, partial(append_export_lines, layout=layout))
@@ -48,8 +49,7 @@ def append_feed_to_fact(
         draft.insert(DELIVERED_FACT, final_fact(lines, institutions, descriptions))
 
     with curated.change() as draft:
-        if DELIVERED_FACT not in draft.tables:
-            columns = {"line_id": "bigint", "delivery_id": "bigint", **model.FACT_COLUMNS}
-            draft.declare(DELIVERED_FACT, columns)
+        columns = {"line_id": "bigint", "delivery_id": "bigint", **model.FACT_COLUMNS}
+        draft.declare_if_absent(DELIVERED_FACT, columns)
     drain(feed.drop("sent_at"), curated, DELIVERED_FACT, append)
     return curated.read(DELIVERED_FACT)

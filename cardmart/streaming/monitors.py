@@ -47,40 +47,30 @@ class Monitor:
     summarize: Callable[[DataFrame], DataFrame]
     derive: Callable[[DataFrame], DataFrame]
 
-    @property
-    def _totals_table(self) -> str:
-        return f"{self.name}_totals"
-
-    @property
-    def _seen_table(self) -> str:
-        return f"{self.name}_line_ids"
-
     def follow(self, reports: Warehouse, feed: DataFrame) -> DataFrame:
         """Catch up with a feed stream, and return the stored report."""
+        drain(feed, reports, self.name, self._apply)
         with reports.change() as draft:
             if self.name not in draft.tables:
-                self._declare_tables(draft, draft.spark.createDataFrame([], feed.schema))
-        drain(feed, reports, self.name, self._apply)
-        return reports.read(self.name)
-
-    def _declare_tables(self, draft: Version, no_lines: DataFrame) -> None:
-        draft.declare(self._seen_table, {"line_id": "bigint"})
-        totals = self.summarize(distinct_lines(no_lines, draft, self._seen_table))
-        draft.declare(self._totals_table, dict(totals.dtypes), self.partition_by)
-        report = self.derive(draft.read(self._totals_table))
-        draft.declare(self.name, dict(report.dtypes), self.partition_by)
+                self._apply(draft, reports.spark.createDataFrame([], feed.schema))
+        return draft.read(self.name)
 
     def _apply(self, draft: Version, batch: DataFrame) -> None:
-        lines = materialize(distinct_lines(batch, draft, self._seen_table))
+        seen, totals = f"{self.name}_line_ids", f"{self.name}_totals"
+        draft.declare_if_absent(seen, {"line_id": "bigint"})
+        lines = materialize(distinct_lines(batch, draft, seen))
+        increments = self.summarize(lines)
+        draft.declare_if_absent(totals, dict(increments.dtypes), self.partition_by)
         touched, _ = run_concurrently(
             draft.spark,
             [
-                lambda: add_to_totals(draft, self._totals_table, self.summarize(lines), self.keys),
-                lambda: draft.insert(self._seen_table, lines.where("is_new").select("line_id")),
+                lambda: add_to_totals(draft, totals, increments, self.keys),
+                lambda: draft.insert(seen, lines.where("is_new").select("line_id")),
             ],
         )
-        totals = draft.read(self._totals_table).where(in_partitions(self.partition_by, touched))
-        draft.insert(self.name, self.derive(totals), replacing=touched)
+        report = self.derive(draft.read(totals).where(in_partitions(self.partition_by, touched)))
+        draft.declare_if_absent(self.name, dict(report.dtypes), self.partition_by)
+        draft.insert(self.name, report, replacing=touched)
 
 
 def track_filing_risk(

@@ -1,11 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
-import io
 import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -167,11 +166,8 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 def physical_plan(rows: DataFrame) -> str:
     """The physical plan as text, with scan details in full."""
-    text = io.StringIO()
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
-        with redirect_stdout(text):
-            rows.explain()
-    return text.getvalue()
+        return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def edit_distance(one: str, other: str) -> int:

@@ -1,5 +1,9 @@
 """The command line, from export files to SQL over the published star."""
 
+import shutil
+from datetime import date
+
+import pyarrow.parquet as pq
 import pytest
 
 from cardmart import model
@@ -7,7 +11,7 @@ from cardmart.cli import main
 from cardmart.registry import all_queries
 from cardmart.sources.csv_files import read_csv
 from cardmart.sources.warehouse import Layers
-from tests.support import files_under, tuples
+from tests.support import arrow_table, feed_row, files_under, multiset, tuples
 
 # The last line is made up to be rejected.
 EXPORT = """TIPOENTIDAD,CODIGOENTIDAD
@@ -69,6 +73,21 @@ def test_reading_commands_leave_the_mart_alone(mart, export_dir, capsys):
     assert files_under(mart) == before
 
 
+def test_update_grows_the_star_and_keeps_its_keys(spark, mart, tmp_path):
+    copy = str(shutil.copytree(mart, tmp_path / "mart"))
+    new_filing = {"nombreentidad": "Ahorro", "fechacorte": date(2025, 2, 28), "cod_uca": 2}
+    lines = [feed_row(1, 1, total_tarjetas=900), feed_row(2, 2, descripcion="Otra", **new_filing)]
+    pq.write_table(arrow_table(lines, model.FEED_COLUMNS), tmp_path / "feed.parquet")
+    main(["update", copy, str(tmp_path / "feed.parquet")])
+
+    before, after = (Layers(spark, location).curated for location in (mart, copy))
+    for name in (model.DIM_INSTITUTION, model.DIM_DESCRIPTION, model.DIM_FRANCHISE, model.DIM_DATE):
+        old, new = multiset(before.read(name)), multiset(after.read(name))
+        assert old <= new and (new - old).total() == 1
+    figures = after.read(model.FACT).select("id_nombre_identidad", "valor")
+    assert sorted(tuples(figures)) == [(1, 900), (2, 20), (2, 100), (3, 7), (4, 100)]
+
+
 def test_run_passes_parameters_and_saves_csv(spark, awkward_dir, tmp_path):
     main(["run", "latest_raw_rows", awkward_dir, "count=3", "--save", str(tmp_path), "--csv"])
     columns = {"place": "int", **model.RAW_COLUMNS}

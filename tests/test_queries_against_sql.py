@@ -1,30 +1,48 @@
 """Every query with a fixed result returns what its SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from cardmart.registry import all_queries
 from cardmart.expected import expected_sql
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from cardmart.registry import all_queries
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
 
+# Awkward rows also take the paths of large tables, in a session far from the usual settings.
+SETTINGS = {
+    "sample": {},
+    "awkward": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Bogota"},
+    "empty": {},
+}
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, sample_data, name):
-    assert_matches_sql(spark, QUERIES[name], str(sample_data / "sf0.001"))
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_data, awkward_dir, empty_dir):
+    """Run the selected comparisons several at a time, since each leaves most cores idle."""
+    folders = {"sample": str(sample_data / "sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(name: str, tables: str) -> None:
+        session = spark.newSession()
+        for key, value in SETTINGS[tables].items():
+            session.conf.set(key, value)
+        assert_matches_sql(session, QUERIES[name], folders[tables])
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows_without_broadcasts_in_another_time_zone(spark, awkward_dir, name):
-    with settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Bogota"}):
-        assert_matches_sql(spark, QUERIES[name], awkward_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in WITH_SQL:
-        assert_matches_sql(spark, QUERIES[name], empty_dir)
-    else:
-        rows = QUERIES[name](spark, empty_dir).collect()
-        assert all(row.asDict().get("row_count") == 0 for row in rows)
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_matches_sql(request, comparisons, name, tables):
+    comparisons[request.node.nodeid].result()
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+def test_the_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
+    rows = QUERIES[name](spark, empty_dir).collect()
+    assert all(row.asDict().get("row_count") == 0 for row in rows)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from cardmart import model
 from cardmart.expected import expected_sql
-from cardmart.plans.ingest.export_files import REJECTED_LINES, loaded_totals
+from cardmart.plans.ingest.export_files import REJECTED_LINES, load_export, loaded_totals
 from cardmart.sources import files
 from cardmart.sources.tables import INPUT_COLUMNS
 from cardmart.streaming import loads, monitors, queries
@@ -99,3 +99,7 @@ def test_each_export_file_is_loaded_once(layers, tmp_path, monkeypatch):
     run_until_crash(monkeypatch, job, after_commit=True)
     assert tuples(loaded_totals(job())) == [(raw_row()["fechacorte"], 85, 6, 3, 600)]
     assert layers.raw.read(REJECTED_LINES).count() == 3
+
+    load_export(layers.raw, str(folder))
+    with pytest.raises(ValueError, match="not streamed from"):
+        job()
