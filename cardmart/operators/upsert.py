@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.operators.joins import lookup
-from cardmart.sources.warehouse import Version
+from cardmart.sources.warehouse import Version, rebalanced
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
@@ -38,8 +38,10 @@ def upsert(
         added = incoming if is_delete is None else incoming.where(~is_delete)
         replaced = incoming.select(*keys).distinct()
         kept = lookup(stored, replaced, keys, "left_anti", nulls_match=True)
+        # The kept rows are the bulk and come straight from their partitions, so they stay put.
+        added = rebalanced(added, draft.table(table).partition_by)
         merged = kept.unionByName(added, allowMissingColumns=True).select(*stored.columns)
-        draft.insert(table, merged, replacing=touched)
+        draft.insert(table, merged, replacing=touched, rebalance=False)
     return touched
 
 

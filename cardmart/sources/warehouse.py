@@ -17,6 +17,7 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardmart import model
 from cardmart.errors import UnknownTableError
@@ -27,6 +28,18 @@ from cardmart.sources.scratch import scratch_path
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_WRITE_SALTS = 8
+
+
+def rebalanced(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Gather rows by partition value, so that they are written as few files of a good size.
+
+    Adaptive execution splits what is large and merges what is small. It goes by compressed size,
+    though, so a salt first spreads partitions that are large only in their number of rows.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITE_SALTS)
+    return salted.hint("rebalance", partition_by, "_salt").drop("_salt")
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -81,10 +94,13 @@ class Version:
         """Create an empty table unless there is one of that name."""
         self.tables.setdefault(name, StoredTable(columns, partition_by=partition_by))
 
-    def insert(self, name: str, rows: DataFrame, replacing: Collection = ()) -> None:
+    def insert(
+        self, name: str, rows: DataFrame, replacing: Collection = (), rebalance: bool = True
+    ) -> None:
         """Append rows by column name, after dropping the partitions with the ``replacing`` values.
 
-        Declared columns that the rows lack are null.
+        Declared columns that the rows lack are null. Turn ``rebalance`` off for rows that already
+        lie by partition.
         """
         table = self.table(name)
         dropped = {
@@ -93,9 +109,8 @@ class Version:
         }
         kept = [folder for folder in table.folders if folder.rpartition("/")[2] not in dropped]
         rows = conform(rows, table.columns)
-        if table.partition_by:
-            # Gives files of a good size: small partitions are merged and large ones split.
-            rows = rows.hint("rebalance", table.partition_by)
+        if table.partition_by and rebalance:
+            rows = rebalanced(rows, table.partition_by)
         written = self._write(name, rows, table.partition_by)
         self.tables[name] = replace(table, folders=kept + written)
 
