@@ -1,5 +1,6 @@
 """Date keys, calendar arithmetic and Spanish calendar names, independent of locale and zone."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -22,6 +23,7 @@ MONTH_NAMES = (
     "diciembre",
 )
 
+_DATE_FIELDS = ("yyyy", "MM", "dd")
 _SECONDS_PER_DAY = 86_400
 
 
@@ -78,9 +80,18 @@ def month_name(month: Column, names: Sequence[str] = MONTH_NAMES) -> Column:
 
 
 def parse_date(text: Column, pattern: str) -> Column:
-    """Read a real date written exactly in ``pattern``. Nothing is trimmed or rolled over."""
-    day = F.try_to_date(text, pattern)
-    return F.when(F.year(day).between(1, 9999) & (F.date_format(day, pattern) == text), day)
+    """Read a real date written exactly in ``pattern``, made of yyyy, MM, dd and separators.
+
+    Nothing is trimmed or rolled over, whichever parser policy the session has.
+    """
+    if not all(field in pattern for field in _DATE_FIELDS):
+        raise ValueError(f"the date pattern {pattern!r} lacks one of {_DATE_FIELDS}")
+    shape = re.sub("[yMd]", "[0-9]", re.escape(pattern))
+    year, month, day = (
+        F.substring(text, pattern.index(field) + 1, len(field)) for field in _DATE_FIELDS
+    )
+    is_well_formed = text.rlike(rf"\A{shape}\z") & (year != "0000")
+    return F.when(is_well_formed, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart import model
+from cardmart.errors import IntegrityError
 from cardmart.functions.numbers import parse_locale_number, total
 from cardmart.operators.columns import rename_columns
 from cardmart.operators.compare import row_counts
@@ -21,18 +22,25 @@ from cardmart.plans.modelling.rehearsal import rehearse
 from cardmart.plans.modelling.star import Star, labelled_fact
 from cardmart.session import run_concurrently
 from cardmart.sources.tables import read_table, read_tables
-from cardmart.sources.warehouse import Layers
+from cardmart.sources.warehouse import Layers, Warehouse
 
 
 def _download(spark: SparkSession, data_dir: str, table: str = "card_raw") -> Download:
-    tables = read_tables(spark, data_dir, table, "dim_institution_type", "dim_concept")
-    return Download(*tables)
+    return Download(*read_tables(spark, data_dir, table, "dim_institution_type", "dim_concept"))
 
 
 def _download_without_concepts(spark: SparkSession, data_dir: str, table: str) -> Download:
     return Download(*read_tables(spark, data_dir, table, "dim_institution_type"))
 
 
+def _curated_without_fact(spark: SparkSession, output: str | None) -> Warehouse:
+    """Where to store a lone dimension. Beside a published fact it would change what keys mean."""
+    curated = Layers(spark, output).curated
+    if model.FACT in curated.current().tables:
+        raise IntegrityError(f"{output} holds a star, whose dimensions change only with its fact")
+    return curated
+
+
 def build_star_v1(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the first star of a download, and return its fact with the description texts."""
     star = build_star(Layers(spark, output).curated, _download(spark, data_dir), FIRST_STAR)
@@ -118,13 +126,13 @@ def institution_dimension(
 ) -> DataFrame:
     """Store the institution names of a download, numbered from 1 in name order."""
     institutions = dimensions.extract_institutions(read_table(spark, data_dir, "card_raw"))
-    return Layers(spark, output).curated.save(model.DIM_INSTITUTION, institutions)
+    return _curated_without_fact(spark, output).save(model.DIM_INSTITUTION, institutions)
 
 
 def franchise_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the franchises of a download, and show which codes would multiply joined rows."""
     franchises = dimensions.extract_franchises(read_table(spark, data_dir, "card_raw"))
-    stored = Layers(spark, output).curated.save(model.DIM_FRANCHISE, franchises)
+    stored = _curated_without_fact(spark, output).save(model.DIM_FRANCHISE, franchises)
     counts = stored.groupBy("cod_uca").agg(F.count("*").alias("rows_for_code"))
     return lookup(stored, counts, "cod_uca", nulls_match=True)
 
@@ -132,7 +140,7 @@ def franchise_dimension(spark: SparkSession, data_dir: str, output: str | None =
 def date_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the cut-off dates of a download with their keys, Spanish names and month-end flag."""
     dates = dimensions.extract_dates(read_table(spark, data_dir, "card_raw"), "fechacorte")
-    with Layers(spark, output).curated.change() as draft:
+    with _curated_without_fact(spark, output).change() as draft:
         draft.declare(model.DIM_DATE, model.DATE_COLUMNS)
         draft.insert(model.DIM_DATE, dates)
         validation.require_sound_keys(draft)

@@ -28,6 +28,7 @@ from cardmart.sources.scratch import scratch_path
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_PARTITION_TYPES = ("date", "int", "bigint")
 _WRITE_SALTS = 8
 
 
@@ -49,6 +50,11 @@ class StoredTable:
     folders: Sequence[str] = ()
     partition_by: str | None = None
 
+    def __post_init__(self) -> None:
+        # Folders are found by name, and Spark escapes the names of other types' partitions.
+        if self.partition_by and self.columns.get(self.partition_by) not in _PARTITION_TYPES:
+            raise ValueError(f"{self.partition_by} is no column of type {_PARTITION_TYPES}")
+
 
 class Version:
     """The tables of a warehouse at one moment. Changes stay private until they are committed.
@@ -85,7 +91,7 @@ class Version:
         return rows.select(*table.columns)
 
     def declare(self, name: str, columns: dict[str, str], partition_by: str | None = None) -> None:
-        """Create an empty table, replacing any of that name. Partition by a date or an integer."""
+        """Create an empty table, replacing any of that name."""
         self.tables[name] = StoredTable(columns, partition_by=partition_by)
 
     def declare_if_absent(
@@ -103,6 +109,8 @@ class Version:
         lie by partition.
         """
         table = self.table(name)
+        if replacing and not table.partition_by:
+            raise ValueError(f"{name} has no partitions to replace")
         dropped = {
             f"{table.partition_by}={NULL_PARTITION if value is None else value}"
             for value in replacing

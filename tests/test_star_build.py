@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmart import model
 from cardmart.errors import IntegrityError
-from cardmart.plans.modelling import build, dimensions, fact, queries, validation
+from cardmart.plans.modelling import dimensions, fact, queries, validation
 from cardmart.plans.modelling.build import FIRST_STAR, Download, build_star
 from cardmart.plans.modelling.rehearsal import rehearse
 from cardmart.plans.modelling.star import Star
@@ -37,9 +37,13 @@ def raw(spark):
 def test_the_last_cutoff_present_closes_its_month(spark):
     expected = [
         (20270703, date(2027, 7, 3), 3, 7, 2027, "sábado", "julio", False),
+        (20270705, date(2027, 7, 5), 5, 7, 2027, "lunes", "julio", False),
         (20270707, date(2027, 7, 7), 7, 7, 2027, "miércoles", "julio", False),
+        (20270708, date(2027, 7, 8), 8, 7, 2027, "jueves", "julio", False),
+        (20270710, date(2027, 7, 10), 10, 7, 2027, "sábado", "julio", False),
         (20270712, date(2027, 7, 12), 12, 7, 2027, "lunes", "julio", True),
         (20280402, date(2028, 4, 2), 2, 4, 2028, "domingo", "abril", True),
+        (20280604, date(2028, 6, 4), 4, 6, 2028, "domingo", "junio", True),
         (20280701, date(2028, 7, 1), 1, 7, 2028, "sábado", "julio", False),
         (20280703, date(2028, 7, 3), 3, 7, 2028, "lunes", "julio", True),
     ]
@@ -112,7 +116,7 @@ def test_a_build_that_dies_while_writing_the_fact_resumes_there(spark, layers, r
 def test_lost_or_changed_rows_are_detected(layers, raw):
     with pytest.raises(IntegrityError, match="lost or multiplied"):
         validation.require_same_count(raw.distinct(), raw)
-    star = Star(build.build_star(layers.curated, Download(raw)).read)
+    star = Star(build_star(layers.curated, Download(raw)).read)
     validation.require_lossless(star, raw)
     with pytest.raises(IntegrityError, match="does not give back"):
         validation.require_lossless(star, raw.withColumn("descripcion", F.upper("descripcion")))
@@ -125,6 +129,9 @@ def test_jobs_store_their_exceptions_and_extremes(spark, layers, tmp_path):
     flagged = exceptions.select("persona_natural", "null_date", "bad_number")
     assert sorted(tuples(flagged)) == [("60,00", True, False), ("N/A", False, True)]
 
+    with pytest.raises(IntegrityError, match="holds a star"):
+        queries.institution_dimension(spark, data_dir, layers.location)
+
     queries.validate_load(spark, data_dir, layers.location)
     largest = layers.reports.read(validation.LARGEST_FIGURES).select("place", "persona_natural")
     assert sorted(tuples(largest)) == [(place, 60) for place in range(1, 5)]

@@ -71,6 +71,15 @@ def test_declare_insert_rename_and_drop(spark, warehouse):
         warehouse.current().drop("t")
 
 
+def test_partitions_that_could_not_be_found_again_are_refused(warehouse, rows):
+    draft = warehouse.current()
+    with pytest.raises(ValueError, match="key is no column of type"):
+        draft.save("t", rows, "key")
+    draft.declare("t", dict(rows.dtypes))
+    with pytest.raises(ValueError, match="no partitions"):
+        draft.insert("t", rows, replacing=[JANUARY])
+
+
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse, rows):
     january_files = warehouse.save("t", rows, "day").where(F.col("day") == JANUARY)
     january_files = tuples(january_files.select(F.input_file_name()))
