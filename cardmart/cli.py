@@ -4,17 +4,18 @@ import argparse
 import ast
 import inspect
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import model
 from cardmart.functions.risk import BY_DESCRIPTION_TEXT, RiskAccounts
+from cardmart.operators.selection import sort_rows
 from cardmart.plans.audit.cutoff import audit_reports
 from cardmart.plans.audit.profiling import profile_reports
-from cardmart.plans.end_to_end import rank_export
+from cardmart.plans.end_to_end import RISK_RANKING, rank_export, report_risk
 from cardmart.plans.ingest.export_files import load_export
-from cardmart.plans.maintenance.deliveries import REJECTED_LINES, update_mart
+from cardmart.plans.maintenance.deliveries import update_mart
 from cardmart.plans.modelling.build import Download
 from cardmart.plans.modelling.dimensions import standard_concepts
 from cardmart.plans.modelling.rehearsal import rehearse
@@ -62,12 +63,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Load export files into a mart, publish their star and rank the institutions by risk."""
-    texts = (options.portfolio, options.arrears, options.write_offs)
-    accounts = RiskAccounts("descripcion", *map(tuple, texts))
     ranking = rank_export(
-        spark, options.export_dir, options.mart, accounts=accounts, layout=_layout(options)
+        spark,
+        options.export_dir,
+        options.mart,
+        accounts=_accounts(options),
+        layout=_layout(options),
+        only_new_files=options.only_new_files,
     )
-    return {"risk_ranking": ranking.orderBy(ranking.risk_rank.asc_nulls_last())}
+    return {RISK_RANKING: sort_rows(ranking, "risk_rank")}
 
 
 def _rehearse(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -77,11 +81,11 @@ def _rehearse(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> Results:
-    """Apply a feed of new and restated filings to a mart's raw table and star."""
+    """Apply a feed of new and restated filings to a mart, and refresh its risk reports."""
     feed = spark.read.schema(model.ddl(model.FEED_COLUMNS)).parquet(options.feed)
     layers = Layers(spark, options.mart)
-    update_mart(layers, feed)
-    return {REJECTED_LINES: layers.raw.read(REJECTED_LINES)}
+    ranking = report_risk(layers, update_mart(layers, feed), _accounts(options))
+    return {RISK_RANKING: sort_rows(ranking, "risk_rank")}
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -106,6 +110,11 @@ def _published(spark: SparkSession, options: argparse.Namespace) -> Star:
     return Star.in_warehouse(Layers(spark, options.mart).curated)
 
 
+def _accounts(options: argparse.Namespace) -> RiskAccounts:
+    texts = (options.portfolio, options.arrears, options.write_offs)
+    return RiskAccounts("descripcion", *map(tuple, texts))
+
+
 def _layout(options: argparse.Namespace) -> ExportFormat:
     return ExportFormat(options.date_pattern, tuple(options.locale_numbers))
 
@@ -119,55 +128,73 @@ def _parameter(assignment: str) -> tuple[str, object]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--master", help="the Spark master; by default, that of spark-submit")
-    common.add_argument("--rows", type=int, default=20, help="how many rows of a result to show")
-    common.add_argument("--save", metavar="FOLDER", help="write whole results here, as Parquet")
-    common.add_argument("--csv", action="store_true", help="save as CSV instead")
-
-    export = argparse.ArgumentParser(add_help=False)
-    export.add_argument("export_dir", help="a folder of CSV export files")
-    export.add_argument("--date-pattern", default=STANDARD_EXPORT.date_pattern)
-    export.add_argument(
-        "--locale-numbers",
-        nargs="+",
-        default=(),
-        choices=("persona_juridica", "total_tarjetas"),
-        help="columns written like 1.234,56",
-    )
-
-    mart = argparse.ArgumentParser(add_help=False)
-    mart.add_argument("mart", help="the folder of the mart")
-
     parser = argparse.ArgumentParser(prog="cardmart")
     commands = parser.add_subparsers(required=True)
 
-    def add(command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(command: Callable, *argument_groups: Callable) -> argparse.ArgumentParser:
         name, text = command.__name__.lstrip("_"), command.__doc__
-        added = commands.add_parser(name, help=text, description=text, parents=parents)
+        added = commands.add_parser(name, help=text, description=text)
         added.set_defaults(command=command)
+        for add_arguments in argument_groups:
+            add_arguments(added)
         return added
 
     add(_list)
-    run = add(_run, common)
+
+    run = add(_run, _output_arguments)
     run.add_argument("query", choices=all_queries(), metavar="query")
     run.add_argument("data_dir", help="a folder of input tables")
     run.add_argument("parameters", nargs="*", type=_parameter, metavar="name=value")
 
-    load = add(_load, common, export, mart)
+    load = add(_load, _export_arguments, _mart_arguments, _account_arguments)
+    load.add_argument("--only-new-files", action="store_true", help="keep earlier files' rows")
+
+    add(_rehearse, _export_arguments, _mart_arguments)
+
+    update = add(_update, _mart_arguments, _account_arguments)
+    update.add_argument("feed", help="a Parquet file or folder of feed lines")
+
+    profile = add(_profile, _mart_arguments)
+    profile.add_argument("--description", type=int, required=True, metavar="KEY")
+
+    audit = add(_audit, _mart_arguments)
+    audit.add_argument("--date", type=int, required=True, metavar="YYYYMMDD")
+    audit.add_argument("--institution", type=int, required=True, metavar="KEY")
+
+    add(_sql, _mart_arguments).add_argument("statement")
+    return parser
+
+
+def _output_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--master", help="the Spark master; by default, that of spark-submit")
+    parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to show")
+    parser.add_argument("--save", metavar="FOLDER", help="write whole results here, as Parquet")
+    parser.add_argument("--csv", action="store_true", help="save as CSV instead")
+
+
+def _mart_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("mart", help="the folder of the mart")
+    _output_arguments(parser)
+
+
+def _export_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("export_dir", help="a folder of CSV export files")
+    parser.add_argument("--date-pattern", default=STANDARD_EXPORT.date_pattern)
+    parser.add_argument(
+        "--locale-numbers",
+        nargs="+",
+        default=(),
+        choices=("persona_juridica", "total_tarjetas"),
+        help="columns written like 1.234,56",
+    )
+
+
+def _account_arguments(parser: argparse.ArgumentParser) -> None:
     for accounts in ("portfolio", "arrears", "write_offs"):
-        load.add_argument(
+        parser.add_argument(
             f"--{accounts.replace('_', '-')}",
             nargs="+",
             default=getattr(BY_DESCRIPTION_TEXT, accounts),
             metavar="DESCRIPTION",
+            help="default: %(default)s",
         )
-    add(_rehearse, common, export, mart)
-    add(_update, common, mart).add_argument("feed", help="a Parquet file or folder of feed lines")
-    profile = add(_profile, common, mart)
-    profile.add_argument("--description", type=int, required=True, metavar="KEY")
-    audit = add(_audit, common, mart)
-    audit.add_argument("--date", type=int, required=True, metavar="YYYYMMDD")
-    audit.add_argument("--institution", type=int, required=True, metavar="KEY")
-    add(_sql, common, mart).add_argument("statement")
-    return parser

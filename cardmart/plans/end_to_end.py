@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from cardmart import model
 from cardmart.functions.risk import BY_DESCRIPTION_TEXT, RiskAccounts
 from cardmart.plans.ingest.export_files import load_export
-from cardmart.plans.modelling.build import Download, build_star
-from cardmart.plans.modelling.fact import LOAD_EXCEPTIONS, load_exceptions
+from cardmart.plans.modelling.build import Download, build_mart
 from cardmart.plans.modelling.star import Star
 from cardmart.plans.risk.measures import keyed_accounts, measure_risk, rank_by_risk
 from cardmart.plans.risk.summaries import RISK_VIEW, risk_by_franchise
 from cardmart.sources.csv_files import STANDARD_EXPORT, ExportFormat
 from cardmart.sources.warehouse import Layers
+from cardmart.streaming.loads import load_new_exports
 
 RISK_RANKING = "risk_ranking"
 
@@ -25,22 +25,29 @@ def rank_export(
     institution_types: DataFrame | None = None,
     accounts: RiskAccounts = BY_DESCRIPTION_TEXT,
     layout: ExportFormat = STANDARD_EXPORT,
+    only_new_files: bool = False,
 ) -> DataFrame:
     """Load export files, publish their star, store the risk reports and return the ranking.
 
-    The build validates keys and row counts and raises before anything is reported. A new star
-    has new description keys, so ``accounts`` should select by text.
+    The build validates keys and row counts, and raises before any risk is reported. With
+    ``only_new_files``, files that an earlier such run has loaded are not parsed again.
     """
     layers = Layers(spark, output)
-    raw = load_export(layers.raw, export_dir, layout)
-    star = Star(build_star(layers.curated, Download(raw, institution_types)).read)
-    accounts = keyed_accounts(star, accounts)
+    load = load_new_exports if only_new_files else load_export
+    raw = load(layers.raw, export_dir, layout).select(*model.RAW_COLUMNS)
+    return report_risk(layers, build_mart(layers, Download(raw, institution_types)), accounts)
+
+
+def report_risk(
+    layers: Layers, star: Star, accounts: RiskAccounts = BY_DESCRIPTION_TEXT
+) -> DataFrame:
+    """Store a star's risk view and the ranking of all its institutions, and return the ranking."""
+    keyed = keyed_accounts(star, accounts)
     with layers.reports.change() as reports:
         reports.save_all(
             {
-                LOAD_EXCEPTIONS: load_exceptions(raw),
-                RISK_VIEW: risk_by_franchise(star, accounts),
-                RISK_RANKING: lambda: _rank_every_name(star, accounts),
+                RISK_VIEW: risk_by_franchise(star, keyed),
+                RISK_RANKING: lambda: _rank_every_name(star, keyed),
             }
         )
     return reports.read(RISK_RANKING)

@@ -44,10 +44,9 @@ def assign_segments(features: DataFrame, count: int = 4, seed: int = 0) -> DataF
         return features.withColumn("segment", F.lit(1))
 
     point = F.array(*(_standardized(name, summary[name]) for name in FEATURES))
-    points = features.withColumn("point", point)
-    vector = array_to_vector("point").alias("vector")
-    distinct_points = points.groupBy("point").count().select("*", vector)
-    weighted = training_layout(distinct_points, summary.rows, "point")
+    vector = array_to_vector(point).alias("vector")
+    distinct_points = features.groupBy(*FEATURES).count().select("*", vector)
+    weighted = training_layout(distinct_points, summary.rows, *FEATURES)
     fits = run_concurrently(
         features.sparkSession,
         [partial(_fit, weighted, count, mode, seed + n) for n, mode in enumerate(_STARTS)],
@@ -56,7 +55,7 @@ def assign_segments(features: DataFrame, count: int = 4, seed: int = 0) -> DataF
     centres = fit.clusterCenters()
     in_order = sorted(occupied, key=lambda cluster: tuple(centres[cluster]))
     segment = F.array_position(F.lit(in_order), F.col("prediction")).cast("int")
-    assigned = fit.transform(points.select("*", vector))
+    assigned = fit.transform(features.select("*", vector))
     return assigned.select(*features.columns, segment.alias("segment"))
 
 

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 from cardmart import model
 from cardmart.operators.columns import rename_columns
 from cardmart.plans.modelling import dimensions
-from cardmart.plans.modelling.fact import final_fact, first_fact
+from cardmart.plans.modelling.fact import final_fact, first_fact, load_exceptions
+from cardmart.plans.modelling.star import Star
 from cardmart.plans.modelling.validation import require_same_count, require_sound_keys
 from cardmart.session import run_concurrently
-from cardmart.sources.warehouse import Version, Warehouse
+from cardmart.sources.warehouse import Layers, Version, Warehouse
 
 logger = logging.getLogger(__name__)
 
+LOAD_EXCEPTIONS = "load_exceptions"
+
 
 @dataclass(frozen=True)
 class Download:
@@ -70,10 +73,12 @@ def refactor_dimensions(draft: Version, download: Download) -> None:
 
 
 def write_final_fact(draft: Version, download: Download) -> None:
-    """Store the final fact by date key. The first fact is refactored on the fly, never stored."""
+    """Store the final fact. The first fact is refactored on the fly, never stored."""
     institutions = draft.read(model.DIM_INSTITUTION)
     descriptions = draft.read(model.DIM_DESCRIPTION)
-    draft.save(model.FACT, final_fact(download.raw, institutions, descriptions), "id_fecha")
+    fact = final_fact(download.raw, institutions, descriptions)
+    # Audits read one date, and measures read a few descriptions.
+    draft.save(model.FACT, fact, partition_by="id_fecha", sort_by="id_descripcion")
 
 
 def validate(draft: Version, download: Download) -> None:
@@ -132,3 +137,15 @@ def build_star(
             published.tables.update(built.tables)
             builds.append(build_id)
     return published
+
+
+def build_mart(layers: Layers, download: Download) -> Star:
+    """Publish the final star, and report the rows that lack a date or a readable figure."""
+    published, _ = run_concurrently(
+        layers.spark,
+        [
+            lambda: build_star(layers.curated, download),
+            lambda: layers.reports.save(LOAD_EXCEPTIONS, load_exceptions(download.raw)),
+        ],
+    )
+    return Star(published.read)

@@ -21,8 +21,6 @@ from cardmart.operators.columns import (
 from cardmart.operators.joins import lookup, resolve_key
 from cardmart.plans.ingest.layers import working_copy
 
-LOAD_EXCEPTIONS = "load_exceptions"
-
 FIRST_FACT_COLUMNS = (
     "id_tipo_entidad",
     "fecha_corte",

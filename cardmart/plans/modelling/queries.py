@@ -13,6 +13,7 @@ from cardmart.plans.modelling import dimensions, fact, validation
 from cardmart.plans.modelling.build import (
     FIRST_STAR,
     Download,
+    build_mart,
     build_star,
     refactor_dimensions,
     run_stages,
@@ -20,7 +21,6 @@ from cardmart.plans.modelling.build import (
 )
 from cardmart.plans.modelling.rehearsal import rehearse
 from cardmart.plans.modelling.star import Star, labelled_fact
-from cardmart.session import run_concurrently
 from cardmart.sources.tables import read_table, read_tables
 from cardmart.sources.warehouse import Layers, Warehouse
 
@@ -54,15 +54,7 @@ def build_star_v2(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Rows without a date or with an unreadable figure are loaded too, and listed in a report.
     """
-    layers, download = Layers(spark, output), _download(spark, data_dir)
-    run_concurrently(
-        spark,
-        [
-            lambda: build_star(layers.curated, download),
-            lambda: layers.reports.save(fact.LOAD_EXCEPTIONS, fact.load_exceptions(download.raw)),
-        ],
-    )
-    star = Star.in_warehouse(layers.curated)
+    star = build_mart(Layers(spark, output), _download(spark, data_dir))
     described = star.label(star.fact, model.DIM_DESCRIPTION, how="left")
     return described.select(*model.FACT_COLUMNS, "descripcion")
 

@@ -44,11 +44,15 @@ def rebalanced(rows: DataFrame, partition_by: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's columns and its folders, relative to the warehouse's data folder."""
+    """A table's columns, its layout, and its folders relative to the warehouse's data folder.
+
+    Files are in the order of ``sort_by``, so that filters on that column skip parts of them.
+    """
 
     columns: dict[str, str]
-    folders: Sequence[str] = ()
     partition_by: str | None = None
+    sort_by: str | None = None
+    folders: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         # Folders are found by name, and Spark escapes the names of other types' partitions.
@@ -90,15 +94,18 @@ class Version:
         rows = reader.option("basePath", self.data_dir).parquet(*self.paths(name))
         return rows.select(*table.columns)
 
-    def declare(self, name: str, columns: dict[str, str], partition_by: str | None = None) -> None:
-        """Create an empty table, replacing any of that name."""
-        self.tables[name] = StoredTable(columns, partition_by=partition_by)
-
-    def declare_if_absent(
-        self, name: str, columns: dict[str, str], partition_by: str | None = None
+    def declare(
+        self,
+        name: str,
+        columns: dict[str, str],
+        partition_by: str | None = None,
+        sort_by: str | None = None,
+        *,
+        if_absent: bool = False,
     ) -> None:
-        """Create an empty table unless there is one of that name."""
-        self.tables.setdefault(name, StoredTable(columns, partition_by=partition_by))
+        """Create an empty table. One of that name is replaced, or kept with ``if_absent``."""
+        if not (if_absent and name in self.tables):
+            self.tables[name] = StoredTable(columns, partition_by, sort_by)
 
     def insert(
         self, name: str, rows: DataFrame, replacing: Collection = (), rebalance: bool = True
@@ -119,6 +126,8 @@ class Version:
         rows = conform(rows, table.columns)
         if table.partition_by and rebalance:
             rows = rebalanced(rows, table.partition_by)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, (table.partition_by, table.sort_by)))
         written = self._write(name, rows, table.partition_by)
         self.tables[name] = replace(table, folders=kept + written)
 
@@ -129,9 +138,15 @@ class Version:
             table = self.table(name)
             self.tables[name] = replace(table, folders=[*table.folders, folder])
 
-    def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def save(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        sort_by: str | None = None,
+    ) -> None:
         """Store rows as a table, replacing any of that name."""
-        self.declare(name, dict(rows.dtypes), partition_by)
+        self.declare(name, dict(rows.dtypes), partition_by, sort_by)
         self.insert(name, rows)
 
     def save_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> None:
@@ -143,6 +158,12 @@ class Version:
 
         run_concurrently(self.spark, [partial(save, name) for name in tables])
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have spread over many files."""
+        rows, table = self.read(name), self.table(name)
+        self.tables[name] = replace(table, folders=())
+        self.insert(name, rows if table.partition_by else rows.hint("rebalance"))
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a table another name without moving its files."""
         if new_name in self.tables:

@@ -50,6 +50,6 @@ def append_feed_to_fact(
 
     with curated.change() as draft:
         columns = {"line_id": "bigint", "delivery_id": "bigint", **model.FACT_COLUMNS}
-        draft.declare_if_absent(DELIVERED_FACT, columns)
+        draft.declare(DELIVERED_FACT, columns, sort_by="line_id", if_absent=True)
     drain(feed.drop("sent_at"), curated, DELIVERED_FACT, append)
     return curated.read(DELIVERED_FACT)

@@ -57,10 +57,10 @@ class Monitor:
 
     def _apply(self, draft: Version, batch: DataFrame) -> None:
         seen, totals = f"{self.name}_line_ids", f"{self.name}_totals"
-        draft.declare_if_absent(seen, {"line_id": "bigint"})
+        draft.declare(seen, {"line_id": "bigint"}, sort_by="line_id", if_absent=True)
         lines = materialize(distinct_lines(batch, draft, seen))
         increments = self.summarize(lines)
-        draft.declare_if_absent(totals, dict(increments.dtypes), self.partition_by)
+        draft.declare(totals, dict(increments.dtypes), self.partition_by, if_absent=True)
         touched, _ = run_concurrently(
             draft.spark,
             [
@@ -69,7 +69,7 @@ class Monitor:
             ],
         )
         report = self.derive(draft.read(totals).where(in_partitions(self.partition_by, touched)))
-        draft.declare_if_absent(self.name, dict(report.dtypes), self.partition_by)
+        draft.declare(self.name, dict(report.dtypes), self.partition_by, if_absent=True)
         draft.insert(self.name, report, replacing=touched)
 
 

@@ -1,7 +1,9 @@
 """The command line, from export files to SQL over the published star."""
 
+import re
 import shutil
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -34,7 +36,7 @@ def export_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def mart(spark, export_dir, tmp_path_factory) -> str:
     location = str(tmp_path_factory.mktemp("mart"))
-    main(["load", export_dir, location, "--arrears", "Atrasos"])
+    main(["load", export_dir, location, "--only-new-files", "--arrears", "Atrasos"])
     return location
 
 
@@ -86,6 +88,8 @@ def test_update_grows_the_star_and_keeps_its_keys(spark, mart, tmp_path):
         assert old <= new and (new - old).total() == 1
     figures = after.read(model.FACT).select("id_nombre_identidad", "valor")
     assert sorted(tuples(figures)) == [(1, 900), (2, 20), (2, 100), (3, 7), (4, 100)]
+    ranking = Layers(spark, copy).reports.read("risk_ranking")
+    assert dict(tuples(ranking.select("nombre_entidad", "portfolio")))["Banco Uno"] == 900
 
 
 def test_run_passes_parameters_and_saves_csv(spark, awkward_dir, tmp_path):
@@ -99,3 +103,8 @@ def test_list_describes_every_query(capsys):
     main(["list"])
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines() if line[0] == " "]
     assert listed == list(all_queries())
+
+
+def test_the_query_guide_covers_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert re.findall(r"^### (\w+)", guide, re.MULTILINE) == list(all_queries())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardmart import model
 from cardmart.errors import IntegrityError
 from cardmart.plans.modelling import dimensions, fact, queries, validation
-from cardmart.plans.modelling.build import FIRST_STAR, Download, build_star
+from cardmart.plans.modelling.build import FIRST_STAR, LOAD_EXCEPTIONS, Download, build_star
 from cardmart.plans.modelling.rehearsal import rehearse
 from cardmart.plans.modelling.star import Star
 from cardmart.plans.steps.queries import seed_dimension
@@ -125,7 +125,7 @@ def test_lost_or_changed_rows_are_detected(layers, raw):
 def test_jobs_store_their_exceptions_and_extremes(spark, layers, tmp_path):
     data_dir = write_data_folder(tmp_path, card_raw=ROWS)
     queries.build_star_v2(spark, data_dir, layers.location)
-    exceptions = layers.reports.read(fact.LOAD_EXCEPTIONS)
+    exceptions = layers.reports.read(LOAD_EXCEPTIONS)
     flagged = exceptions.select("persona_natural", "null_date", "bad_number")
     assert sorted(tuples(flagged)) == [("60,00", True, False), ("N/A", False, True)]
 

@@ -59,13 +59,15 @@ def test_the_second_of_two_writers_is_refused(warehouse):
     assert list(warehouse.current().tables) == ["quick"]
 
 
-def test_declare_insert_rename_and_drop(spark, warehouse):
+def test_declare_insert_compact_rename_and_drop(spark, warehouse):
     with warehouse.change() as draft:
         draft.declare("t", COLUMNS)
         assert draft.read("t").count() == 0
         draft.insert("t", frame(spark, ROWS[:1], COLUMNS))
         draft.insert("t", spark.range(1).select(F.col("id").alias("value")))
+        draft.compact("t")
         draft.rename("t", "final")
+    assert len(warehouse.read("final").inputFiles()) == 1
     assert set(tuples(warehouse.read("final"))) == {ROWS[0], (None, None, 0)}
     with pytest.raises(UnknownTableError):
         warehouse.current().drop("t")
