@@ -116,7 +116,7 @@ def _accounts(options: argparse.Namespace) -> RiskAccounts:
 
 
 def _layout(options: argparse.Namespace) -> ExportFormat:
-    return ExportFormat(options.date_pattern, tuple(options.locale_numbers))
+    return ExportFormat(options.date_pattern, tuple(options.locale_numbers), tuple(options.fields))
 
 
 def _parameter(assignment: str) -> tuple[str, object]:
@@ -179,6 +179,7 @@ def _mart_arguments(parser: argparse.ArgumentParser) -> None:
 
 def _export_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("export_dir", help="a folder of CSV export files")
+    parser.add_argument("--fields", nargs="+", default=STANDARD_EXPORT.fields, help="in file order")
     parser.add_argument("--date-pattern", default=STANDARD_EXPORT.date_pattern)
     parser.add_argument(
         "--locale-numbers",

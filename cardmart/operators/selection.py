@@ -43,6 +43,16 @@ def top_rows(rows: DataFrame, column: str, count: int = 10) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def top_stored_rows(rows: DataFrame, column: str, count: int = 10) -> DataFrame:
+    """:func:`top_rows` for a table in Parquet files, of which it reads little but that column.
+
+    A scan of the column finds the lowest value that makes the list, and Parquet's statistics then
+    skip the pages of whole rows that lie below it.
+    """
+    values = rows.select(column).orderBy(F.desc_nulls_last(column)).limit(count)
+    return top_rows(rows.where(F.col(column) >= values.agg(F.min(column)).scalar()), column, count)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more tables by column name, keeping repeats."""
     return reduce(DataFrame.unionByName, tables)

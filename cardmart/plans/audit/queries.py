@@ -7,7 +7,7 @@ from cardmart import model
 from cardmart.operators.compare import row_counts
 from cardmart.operators.joins import unmatched_keys
 from cardmart.operators.sampling import stratified_sample
-from cardmart.operators.selection import top_rows, union_labelled
+from cardmart.operators.selection import top_stored_rows, union_labelled
 from cardmart.plans.audit import cutoff, profiling
 from cardmart.plans.modelling.dimensions import metric_types
 from cardmart.plans.modelling.star import Star
@@ -115,13 +115,13 @@ def profile_mixed_measure(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_values(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List the fact rows with the largest individuals' figures and with the largest totals."""
     fact = read_table(spark, data_dir, "card_fact")
-    lists = {column: top_rows(fact, column, count) for column in ("persona_natural", "valor")}
+    lists = {name: top_stored_rows(fact, name, count) for name in ("persona_natural", "valor")}
     return union_labelled(lists, "sorted_by")
 
 
 def latest_raw_rows(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List the rows of a download with the latest cut-off, to see how current it is."""
-    return top_rows(read_table(spark, data_dir, "card_raw"), "fechacorte", count)
+    return top_stored_rows(read_table(spark, data_dir, "card_raw"), "fechacorte", count)
 
 
 def stratified_audit_sample(

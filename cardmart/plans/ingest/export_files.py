@@ -9,7 +9,6 @@ from cardmart.sources.csv_files import (
     OUTCOMES,
     STANDARD_EXPORT,
     ExportFormat,
-    holds_no_data,
     parse_export_lines,
     read_export_lines,
 )
@@ -49,7 +48,7 @@ def declare_export_tables(draft: Version, streamed_from: str | None = None) -> N
 def append_export_lines(draft: Version, lines: DataFrame, layout: ExportFormat) -> None:
     """Parse lines once, adding the good ones to the raw table and the bad to the quarantine."""
     accepted = F.col("outcome") == "accepted"
-    parsed = parse_export_lines(lines.where(~holds_no_data(F.col("line_text"))), layout)
+    parsed = parse_export_lines(lines.where(~layout.holds_no_data(F.col("line_text"))), layout)
     parsed = parsed.withColumn("line_text", F.when(~accepted, F.col("line_text")))
     draft.insert_routed(parsed, F.when(accepted, model.RAW).otherwise(REJECTED_LINES))
 

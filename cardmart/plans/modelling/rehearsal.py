@@ -69,9 +69,10 @@ def rehearse(download: Download, published: Star) -> Rehearsal:
 
 
 def _count_findings(raw: DataFrame, rebuilt: Star, differences: DataFrame) -> DataFrame:
-    unknown_types = unmatched_keys(
-        rebuilt.fact, rebuilt.table(model.DIM_INSTITUTION_TYPE), "id_tipo_entidad"
-    )
+    # The type goes into the fact unchanged, so it is checked without running the lookups again.
+    types = raw.select(F.col("tipoentidad").alias("id_tipo_entidad"))
+    known_types = rebuilt.table(model.DIM_INSTITUTION_TYPE)
+    unknown_types = unmatched_keys(types, known_types, "id_tipo_entidad")
     franchises = where_filled(rebuilt.table(model.DIM_FRANCHISE), "cod_uca", "nombre_uca")
     surplus = {
         f"only_{side}": F.sum(F.when(F.col("side") == side, F.col("surplus"))) for side in _SIDES

@@ -9,7 +9,7 @@ from cardmart.functions.numbers import total
 from cardmart.operators.columns import convert_locale_numbers, rename_columns
 from cardmart.operators.compare import multiset_difference, row_counts
 from cardmart.operators.constraints import key_violations, require_empty
-from cardmart.operators.selection import top_rows
+from cardmart.operators.selection import top_stored_rows
 from cardmart.plans.modelling import dimensions
 from cardmart.plans.modelling.fact import final_fact
 from cardmart.plans.modelling.star import Star, flat_fact
@@ -73,7 +73,7 @@ def load_and_reconcile(layers: Layers, raw: DataFrame) -> DataFrame:
     require_same_count(loaded, raw)
     numeric = convert_locale_numbers(loaded, "persona_natural", on_error="null")
     fact = layers.curated.save(LOADED_FACT, numeric)
-    layers.reports.save(LARGEST_FIGURES, top_rows(fact, "persona_natural"))
+    layers.reports.save(LARGEST_FIGURES, top_stored_rows(fact, "persona_natural"))
 
     return _control_totals(fact, FACT_ORIGIN, "valor", total("persona_natural")).unionByName(
         _control_totals(raw, RAW_ORIGIN, "total_tarjetas", F.lit(None).cast(model.TOTAL))

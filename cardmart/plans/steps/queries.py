@@ -160,7 +160,8 @@ def sort_rows(spark: SparkSession, data_dir: str, column: str = "valor") -> Data
 
 def top_k(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List the raw rows with the largest totals, to set beside the extremes of the fact."""
-    return selection.top_rows(read_table(spark, data_dir, "card_raw"), "total_tarjetas", count)
+    raw = read_table(spark, data_dir, "card_raw")
+    return selection.top_stored_rows(raw, "total_tarjetas", count)
 
 
 def _filed_dates(spark: SparkSession, data_dir: str) -> DataFrame:

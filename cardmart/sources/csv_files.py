@@ -1,5 +1,6 @@
 """The CSV files in which statistics arrive and in which tables leave."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -17,16 +18,13 @@ OUTCOMES = ("skipped", "bad_shape", "bad_code", "bad_date", "bad_number", "accep
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    # Left at its default, a NUL character after a doubled quote would be taken for an escape.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Left at its default, a NUL character after a doubled quote would be taken for an escape.
-_LINE_DIALECT = {**_DIALECT, "charToEscapeQuoteEscaping": "\n"}
-
-_HEADER = r'\A\uFEFF?"?TIPOENTIDAD'
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(model.RAW_COLUMNS) - 1}}}\z"
 
 _CODES = ("tipoentidad", "codigoentidad", "cod_uca", "subcuenta")
 _NUMBERS = ("persona_juridica", "total_tarjetas")
@@ -34,13 +32,31 @@ _NUMBERS = ("persona_juridica", "total_tarjetas")
 
 @dataclass(frozen=True)
 class ExportFormat:
-    """How an export writes dates and numbers.
+    """How an export lays out its fields and writes dates and numbers.
 
+    ``fields`` names them in file order; those that are no raw column are read and ignored.
     ``locale_numbers`` names the numeric columns written like ``1.234,56``, not ``1234.56``.
     """
 
     date_pattern: str = "dd/MM/yyyy"
     locale_numbers: tuple[str, ...] = ()
+    fields: tuple[str, ...] = tuple(model.RAW_COLUMNS)
+
+    def __post_init__(self) -> None:
+        missing = [name for name in model.RAW_COLUMNS if name not in self.fields]
+        if missing:
+            raise ValueError(f"an export must have the fields {missing}")
+
+    def holds_no_data(self, line: Column) -> Column:
+        """Whether a line is empty, or a header: one that starts with the first field's name."""
+        return (line == "") | line.rlike(rf'\A\uFEFF?"?{re.escape(self.fields[0].upper())}')
+
+    def split(self, line: Column) -> Column:
+        """The line's fields as a struct of text; null unless their number and quoting are right."""
+        # Spark's CSV parser forgives stray quotes, so the shape is checked on the line itself.
+        is_well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(self.fields) - 1}}}\z")
+        schema = model.ddl(dict.fromkeys(self.fields, "string"))
+        return F.when(is_well_formed, F.from_csv(line, schema, _DIALECT))
 
     def parse_number(self, name: str, text: Column) -> Column:
         """Read the text of the named numeric column."""
@@ -64,22 +80,14 @@ def read_export_lines(reader: DataFrameReader | DataStreamReader, folder: str) -
     )
 
 
-def holds_no_data(line: Column) -> Column:
-    """Whether a line is empty or a header."""
-    return (line == "") | line.rlike(_HEADER)
-
-
 def parse_export_lines(lines: DataFrame, layout: ExportFormat = STANDARD_EXPORT) -> DataFrame:
     """Add to each ``line_text`` its ``outcome`` and the typed raw columns.
 
     The typed columns are meaningful only where the outcome is ``accepted``.
     """
     line = F.col("line_text")
-    as_text = model.ddl(dict.fromkeys(model.RAW_COLUMNS, "string"))
-    # Spark's CSV parser forgives stray quotes, so the shape is checked on the line itself.
-    fields = F.when(line.rlike(_WELL_FORMED), F.from_csv(line, as_text, _LINE_DIALECT))
     # As a generator's output the fields are parsed once, not again for each of their uses.
-    split = lines.withColumn("fields", F.explode(F.array(fields)))
+    split = lines.withColumn("fields", F.explode(F.array(layout.split(line))))
 
     text = {name: F.nullif(F.col(f"fields.{name}"), F.lit("")) for name in model.RAW_COLUMNS}
     typed = {
@@ -93,7 +101,7 @@ def parse_export_lines(lines: DataFrame, layout: ExportFormat = STANDARD_EXPORT)
         return F.coalesce(*(F.when(F.isnull(name), text[name]) for name in names)).isNotNull()
 
     outcome = (
-        F.when(holds_no_data(line), "skipped")
+        F.when(layout.holds_no_data(line), "skipped")
         .when(F.isnull("fields"), "bad_shape")
         .when(unreadable(*_CODES), "bad_code")
         .when(unreadable("fechacorte"), "bad_date")

@@ -52,7 +52,8 @@ class Monitor:
         drain(feed, reports, self.name, self._apply)
         with reports.change() as draft:
             if self.name not in draft.tables:
-                self._apply(draft, reports.spark.createDataFrame([], feed.schema))
+                no_lines = reports.spark.read.schema(feed.schema).parquet()
+                self._apply(draft, no_lines)
         return draft.read(self.name)
 
     def _apply(self, draft: Version, batch: DataFrame) -> None:

@@ -10,6 +10,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import hypothesis
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,9 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Each example is a Spark job, so property tests take a few large batches.
+few_batches = hypothesis.settings(max_examples=8, deadline=None, database=None, derandomize=True)
+
 
 def raw_row(**values) -> dict:
     """A plausible raw row, with the given columns changed."""

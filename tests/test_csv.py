@@ -7,7 +7,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from cardmart import model
@@ -16,15 +16,13 @@ from cardmart.plans.ingest.export_files import REJECTED_LINES, load_export
 from cardmart.plans.ingest.layers import stage_download
 from cardmart.plans.modelling.star import Star
 from cardmart.sources.csv_files import ExportFormat, parse_export_lines, read_csv, write_csv
-from tests.support import fact_row, frame, multiset, raw_row, tuples, write_data_folder
+from tests.support import fact_row, few_batches, frame, multiset, raw_row, tuples, write_data_folder
 
 HEADER = ",".join(model.RAW_COLUMNS).upper()
 GOOD = '1,7,Banco Uno,31/01/2025,1,Sello A,85,Saldo de cartera,"60,00",40,100'
 UNCLOSED = '1,7,"Banco Uno,31/01/2025,1,Sello A,85,Saldo de cartera,60,40,100'
 BAD_DATE = GOOD.replace("31/01", "31/02")
 
-few_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
-
 
 def test_a_load_keeps_good_lines_and_quarantines_bad_ones(layers, tmp_path):
     folder = tmp_path / "export"
@@ -47,6 +45,14 @@ def test_other_date_and_number_formats(spark):
     assert (parsed.persona_juridica, parsed.total_tarjetas) == (Decimal("1.5"), Decimal("1000.5"))
 
 
+def test_fields_in_another_order_with_an_extra_one(spark):
+    fields = ("fuente", *list(model.RAW_COLUMNS)[:-2], "total_tarjetas", "persona_juridica")
+    lines = frame(spark, [("FUENTE,...",), (f"web,{GOOD}",), (GOOD,)], {"line_text": "string"})
+    header, extended, plain = parse_export_lines(lines, ExportFormat(fields=fields)).collect()
+    assert (header.outcome, extended.outcome, plain.outcome) == ("skipped", "accepted", "bad_shape")
+    assert (extended.persona_juridica, extended.total_tarjetas) == (100, 40)
+
+
 @few_batches
 @given(st.lists(st.text(' ",\\\t\r#\x00\'añ\U0001f3e6', max_size=8), min_size=40, max_size=80))
 def test_any_text_that_a_csv_writer_quotes_is_read_back(spark, names):
@@ -68,6 +74,7 @@ def test_any_text_that_a_csv_writer_quotes_is_read_back(spark, names):
 @few_batches
 @given(st.lists(st.text(' ",\\\t\r\n#añ\U0001f3e6', max_size=6), min_size=40, max_size=80))
 def test_written_files_are_standard_csv(spark, tmp_path_factory, names):
+    names = [*names, '"\x00', '\x00"a', "\ufeff", "\x85", "name", "x" * 10_000]
     columns = {"id": "int", "name": "string", "flag": "boolean"}
     folder = tmp_path_factory.mktemp("csv") / "out"
     rows = frame(spark, [(1, name, True) for name in names], columns)

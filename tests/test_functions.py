@@ -8,17 +8,15 @@ from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardmart.functions import dates, numbers, risk, text
-from tests.support import frame, tuples
+from tests.support import few_batches, frame, tuples
 
 VALUE = "value"
 
-few_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
-
 
 def evaluate(spark, function, values, kind) -> dict:
     rows = frame(spark, [(value,) for value in values], {VALUE: kind})
