@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.operators.compare import row_hash
@@ -12,34 +12,56 @@ from cardmart.operators.ranking import with_positions
 # Copies of one row are numbered in blocks of this size, so that many tasks can share them.
 COPY_BLOCK = 100_000
 
+# Rows with at most this many copies need not be known in advance.
+FEW_COPIES = 4
+
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
     """Draw one row in ``one_in`` from each stratum, rounded up, and add its ``stratum_rows``.
 
-    Every copy of every row gets a lottery number from a hash of its content, and a stratum's
-    lowest numbers win.
+    Every copy of every row gets a uniform ticket from a hash of its content, and a stratum's
+    lowest tickets win. Most rows are ruled out before any shuffle: a row's best ticket is at least
+    its hash over its number of copies, and the few rows with many copies are found by hash alone.
     """
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    ticket = row_hash([*rows.columns, "copy_no"], seed).alias("_ticket")
-    tickets = number_copies(rows).select(*rows.columns, ticket)
-    tickets = lookup(tickets, sizes, strata, nulls_match=True)
+    hashed = rows.withColumn("_hash", row_hash(rows.columns, seed))
+    hashed = lookup(hashed, sizes, strata, nulls_match=True)
 
-    # Only tickets that can win are sorted (Meng, ICML 2013). By the Chernoff bound, this margin
-    # leaves too few of them with a probability below 1e-23.
+    # No ticket above this can win (Meng, ICML 2013). By the Chernoff bound, the margin leaves too
+    # few tickets with a probability below 1e-23.
     wanted = F.ceil(F.col("stratum_rows") / one_in)
-    quantile = F.col("_ticket") / 2.0**64 + 0.5
-    can_win = quantile * F.col("stratum_rows") <= wanted + 12 * F.sqrt(wanted) + 100
-
-    ranked = with_positions(
-        tickets.where(can_win), F.col("_ticket"), within=strata, then_by=rows.columns
+    highest = (wanted + 12 * F.sqrt(wanted) + 100) / F.col("stratum_rows")
+    copies_needed = _uniform(F.col("_hash")) / highest
+    much_copied = (
+        hashed.where(copies_needed > FEW_COPIES)
+        .groupBy("_hash", "stratum_rows")
+        .agg(F.count("*").alias("_many"))
+        .where(F.col("_many") >= copies_needed)
+    )
+    candidates = (
+        lookup(hashed, much_copied, ["_hash", "stratum_rows"])
+        .where(F.coalesce("_many", F.lit(FEW_COPIES)) >= copies_needed)
+        .drop("_many")
     )
+
+    # The first copy draws the minimum of as many tickets as there are copies; the rest lie above.
+    best = -F.expm1(F.log1p(-_uniform(F.col("_hash"))) / F.col("copies"))
+    other = best + (1 - best) * _uniform(F.xxhash64("_hash", "copy_no"))
+    ticket = F.when(F.col("copy_no") == 1, best).otherwise(other)
+    tickets = number_copies(candidates).where(ticket <= highest)
+    ranked = with_positions(tickets, ticket, within=strata, then_by=rows.columns)
     return ranked.where(F.col("row_number") <= wanted).select(*rows.columns, "stratum_rows")
 
 
+def _uniform(hashed: Column) -> Column:
+    """A 64-bit hash as a number from 0 up to, but never reaching, 1."""
+    return F.shiftrightunsigned(hashed, 11) / 2.0**53
+
+
 def number_copies(rows: DataFrame, block: int = COPY_BLOCK) -> DataFrame:
-    """Add ``copy_no``, which counts the copies of each distinct row from 1."""
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    copies, first = F.col("_copies"), F.col("_first")
+    """Add each row's number of ``copies``, and ``copy_no``, which counts them from 1."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    copies, first = F.col("copies"), F.col("_first")
     few = counted.where(copies <= block).withColumn("_first", F.lit(1))
     many = (
         counted.where(copies > block)
@@ -48,4 +70,4 @@ def number_copies(rows: DataFrame, block: int = COPY_BLOCK) -> DataFrame:
         .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     )
     numbers = F.sequence(first, F.least(first + (block - 1), copies))
-    return few.unionByName(many).select(*rows.columns, F.explode(numbers).alias("copy_no"))
+    return few.unionByName(many).select(*counted.columns, F.explode(numbers).alias("copy_no"))

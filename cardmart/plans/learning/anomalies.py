@@ -7,7 +7,7 @@ filings keep between it and their other figures. How far figures normally stray
 per description. Everything learnt is a median or a quartile, so errors do not blur it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart import model
@@ -58,7 +58,7 @@ def score_filings(fact: DataFrame) -> DataFrame:
 
 def figure_deviations(fact: DataFrame) -> DataFrame:
     """Each figure of each filing, with its ``deviation`` from normal in standard deviations."""
-    residuals = materialize(_residuals(materialize(_figure_sizes(fact))))
+    residuals = materialize(_residuals(fact))
     kind = ["id_descripcion", "has_history"]
     quartiles = F.percentile_approx("residual", [0.25, 0.75])
     spread = (quartiles[1] - quartiles[0]) / _NORMAL_INTERQUARTILE_RANGE
@@ -68,16 +68,17 @@ def figure_deviations(fact: DataFrame) -> DataFrame:
     return lookup(residuals, spreads, kind).withColumns({"deviation": deviation, "capped": capped})
 
 
-def _figure_sizes(fact: DataFrame) -> DataFrame:
-    # A logarithm that also takes zero and negative amounts.
-    amount = F.sum("valor")
-    size = F.when(F.isnotnull("id_descripcion"), F.signum(amount) * F.log1p(F.abs(amount)))
-    return where_filled(fact, *model.FACT_FILING).groupBy(*_FIGURE).agg(size.alias("size"))
+def _size(amount: Column) -> Column:
+    """A logarithm that also takes zero and negative amounts."""
+    return F.signum(amount) * F.log1p(F.abs(amount))
 
 
-def _residuals(figures: DataFrame) -> DataFrame:
-    median_size = F.percentile_approx("size", 0.5)
-    typical = figures.groupBy("id_descripcion").agg(median_size.alias("typical"))
+def _residuals(fact: DataFrame) -> DataFrame:
+    size = F.when(F.isnotnull("id_descripcion"), _size(F.sum("valor")))
+    figures = where_filled(fact, *model.FACT_FILING).groupBy(*_FIGURE).agg(size.alias("size"))
+    median_size = _size(F.percentile_approx(F.col("valor").cast("double"), 0.5))
+    typical = fact.groupBy("id_descripcion").agg(median_size.alias("typical"))
+
     # Both windows lie within one franchise of one institution: its descriptions times its dates.
     franchise = ["id_nombre_identidad", "cod_uca"]
     series = Window.partitionBy(*franchise, "id_descripcion").orderBy("id_fecha")

@@ -1,8 +1,8 @@
 """Applying the feed of new and restated filings to stored tables.
 
 A filing's newest version replaces it whole, and only the cut-off dates that the feed mentions are
-rewritten. Applying a feed twice gives the same tables as applying it once. Versions are compared
-within the feed that is given, so pass all lines of the filings in it.
+rewritten. Applying a feed twice gives the same tables as applying it once. The merges compare
+versions within the feed that they are given; :func:`update_mart` also takes a feed in instalments.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardmart import model
 from cardmart.operators.joins import lookup
 from cardmart.operators.selection import where_filled
-from cardmart.operators.upsert import upsert
+from cardmart.operators.upsert import in_partitions, partition_values, upsert
 from cardmart.plans.maintenance import dimensions
 from cardmart.plans.modelling.fact import final_fact
 from cardmart.plans.modelling.star import Star
@@ -23,6 +23,7 @@ from cardmart.session import run_concurrently
 from cardmart.sources.scratch import materialize
 from cardmart.sources.warehouse import Layers, Version
 
+FEED_ARCHIVE = "feed_archive"
 REJECTED_LINES = "rejected_feed_lines"
 
 _EXTENSIONS = (
@@ -82,6 +83,21 @@ def _replace_filings(
     )
 
 
+def with_earlier_lines(draft: Version, feed: DataFrame) -> DataFrame:
+    """Archive an instalment of the feed, and return it with the earlier lines of its filings.
+
+    Taken on its own, one late line would replace the whole filing that it belongs to.
+    """
+    draft.declare(FEED_ARCHIVE, model.FEED_COLUMNS, "fechacorte", if_absent=True)
+    same_dates = in_partitions("fechacorte", partition_values(feed, "fechacorte"))
+    archived = draft.read(FEED_ARCHIVE).where(same_dates)
+    filings = feed.select(*model.RAW_FILING).distinct()
+    earlier = lookup(archived, filings, model.RAW_FILING, "left_semi", nulls_match=True)
+    lines = materialize(feed.unionByName(earlier).distinct())
+    upsert(draft, FEED_ARCHIVE, lines, model.RAW_FILING)
+    return lines
+
+
 def update_mart(layers: Layers, feed: DataFrame) -> Star:
     """Apply the feed to a mart's raw table and its star, and return the updated star.
 
@@ -89,7 +105,7 @@ def update_mart(layers: Layers, feed: DataFrame) -> Star:
     meaning. Neither layer is committed until the fact has been reconciled with the raw table.
     """
     with layers.curated.change() as star, layers.raw.change() as raw:
-        delivered = merge_into_raw(raw, feed)
+        delivered = merge_into_raw(raw, with_earlier_lines(raw, feed))
         run_concurrently(layers.spark, [partial(extend, star, delivered) for extend in _EXTENSIONS])
         keyed = final_fact(
             delivered, star.read(model.DIM_INSTITUTION), star.read(model.DIM_DESCRIPTION)

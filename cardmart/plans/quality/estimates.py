@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardmart.model import FIGURE
 from cardmart.operators.joins import lookup
 from cardmart.operators.selection import where_filled
-from cardmart.sources.scratch import checkpoint
+from cardmart.sources.scratch import materialize
 
 COVERAGE_SKETCHES = "monthly_coverage_sketches"
 
@@ -17,6 +18,9 @@ QUANTILES = {"p01": 0.01, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Estimated quantiles are off by at most one part in this many of a group's rows.
 _QUANTILE_ACCURACY = 10_000
 
+# The quantile sketch works on doubles, which keep the cents of figures below this.
+_EXACT_AS_DOUBLE = 1e13
+
 _SKETCHED = {
     "institutions": ("nombreentidad",),
     "series_count": ("nombreentidad", "cod_uca", "descripcion"),
@@ -49,22 +53,36 @@ def coverage_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_quantiles(fact: DataFrame) -> DataFrame:
-    """Per description, its number of values and four estimated quantiles, each a real value.
+    """Per description, its number of values and four estimated quantiles, each a real value."""
+    values = where_filled(fact, "valor").select("id_descripcion", "valor")
+    levels = list(QUANTILES.values())
+    sketch = F.percentile_approx(F.col("valor").cast("double"), levels, _QUANTILE_ACCURACY)
+    estimates = materialize(
+        values.groupBy("id_descripcion").agg(
+            F.count("*").alias("value_count"), sketch.alias("estimates")
+        )
+    )
+    has_lost_cents = F.exists("estimates", lambda estimate: F.abs(estimate) >= _EXACT_AS_DOUBLE)
+    quantiles = [
+        F.col("estimates")[position].cast(FIGURE).alias(name)
+        for position, name in enumerate(QUANTILES)
+    ]
+    direct = estimates.where(~has_lost_cents).select("id_descripcion", "value_count", *quantiles)
+    return direct.unionByName(_restore_cents(values, estimates.where(has_lost_cents)))
 
-    The sketch works on doubles, which drop the cents of large figures. A second scan therefore
-    finds the exact decimals behind each estimate and picks the one at the wanted position.
+
+def _restore_cents(values: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Find the decimals behind estimates that are doubles, and pick those at the wanted positions.
+
+    Without any such estimates, adaptive execution skips this second scan.
     """
-    values = where_filled(fact, "valor").select("id_descripcion", "valor")
     as_double = F.col("valor").cast("double")
-    sketch = F.percentile_approx(as_double, list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    estimates = checkpoint(values.groupBy("id_descripcion").agg(sketch.alias("estimates")))
-
     # Only values equal to an estimate keep their identity; the rest are counted per stretch.
     bounds = [F.col("estimates")[position] for position in range(len(QUANTILES))]
     stretch = sum((as_double >= bound).cast("int") for bound in bounds).alias("stretch")
     exact = F.when(F.array_contains("estimates", as_double), F.col("valor")).alias("exact")
     counted = (
-        lookup(values, estimates, "id_descripcion", nulls_match=True)
+        lookup(values, estimates, "id_descripcion", "inner", nulls_match=True)
         .groupBy("id_descripcion", stretch, exact)
         .count()
     )

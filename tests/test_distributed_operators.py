@@ -141,8 +141,8 @@ def test_similar_pairs_equal_comparing_all_pairs(spark, max_edits, bucket_size):
 
 def test_copies_are_numbered_across_blocks(spark):
     copies = {"a": 25, None: 10, "b": 1}
-    expected = [(text, number + 1) for text in copies for number in range(copies[text])]
-    rows = frame(spark, [(text,) for text, _ in expected], {"text": "string"})
+    expected = [(text, n, number + 1) for text, n in copies.items() for number in range(n)]
+    rows = frame(spark, [(text,) for text, *_ in expected], {"text": "string"})
     assert multiset(number_copies(rows, block=10)) == Counter(expected)
 
 
@@ -163,6 +163,15 @@ def test_samples_are_exact_fair_and_independent_of_layout(spark):
     assert multiset(stratified_sample(rows, ["stratum"], 100, seed=2)) != Counter(sample)
 
 
+def test_every_copy_has_the_same_chance_even_in_tiny_strata(spark):
+    # Each of 4,000 strata has a row with one copy, one with three and one with six, and draws one.
+    copies = F.explode(F.lit([1] + [3] * 3 + [6] * 6)).alias("value")
+    sample = stratified_sample(spark.range(4000).select("id", copies), ["id"], one_in=100, seed=1)
+    drawn = Counter(value for _, value, _ in tuples(sample))
+    assert drawn.total() == 4000
+    assert drawn == pytest.approx({1: 400, 3: 1200, 6: 2400}, abs=100)
+
+
 COLUMNS = {"a": "int", "b": "int"}
 
 

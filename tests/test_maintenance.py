@@ -6,6 +6,7 @@ import pytest
 
 from cardmart import model
 from cardmart.plans.maintenance import deliveries, downloads, queries
+from cardmart.plans.modelling.build import Download, build_star
 from cardmart.plans.modelling.dimensions import extract_dates
 from cardmart.sources.tables import read_table
 from tests.support import fact_row, feed_row, frame, multiset, raw_row, tuples, write_data_folder
@@ -55,6 +56,19 @@ def test_merging_a_feed_twice(spark, layers, small_dir, job, layer, figure, figu
     assert {row.line_id for row in quarantine.collect()} == rejected
 
 
+def test_late_lines_of_a_later_instalment_join_their_version(spark, layers):
+    raw = layers.raw.save(model.RAW, frame(spark, [raw_row()], model.RAW_COLUMNS))
+    build_star(layers.curated, Download(raw))
+    instalments = [
+        [feed_row(3, 9, total_tarjetas=900)],
+        [feed_row(4, 9, total_tarjetas=901), feed_row(1, 8, total_tarjetas=800)],
+        [feed_row(2, 8, total_tarjetas=801)],
+    ]
+    for lines in instalments:
+        star = deliveries.update_mart(layers, frame(spark, lines, model.FEED_COLUMNS))
+    assert sorted(tuples(star.fact.select("valor"))) == [(900,), (901,)]
+
+
 def test_extending_a_dimension_twice(spark, layers, small_dir):
     once = queries.extend_dimension_keys(spark, small_dir, layers.location)
     twice = queries.extend_dimension_keys(spark, small_dir, layers.location)
