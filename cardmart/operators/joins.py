@@ -1,6 +1,6 @@
 """Joins from a large, possibly skewed table to a table with few rows per key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,8 @@ def lookup(
     """Equi-join ``rows`` to ``side`` so that no key, however common, overloads a task.
 
     ``side`` is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Otherwise both tables are shuffled, and the keys that are hot in ``rows`` are salted.
+    Otherwise both tables are shuffled, and the keys that are hot in ``rows`` are salted. Null keys
+    match nothing, unless ``nulls_match`` is set.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if nulls_match:
@@ -33,12 +34,31 @@ def lookup(
         key = F.struct(*keys).alias("_key")
         joined = lookup(rows.select("*", key), side.select("*", key).drop(*keys), "_key", how)
         return joined.drop("_key")
+    return _join(rows, side, keys, how, skewed_like=rows)
+
+
+def lookup_each(
+    rows: DataFrame, sides: Mapping[str, DataFrame], how: JoinType = "left"
+) -> DataFrame:
+    """:func:`lookup` for several tables, each under the name of its key column.
+
+    Hot keys are counted in the original rows, so counting never repeats an earlier join.
+    """
+    joined = rows
+    for key, side in sides.items():
+        joined = _join(joined, side, [key], how, skewed_like=rows)
+    return joined
+
+
+def _join(
+    rows: DataFrame, side: DataFrame, keys: list[str], how: JoinType, skewed_like: DataFrame
+) -> DataFrame:
     if not (_fits_broadcast(side) or _is_stored(side)):
         # The estimate for a derived table is far too high; once it is stored its size is known.
         side = materialize(side)
     if _fits_broadcast(side):
         return rows.join(F.broadcast(side), keys, how)
-    return _salted_join(rows, side, keys, how)
+    return _salted_join(rows, side, keys, how, hot_keys(skewed_like, keys))
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
@@ -67,9 +87,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.select(*keys, needed.alias(_SALT_COUNT)).where(F.col(_SALT_COUNT) > 1)
 
 
-def _salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: JoinType) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, side: DataFrame, keys: list[str], how: JoinType, hot: DataFrame
+) -> DataFrame:
     # Hot keys are matched as structs, so that rows with a null key are spread as well.
-    hot = checkpoint(hot_keys(rows, keys).select(F.struct(*keys).alias("_hot"), _SALT_COUNT))
+    hot = checkpoint(hot.select(F.struct(*keys).alias("_hot"), _SALT_COUNT))
     salt_count = F.coalesce(_SALT_COUNT, F.lit(1))
 
     def marked(table: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardmart import model
 from cardmart.functions.dates import date_from_key
-from cardmart.operators.joins import JoinType, lookup
+from cardmart.operators.joins import JoinType, lookup_each
 from cardmart.plans.modelling.dimensions import extract_dates, metric_types
 from cardmart.sources.tables import read_table
 from cardmart.sources.warehouse import Warehouse
@@ -58,9 +58,8 @@ class Star:
 
     def label(self, rows: DataFrame, *dimensions: str, how: JoinType = "inner") -> DataFrame:
         """Add the columns of the named dimensions to rows that hold their keys."""
-        for name in dimensions:
-            rows = lookup(rows, self.table(name), model.DIMENSION_KEYS[name], how)
-        return rows
+        sides = {model.DIMENSION_KEYS[name]: self.table(name) for name in dimensions}
+        return lookup_each(rows, sides, how)
 
 
 def fact_dates(fact: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Profiles from sketches, which shuffle a few kilobytes per group instead of the rows."""
+"""Profiles from sketches, which shuffle some kilobytes per task and group instead of the rows."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ _SKETCH_BITS = 14
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# Estimated quantiles are off by at most one part in this many of a group's rows.
-_QUANTILE_ACCURACY = 10_000
+# Estimated quantiles are off by at most one part in this many of a group's rows. Sketches grow
+# with it, and one task has to merge all sketches of a group.
+_QUANTILE_ACCURACY = 2_500
 
 # The quantile sketch works on doubles, which keep the cents of figures below this.
 _EXACT_AS_DOUBLE = 1e13
