@@ -138,8 +138,8 @@ CONCEPTS = {
 # The account codes whose figures count cards or transactions. All others hold money.
 COUNT_CODES = (5, 10, 15, 20, 25, 30, 110, 115)
 
-# Description keys of the stored star that reports use unless told otherwise. A rebuilt star
-# numbers its descriptions afresh, so pass its own keys, or select by text.
+# Description keys of the stored star that reports use unless told otherwise. A star built from
+# nothing numbers its descriptions afresh, so pass its own keys, or select by text.
 PORTFOLIO = 60
 ARREARS = 19
 PRINCIPAL_WRITE_OFFS = 20

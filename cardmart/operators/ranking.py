@@ -113,3 +113,10 @@ def number_distinct(rows: DataFrame, label: str, key: str, start: int = 1) -> Da
     """
     numbered = with_positions(rows.select(label).distinct(), F.col(label))
     return numbered.select(label, (F.col("row_number") + (start - 1)).alias(key))
+
+
+def number_unlisted(rows: DataFrame, dimension: DataFrame, label: str, key: str) -> DataFrame:
+    """The non-null values of ``label`` that a dimension lacks, numbered after its largest key."""
+    (last_key,) = dimension.agg(F.zeroifnull(F.max(key))).first()
+    labels = rows.select(label).where(F.isnotnull(label)).distinct()
+    return number_distinct(labels.join(dimension, label, "left_anti"), label, key, last_key + 1)

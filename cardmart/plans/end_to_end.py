@@ -29,13 +29,17 @@ def rank_export(
 ) -> DataFrame:
     """Load export files, publish their star, store the risk reports and return the ranking.
 
-    The build validates keys and row counts, and raises before any risk is reported. With
-    ``only_new_files``, files that an earlier such run has loaded are not parsed again.
+    A star that is already published there passes its keys on. The build validates keys and row
+    counts, and raises before any risk is reported. With ``only_new_files``, files that an earlier
+    such run has loaded are not parsed again.
     """
     layers = Layers(spark, output)
     load = load_new_exports if only_new_files else load_export
     raw = load(layers.raw, export_dir, layout).select(*model.RAW_COLUMNS)
-    return report_risk(layers, build_mart(layers, Download(raw, institution_types)), accounts)
+    published = layers.curated.current()
+    keys_from = Star(published.read) if model.DIM_DESCRIPTION in published.tables else None
+    star = build_mart(layers, Download(raw, institution_types, keys_from=keys_from))
+    return report_risk(layers, star, accounts)
 
 
 def report_risk(

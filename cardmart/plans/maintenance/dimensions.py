@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from cardmart import model
 from cardmart.operators.compare import changes_by_key
 from cardmart.operators.constraints import require_empty
-from cardmart.operators.ranking import number_distinct
-from cardmart.operators.selection import where_filled
+from cardmart.operators.ranking import number_unlisted
 from cardmart.plans.modelling.dimensions import extract_dates, extract_franchises
 from cardmart.sources.warehouse import Version
 
@@ -27,13 +26,12 @@ def _add_labels(draft: Version, dimension: str, labels: DataFrame) -> DataFrame:
     """Append the labels that a dimension lacks, numbered in order after its largest key."""
     (label,), key = labels.columns, model.DIMENSION_KEYS[dimension]
     stored = draft.read(dimension)
-    (last_key,) = stored.agg(F.zeroifnull(F.max(key))).first()
-    unlisted = where_filled(labels, label).distinct().join(stored, label, "left_anti")
-    added = number_distinct(unlisted, label, key, start=last_key + 1)
+    added = number_unlisted(labels, stored, label, key)
     if not added.isEmpty():
         draft.insert(dimension, added)
 
-    extended = draft.read(dimension).select(key, label, (F.col(key) > last_key).alias("is_new"))
+    is_new = F.col(key) > stored.agg(F.zeroifnull(F.max(key))).scalar()
+    extended = draft.read(dimension).select(key, label, is_new.alias("is_new"))
     uses = extended.groupBy(label).agg(F.count("*").alias("keys"), F.max("is_new").alias("is_new"))
     require_empty(uses.where("is_new AND keys > 1"), f"a label got a second key in {dimension}")
     return extended

@@ -23,11 +23,20 @@ LOAD_EXCEPTIONS = "load_exceptions"
 
 @dataclass(frozen=True)
 class Download:
-    """What a star is built from. Lookups that are not given default to the standard ones."""
+    """What a star is built from. Lookups that are not given default to the standard ones.
+
+    Institutions and descriptions are numbered from 1, unless they take their ``keys_from`` an
+    earlier star, which keeps saved reports and dashboards pointing at the right rows.
+    """
 
     raw: DataFrame
     institution_types: DataFrame | None = None
     concepts: DataFrame | None = None
+    keys_from: Star | None = None
+
+    def known(self, dimension: str) -> DataFrame | None:
+        """The rows of a dimension whose keys must be kept, if any."""
+        return self.keys_from.table(dimension) if self.keys_from else None
 
 
 Stage = Callable[[Version, Download], None]
@@ -37,13 +46,18 @@ def write_first_dimensions(draft: Version, download: Download) -> None:
     """Store the five dimensions of the first star."""
     raw, spark = download.raw, draft.spark
     types = download.institution_types or dimensions.standard_institution_types(spark)
-    description_key = model.DIMENSION_KEYS[model.DIM_DETAILED_DESCRIPTION]
+
+    def institutions() -> DataFrame:
+        return dimensions.extract_institutions(raw, download.known(model.DIM_INSTITUTION))
+
+    def descriptions() -> DataFrame:
+        texts = dimensions.extract_descriptions(raw, download.known(model.DIM_DESCRIPTION))
+        return rename_columns(texts, {"id_descripcion": "id_descr_detallada"})
+
     draft.save_all(
         {
-            model.DIM_INSTITUTION: lambda: dimensions.extract_institutions(raw),
-            model.DIM_DETAILED_DESCRIPTION: lambda: dimensions.extract_descriptions(
-                raw, description_key
-            ),
+            model.DIM_INSTITUTION: institutions,
+            model.DIM_DETAILED_DESCRIPTION: descriptions,
             model.DIM_FRANCHISE: dimensions.extract_franchises(raw),
             model.DIM_INSTITUTION_TYPE: types,
             model.DIM_CONCEPT: download.concepts or dimensions.standard_concepts(spark),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardmart import model
 from cardmart.functions.dates import date_key, month_name, weekday_name
 from cardmart.operators.columns import add_columns, update_where
-from cardmart.operators.ranking import number_distinct
+from cardmart.operators.ranking import number_distinct, number_unlisted
 from cardmart.sources.tables import INPUT_COLUMNS, literal_table
 
 
@@ -32,15 +32,21 @@ def metric_types(spark: SparkSession) -> DataFrame:
     return metrics
 
 
-def extract_institutions(raw: DataFrame) -> DataFrame:
-    """Every spelling of an institution's name, null included, with keys in name order."""
+def extract_institutions(raw: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Every spelling of an institution's name, with keys in name order or added to ``known``."""
     names = raw.select(F.col("nombreentidad").alias("nombre_entidad"))
-    return number_distinct(names, "nombre_entidad", "id_nombre_identidad")
+    return _keyed_labels(names, "nombre_entidad", "id_nombre_identidad", known)
 
 
-def extract_descriptions(raw: DataFrame, key: str = "id_descripcion") -> DataFrame:
-    """Every description text, null included, with keys in text order."""
-    return number_distinct(raw, "descripcion", key)
+def extract_descriptions(raw: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Every description text, with keys in text order or added to ``known``."""
+    return _keyed_labels(raw, "descripcion", "id_descripcion", known)
+
+
+def _keyed_labels(rows: DataFrame, label: str, key: str, known: DataFrame | None) -> DataFrame:
+    if known is None:
+        return number_distinct(rows, label, key)
+    return number_unlisted(rows, known, label, key).unionByName(known)
 
 
 def extract_franchises(raw: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Modelling jobs over a data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,14 @@ def build_star_v2(spark: SparkSession, data_dir: str, output: str | None = None)
     return described.select(*model.FACT_COLUMNS, "descripcion")
 
 
+def rebuild_keeping_keys(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish a download's star under the stored star's keys, so that dashboards keep working."""
+    download = replace(_download(spark, data_dir), keys_from=Star.in_folder(spark, data_dir))
+    return build_mart(Layers(spark, output), download).fact
+
+
 def publish_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the earlier download's first star by the current final star; list the tables."""
     curated = Layers(spark, output).curated

@@ -25,7 +25,7 @@ MEASURES = ("portfolio", "impairment", "risk_index")
 def keyed_accounts(star: Star, accounts: RiskAccounts = BY_DESCRIPTION_TEXT) -> RiskAccounts:
     """Translate accounts given by description text into this star's description keys.
 
-    Every build numbers its descriptions afresh, and a filter on keys reaches the fact's scan.
+    Keys differ from one mart to the next, but only a filter on keys reaches the fact's scan.
     """
     described = star.table(model.DIM_DESCRIPTION).where(accounts.is_relevant())
     found = described.select(accounts.selector, "id_descripcion").collect()

@@ -92,6 +92,15 @@ def test_update_grows_the_star_and_keeps_its_keys(spark, mart, tmp_path):
     assert dict(tuples(ranking.select("nombre_entidad", "portfolio")))["Banco Uno"] == 900
 
 
+def test_a_second_load_keeps_the_keys_of_the_first(spark, mart, tmp_path):
+    copy = str(shutil.copytree(mart, tmp_path / "mart"))
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "all.csv").write_text(EXPORT.replace("Caja Dos", "Ahorro"), "utf-8")
+    main(["load", str(tmp_path / "export"), copy])
+    keys = dict(tuples(Layers(spark, copy).curated.read(model.DIM_INSTITUTION)))
+    assert keys == {"Banco Uno": 1, "Caja Dos": 2, "Mutual Tres": 3, "Ahorro": 4}
+
+
 def test_run_passes_parameters_and_saves_csv(spark, awkward_dir, tmp_path):
     main(["run", "latest_raw_rows", awkward_dir, "count=3", "--save", str(tmp_path), "--csv"])
     columns = {"place": "int", **model.RAW_COLUMNS}
