@@ -37,7 +37,7 @@ def descriptions_of_counts(descriptions: DataFrame, concepts: DataFrame) -> Data
 
 
 def preview_description(star: Star, description_key: int, count: int = PREVIEW_ROWS) -> DataFrame:
-    """Any few labelled rows of one description. The scan stops as soon as it has them."""
+    """Any few labelled rows of one description; unordered, so that Spark can stop early."""
     rows = where_equal(star.fact, id_descripcion=description_key)
     labelled = star.label(rows, model.DIM_INSTITUTION, model.DIM_FRANCHISE, model.DIM_DESCRIPTION)
     labels = ("nombre_entidad", "nombre_uca", "descripcion")
