@@ -70,6 +70,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> Results:
         accounts=_accounts(options),
         layout=_layout(options),
         only_new_files=options.only_new_files,
+        build_id=options.build_id,
     )
     return {RISK_RANKING: sort_rows(ranking, "risk_rank")}
 
@@ -116,7 +117,12 @@ def _accounts(options: argparse.Namespace) -> RiskAccounts:
 
 
 def _layout(options: argparse.Namespace) -> ExportFormat:
-    return ExportFormat(options.date_pattern, tuple(options.locale_numbers), tuple(options.fields))
+    return ExportFormat(
+        date_pattern=options.date_pattern,
+        locale_numbers=tuple(options.locale_numbers),
+        fields=tuple(options.fields),
+        max_rejected_share=options.max_rejected_share,
+    )
 
 
 def _parameter(assignment: str) -> tuple[str, object]:
@@ -148,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add(_load, _export_arguments, _mart_arguments, _account_arguments)
     load.add_argument("--only-new-files", action="store_true", help="keep earlier files' rows")
+    load.add_argument("--build-id", help="a name for this export; repeat it to resume the build")
 
     add(_rehearse, _export_arguments, _mart_arguments)
 
@@ -181,6 +188,12 @@ def _export_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("export_dir", help="a folder of CSV export files")
     parser.add_argument("--fields", nargs="+", default=STANDARD_EXPORT.fields, help="in file order")
     parser.add_argument("--date-pattern", default=STANDARD_EXPORT.date_pattern)
+    parser.add_argument(
+        "--max-rejected-share",
+        type=float,
+        default=0.2,
+        help="stop if a larger share of lines is rejected (default: %(default)s)",
+    )
     parser.add_argument(
         "--locale-numbers",
         nargs="+",

@@ -20,6 +20,12 @@ def in_partitions(column: str, values: Sequence) -> Column:
     return listed | F.isnull(column) if None in values else listed
 
 
+def ensure_partitioned(draft: Version, table: str, column: str) -> None:
+    """Rewrite a table by a partition column, unless it is already stored that way."""
+    if draft.table(table).partition_by != column:
+        draft.save(table, draft.read(table), column)
+
+
 def upsert(
     draft: Version,
     table: str,

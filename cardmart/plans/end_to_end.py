@@ -26,6 +26,7 @@ def rank_export(
     accounts: RiskAccounts = BY_DESCRIPTION_TEXT,
     layout: ExportFormat = STANDARD_EXPORT,
     only_new_files: bool = False,
+    build_id: str | None = None,
 ) -> DataFrame:
     """Load export files, publish their star, store the risk reports and return the ranking.
 
@@ -38,7 +39,7 @@ def rank_export(
     raw = load(layers.raw, export_dir, layout).select(*model.RAW_COLUMNS)
     published = layers.curated.current()
     keys_from = Star(published.read) if model.DIM_DESCRIPTION in published.tables else None
-    star = build_mart(layers, Download(raw, institution_types, keys_from=keys_from))
+    star = build_mart(layers, Download(raw, institution_types, keys_from=keys_from), build_id)
     return report_risk(layers, star, accounts)
 
 

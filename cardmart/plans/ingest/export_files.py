@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart import model
+from cardmart.errors import IntegrityError
 from cardmart.functions.numbers import total
 from cardmart.sources.csv_files import (
     OUTCOMES,
@@ -46,12 +47,25 @@ def declare_export_tables(draft: Version, streamed_from: str | None = None) -> N
 
 
 def append_export_lines(draft: Version, lines: DataFrame, layout: ExportFormat) -> None:
-    """Parse lines once, adding the good ones to the raw table and the bad to the quarantine."""
+    """Parse lines once, adding the good ones to the raw table and the bad to the quarantine.
+
+    Raises if too many are bad, which keeps a misread export from replacing a good one.
+    """
+    before = {name: len(draft.paths(name)) for name in _TABLES}
     accepted = F.col("outcome") == "accepted"
     parsed = parse_export_lines(lines.where(~layout.holds_no_data(F.col("line_text"))), layout)
     parsed = parsed.withColumn("line_text", F.when(~accepted, F.col("line_text")))
     draft.insert_routed(parsed, F.when(accepted, model.RAW).otherwise(REJECTED_LINES))
 
+    def rows_added(name: str) -> int:
+        reader = draft.spark.read.schema(model.ddl(_TABLES[name]))
+        return reader.parquet(*draft.paths(name)[before[name] :]).count()
+
+    if layout.max_rejected_share < 1:
+        good, bad = rows_added(model.RAW), rows_added(REJECTED_LINES)
+        if bad > layout.max_rejected_share * (good + bad):
+            raise IntegrityError(f"{bad} of {good + bad} lines do not fit {layout}")
+
 
 def count_outcomes(lines: DataFrame, layout: ExportFormat = STANDARD_EXPORT) -> DataFrame:
     """Per ``file_name``, its number of lines and how many of them have each outcome."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardmart import model
 from cardmart.operators.joins import lookup
 from cardmart.operators.selection import where_filled
-from cardmart.operators.upsert import in_partitions, partition_values, upsert
+from cardmart.operators.upsert import ensure_partitioned, in_partitions, partition_values, upsert
 from cardmart.plans.maintenance import dimensions
 from cardmart.plans.modelling.fact import final_fact
 from cardmart.plans.modelling.star import Star
@@ -49,9 +49,7 @@ def merge_into_raw(draft: Version, feed: DataFrame) -> DataFrame:
     """
     delivered = materialize(newest_versions(feed, model.RAW_FILING))
     rejected = feed.where(F.isnull("nombreentidad") | F.isnull("fechacorte"))
-    if not draft.table(model.RAW).partition_by:
-        # A table fresh from export files is laid out by date on its first merge.
-        draft.save(model.RAW, draft.read(model.RAW), "fechacorte")
+    ensure_partitioned(draft, model.RAW, "fechacorte")
     _replace_filings(draft, model.RAW, model.RAW_FILING, delivered, rejected)
     return delivered
 

@@ -8,7 +8,7 @@ from cardmart.functions.risk import BY_ACCOUNT_CODE, RiskAccounts, risk_index
 from cardmart.operators.compare import changes_by_key, group_fingerprints
 from cardmart.operators.joins import lookup
 from cardmart.operators.selection import where_filled
-from cardmart.operators.upsert import in_partitions, partition_values, upsert
+from cardmart.operators.upsert import ensure_partitioned, in_partitions, partition_values, upsert
 from cardmart.plans.risk.measures import measure_risk
 from cardmart.sources.scratch import checkpoint, materialize
 from cardmart.sources.warehouse import Warehouse
@@ -40,7 +40,9 @@ def reload_cutoffs(raw_layer: Warehouse, raw: DataFrame) -> DataFrame:
     Dates are compared by fingerprint, so neither table is shuffled. Returns what happened to each.
     """
     with raw_layer.change() as draft:
-        old, new = (group_fingerprints(rows, "fechacorte") for rows in (draft.read(model.RAW), raw))
+        ensure_partitioned(draft, model.RAW, "fechacorte")
+        old = group_fingerprints(draft.read(model.RAW).select(*raw.columns), "fechacorte")
+        new = group_fingerprints(raw, "fechacorte")
         dates = checkpoint(changes_by_key(old, new, ["fechacorte"]))
         kind = F.col("change_kind")
         changed = partition_values(dates.where(kind != "unchanged"), "fechacorte")

@@ -153,12 +153,12 @@ def build_star(
     return published
 
 
-def build_mart(layers: Layers, download: Download) -> Star:
+def build_mart(layers: Layers, download: Download, build_id: str | None = None) -> Star:
     """Publish the final star, and report the rows that lack a date or a readable figure."""
     published, _ = run_concurrently(
         layers.spark,
         [
-            lambda: build_star(layers.curated, download),
+            lambda: build_star(layers.curated, download, build_id=build_id),
             lambda: layers.reports.save(LOAD_EXCEPTIONS, load_exceptions(download.raw)),
         ],
     )

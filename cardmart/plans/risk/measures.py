@@ -1,5 +1,6 @@
 """Measuring and ranking risk at any grain."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -19,6 +20,8 @@ from cardmart.operators.ranking import with_positions
 from cardmart.operators.selection import where_filled
 from cardmart.plans.modelling.star import Star
 
+logger = logging.getLogger(__name__)
+
 MEASURES = ("portfolio", "impairment", "risk_index")
 
 
@@ -29,6 +32,9 @@ def keyed_accounts(star: Star, accounts: RiskAccounts = BY_DESCRIPTION_TEXT) ->
     """
     described = star.table(model.DIM_DESCRIPTION).where(accounts.is_relevant())
     found = described.select(accounts.selector, "id_descripcion").collect()
+    absent = {*accounts.portfolio, *accounts.impairment} - {value for value, _ in found}
+    if absent:
+        logger.warning("the star has no descriptions %s", sorted(absent))
 
     def keys(wanted: tuple) -> tuple:
         return tuple(sorted(key for value, key in found if value in wanted))

@@ -36,11 +36,13 @@ class ExportFormat:
 
     ``fields`` names them in file order; those that are no raw column are read and ignored.
     ``locale_numbers`` names the numeric columns written like ``1.234,56``, not ``1234.56``.
+    Files with more than ``max_rejected_share`` of bad lines are taken to be in another format.
     """
 
     date_pattern: str = "dd/MM/yyyy"
     locale_numbers: tuple[str, ...] = ()
     fields: tuple[str, ...] = tuple(model.RAW_COLUMNS)
+    max_rejected_share: float = 1.0
 
     def __post_init__(self) -> None:
         missing = [name for name in model.RAW_COLUMNS if name not in self.fields]

@@ -10,6 +10,7 @@ import pytest
 
 from cardmart import model
 from cardmart.cli import main
+from cardmart.errors import IntegrityError
 from cardmart.registry import all_queries
 from cardmart.sources.csv_files import read_csv
 from cardmart.sources.warehouse import Layers
@@ -101,6 +102,14 @@ def test_a_second_load_keeps_the_keys_of_the_first(spark, mart, tmp_path):
     assert keys == {"Banco Uno": 1, "Caja Dos": 2, "Mutual Tres": 3, "Ahorro": 4}
 
 
+def test_a_misread_export_does_not_replace_the_mart(spark, mart, export_dir, tmp_path):
+    copy = str(shutil.copytree(mart, tmp_path / "mart"))
+    with pytest.raises(IntegrityError, match="6 of 6 lines"):
+        main(["load", export_dir, copy, "--date-pattern", "MM/dd/yyyy"])
+    layers = Layers(spark, copy)
+    assert (layers.raw.read(model.RAW).count(), layers.curated.read(model.FACT).count()) == (5, 5)
+
+
 def test_run_passes_parameters_and_saves_csv(spark, awkward_dir, tmp_path):
     main(["run", "latest_raw_rows", awkward_dir, "count=3", "--save", str(tmp_path), "--csv"])
     columns = {"place": "int", **model.RAW_COLUMNS}

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from cardmart import model
+from cardmart.plans.ingest.export_files import load_export
 from cardmart.plans.maintenance import deliveries, downloads, queries
 from cardmart.plans.modelling.build import Download, build_star
 from cardmart.plans.modelling.dimensions import extract_dates
@@ -111,3 +112,9 @@ def test_a_reload_keeps_the_files_of_unchanged_dates(spark, layers, small_dir):
     version = layers.raw.current().number
     assert change_kinds(downloads.reload_cutoffs(layers.raw, raw)) == {"kept"}
     assert layers.raw.current().number == version
+
+
+def test_a_table_loaded_from_export_files_can_be_reloaded(layers, tmp_path):
+    (tmp_path / "a.csv").write_text("1,7,Banco Uno,31/01/2025,1,Sello A,85,Saldo,60,40,100\n")
+    raw = load_export(layers.raw, str(tmp_path / "a.csv"))
+    assert tuples(downloads.reload_cutoffs(layers.raw, raw)) == [(JANUARY, "kept", 1, 1)]
