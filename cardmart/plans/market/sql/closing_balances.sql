@@ -1,6 +1,7 @@
 WITH quarters AS (
     SELECT id_nombre_identidad, date_trunc('quarter', day) AS start, max(id_fecha) AS closing_fecha,
-           last(balance ORDER BY day) AS closing_balance, avg(balance) AS average_balance
+           last(balance ORDER BY day) AS closing_balance,
+           sum(balance)::DOUBLE / count(*) AS average_balance
     FROM ({{portfolio_balances}})
     GROUP BY ALL
 )

@@ -7,7 +7,7 @@ WITH ranked AS (
 )
 SELECT id_fecha, count(*) AS institutions, market,
        sum((portfolio::DOUBLE / market::DOUBLE) ** 2) AS hhi,
-       sum(portfolio::DOUBLE / market::DOUBLE) FILTER (n <= 5) AS top5_share,
+       (sum(portfolio) FILTER (n <= 5))::DOUBLE / market::DOUBLE AS top5_share,
        min(n) FILTER (reached * 5 >= market * 4) AS institutions_for_80
 FROM ranked
-GROUP BY ALL
+GROUP BY id_fecha, market

@@ -30,6 +30,8 @@ _ARROW_TYPES = {
     "decimal(24,2)": pa.decimal128(24, 2),
 }
 
+_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
+
 _UNSCALABLE_STEP = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 # Makes small tables take the paths of large ones: no broadcasts, and many partitions.
@@ -131,7 +133,8 @@ def assert_matches_sql(spark: SparkSession, query, data_dir: str) -> None:
     assert not _UNSCALABLE_STEP.search(physical_plan(actual))
     with database(data_dir) as connection:
         expected = connection.sql(expected_sql(query))
-        assert actual.columns == expected.columns
+        kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert actual.dtypes == list(zip(expected.columns, kinds))
         assert_same_rows(tuples(actual), expected.fetchall())
 
 

@@ -55,6 +55,16 @@ def test_there_are_as_many_segments_as_distinct_points_allow(spark, sizes, expec
     assert found == set(range(1, expected + 1))
 
 
+def test_a_trend_equals_a_numpy_fit(spark):
+    days, balances = [1, 2, 5, 11, 17, 30, 31], [900, 850, 0, 700, -20, 400, 390]
+    rows = [fact_row(id_fecha=20250100 + day, valor=value) for day, value in zip(days, balances)]
+    rows += [fact_row(id_fecha=20250132), fact_row(id_fecha=20250103, valor=None)]
+    trend = project_trends(portfolio_balances(frame(spark, rows, model.FACT_COLUMNS))).first()
+    line = np.polyfit(days, balances, deg=1)
+    assert trend.slope_per_day == pytest.approx(line[0])
+    assert trend.forecast == pytest.approx(np.polyval(line, 31 + 90))
+
+
 def test_a_huge_constant_balance_has_no_slope(spark):
     rows = [fact_row(id_fecha=20250100 + day, valor="12345678901234567.89") for day in range(1, 8)]
     trend = project_trends(portfolio_balances(frame(spark, rows, model.FACT_COLUMNS))).first()
