@@ -7,11 +7,15 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cardmart.sources.warehouse import Version, Warehouse
 
+# A backlog is taken in portions of about this size, so that a stop loses one portion's work.
+BYTES_PER_BATCH = 256 * 2**30
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A stream reader that takes at most this many new files into one micro-batch."""
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    """A stream reader whose micro-batches are limited by size, or by their number of files."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def drain(

@@ -12,7 +12,7 @@ from cardmart.expected import expected_sql
 from cardmart.plans.ingest.export_files import REJECTED_LINES, load_export, loaded_totals
 from cardmart.sources import files
 from cardmart.sources.tables import INPUT_COLUMNS
-from cardmart.streaming import loads, monitors, queries
+from cardmart.streaming import loads, monitors, queries, runner
 from cardmart.streaming.feed import read_feed
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_same_rows, database, feed_row, raw_row, tuples
@@ -80,6 +80,16 @@ def test_a_late_line_withdraws_an_alert(spark, layers, tmp_path):
     assert alerts() == []
 
 
+def test_a_backlog_is_taken_in_several_batches(spark, layers, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BYTES_PER_BATCH", 1)
+    feed = tmp_path / "feed"
+    for line_id in (1, 2, 1):
+        deliver(feed, [feed_row(line_id, 1)])
+    daily = monitors.track_daily_deliveries(layers.reports, read_feed(spark, str(feed))).first()
+    assert (daily.line_count, daily.resent_rows, daily.deliveries) == (2, 1, 1)
+    assert layers.reports.current().number == 3
+
+
 def test_each_export_file_is_loaded_once(layers, tmp_path, monkeypatch):
     folder = tmp_path / "landing"
     folder.mkdir()
