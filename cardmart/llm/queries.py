@@ -1,13 +1,26 @@
 """Each corpus operator applied, with production parameters, to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
 
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardmart.llm import bpe, secret_scan
+from cardmart.llm.chat_format import format_conversations
+from cardmart.llm.embedding_dedup import find_near_duplicates
 from cardmart.llm.jaccard import jaccard_join
+from cardmart.llm.language_id import fit_languages, identify_languages, load_pieces
+from cardmart.llm.license_scan import train_license_model, with_licenses
 from cardmart.llm.mixing import mix_sources, repeating_weights
+from cardmart.llm.perplexity_filter import classify_by_perplexity
 from cardmart.llm.quality_rules import apply_cutoffs, calibrate_cutoffs, with_text_counts
-from cardmart.llm.tables import read_corpus_table
+from cardmart.llm.tables import read_corpus_table, tokenizer_path
 from cardmart.sources.scratch import materialize
 
+BPE_FILE = "word_bpe_49k.json"
+PIECES_FILE = "piece_bpe_32k.model"
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix takes from each document, with sources weighing 1, 2, 3 in turn."""
@@ -22,6 +35,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's confirmed licence families, and every paragraph that reads as a notice."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return with_licenses(docs, train_license_model(docs)).select("doc_id", "licenses", "findings")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text counts, and its verdict under cutoffs calibrated per language."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -38,3 +57,73 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "failed_rules",
     )
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and checksums of its ids and of their decoded text."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    vocabulary = bpe.load_vocabulary(tokenizer_path(BPE_FILE, tokenizer_dir))
+    ids = F.col("token_ids")
+    return bpe.encode(docs, vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        _ids_sha256(ids).alias("ids_sha256"),
+        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def language_predictions(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's predicted language, from a model that a third of them are held out of."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    pieces = load_pieces(tokenizer_path(PIECES_FILE, tokenizer_dir))
+    model = fit_languages(docs.where(~held_out), pieces)
+    return identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group, where vectors of one label link from a cosine of 0.98."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return find_near_duplicates(embeddings, threshold=0.98).groups()
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity and verdict, trusting the texts labelled good and not toxic."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    is_trusted = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    return classify_by_perplexity(docs, labels.where(is_trusted))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation repaired and rendered in ChatML, with its turns and edits."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a checksum of the pattern finds, and all spans."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    patterns = secret_scan.PATTERNS
+    return secret_scan.with_secrets(docs, secret_scan.fit_cutoffs(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in patterns),
+        F.sha2(secret_scan.format_spans(of_kinds(*patterns)), 256).alias("base_sha256"),
+        secret_scan.format_spans(F.col("secrets")).alias("spans"),
+    )
+
+
+def _ids_sha256(token_ids: Column) -> Column:
+    """The SHA-256 of ids as little-endian unsigned 32-bit integers."""
+
+    @F.arrow_udf("string")
+    def digests(lists: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+
+    return digests(token_ids)
