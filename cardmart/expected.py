@@ -13,8 +13,7 @@ _FRAGMENT = re.compile(r"\{\{(\w+)\}\}")
 
 def expected_sql(query: Callable) -> str | None:
     """The SQL for a query function, or None if its result is not fixed (samples, models)."""
-    package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
+    statement = files(query.__module__) / "sql" / f"{query.__name__}.sql"
     return _expand(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 
