@@ -19,7 +19,6 @@ from cardmart.operators.ranking import with_positions
 from cardmart.operators.selection import where_filled, where_in
 from cardmart.operators.upsert import add_to_totals, in_partitions
 from cardmart.session import run_concurrently
-from cardmart.sources.scratch import materialize
 from cardmart.sources.warehouse import Version, Warehouse
 from cardmart.streaming.feed import distinct_lines
 from cardmart.streaming.runner import drain
@@ -59,16 +58,20 @@ class Monitor:
     def _apply(self, draft: Version, batch: DataFrame) -> None:
         seen, totals = f"{self.name}_line_ids", f"{self.name}_totals"
         draft.declare(seen, {"line_id": "bigint"}, sort_by="line_id", if_absent=True)
-        lines = materialize(distinct_lines(batch, draft, seen))
+        # Cached rather than stored, so that a long backlog leaves no scratch tables behind.
+        lines = distinct_lines(batch, draft, seen).persist()
         increments = self.summarize(lines)
         draft.declare(totals, dict(increments.dtypes), self.partition_by, if_absent=True)
-        touched, _ = run_concurrently(
-            draft.spark,
-            [
-                lambda: add_to_totals(draft, totals, increments, self.keys),
-                lambda: draft.insert(seen, lines.where("is_new").select("line_id")),
-            ],
-        )
+        try:
+            touched, _ = run_concurrently(
+                draft.spark,
+                [
+                    lambda: add_to_totals(draft, totals, increments, self.keys),
+                    lambda: draft.insert(seen, lines.where("is_new").select("line_id")),
+                ],
+            )
+        finally:
+            lines.unpersist()
         report = self.derive(draft.read(totals).where(in_partitions(self.partition_by, touched)))
         draft.declare(self.name, dict(report.dtypes), self.partition_by, if_absent=True)
         draft.insert(self.name, report, replacing=touched)

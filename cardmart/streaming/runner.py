@@ -10,12 +10,17 @@ from cardmart.sources.warehouse import Version, Warehouse
 # A backlog is taken in portions of about this size, so that a stop loses one portion's work.
 BYTES_PER_BATCH = 256 * 2**30
 
+# By default Spark silently skips a file that is a week older than the newest one it has seen, such
+# as one restored or moved in with its timestamp.
+_ANY_AGE = "3650000d"
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader whose micro-batches are limited by size, or by their number of files."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def drain(

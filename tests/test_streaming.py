@@ -1,6 +1,8 @@
 """Streams give the batch result however their input is ordered, batched and interrupted."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,10 +20,15 @@ from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_same_rows, database, feed_row, raw_row, tuples
 
 
-def deliver(folder: Path, lines: list[dict]) -> None:
+def deliver(folder: Path, lines: list[dict]) -> Path:
     folder.mkdir(exist_ok=True)
-    name = f"part-{len(list(folder.iterdir()))}.parquet"
-    pq.write_table(arrow_table(lines, model.FEED_COLUMNS), folder / name)
+    path = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(lines, model.FEED_COLUMNS), path)
+    return path
+
+
+def backdate_by_a_year(path: Path) -> None:
+    os.utime(path, (time.time() - 365 * 86_400,) * 2)
 
 
 def run_until_crash(monkeypatch, job, after_commit: bool) -> None:
@@ -63,7 +70,7 @@ def test_a_shuffled_feed_with_two_crashes(spark, layers, awkward_dir, tmp_path,
     deliver(feed, lines[200:500])
     run_until_crash(monkeypatch, job, after_commit=False)
     run_until_crash(monkeypatch, job, after_commit=True)
-    deliver(feed, lines[500:])
+    backdate_by_a_year(deliver(feed, lines[500:]))
     with database(awkward_dir) as connection:
         assert_same_rows(tuples(job()), connection.sql(expected_sql(query)).fetchall())
 
@@ -106,6 +113,7 @@ def test_each_export_file_is_loaded_once(layers, tmp_path, monkeypatch):
     job()
     land("b.csv")
     land("c.csv")
+    backdate_by_a_year(folder / "c.csv")
     run_until_crash(monkeypatch, job, after_commit=True)
     assert tuples(loaded_totals(job())) == [(raw_row()["fechacorte"], 85, 6, 3, 600)]
     assert layers.raw.read(REJECTED_LINES).count() == 3
