@@ -4,7 +4,8 @@ Figures are compared on a logarithmic scale, since institutions differ in size b
 magnitude. A figure is expected at the level that it has in the filings before and after, which
 follows any growth. Where there are too few of those, it is expected at the proportion that all
 filings keep between it and their other figures. How far figures normally stray from that is learnt
-per description. Everything learnt is a median or a quartile, so errors do not blur it.
+per description. Everything learnt is a median or a quartile, so errors do not blur it. A figure
+that most neighbouring filings have counts against a filing that lacks it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +23,8 @@ NEIGHBOURS = 3
 # A figure this many standard deviations from what is expected counts as unusual.
 UNUSUAL_DEVIATION = 6.0
 
-# Past this, one gross error is as bad as another: a lost sign is no worse than a wrong unit.
-_MAX_DEVIATION = 30.0
+MAX_DEVIATION = 30.0
+MISSING_DEVIATION = 20.0
 
 # Even figures that never move are allowed to vary by about this fraction.
 _MIN_SPREAD = 0.05
@@ -33,22 +34,33 @@ _NORMAL_INTERQUARTILE_RANGE = 1.349
 _FIGURE = (*model.FACT_FILING, "cod_uca", "id_descripcion")
 
 
-def score_filings(fact: DataFrame) -> DataFrame:
+def score_filings(
+    fact: DataFrame,
+    max_deviation: float = MAX_DEVIATION,
+    missing_deviation: float = MISSING_DEVIATION,
+) -> DataFrame:
     """One row per institution and date key, with its ``anomaly_score`` and its worst figure.
 
     The score is the root mean square of the figures' deviations, so a normal filing scores about
-    1. It is null for a filing without any described figure.
+    1. Deviations are clipped at ``max_deviation``, since a lost sign is no worse than a wrong
+    unit, and a missing figure lies ``missing_deviation`` below normal. The score is null for a
+    filing that neither has nor lacks any described figure.
     """
-    deviation = F.col("deviation")
+    deviation, is_missing = F.col("deviation"), F.col("is_missing")
+    present = figure_deviations(fact).select(*_FIGURE, deviation, F.lit(False).alias("is_missing"))
+    missing = _missing_figures(present).select(*_FIGURE, F.lit(-missing_deviation), F.lit(True))
+    clipped = F.when(F.abs(deviation) > max_deviation, max_deviation).otherwise(deviation)
     worst = F.max(F.struct(F.abs(deviation), "id_descripcion", "cod_uca", deviation))
     has_figures = F.count(deviation) > 0
+    is_unusual = ~is_missing & (F.abs(deviation) > UNUSUAL_DEVIATION)
     return (
-        figure_deviations(fact)
+        present.union(missing)
         .groupBy(*model.FACT_FILING)
         .agg(
-            F.count(deviation).alias("figures"),
-            F.count_if(F.abs(deviation) > UNUSUAL_DEVIATION).alias("unusual_figures"),
-            F.round(F.sqrt(F.avg(F.col("capped") ** 2)), 6).alias("anomaly_score"),
+            (F.count(deviation) - F.count_if(is_missing)).alias("figures"),
+            F.count_if(is_unusual).alias("unusual_figures"),
+            F.count_if(is_missing).alias("missing_figures"),
+            F.round(F.sqrt(F.avg(clipped**2)), 6).alias("anomaly_score"),
             F.when(has_figures, worst["cod_uca"]).alias("worst_cod_uca"),
             F.when(has_figures, worst["id_descripcion"]).alias("worst_id_descripcion"),
             F.round(worst["deviation"], 6).alias("worst_deviation"),
@@ -64,8 +76,26 @@ def figure_deviations(fact: DataFrame) -> DataFrame:
     spread = (quartiles[1] - quartiles[0]) / _NORMAL_INTERQUARTILE_RANGE
     spreads = residuals.groupBy(*kind).agg(F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"))
     deviation = F.col("residual") / F.col("spread")
-    capped = F.when(F.abs(deviation) > _MAX_DEVIATION, _MAX_DEVIATION).otherwise(deviation)
-    return lookup(residuals, spreads, kind).withColumns({"deviation": deviation, "capped": capped})
+    return lookup(residuals, spreads, kind).withColumn("deviation", deviation)
+
+
+def _missing_figures(figures: DataFrame) -> DataFrame:
+    """The figures that a filing lacks although several, and most, of its neighbours have them."""
+    dates = F.sort_array(F.collect_set("id_fecha"))
+    filings = figures.groupBy("id_nombre_identidad").agg(dates.alias("filed"))
+    series = (
+        where_filled(figures, "deviation")
+        .groupBy("id_nombre_identidad", "cod_uca", "id_descripcion")
+        .agg(dates.alias("stated"))
+    )
+    place = F.array_position("filed", F.col("id_fecha")) - 1
+    neighbours = F.filter("filed", lambda _, other: F.abs(other - place).between(1, NEIGHBOURS))
+    having_it = F.size(F.array_intersect(neighbours, "stated"))
+    return (
+        lookup(series, filings, "id_nombre_identidad")
+        .withColumn("id_fecha", F.explode(F.array_except("filed", "stated")))
+        .where((having_it > 1) & (2 * having_it > F.size(neighbours)))
+    )
 
 
 def _size(amount: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.functions.dates import month_from_serial
-from cardmart.functions.risk import HIGH_RISK_INDEX, is_high_risk
+from cardmart.functions.risk import HIGH_RISK_INDEX
 from cardmart.operators.selection import where_filled
 from cardmart.plans.learning.training import training_layout
 from cardmart.plans.risk.history import filing_risk, latest_per_month
@@ -14,39 +14,41 @@ from cardmart.sources.scratch import checkpoint
 
 LEAD_MONTHS = 3
 LAST_TRAINING_MONTH = 202512
+MAX_FACTOR = 10.0
 
-# Indexes further than this factor from the high-risk level say nothing more, and are often errors.
-_MAX_FACTOR = 10.0
 
-
-def monthly_examples(fact: DataFrame) -> DataFrame:
+def monthly_examples(fact: DataFrame, max_factor: float = MAX_FACTOR) -> DataFrame:
     """Per institution and month: its index, ``features`` from that month back, and the ``outcome``.
 
     The features are the logarithm of the index over the high-risk level: now, and averaged over
-    the last 3 and 12 months, which tells a lasting rise from one odd filing.
+    the last 3 and 12 months, which tells a lasting rise from one odd filing. An index further than
+    ``max_factor`` from that level says nothing more and is often an error, so it is clipped there.
     """
     months = Window.partitionBy("id_nombre_identidad").orderBy("month_serial")
     factor = F.col("risk_index") / HIGH_RISK_INDEX
-    level = F.log(F.least(F.greatest(factor, F.lit(1 / _MAX_FACTOR)), F.lit(_MAX_FACTOR)))
+    level = F.log(F.least(F.greatest(factor, F.lit(1 / max_factor)), F.lit(max_factor)))
     averages = [F.avg(level).over(months.rangeBetween(1 - span, 0)) for span in (3, 12)]
     later_index = F.max("risk_index").over(months.rangeBetween(LEAD_MONTHS, LEAD_MONTHS))
     return latest_per_month(where_filled(filing_risk(fact), "risk_index")).select(
         "id_nombre_identidad",
         "month_key",
         "risk_index",
-        is_high_risk(later_index).alias("outcome"),
+        (later_index > HIGH_RISK_INDEX).alias("outcome"),
         month_from_serial(F.col("month_serial") + LEAD_MONTHS).alias("outcome_month"),
         F.array(level, *averages).alias("features"),
     )
 
 
-def warn_of_high_risk(fact: DataFrame, last_training_month: int = LAST_TRAINING_MONTH) -> DataFrame:
+def warn_of_high_risk(
+    fact: DataFrame, last_training_month: int = LAST_TRAINING_MONTH, max_factor: float = MAX_FACTOR
+) -> DataFrame:
     """Train on outcomes known by a month (YYYYMM), and give all later months a ``probability``.
 
     Until both outcomes have been seen there is nothing to learn from, and the odds are simply
     the squared ratio of the index to the high-risk level.
     """
-    examples = checkpoint(monthly_examples(fact)).withColumn("vector", array_to_vector("features"))
+    examples = checkpoint(monthly_examples(fact, max_factor))
+    examples = examples.withColumn("vector", array_to_vector("features"))
     past = examples.where(F.isnotnull("outcome") & (F.col("outcome_month") <= last_training_month))
     later = examples.where(F.col("month_key") > last_training_month)
 

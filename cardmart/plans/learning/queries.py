@@ -25,10 +25,11 @@ def high_risk_early_warning(
     spark: SparkSession,
     data_dir: str,
     last_training_month: int = early_warning.LAST_TRAINING_MONTH,
+    max_factor: float = early_warning.MAX_FACTOR,
 ) -> DataFrame:
     """Estimate each institution's chance of being at high risk three months on."""
     fact = read_table(spark, data_dir, "card_fact")
-    return early_warning.warn_of_high_risk(fact, last_training_month)
+    return early_warning.warn_of_high_risk(fact, last_training_month, max_factor)
 
 
 def metric_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,12 @@ def metric_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_types.predict_metric_types(*tables)
 
 
-def filing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every filing by how far its figures lie from normal, and name the worst of them."""
-    return anomalies.score_filings(read_table(spark, data_dir, "card_fact"))
+def filing_anomaly_scores(
+    spark: SparkSession,
+    data_dir: str,
+    max_deviation: float = anomalies.MAX_DEVIATION,
+    missing_deviation: float = anomalies.MISSING_DEVIATION,
+) -> DataFrame:
+    """Score every filing by its unusual and missing figures, and name the worst of them."""
+    fact = read_table(spark, data_dir, "card_fact")
+    return anomalies.score_filings(fact, max_deviation, missing_deviation)

@@ -173,3 +173,23 @@ def test_planted_errors_get_the_highest_anomaly_scores(spark):
     assert np.isfinite([row.worst_deviation for row in scored]).all()
     assert scored[3].anomaly_score > 4 * scored[4].anomaly_score
     assert 0.7 < scored[125].anomaly_score < 1.3
+
+
+def test_a_filing_that_lacks_most_of_its_figures_scores_near_the_top(spark, sample_data):
+    fact = read_table(spark, str(sample_data / "sf0.01"), "card_fact")
+    is_cut = F.expr("id_nombre_identidad <=> 28 AND id_fecha <=> 20250630")
+    scores = anomalies.score_filings(fact.where(~is_cut | (F.col("id_descripcion") == 60)))
+    ranked = scores.orderBy(F.desc("anomaly_score")).select(is_cut, "missing_figures").collect()
+    (place,) = [place for place, row in enumerate(ranked) if row[0]]
+    assert place < 0.01 * len(ranked) and ranked[place].missing_figures > 30
+
+
+def test_an_index_just_above_the_limit_is_a_high_risk_outcome(spark):
+    figures = {60: "100000000000.00", 19: "5000000000.01"}
+    rows = [
+        fact_row(id_fecha=date_key, id_descripcion=description, valor=figure)
+        for date_key in (20260131, 20260430)
+        for description, figure in figures.items()
+    ]
+    examples = early_warning.monthly_examples(frame(spark, rows, model.FACT_COLUMNS))
+    assert dict(tuples(examples.select("month_key", "outcome"))) == {202601: True, 202604: None}
