@@ -1,6 +1,6 @@
 """The rules that a database would enforce, as checks that report every violation."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,14 +51,20 @@ def column_violations(
     return counted.select(F.inline("results"), "checked_rows")
 
 
-def foreign_key_violations(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def foreign_key_violations(
+    rows: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    rules: Mapping[str, Callable[[Column], Column]] | None = None,
+) -> DataFrame:
     """Per key column, the rows and the distinct keys that its dimension does not list.
 
-    Null is never listed. The table is scanned once and reduced to its distinct keys, and only
-    those meet the dimensions.
+    ``rules`` tell the valid keys of further columns without a table. Null is never listed. The
+    table is scanned once and reduced to its distinct keys, and only those are checked.
     """
+    rules = rules or {}
+    keys = [*dimensions, *rules]
     used = (
-        rows.unpivot([], list(dimensions), "key_column", "key_value")
+        rows.unpivot([], keys, "key_column", "key_value")
         .groupBy("key_column", "key_value")
         .agg(F.count("*").alias("rows"))
     )
@@ -69,14 +75,18 @@ def foreign_key_violations(rows: DataFrame, dimensions: Mapping[str, DataFrame])
     checked = used.join(
         listed.distinct().withColumn("listed", F.lit(True)), ["key_column", "key_value"], "left"
     )
-    is_orphan = F.isnull("listed")
+    by_rule = [
+        F.when((F.col("key_column") == key) & is_valid(F.col("key_value")), True)
+        for key, is_valid in rules.items()
+    ]
+    is_orphan = F.isnull(F.coalesce("listed", *by_rule))
     counts = checked.groupBy("key_column").agg(
         F.sum("rows").alias("fact_rows"),
         F.sum(F.when(is_orphan, F.col("rows"))).alias("orphan_rows"),
         F.sum(F.when(F.isnull("key_value"), F.col("rows"))).alias("null_rows"),
         F.count_if(is_orphan).alias("orphan_keys"),
     )
-    return for_every(counts, ["key_column"], [(key,) for key in dimensions])
+    return for_every(counts, ["key_column"], [(key,) for key in keys])
 
 
 def dependency_report(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Joins from a large, possibly skewed table to a table with few rows per key."""
+"""Joins that stay balanced when some keys are very common."""
 
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmart.session import shuffle_partitions
 from cardmart.sources.scratch import checkpoint, materialize
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
@@ -13,6 +14,9 @@ JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 _SALT = "_salt"
 _SALT_COUNT = "_salt_count"
 
+# How many rows a preview tries in turn before it joins the whole table.
+_PREVIEW_TRIALS = (1000, 100_000)
+
 
 def lookup(
     rows: DataFrame,
@@ -50,18 +54,59 @@ def lookup_each(
     return joined
 
 
+def first_matches(rows: DataFrame, sides: Mapping[str, DataFrame], count: int) -> DataFrame:
+    """Any ``count`` rows of the inner :func:`lookup_each`, reading few rows if early ones match.
+
+    With broadcast sides Spark stops early by itself. Otherwise only the keys of the first rows are
+    looked up, and the whole table is joined only if those give too few matches.
+    """
+    for size in () if all(map(fits_broadcast, sides.values())) else _PREVIEW_TRIALS:
+        trial = materialize(rows.limit(size))
+        narrowed = {
+            key: side.join(F.broadcast(trial.select(key)), key, "left_semi")
+            for key, side in sides.items()
+        }
+        matches = materialize(lookup_each(trial, narrowed, "inner").limit(count))
+        if matches.count() == count or trial.count() < size:
+            return matches
+    return lookup_each(rows, sides, "inner").limit(count)
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str, block_size: int = 64) -> DataFrame:
+    """An inner join for keys that may have many distinct rows on both sides.
+
+    Such a key's right rows are cut into blocks, and its left rows visit every block, so that its
+    pairs come out of many tasks.
+    """
+    blocks = F.ceil(F.count("*") / block_size).alias("_blocks")
+    crowded = materialize(right.groupBy(key).agg(blocks).where(F.col("_blocks") > 1))
+    if crowded.isEmpty():
+        return left.join(right, key)
+    count = F.coalesce("_blocks", F.lit(1))
+
+    def dealt(rows: DataFrame, block: Column) -> DataFrame:
+        # A fixed number of partitions: merging them by input size would undo the spreading.
+        placed = lookup(rows, crowded, key).select(*rows.columns, block.alias("_block"))
+        return placed.repartition(shuffle_partitions(rows.sparkSession), key, "_block")
+
+    visitors = dealt(left, F.explode(F.sequence(F.lit(0), count - 1)))
+    hosts = dealt(right, F.pmod(F.xxhash64(*right.columns), count))
+    return visitors.join(hosts, [key, "_block"]).drop("_block")
+
+
 def _join(
     rows: DataFrame, side: DataFrame, keys: list[str], how: JoinType, skewed_like: DataFrame
 ) -> DataFrame:
-    if not (_fits_broadcast(side) or _is_stored(side)):
+    if not (fits_broadcast(side) or _is_stored(side)):
         # The estimate for a derived table is far too high; once it is stored its size is known.
         side = materialize(side)
-    if _fits_broadcast(side):
+    if fits_broadcast(side):
         return rows.join(F.broadcast(side), keys, how)
     return _salted_join(rows, side, keys, how, hot_keys(skewed_like, keys))
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(_optimized_plan(rows).stats().sizeInBytes())) <= limit
 
@@ -80,7 +125,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each holds more than a partition's fair share of the rows, so there are fewer such keys than
     there are partitions.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     fair_share = counts.agg(F.sum("_rows") / partitions).scalar()
     needed = F.ceil(F.col("_rows") / fair_share).cast("int")

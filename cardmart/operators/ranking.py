@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardmart.session import shuffle_partitions
 from cardmart.sources.scratch import checkpoint
 
 
@@ -60,6 +61,8 @@ def _rank_in_ranges(
         rows.withColumns({"_group": group, "_value": value, "_source": F.spark_partition_id()})
         .repartitionByRange(*within, *order, "_source")
         .withColumn("_range", F.spark_partition_id())
+        # Left to the window, ranges would be hashed, and some tasks would get several.
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_range")
     )
     in_range = Window.partitionBy("_range", *within)
     by_row = in_range.orderBy(*order)

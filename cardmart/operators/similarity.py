@@ -10,7 +10,7 @@ buckets are small or their texts have next to nothing left to differ in. No pair
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.operators.joins import lookup
+from cardmart.operators.joins import join_in_blocks, lookup
 from cardmart.operators.selection import union_all
 from cardmart.sources.scratch import materialize
 
@@ -98,7 +98,7 @@ def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
     shorter = entries.where(~F.col("is_longer")).select("bucket", F.col("text").alias("shorter"))
     longer = entries.where("is_longer").select("bucket", F.col("text").alias("longer"))
     return (
-        shorter.join(longer, "bucket")
+        join_in_blocks(shorter, longer, "bucket")
         .where(F.col("shorter") != F.col("longer"))
         .select(
             F.least("shorter", "longer").alias("text_a"),

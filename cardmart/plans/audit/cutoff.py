@@ -9,6 +9,7 @@ from cardmart.operators.joins import lookup
 from cardmart.operators.ranking import with_positions
 from cardmart.operators.selection import sort_rows, union_labelled, where_equal, where_like
 from cardmart.plans.modelling.star import Star
+from cardmart.sources.scratch import checkpoint
 
 # LIKE patterns for the descriptions of portfolio rows and of balances. Case matters.
 PORTFOLIO_PATTERN = "%cartera%"
@@ -65,13 +66,9 @@ def list_rows(star: Star, date_key: int, pattern: str = PORTFOLIO_PATTERN) -> Da
         "descripcion",
         "valor",
     )
-    # Equal figures share a place, so only the distinct ones need to be put in order.
-    figures = listing.groupBy("valor").count()
-    ranked = with_positions(
-        figures, F.col("valor"), direction=F.desc_nulls_first, accumulate="count"
-    )
-    places = ranked.select("valor", (F.col("running_total") - F.col("count") + 1).alias("place"))
-    return lookup(listing, places, "valor", nulls_match=True).select("place", *listing.columns)
+    # Sorting samples its input first, which would scan the fact and join it a second time.
+    ranked = with_positions(checkpoint(listing), F.col("valor"), direction=F.desc_nulls_first)
+    return ranked.select(F.col("rank").alias("place"), *listing.columns)
 
 
 def total_by_description(

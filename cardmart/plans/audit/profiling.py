@@ -39,20 +39,20 @@ def descriptions_of_counts(descriptions: DataFrame, concepts: DataFrame) -> Data
 def preview_description(star: Star, description_key: int, count: int = PREVIEW_ROWS) -> DataFrame:
     """Any few labelled rows of one description; unordered, so that Spark can stop early."""
     rows = where_equal(star.fact, id_descripcion=description_key)
-    labelled = star.label(rows, model.DIM_INSTITUTION, model.DIM_FRANCHISE, model.DIM_DESCRIPTION)
+    dimensions = (model.DIM_INSTITUTION, model.DIM_FRANCHISE, model.DIM_DESCRIPTION)
     labels = ("nombre_entidad", "nombre_uca", "descripcion")
-    return labelled.select(*labels, "persona_juridica", "persona_natural", "valor").limit(count)
+    labelled = star.preview(rows, count, *dimensions)
+    return labelled.select(*labels, "persona_juridica", "persona_natural", "valor")
 
 
 def preview_metric_types(star: Star, count: int = PREVIEW_ROWS) -> DataFrame:
     """Any few described rows of counts, and as many of money."""
-    labelled = star.label(star.fact, model.DIM_DESCRIPTION, model.DIM_METRIC)
-    return union_all(
-        where_equal(labelled, id_tipo_metrica=metric)
-        .select("descripcion", "tipo_metrica", "valor")
-        .limit(count)
+    dimensions = (model.DIM_DESCRIPTION, model.DIM_METRIC)
+    previews = union_all(
+        star.preview(where_equal(star.fact, id_tipo_metrica=metric), count, *dimensions)
         for metric in (model.COUNT, model.MONEY)
     )
+    return previews.select("descripcion", "tipo_metrica", "valor")
 
 
 def metric_type_counts(fact: DataFrame, metrics: DataFrame) -> DataFrame:

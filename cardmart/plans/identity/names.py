@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.functions.text import plain_form
+from cardmart.operators.joins import join_in_blocks
 from cardmart.operators.selection import where_filled
 from cardmart.operators.similarity import similar_pairs
 from cardmart.sources.scratch import materialize
@@ -58,12 +59,9 @@ def similar_names(raw: DataFrame, max_edits: int = MAX_TYPING_EDITS) -> DataFram
         .select(F.col("form").alias("text_a"), F.col("form").alias("text_b"))
         .withColumn("edits", F.lit(0))
     )
-    pairs = (
-        similar_pairs(spellings, "form", max_edits)
-        .unionByName(shared_forms)
-        .join(spellings.toDF("one", "text_a"), "text_a")
-        .join(spellings.toDF("other", "text_b"), "text_b")
-    )
+    pairs = similar_pairs(spellings, "form", max_edits).unionByName(shared_forms)
+    pairs = join_in_blocks(pairs, spellings.toDF("one", "text_a"), "text_a")
+    pairs = join_in_blocks(pairs, spellings.toDF("other", "text_b"), "text_b")
     return pairs.where((F.col("edits") > 0) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("name_a"), F.greatest("one", "other").alias("name_b"), "edits"
     )

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart import model
-from cardmart.functions.dates import date_from_key
-from cardmart.operators.joins import JoinType, lookup_each
+from cardmart.functions.dates import date_from_key, is_date_key
+from cardmart.operators.joins import JoinType, first_matches, lookup_each
 from cardmart.plans.modelling.dimensions import extract_dates, metric_types
 from cardmart.sources.tables import read_table
 from cardmart.sources.warehouse import Warehouse
@@ -21,6 +21,16 @@ _NAMES_IN_DATA_FOLDER = {
     model.DIM_DESCRIPTION: "dim_description",
 }
 
+# The dimensions whose valid keys only their tables tell, each with its label column.
+LISTED_DIMENSIONS = {
+    model.DIM_INSTITUTION: "nombre_entidad",
+    model.DIM_INSTITUTION_TYPE: "nombre_tipo_entidad",
+    model.DIM_FRANCHISE: "nombre_uca",
+    model.DIM_DESCRIPTION: "descripcion",
+}
+# The fact's other two keys are valid by rule.
+KEY_RULES = {"id_tipo_metrica": lambda key: key.isin(*model.METRIC_TYPES), "id_fecha": is_date_key}
+
 
 class Star:
     """A fact and its six dimensions. ``table(name)`` opens each on first use."""
@@ -58,8 +68,15 @@ class Star:
 
     def label(self, rows: DataFrame, *dimensions: str, how: JoinType = "inner") -> DataFrame:
         """Add the columns of the named dimensions to rows that hold their keys."""
-        sides = {model.DIMENSION_KEYS[name]: self.table(name) for name in dimensions}
-        return lookup_each(rows, sides, how)
+        return lookup_each(rows, self.by_key(*dimensions), how)
+
+    def preview(self, rows: DataFrame, count: int, *dimensions: str) -> DataFrame:
+        """Any ``count`` rows of :meth:`label`, without joining all the others."""
+        return first_matches(rows, self.by_key(*dimensions), count)
+
+    def by_key(self, *dimensions: str) -> dict[str, DataFrame]:
+        """The named dimensions, each under the name of its key column."""
+        return {model.DIMENSION_KEYS[name]: self.table(name) for name in dimensions}
 
 
 def fact_dates(fact: DataFrame) -> DataFrame:
@@ -71,13 +88,7 @@ def fact_dates(fact: DataFrame) -> DataFrame:
 
 def labelled_fact(star: Star) -> DataFrame:
     """The figures whose four descriptive keys are all listed, with labels in place of the keys."""
-    dimensions = (
-        model.DIM_INSTITUTION,
-        model.DIM_INSTITUTION_TYPE,
-        model.DIM_FRANCHISE,
-        model.DIM_DESCRIPTION,
-    )
-    return star.label(star.fact, *dimensions).select(
+    return star.label(star.fact, *LISTED_DIMENSIONS).select(
         "nombre_tipo_entidad",
         "nombre_entidad",
         "nombre_uca",

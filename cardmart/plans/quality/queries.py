@@ -7,7 +7,7 @@ from cardmart.operators import constraints
 from cardmart.operators.compare import multiset_difference
 from cardmart.plans.modelling.dimensions import extract_franchises
 from cardmart.plans.modelling.fact import final_fact
-from cardmart.plans.modelling.star import Star
+from cardmart.plans.modelling.star import KEY_RULES, LISTED_DIMENSIONS, Star
 from cardmart.plans.quality import downloads, estimates, figures, filings
 from cardmart.sources.tables import read_table, read_tables
 from cardmart.sources.warehouse import Layers
@@ -28,12 +28,7 @@ CANDIDATE_DEPENDENCIES = (
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each of the fact's six keys, the rows and values that its dimension lacks."""
     star = Star.in_folder(spark, data_dir)
-    dimensions = {
-        key: star.table(name)
-        for name, key in model.DIMENSION_KEYS.items()
-        if key in model.FACT_COLUMNS
-    }
-    return constraints.foreign_key_violations(star.fact, dimensions)
+    return constraints.foreign_key_violations(star.fact, star.by_key(*LISTED_DIMENSIONS), KEY_RULES)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:

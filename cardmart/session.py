@@ -30,6 +30,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, which is sized for its data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
     """Call functions that each run Spark jobs at the same time, and return their results.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardmart.operators.compare import changes_by_key, group_fingerprints, multiset_difference
 from cardmart.operators.components import connected_components
-from cardmart.operators.joins import hot_keys, lookup, resolve_key
+from cardmart.operators.joins import first_matches, hot_keys, join_in_blocks, lookup, resolve_key
 from cardmart.operators.ranking import number_distinct, with_positions
 from cardmart.operators.sampling import number_copies, stratified_sample
 from cardmart.operators.similarity import similar_pairs
@@ -92,6 +92,28 @@ def test_identical_rows_are_ranked_by_many_tasks(spark):
     assert largest_partition(ranked) <= 2000
 
 
+def test_every_range_is_ranked_by_a_task_of_its_own(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        ranked = with_positions(spark.range(64_000), F.xxhash64("id"))
+    assert largest_partition(ranked) < 1500
+
+
+def test_the_pairs_of_one_key_come_out_of_many_tasks(spark):
+    rows = spark.range(600).select((F.col("id") > 2).alias("key"), "id")
+    left, right = rows.toDF("key", "one"), rows.toDF("key", "other")
+    pairs = join_in_blocks(left, right, "key", block_size=16)
+    assert pairs.distinct().count() == pairs.count() == 597**2 + 3**2
+    assert largest_partition(pairs) < 597**2 / 3
+
+
+@pytest.mark.parametrize(("first_listed", "rows_read"), [(0, 1000), (150_000, 200_000)])
+def test_a_preview_reads_on_only_until_it_has_enough_matches(spark, first_listed, rows_read):
+    too_far = F.when(F.col("id") > 2 * rows_read, F.raise_error("read too far"))
+    rows = spark.range(200_000, numPartitions=1).select(too_far.otherwise(F.col("id")).alias("id"))
+    found = tuples(first_matches(rows, {"id": spark.range(first_listed, 300_000)}, 10))
+    assert len(set(found)) == 10 and min(found) >= (first_listed,)
+
+
 def test_keys_follow_code_point_order_whatever_the_layout(spark):
     names = ["Falso", "a", "Éxito", "～", "\U0001f3e6", None]
     rows = frame(spark, [(name,) for name in reversed(names * 3)], {"name": "string"})

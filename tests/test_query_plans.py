@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cardmart import model
-from cardmart.plans.audit.cutoff import total_by_description
+from cardmart.plans.audit.cutoff import list_rows, total_by_description
 from cardmart.plans.modelling.fact import final_fact
 from cardmart.plans.modelling.star import Star
 from cardmart.registry import all_queries
@@ -74,3 +74,23 @@ def test_a_dimension_over_the_broadcast_limit_is_joined_with_salt(spark, sample_
         plan = physical_plan(star.label(star.fact, model.DIM_INSTITUTION))
     assert re.search(r"SortMergeJoin \[id_nombre_identidad#\w+, _salt", plan)
     assert not re.search(r"BroadcastHashJoin \[id_nombre_identidad", plan)
+
+
+def test_checking_the_links_scans_the_fact_once(spark, sample_dir):
+    with settings(spark, AS_IF_LARGE):
+        plan = physical_plan(QUERIES["check_foreign_keys"](spark, sample_dir))
+    assert plan.count("card_fact") == 1
+
+
+def test_an_audit_listing_scans_the_fact_once(spark, sample_dir):
+    stored, scanned = Star.in_folder(spark, sample_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    fact = stored.fact.mapInArrow(counting, stored.fact.schema)
+    star = Star(lambda name: fact if name == model.FACT else stored.table(name))
+    assert list_rows(star, model.AUDIT_DATE).collect()
+    assert scanned.value == stored.fact.count()
