@@ -21,6 +21,10 @@ DIM_FRANCHISE = "dim_uca"
 DIM_DESCRIPTION = "dim_descripcion"
 DIM_METRIC = "dim_metrica"
 DIM_DATE = "dim_fecha"
+RISK_VIEW = "indice_de_riesgo"
+
+# The name under which dashboards query the risk view.
+RISK_VIEW_ALIAS = "IndiceDeRiesgo"
 
 # Dimensions of the first star that the final star retires.
 DIM_CONCEPT = "dim_concepto"
@@ -79,6 +83,7 @@ DATE_COLUMNS = {
 # A filing is everything that one institution reports for one cut-off date.
 RAW_FILING = ("nombreentidad", "fechacorte")
 FACT_FILING = ("id_nombre_identidad", "id_fecha")
+INSTITUTION_COLUMNS = ("id_nombre_identidad", "nombreentidad")
 
 # The longest text that the published model accepts in each raw column.
 MAX_TEXT_LENGTHS = {"nombreentidad": 100, "nombre_uca": 50, "descripcion": 255}

@@ -1,12 +1,15 @@
-"""Changing rows of a stored table while rewriting only the partitions that they lie in."""
+"""Changing rows of a stored table while rewriting only the files that they lie in."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.operators.joins import lookup
-from cardmart.sources.warehouse import Version, rebalanced
+from cardmart.sources.files import list_names
+from cardmart.sources.scratch import materialize
+from cardmart.sources.warehouse import Version
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
@@ -37,17 +40,19 @@ def upsert(
 
     Null is a key like any other, and incoming rows for which ``is_delete`` holds only remove.
     ``incoming`` is read three times, so it should be stored or cheap. Returns the values of the
-    rewritten partitions.
+    changed partitions.
     """
     touched, stored = _affected(draft, table, incoming, keys)
     if touched:
         added = incoming if is_delete is None else incoming.where(~is_delete)
-        replaced = incoming.select(*keys).distinct()
-        kept = lookup(stored, replaced, keys, "left_anti", nulls_match=True)
-        # The kept rows are the bulk and come straight from their partitions, so they stay put.
-        added = rebalanced(added, draft.table(table).partition_by)
-        merged = kept.unionByName(added, allowMissingColumns=True).select(*stored.columns)
-        draft.insert(table, merged, replacing=touched, rebalance=False)
+        replaced = materialize(incoming.select(*keys).distinct())
+        file = F.substring_index(F.col("_metadata.file_path"), "/", -3).alias("_file")
+        located = stored.select(*keys, file).distinct()
+        outdated = lookup(located, replaced, keys, "left_semi", nulls_match=True)
+        taken = _take_files(draft, table, set(partition_values(outdated, "_file")))
+        kept = lookup(taken, replaced, keys, "left_anti", nulls_match=True)
+        merged = kept.unionByName(added, allowMissingColumns=True)
+        draft.insert(table, merged.select(*stored.columns))
     return touched
 
 
@@ -61,6 +66,19 @@ def add_to_totals(draft: Version, table: str, increments: DataFrame, keys: Seque
     return touched
 
 
+def _take_files(draft: Version, table: str, files: set[str]) -> DataFrame:
+    """Stop listing some files of a table, and return their rows."""
+    layout, broken_up = draft.table(table), {file.rpartition("/")[0] for file in files}
+    entries = []
+    for folder, path in zip(layout.folders, draft.paths(table), strict=True):
+        inside = list_names(draft.spark, path) if folder in broken_up else []
+        entries += [f"{folder}/{name}" for name in inside] or [folder]
+    draft.tables[table] = replace(layout, folders=sorted(files))
+    taken = draft.read(table)
+    draft.tables[table] = replace(layout, folders=[name for name in entries if name not in files])
+    return taken
+
+
 def _affected(
     draft: Version, table: str, incoming: DataFrame, keys: Sequence[str]
 ) -> tuple[list, DataFrame]:

@@ -1,32 +1,61 @@
 """Making a mart's tables available to SQL and to dashboard tools."""
 
 from itertools import groupby
+from typing import TYPE_CHECKING
 
 from cardmart import model
-from cardmart.sources.warehouse import NULL_PARTITION, Layers, Version
+from cardmart.sources.layout import NULL_PARTITION
 
+if TYPE_CHECKING:
+    from cardmart.sources.warehouse import Layers, Version
 
-def register_layers(layers: Layers) -> None:
-    """Expose each layer as a catalog schema, as in ``SELECT * FROM datos_tarjetas.dim_fecha``."""
+
+def register_layers(layers: "Layers") -> None:
+    """Expose each layer as a catalog schema, as in ``SELECT * FROM datos_tarjetas.dim_fecha``.
+
+    From then on, every commit to the mart by a session of this catalog renews the views.
+    """
     register_views(layers.raw.current(), model.RAW_LAYER)
     register_views(layers.curated.current(), model.CURATED_LAYER)
     register_views(layers.reports.current(), model.REPORT_LAYER)
 
 
-def register_views(version: Version, schema: str) -> None:
+def register_views(version: "Version", schema: str) -> None:
     """Create the schema if it is absent, with a view of each table as it is in this version.
 
-    Call it again after a publication. Views of retired dimensions are dropped then.
+    The schema's comment records whose tables it shows. Views of retired dimensions are dropped.
     """
     spark = version.spark
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
-    for name in version.tables:
-        spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` AS {_definition(version, name)}")
-    for name in model.DIMENSION_KEYS.keys() - version.tables.keys():
-        spark.sql(f"DROP VIEW IF EXISTS `{schema}`.`{name}`")
+    spark.sql(f"COMMENT ON SCHEMA `{schema}` IS {version.data_dir!r}")
+    views = {name: name for name in version.tables}
+    if model.RISK_VIEW in views:
+        views[model.RISK_VIEW_ALIAS] = model.RISK_VIEW
+    for view, name in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{view}` AS {_definition(version, name)}")
+    for view in {*model.DIMENSION_KEYS, model.RISK_VIEW, model.RISK_VIEW_ALIAS} - views.keys():
+        spark.sql(f"DROP VIEW IF EXISTS `{schema}`.`{view}`")
+    _name_risk_view(version)
+
+
+def refresh_views(version: "Version") -> None:
+    """Point SQL names at a version that has just been committed."""
+    catalog, layer = version.spark.catalog, version.data_dir.split("/")[-2]
+    is_layer = layer in (model.RAW_LAYER, model.CURATED_LAYER, model.REPORT_LAYER)
+    shown = is_layer and catalog.databaseExists(layer) and catalog.getDatabase(layer).description
+    if shown == version.data_dir:
+        register_views(version, layer)
+    else:
+        _name_risk_view(version)
 
 
-def _definition(version: Version, name: str) -> str:
+def _name_risk_view(version: "Version") -> None:
+    """Let the session query the risk view by its bare name, without a schema."""
+    if model.RISK_VIEW in version.tables:
+        version.read(model.RISK_VIEW).createOrReplaceTempView(model.RISK_VIEW_ALIAS)
+
+
+def _definition(version: "Version", name: str) -> str:
     table = version.table(name)
     if not table.folders:
         nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in table.columns.items())
@@ -38,9 +67,13 @@ def _definition(version: Version, name: str) -> str:
         return " UNION ALL ".join(f"{select}.`{path}`" for path in version.paths(name))
 
     partition = f"coalesce(CAST(`{table.partition_by}` AS string), '{NULL_PARTITION}')"
-    writes = groupby(sorted(version.paths(name)), key=lambda path: path.rpartition("/")[0])
+
+    def lies_in(entry: str) -> str:
+        value, _, file = entry.rpartition("=")[2].partition("/")
+        return f"{partition} = {value!r}" + (f" AND _metadata.file_name = {file!r}" if file else "")
+
+    writes = groupby(sorted(table.folders), key=lambda entry: entry.partition("/")[0])
     return " UNION ALL ".join(
-        f"{select}.`{write}` WHERE {partition} IN "
-        f"({', '.join(repr(path.rpartition('=')[2]) for path in paths)})"
-        for write, paths in writes
+        f"{select}.`{version.data_dir}/{write}` WHERE {' OR '.join(map(lies_in, entries))}"
+        for write, entries in writes
     )

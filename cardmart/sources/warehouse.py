@@ -23,30 +23,20 @@ from cardmart import model
 from cardmart.errors import UnknownTableError
 from cardmart.operators.columns import conform
 from cardmart.session import run_concurrently
-from cardmart.sources import files
+from cardmart.sources import catalog, files
+from cardmart.sources.layout import NULL_PARTITION, rebalanced
 from cardmart.sources.scratch import scratch_path
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 _PARTITION_TYPES = ("date", "int", "bigint")
-_WRITE_SALTS = 8
-
-
-def rebalanced(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Gather rows by partition value, so that they are written as few files of a good size.
-
-    Adaptive execution splits what is large and merges what is small. It goes by compressed size,
-    though, so a salt first spreads partitions that are large only in their number of rows.
-    """
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITE_SALTS)
-    return salted.hint("rebalance", partition_by, "_salt").drop("_salt")
+_PUBLISHED = "versions"
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table's columns, its layout, and its folders relative to the warehouse's data folder.
 
-    Files are in the order of ``sort_by``, so that filters on that column skip parts of them.
+    Files are in the order of ``sort_by``, so that filters on that column skip parts of them. Of a
+    partition that was partly rewritten, the remaining files are listed in place of the folder.
     """
 
     columns: dict[str, str]
@@ -107,13 +97,10 @@ class Version:
         if not (if_absent and name in self.tables):
             self.tables[name] = StoredTable(columns, partition_by, sort_by)
 
-    def insert(
-        self, name: str, rows: DataFrame, replacing: Collection = (), rebalance: bool = True
-    ) -> None:
+    def insert(self, name: str, rows: DataFrame, replacing: Collection = ()) -> None:
         """Append rows by column name, after dropping the partitions with the ``replacing`` values.
 
-        Declared columns that the rows lack are null. Turn ``rebalance`` off for rows that already
-        lie by partition.
+        Declared columns that the rows lack are null.
         """
         table = self.table(name)
         if replacing and not table.partition_by:
@@ -122,9 +109,9 @@ class Version:
             f"{table.partition_by}={NULL_PARTITION if value is None else value}"
             for value in replacing
         }
-        kept = [folder for folder in table.folders if folder.rpartition("/")[2] not in dropped]
+        kept = [folder for folder in table.folders if dropped.isdisjoint(folder.split("/"))]
         rows = conform(rows, table.columns)
-        if table.partition_by and rebalance:
+        if table.partition_by:
             rows = rebalanced(rows, table.partition_by)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*filter(None, (table.partition_by, table.sort_by)))
@@ -188,7 +175,7 @@ class Version:
 class Warehouse:
     """A folder of tables, with one writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str, history: str = "versions"):
+    def __init__(self, spark: SparkSession, root: str, history: str = _PUBLISHED):
         self.spark = spark
         self.root = root
         self._history = f"{root}/{history}"
@@ -215,6 +202,8 @@ class Warehouse:
         if after != before:
             files.create_text(self.spark, f"{self._history}/{draft.number + 1:010d}.json", after)
             draft.number += 1
+            if self._history == f"{self.root}/{_PUBLISHED}":
+                catalog.refresh_views(draft)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -232,7 +221,8 @@ class Warehouse:
         Readers of older versions and unfinished builds may still be using some of them.
         """
         version = self.current()
-        used = {folder for table in version.tables.values() for folder in table.folders}
+        listed = (folder for table in version.tables.values() for folder in table.folders)
+        used = {"/".join(folder.split("/")[:2]) for folder in listed}
         partly_used = {folder.partition("/")[0] for folder in used} - used
         folders = []
         for write in files.list_names(self.spark, version.data_dir):

@@ -1,5 +1,6 @@
 """Stored tables, scratch space and SQL access."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,11 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cardmart import model
 from cardmart.errors import UnknownTableError
 from cardmart.operators.upsert import upsert
-from cardmart.sources import scratch
-from cardmart.sources.catalog import register_views
-from tests.support import files_under, frame, multiset, tuples
+from cardmart.sources import layout, scratch
+from cardmart.sources.catalog import register_layers, register_views
+from tests.support import AS_IF_LARGE, files_under, frame, multiset, settings, tuples
 
 COLUMNS = {"día": "date", "key": "string", "value": "int"}
 JANUARY, FEBRUARY = date(2025, 1, 31), date(2025, 2, 28)
@@ -96,6 +98,32 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse
     assert january_files[0][0] in stored.inputFiles()
 
 
+def test_restating_one_institution_leaves_most_files_of_its_date(spark, layers, monkeypatch):
+    monkeypatch.setattr(layout, "PARTITIONS_PER_BUCKET", 8)
+    fact = spark.range(3000, numPartitions=1).selectExpr(
+        "id % 100 AS id_nombre_identidad", "int(id % 3) AS id_fecha", "id AS valor"
+    )
+    warehouse = layers.curated
+
+    def files_per_date(paths) -> Counter:
+        return Counter(path.split("/")[-2] for path in paths)
+
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "64"}):
+        before = set(warehouse.save("t", fact, "id_fecha").inputFiles())
+        register_layers(layers)
+        for institution in (7, 8):
+            restated = fact.where(f"valor = {institution}").withColumn("id_fecha", F.lit(0))
+            with warehouse.change() as draft:
+                upsert(draft, "t", restated, model.FACT_FILING)
+    after = set(warehouse.read("t").inputFiles())
+
+    assert 6 <= min(files_per_date(after).values()) <= max(files_per_date(after).values()) <= 8
+    assert files_per_date(before - after) in ({"id_fecha=0": 1}, {"id_fecha=0": 2})
+    assert warehouse.read("t").count() == 3000 - 2 * 9
+    assert multiset(spark.table(f"{model.CURATED_LAYER}.t")) == multiset(warehouse.read("t"))
+    assert not any(folder in path for folder in warehouse.unused_folders() for path in after)
+
+
 def test_views_show_the_current_rows_of_every_kind_of_table(spark, warehouse, rows):
     with warehouse.change() as draft:
         draft.declare("empty", COLUMNS)
