@@ -1,8 +1,8 @@
 """Applying the feed of new and restated filings to stored tables.
 
-A filing's newest version replaces it whole, and only the cut-off dates that the feed mentions are
-rewritten. Applying a feed twice gives the same tables as applying it once. The merges compare
-versions within the feed that they are given; :func:`update_mart` also takes a feed in instalments.
+A filing's newest version replaces it whole, and only the files that hold restated filings are
+rewritten. The lines seen so far are archived beside the table, so a feed gives the same table and
+quarantine however it is split into instalments, ordered or repeated.
 """
 
 from collections.abc import Sequence
@@ -47,7 +47,7 @@ def merge_into_raw(draft: Version, feed: DataFrame) -> DataFrame:
 
     Lines without a name or a date belong to no filing, and are quarantined.
     """
-    delivered = materialize(newest_versions(feed, model.RAW_FILING))
+    delivered = materialize(newest_versions(with_earlier_lines(draft, feed), model.RAW_FILING))
     rejected = feed.where(F.isnull("nombreentidad") | F.isnull("fechacorte"))
     ensure_partitioned(draft, model.RAW, "fechacorte")
     _replace_filings(draft, model.RAW, model.RAW_FILING, delivered, rejected)
@@ -61,7 +61,7 @@ def merge_into_fact(
 
     Lines without a date, and lines of institutions that the dimension lacks, are quarantined.
     """
-    lines = final_fact(feed, institutions, descriptions)
+    lines = final_fact(with_earlier_lines(draft, feed), institutions, descriptions)
     delivered = materialize(newest_versions(lines, model.FACT_FILING))
     listed = institutions.select(F.col("nombre_entidad").alias("_name")).distinct()
     dated_name = F.when(F.isnotnull("fechacorte"), F.col("nombreentidad"))
@@ -72,11 +72,13 @@ def merge_into_fact(
 def _replace_filings(
     draft: Version, table: str, filing: Sequence[str], delivered: DataFrame, rejected: DataFrame
 ) -> None:
+    draft.declare(REJECTED_LINES, model.FEED_COLUMNS, if_absent=True)
+    unlisted = rejected.distinct().join(draft.read(REJECTED_LINES), "line_id", "left_anti")
     run_concurrently(
         draft.spark,
         [
             lambda: upsert(draft, table, delivered, filing),
-            lambda: draft.save(REJECTED_LINES, rejected.distinct()),
+            lambda: draft.insert(REJECTED_LINES, unlisted),
         ],
     )
 
@@ -103,7 +105,7 @@ def update_mart(layers: Layers, feed: DataFrame) -> Star:
     meaning. Neither layer is committed until the fact has been reconciled with the raw table.
     """
     with layers.curated.change() as star, layers.raw.change() as raw:
-        delivered = merge_into_raw(raw, with_earlier_lines(raw, feed))
+        delivered = merge_into_raw(raw, feed)
         run_concurrently(layers.spark, [partial(extend, star, delivered) for extend in _EXTENSIONS])
         keyed = final_fact(
             delivered, star.read(model.DIM_INSTITUTION), star.read(model.DIM_DESCRIPTION)

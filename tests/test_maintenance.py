@@ -10,6 +10,7 @@ from cardmart.plans.maintenance import deliveries, downloads, queries
 from cardmart.plans.modelling.build import Download, build_star
 from cardmart.plans.modelling.dimensions import extract_dates
 from cardmart.sources.tables import read_table
+from cardmart.sources.warehouse import Layers
 from tests.support import fact_row, feed_row, frame, multiset, raw_row, tuples, write_data_folder
 
 JANUARY, MID_FEBRUARY, FEBRUARY = date(2025, 1, 31), date(2025, 2, 14), date(2025, 2, 28)
@@ -57,6 +58,37 @@ def test_merging_a_feed_twice(spark, layers, small_dir, job, layer, figure, figu
     assert {row.line_id for row in quarantine.collect()} == rejected
 
 
+@pytest.mark.parametrize(
+    ("job", "layer"),
+    [
+        (queries.merge_deliveries, "raw"),
+        (queries.incremental_fact_load, "curated"),
+        (queries.update_published_star, "raw"),
+    ],
+)
+def test_instalments_give_what_the_whole_feed_gives(spark, tmp_path_factory, job, layer):
+    newer = [feed_row(3, 5, total_tarjetas=500), feed_row(6, 7, nombreentidad=None)]
+    late = [feed_row(1, 2, total_tarjetas=200), feed_row(4, 5, total_tarjetas=501), newer[1]]
+    stale = [feed_row(2, 2, total_tarjetas=201), feed_row(7, 8, fechacorte=None)]
+
+    def after(*instalments: list[dict]):
+        layers = Layers(spark)
+        for lines in instalments:
+            data_dir = write_data_folder(
+                tmp_path_factory.mktemp("instalment"),
+                card_raw=[raw_row()],
+                card_fact=[fact_row()],
+                card_deliveries=lines,
+                dim_institution=[(1, "Banco Uno")],
+            )
+            merged = job(spark, data_dir, layers.location)
+        return multiset(merged), multiset(getattr(layers, layer).read(deliveries.REJECTED_LINES))
+
+    table, quarantine = after(newer, late, stale)
+    assert (table, quarantine) == after(stale + late + newer)
+    assert table.total() == quarantine.total() == 2
+
+
 def test_late_lines_of_a_later_instalment_join_their_version(spark, layers):
     raw = layers.raw.save(model.RAW, frame(spark, [raw_row()], model.RAW_COLUMNS))
     build_star(layers.curated, Download(raw))
