@@ -54,7 +54,7 @@ def row_hash(columns: Sequence[str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *(part for name in columns for part in (F.isnull(name), name)))
 
 
-def group_fingerprints(rows: DataFrame, by: str) -> DataFrame:
+def group_fingerprints(rows: DataFrame, *by: str) -> DataFrame:
     """Per group, its ``row_count`` and a 128-bit ``fingerprint`` of its rows in any order.
 
     Comparing these tells whether two versions of a group are equal without shuffling their rows.
@@ -63,7 +63,7 @@ def group_fingerprints(rows: DataFrame, by: str) -> DataFrame:
         F.sum(row_hash(sorted(rows.columns), seed).cast("decimal(28,0)")).alias(name)
         for seed, name in enumerate(("low", "high"))
     ]
-    return rows.groupBy(by).agg(
+    return rows.groupBy(*by).agg(
         F.count("*").alias("row_count"), F.struct(*halves).alias("fingerprint")
     )
 

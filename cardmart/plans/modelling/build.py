@@ -4,15 +4,18 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from cardmart import model
 from cardmart.operators.columns import rename_columns
+from cardmart.operators.compare import group_fingerprints
+from cardmart.operators.selection import union_labelled
 from cardmart.plans.modelling import dimensions
 from cardmart.plans.modelling.fact import final_fact, first_fact, load_exceptions
 from cardmart.plans.modelling.star import Star
-from cardmart.plans.modelling.validation import require_same_count, require_sound_keys
+from cardmart.plans.modelling.validation import require_complete_fact, require_sound_keys
 from cardmart.session import run_concurrently
 from cardmart.sources.warehouse import Layers, Version, Warehouse
 
@@ -20,6 +23,8 @@ logger = logging.getLogger(__name__)
 
 LOAD_EXCEPTIONS = "load_exceptions"
 
+_BUILT_FROM = "built_from"
+
 
 @dataclass(frozen=True)
 class Download:
@@ -38,6 +43,30 @@ class Download:
         """The rows of a dimension whose keys must be kept, if any."""
         return self.keys_from.table(dimension) if self.keys_from else None
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """Identifies the content of the rows and lookups, wherever and however they are stored."""
+        return _fingerprint(raw=self.raw, types=self.institution_types, concepts=self.concepts)
+
+    @cached_property
+    def keys_fingerprint(self) -> str:
+        """Identifies the keys that must be kept."""
+        keyed = (model.DIM_INSTITUTION, model.DIM_DESCRIPTION)
+        return _fingerprint(**{name: self.known(name) for name in keyed})
+
+
+def _fingerprint(**tables: DataFrame | None) -> str:
+    given = {name: group_fingerprints(rows) for name, rows in tables.items() if rows is not None}
+    found = union_labelled(given, "table").collect() if given else []
+    return " ".join(sorted(f"{name}:{count}:{low}:{high}" for name, count, (low, high) in found))
+
+
+def published_keys(curated: Warehouse) -> Star | None:
+    """The final star that is published, if any, for a new build to take its keys from."""
+    published = curated.current()
+    keyed = {model.DIM_INSTITUTION, model.DIM_DESCRIPTION}
+    return Star(published.read) if keyed <= published.tables.keys() else None
+
 
 Stage = Callable[[Version, Download], None]
 
@@ -96,12 +125,12 @@ def write_final_fact(draft: Version, download: Download) -> None:
 
 
 def validate(draft: Version, download: Download) -> None:
-    """Raise unless the dimension keys are sound and every raw row has its fact row."""
+    """Raise unless the dimension keys are sound and every raw row has its linked fact row."""
     run_concurrently(
         draft.spark,
         [
             lambda: require_sound_keys(draft),
-            lambda: require_same_count(draft.read(model.FACT), download.raw),
+            lambda: require_complete_fact(draft, download.raw),
         ],
     )
 
@@ -111,19 +140,25 @@ FINAL_STAR = (write_first_dimensions, refactor_dimensions, write_final_fact, val
 
 
 def run_stages(
-    curated: Warehouse, download: Download, stages: Sequence[Stage], build_id: str
+    curated: Warehouse, download: Download, stages: Sequence[Stage], build_id: str | None = None
 ) -> Version:
     """Run those stages that the build has not finished yet, out of sight of readers.
 
     A stage's tables and the record that it is finished are committed together, so whatever an
-    interrupted stage wrote is ignored and the stage simply runs again.
+    interrupted stage wrote is ignored and the stage simply runs again. Stages that were finished
+    for other input are discarded. A build without an id cannot be resumed.
     """
-    staging = curated.staging(build_id)
+    staging = curated.staging(build_id or uuid.uuid4().hex)
+    if build_id:
+        with staging.change() as draft:
+            inputs = [download.fingerprint, download.keys_fingerprint]
+            if draft.notes.get("inputs") != inputs:
+                draft.tables, draft.notes = {}, {"inputs": inputs}
     for stage in stages:
         with staging.change() as draft:
             finished = draft.notes.setdefault("finished", [])
             if stage.__name__ not in finished:
-                logger.info("build %s: %s", build_id, stage.__name__)
+                logger.info("building %s: %s", build_id or "a star", stage.__name__)
                 stage(draft, download)
                 finished.append(stage.__name__)
     return staging.current()
@@ -137,22 +172,28 @@ def build_star(
 ) -> Version:
     """Build a star and put it in the place of the published one, whose tables are all retired.
 
-    Readers see the old star until the new one is complete and validated. A ``build_id`` names the
-    download: called again with the same id, the build resumes where it stopped, or does nothing
-    if it is already published.
+    Readers see the old star until the new one is complete and validated. Called again with the
+    same ``build_id`` and content, the build resumes where it stopped, or does nothing if it is
+    already published. With other content it starts afresh.
     """
-    build_id = build_id or uuid.uuid4().hex
+    current = curated.current()
+    if build_id and current.notes.get(_BUILT_FROM, {}).get(build_id) == download.fingerprint:
+        return current
     built = run_stages(curated, download, stages, build_id)
     with curated.change() as published:
-        builds = published.notes.setdefault("builds", [])
-        if build_id not in builds:
-            for name in {model.FACT, *model.DIMENSION_KEYS} & set(published.tables):
-                published.drop(name)
-            published.tables.update(built.tables)
-            builds.append(build_id)
+        replace_star(published, built)
+        if build_id:
+            published.notes.setdefault(_BUILT_FROM, {})[build_id] = download.fingerprint
     return published
 
 
+def replace_star(draft: Version, staged: Version) -> None:
+    """Retire the draft's star, with any risk view stored beside it, for the staged tables."""
+    for name in {model.FACT, model.RISK_VIEW, *model.DIMENSION_KEYS} & set(draft.tables):
+        draft.drop(name)
+    draft.tables.update(staged.tables)
+
+
 def build_mart(layers: Layers, download: Download, build_id: str | None = None) -> Star:
     """Publish the final star, and report the rows that lack a date or a readable figure."""
     published, _ = run_concurrently(

@@ -11,12 +11,13 @@ from cardmart.functions.numbers import parse_locale_number, total
 from cardmart.operators.columns import rename_columns
 from cardmart.operators.compare import row_counts
 from cardmart.operators.joins import lookup
-from cardmart.plans.modelling import dimensions, fact, validation
+from cardmart.plans.modelling import dimensions, fact, links, validation
 from cardmart.plans.modelling.build import (
     FIRST_STAR,
     Download,
     build_mart,
     build_star,
+    published_keys,
     refactor_dimensions,
     run_stages,
     write_first_dimensions,
@@ -64,9 +65,13 @@ def build_star_v2(spark: SparkSession, data_dir: str, output: str | None = None)
 def rebuild_keeping_keys(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish a download's star under the stored star's keys, so that dashboards keep working."""
-    download = replace(_download(spark, data_dir), keys_from=Star.in_folder(spark, data_dir))
-    return build_mart(Layers(spark, output), download).fact
+    """Publish a download's star under the keys in use, so that dashboards keep working.
+
+    They are those of the star published in ``output``, or else of the data folder's stored star.
+    """
+    layers = Layers(spark, output)
+    keys_from = published_keys(layers.curated) or Star.in_folder(spark, data_dir)
+    return build_mart(layers, replace(_download(spark, data_dir), keys_from=keys_from)).fact
 
 
 def publish_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -98,6 +103,12 @@ def resume_star_build(
     )
 
 
+def repair_star_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Give orphan and null keys placeholder members, and show how much each member is used."""
+    repaired = links.repair_links(Layers(spark, output).curated, Star.in_folder(spark, data_dir))
+    return links.member_usage(repaired)
+
+
 def etl_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what is wrong with the current download and how its star differs from the earlier."""
     curated = Layers(spark).curated

@@ -46,7 +46,7 @@ def rehearse(download: Download, published: Star) -> Rehearsal:
     """
     raw, spark = download.raw, download.raw.sparkSession
     stages = (write_first_dimensions, refactor_dimensions)
-    built = run_stages(Layers(spark).curated, download, stages, "rehearsal")
+    built = run_stages(Layers(spark).curated, download, stages)
     fact = final_fact(raw, built.read(model.DIM_INSTITUTION), built.read(model.DIM_DESCRIPTION))
     rebuilt = Star(lambda name: fact if name == model.FACT else built.read(name))
 

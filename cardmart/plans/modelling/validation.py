@@ -8,11 +8,12 @@ from cardmart.errors import IntegrityError
 from cardmart.functions.numbers import total
 from cardmart.operators.columns import convert_locale_numbers, rename_columns
 from cardmart.operators.compare import multiset_difference, row_counts
-from cardmart.operators.constraints import key_violations, require_empty
+from cardmart.operators.constraints import foreign_key_violations, key_violations, require_empty
 from cardmart.operators.selection import top_stored_rows
 from cardmart.plans.modelling import dimensions
 from cardmart.plans.modelling.fact import final_fact
 from cardmart.plans.modelling.star import Star, flat_fact
+from cardmart.session import run_concurrently
 from cardmart.sources.warehouse import Layers, Version, Warehouse
 
 # How the two sides of a reconciliation are labelled.
@@ -34,6 +35,15 @@ _KEPT_COLUMNS = {
     "valor": "total_tarjetas",
 }
 
+# The dimensions that a build extracts, each with the raw column that its key stands for.
+_EXTRACTED_FROM = {
+    model.DIM_INSTITUTION: "nombreentidad",
+    model.DIM_DESCRIPTION: "descripcion",
+    model.DIM_DETAILED_DESCRIPTION: "descripcion",
+    model.DIM_FRANCHISE: "cod_uca",
+    model.DIM_DATE: "fechacorte",
+}
+
 
 def dimension_key_violations(version: Version) -> DataFrame:
     """Null and repeated keys in the stored dimensions. Franchise codes are allowed to repeat."""
@@ -64,6 +74,32 @@ def require_same_count(fact: DataFrame, raw: DataFrame) -> None:
         raise IntegrityError(f"the load lost or multiplied rows: {counts}")
 
 
+def require_complete_fact(version: Version, raw: DataFrame) -> None:
+    """Raise unless the fact has a row for each raw row, and a listed key for each raw value.
+
+    Institution types are exempt: their lookup is kept by hand, and may lag behind a download.
+    """
+    links = {model.DIMENSION_KEYS[name]: name for name in _EXTRACTED_FROM if name in version.tables}
+    listed = {key: version.read(name) for key, name in links.items()}
+    filled = [F.count(_EXTRACTED_FROM[name]).alias(key) for key, name in links.items()]
+    expected, found = run_concurrently(
+        version.spark,
+        [
+            raw.agg(F.count("*").alias("rows"), *filled).first,
+            foreign_key_violations(version.read(model.FACT), listed).collect,
+        ],
+    )
+    for link in found:
+        if link.fact_rows != expected.rows:
+            raise IntegrityError(f"the load turned {expected.rows} rows into {link.fact_rows}")
+        linked = link.fact_rows - link.orphan_rows
+        if linked != expected[link.key_column] or link.orphan_rows > link.null_rows:
+            raise IntegrityError(
+                f"{expected[link.key_column]} rows need a listed {link.key_column}, but {linked}"
+                f" have one and {link.orphan_rows - link.null_rows} an unlisted one"
+            )
+
+
 def load_and_reconcile(layers: Layers, raw: DataFrame) -> DataFrame:
     """Store a download as a fact, reconcile it, make its text figures numeric and total it.
 

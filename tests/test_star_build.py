@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmart import model
 from cardmart.errors import IntegrityError
-from cardmart.plans.modelling import dimensions, fact, queries, validation
+from cardmart.plans.modelling import build, dimensions, fact, queries, validation
 from cardmart.plans.modelling.build import FIRST_STAR, LOAD_EXCEPTIONS, Download, build_star
 from cardmart.plans.modelling.rehearsal import rehearse
 from cardmart.plans.modelling.star import Star
@@ -34,6 +34,10 @@ def raw(spark):
     return frame(spark, ROWS, model.RAW_COLUMNS)
 
 
+def alter_the_fact(patch, name: str, value) -> None:
+    patch.setattr(build, "final_fact", lambda *of: fact.final_fact(*of).withColumn(name, value))
+
+
 def test_the_last_cutoff_present_closes_its_month(spark):
     expected = [
         (20270703, date(2027, 7, 3), 3, 7, 2027, "sábado", "julio", False),
@@ -93,13 +97,12 @@ def test_a_star_with_a_repeated_key_is_not_published(spark, layers, raw):
     assert layers.curated.read(model.FACT).count() == len(ROWS)
 
 
-def test_a_build_that_dies_while_writing_the_fact_resumes_there(spark, layers, raw):
+def test_a_build_that_dies_while_writing_the_fact_resumes_there(layers, raw, monkeypatch):
     stored = layers.raw.save(model.RAW, raw.repartition(3))
-    # Only the fact reads this column, so the dimensions are finished when it fails.
-    dies = F.when(F.col("subcuenta") == 5, F.raise_error("lost")).otherwise(stored.persona_juridica)
-    with pytest.raises(Exception, match="lost"):
-        failing = Download(stored.withColumn("persona_juridica", dies))
-        build_star(layers.curated, failing, build_id="january")
+    dies = F.when(F.col("id_tipo_metrica") == 2, F.raise_error("lost")).otherwise(F.col("valor"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        alter_the_fact(patch, "valor", dies)
+        build_star(layers.curated, Download(stored), build_id="january")
     staged = layers.curated.staging("january").current()
     assert model.DIM_DATE in staged.tables and model.FACT not in staged.tables
     assert not layers.curated.current().tables
@@ -113,6 +116,35 @@ def test_a_build_that_dies_while_writing_the_fact_resumes_there(spark, layers, r
     assert files_under(layers.location) == before
 
 
+def test_a_build_resumed_on_another_download_starts_afresh(spark, layers, raw):
+    other = Download(frame(spark, [raw_row(nombreentidad="Otro")], model.RAW_COLUMNS))
+    build.run_stages(layers.curated, other, build.FINAL_STAR[:2], "download")
+    resumed = build_star(layers.curated, Download(raw), build_id="download")
+    assert multiset(resumed.read(model.FACT)) == FINAL_FACT
+    again = build_star(layers.curated, other, build_id="download")
+    assert tuples(again.read(model.DIM_INSTITUTION)) == [("Otro", 1)]
+
+
+@pytest.mark.parametrize(("key", "value"), [("id_nombre_identidad", None), ("id_descripcion", 99)])
+def test_a_fact_with_lost_or_unlisted_keys_is_not_published(layers, raw, monkeypatch, key, value):
+    alter_the_fact(monkeypatch, key, F.lit(value).cast("bigint"))
+    with pytest.raises(IntegrityError, match=f"need a listed {key}"):
+        build_star(layers.curated, Download(raw))
+    assert not layers.curated.current().tables
+
+
+def test_successive_downloads_change_no_published_key(spark, layers, tmp_path_factory):
+    for names in (["Zeta"], ["Alfa", "Zeta"]):
+        data_dir = write_data_folder(
+            tmp_path_factory.mktemp("download"),
+            card_raw=[raw_row(nombreentidad=name) for name in names],
+            dim_institution=[(1, "Banco Uno")],
+        )
+        queries.rebuild_keeping_keys(spark, data_dir, layers.location)
+    keys = dict(tuples(layers.curated.read(model.DIM_INSTITUTION)))
+    assert keys == {"Banco Uno": 1, "Zeta": 2, "Alfa": 3}
+
+
 def test_lost_or_changed_rows_are_detected(layers, raw):
     with pytest.raises(IntegrityError, match="lost or multiplied"):
         validation.require_same_count(raw.distinct(), raw)
