@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from cardmart import model
 from cardmart.errors import IntegrityError
 from cardmart.functions.numbers import total
+from cardmart.operators.joins import lookup
 from cardmart.sources.csv_files import (
     OUTCOMES,
     STANDARD_EXPORT,
     ExportFormat,
     parse_export_lines,
     read_export_lines,
+    read_headers,
 )
+from cardmart.sources.scratch import materialize
 from cardmart.sources.warehouse import Version, Warehouse
 
 REJECTED_LINES = "rejected_export_lines"
+REFUSED_FILES = "refused_export_files"
 
 # The note that names the folder whose files a stream appends to the raw table, if any does.
 STREAMED_FROM = "streamed_from"
@@ -23,6 +27,11 @@ STREAMED_FROM = "streamed_from"
 _TABLES = {
     model.RAW: {**model.RAW_COLUMNS, "file_name": "string"},
     REJECTED_LINES: {"file_name": "string", "line_text": "string", "outcome": "string"},
+    REFUSED_FILES: {
+        "file_name": "string",
+        "line_count": "bigint",
+        **dict.fromkeys(("missing", "unknown", "repeated"), "array<string>"),
+    },
 }
 
 
@@ -31,7 +40,8 @@ def load_export(
 ) -> DataFrame:
     """Replace the raw table by the files in a folder, and return its rows.
 
-    Rejected lines go to a quarantine table with their file, their text and the reason.
+    Rejected lines go to a quarantine table with their file, their text and the reason. When
+    loading by header, files with an unknown layout are refused whole and listed in another.
     """
     with raw_layer.change() as draft:
         declare_export_tables(draft)
@@ -51,10 +61,14 @@ def append_export_lines(draft: Version, lines: DataFrame, layout: ExportFormat)
 
     Raises if too many are bad, which keeps a misread export from replacing a good one.
     """
-    before = {name: len(draft.paths(name)) for name in _TABLES}
+    before = {name: len(draft.paths(name)) for name in (model.RAW, REJECTED_LINES)}
+    refused_lines = 0
+    if layout.by_header:
+        lines, refused_lines = _admit_files(draft, lines, layout)
     accepted = F.col("outcome") == "accepted"
     parsed = parse_export_lines(lines.where(~layout.holds_no_data(F.col("line_text"))), layout)
     parsed = parsed.withColumn("line_text", F.when(~accepted, F.col("line_text")))
+    parsed = parsed.select(*_TABLES[model.RAW] | _TABLES[REJECTED_LINES])
     draft.insert_routed(parsed, F.when(accepted, model.RAW).otherwise(REJECTED_LINES))
 
     def rows_added(name: str) -> int:
@@ -62,11 +76,23 @@ def append_export_lines(draft: Version, lines: DataFrame, layout: ExportFormat)
         return reader.parquet(*draft.paths(name)[before[name] :]).count()
 
     if layout.max_rejected_share < 1:
-        good, bad = rows_added(model.RAW), rows_added(REJECTED_LINES)
+        good, bad = rows_added(model.RAW), rows_added(REJECTED_LINES) + refused_lines
         if bad > layout.max_rejected_share * (good + bad):
             raise IntegrityError(f"{bad} of {good + bad} lines do not fit {layout}")
 
 
+def _admit_files(draft: Version, lines: DataFrame, layout: ExportFormat) -> tuple[DataFrame, int]:
+    """The lines of files with a fit header, each beside it, and how many lines the others have."""
+    headers = materialize(read_headers(lines, layout))
+    is_fit = F.size(F.concat("missing", "unknown", "repeated")) == 0
+    refused = headers.where(~is_fit).select(*_TABLES[REFUSED_FILES])
+    draft.declare(REFUSED_FILES, _TABLES[REFUSED_FILES], if_absent=True)
+    draft.insert(REFUSED_FILES, refused)
+    (refused_lines,) = refused.agg(F.zeroifnull(F.sum("line_count"))).first()
+    admitted = headers.where(is_fit).select("file_name", "header", "places")
+    return lookup(lines, admitted, "file_name", "inner"), refused_lines
+
+
 def count_outcomes(lines: DataFrame, layout: ExportFormat = STANDARD_EXPORT) -> DataFrame:
     """Per ``file_name``, its number of lines and how many of them have each outcome."""
     counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]

@@ -7,31 +7,31 @@ from pyspark.sql import DataFrame
 from cardmart import model
 from cardmart.plans.modelling.star import Star
 from cardmart.sources.csv_files import read_csv, write_csv
+from cardmart.sources.files import list_names, read_text, write_pointer
 from cardmart.sources.warehouse import Warehouse
 
 EXPORT_COLUMNS = (*model.FACT_COLUMNS, "nombre_entidad", "fecha_corte", "final_mes")
 
-_CURRENT_EXPORT = "fact_export"
+# Lists the current export's files, one path per line: the form in which Hive, Trino and Athena
+# read a symlink table.
+MANIFEST = "exports/fact/manifest"
 
 
 def export_fact(star: Star, reports: Warehouse) -> str:
-    """Write every fact row with its institution's name and its date, and return the folder.
+    """Write every fact row with its institution's name and its date, and return the manifest.
 
-    The new export takes the place of the earlier one only once all its files are written.
+    The manifest stays at one path, and switches to the new export only once all its files are
+    written. The earlier files remain for whoever is still reading them.
     """
     rows = star.label(star.fact, model.DIM_INSTITUTION, model.DIM_DATE, how="left")
-    folder = f"exports/fact-{uuid.uuid4().hex}"
-    with reports.change() as draft:
-        write_csv(rows.select(*EXPORT_COLUMNS), f"{reports.root}/{folder}")
-        draft.notes[_CURRENT_EXPORT] = folder
-    return export_folder(reports)
-
-
-def export_folder(reports: Warehouse) -> str:
-    """The folder of the current export."""
-    return f"{reports.root}/{reports.current().notes[_CURRENT_EXPORT]}"
+    folder, manifest = f"{reports.root}/exports/{uuid.uuid4().hex}", f"{reports.root}/{MANIFEST}"
+    write_csv(rows.select(*EXPORT_COLUMNS), folder)
+    listing = "".join(f"{folder}/{name}\n" for name in list_names(reports.spark, folder))
+    write_pointer(reports.spark, manifest, listing)
+    return manifest
 
 
 def read_export(reports: Warehouse) -> DataFrame:
     """The records of the current export, each field as the text that is in the file."""
-    return read_csv(reports.spark, export_folder(reports), dict.fromkeys(EXPORT_COLUMNS, "string"))
+    paths = read_text(reports.spark, f"{reports.root}/{MANIFEST}").splitlines()
+    return read_csv(reports.spark, paths, dict.fromkeys(EXPORT_COLUMNS, "string"))

@@ -34,7 +34,9 @@ _NUMBERS = ("persona_juridica", "total_tarjetas")
 class ExportFormat:
     """How an export lays out its fields and writes dates and numbers.
 
-    ``fields`` names them in file order; those that are no raw column are read and ignored.
+    ``fields`` names them in file order; those that are no raw column are read and ignored. With
+    ``by_header``, each file's first line must name exactly these fields, in upper case, and gives
+    that file's order.
     ``locale_numbers`` names the numeric columns written like ``1.234,56``, not ``1234.56``.
     Files with more than ``max_rejected_share`` of bad lines are taken to be in another format.
     """
@@ -43,6 +45,7 @@ class ExportFormat:
     locale_numbers: tuple[str, ...] = ()
     fields: tuple[str, ...] = tuple(model.RAW_COLUMNS)
     max_rejected_share: float = 1.0
+    by_header: bool = False
 
     def __post_init__(self) -> None:
         missing = [name for name in model.RAW_COLUMNS if name not in self.fields]
@@ -50,7 +53,9 @@ class ExportFormat:
             raise ValueError(f"an export must have the fields {missing}")
 
     def holds_no_data(self, line: Column) -> Column:
-        """Whether a line is empty, or a header: one that starts with the first field's name."""
+        """Whether a line is empty or a header, which otherwise starts with the first field."""
+        if self.by_header:
+            return (line == "") | (line == F.col("header"))
         return (line == "") | line.rlike(rf'\A\uFEFF?"?{re.escape(self.fields[0].upper())}')
 
     def split(self, line: Column) -> Column:
@@ -60,6 +65,28 @@ class ExportFormat:
         schema = model.ddl(dict.fromkeys(self.fields, "string"))
         return F.when(is_well_formed, F.from_csv(line, schema, _DIALECT))
 
+    def check_header(self, header: Column) -> dict[str, Column]:
+        """The place of each field in a header from 1, and the names that make the header unfit."""
+        expected = F.lit([name.upper() for name in self.fields])
+        names = F.transform(
+            F.split(F.regexp_replace(header, r"\A\uFEFF", ""), ","),
+            lambda name: F.regexp_replace(name, r'\A"(.*)"\z', "$1"),
+        )
+        again = F.filter(names, lambda name, place: F.array_position(names, name) <= place)
+        return {
+            "places": F.transform(expected, lambda name: F.array_position(names, name).cast("int")),
+            "missing": F.array_except(expected, names),
+            "unknown": F.array_except(names, expected),
+            "repeated": F.array_distinct(again),
+        }
+
+    def field(self, name: str) -> Column:
+        """The text of a named field, from a line's ``fields`` and its header's ``places``."""
+        if not self.by_header:
+            return F.col("fields")[name]
+        in_file_order = (F.col("fields")[slot] for slot in self.fields)
+        return F.elt(F.col("places")[self.fields.index(name)], *in_file_order)
+
     def parse_number(self, name: str, text: Column) -> Column:
         """Read the text of the named numeric column."""
         parse = parse_locale_number if name in self.locale_numbers else parse_plain_number
@@ -73,13 +100,26 @@ def read_export_lines(reader: DataFrameReader | DataStreamReader, folder: str) -
     """Every ``line_text`` under a folder with its full ``file_name``, as a batch or a stream.
 
     Files are split into lines before any quote is looked at. So an unclosed quote cannot swallow
-    the lines after it, and many tasks can share one large file.
+    the lines after it, and many tasks can share one large file. ``split_start`` is where the
+    task's share of the file begins.
     """
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"), without_return.alias("line_text")
+        F.col("_metadata.file_path").alias("file_name"),
+        without_return.alias("line_text"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+    )
+
+
+def read_headers(lines: DataFrame, layout: ExportFormat) -> DataFrame:
+    """Per file of :func:`read_export_lines`: its ``header``, checked, and its ``line_count``."""
+    place = F.struct("split_start", F.monotonically_increasing_id())
+    files = lines.withColumn("place", place).groupBy("file_name")
+    headers = files.agg(
+        F.min_by("line_text", "place").alias("header"), F.count("*").alias("line_count")
     )
+    return headers.withColumns(layout.check_header(F.col("header")))
 
 
 def parse_export_lines(lines: DataFrame, layout: ExportFormat = STANDARD_EXPORT) -> DataFrame:
@@ -91,7 +131,7 @@ def parse_export_lines(lines: DataFrame, layout: ExportFormat = STANDARD_EXPORT)
     # As a generator's output the fields are parsed once, not again for each of their uses.
     split = lines.withColumn("fields", F.explode(F.array(layout.split(line))))
 
-    text = {name: F.nullif(F.col(f"fields.{name}"), F.lit("")) for name in model.RAW_COLUMNS}
+    text = {name: F.nullif(layout.field(name), F.lit("")) for name in model.RAW_COLUMNS}
     typed = {
         **text,
         **{name: parse_integer(text[name]) for name in _CODES},
@@ -118,7 +158,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT).csv(folder, header=True, dateFormat="yyyy-MM-dd", lineSep="\n")
 
 
-def read_csv(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:
+def read_csv(spark: SparkSession, paths: str | list[str], columns: dict[str, str]) -> DataFrame:
     """Read what :func:`write_csv` wrote, line breaks inside fields included."""
     reader = spark.read.schema(model.ddl(columns)).options(**_DIALECT)
-    return reader.csv(folder, header=True, multiLine=True, lineSep="\n", mode="FAILFAST")
+    return reader.csv(paths, header=True, multiLine=True, lineSep="\n", mode="FAILFAST")

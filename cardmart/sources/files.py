@@ -33,13 +33,22 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all, and never replace one."""
     file_system, location = _locate(spark, path)
     _, pending = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
-    stream = file_system.create(pending, False)
+    _fill(file_system.create(pending, False), text)
+    if file_system.exists(location) or not file_system.rename(pending, location):
+        raise FileExistsError(path)
+
+
+def write_pointer(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small UTF-8 file that tells outside readers what is current."""
+    file_system, location = _locate(spark, path)
+    _fill(file_system.create(location, True), text)
+
+
+def _fill(stream, text: str) -> None:
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(pending, location):
-        raise FileExistsError(path)
 
 
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -12,11 +12,20 @@ from hypothesis import strategies as st
 
 from cardmart import model
 from cardmart.plans.ingest import fact_export
-from cardmart.plans.ingest.export_files import REJECTED_LINES, load_export
+from cardmart.plans.ingest.export_files import REFUSED_FILES, REJECTED_LINES, load_export
 from cardmart.plans.ingest.layers import stage_download
 from cardmart.plans.modelling.star import Star
 from cardmart.sources.csv_files import ExportFormat, parse_export_lines, read_csv, write_csv
-from tests.support import fact_row, few_batches, frame, multiset, raw_row, tuples, write_data_folder
+from tests.support import (
+    fact_row,
+    few_batches,
+    frame,
+    multiset,
+    raw_row,
+    settings,
+    tuples,
+    write_data_folder,
+)
 
 HEADER = ",".join(model.RAW_COLUMNS).upper()
 GOOD = '1,7,Banco Uno,31/01/2025,1,Sello A,85,Saldo de cartera,"60,00",40,100'
@@ -37,6 +46,31 @@ def test_a_load_keeps_good_lines_and_quarantines_bad_ones(layers, tmp_path):
     assert sorted(rejected) == [("a.csv", UNCLOSED, "bad_shape"), ("b.csv", BAD_DATE, "bad_date")]
 
 
+def test_each_file_is_read_by_its_own_header_or_refused(spark, layers, tmp_path):
+    def backwards(line: str) -> str:
+        return ",".join(f'"{field}"' for field in reversed(next(csv.reader([line]))))
+
+    files = {
+        "plain.csv": [HEADER, GOOD, "", HEADER, BAD_DATE],
+        "backwards.csv": ["\ufeff" + backwards(HEADER), *[backwards(GOOD)] * 200],
+        "renamed.csv": [HEADER.replace("DESCRIPCION", "DETALLE"), GOOD],
+        "twice.csv": [f"{HEADER},COD_UCA", f"{GOOD},1"],
+    }
+    (tmp_path / "export").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "export" / name).write_text("\r\n".join(lines), "utf-8")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        raw = load_export(layers.raw, str(tmp_path / "export"), ExportFormat(by_header=True))
+
+    assert multiset(raw) == {tuple(raw_row().values()): 201}
+    assert [row[1:] for row in tuples(layers.raw.read(REJECTED_LINES))] == [(BAD_DATE, "bad_date")]
+    refused = {Path(name).name: rest for name, *rest in tuples(layers.raw.read(REFUSED_FILES))}
+    assert refused == {
+        "renamed.csv": [2, ["DESCRIPCION"], ["DETALLE"], []],
+        "twice.csv": [2, [], [], ["COD_UCA"]],
+    }
+
+
 def test_other_date_and_number_formats(spark):
     lines = frame(spark, [('1,7,B,2025-01-31,1,S,85,D,,1.5,"1.000,5"',)], {"line_text": "string"})
     parsed = parse_export_lines(lines, ExportFormat("yyyy-MM-dd", ("total_tarjetas",))).first()
@@ -96,6 +130,9 @@ def test_a_new_export_replaces_the_earlier_one(spark, layers, tmp_path_factory):
         fact_export.export_fact(Star.in_folder(spark, folder), layers.reports)
     exported = fact_export.read_export(layers.reports).select("valor", "fecha_corte", "final_mes")
     assert tuples(exported) == [("20025089982464.00", "2025-01-31", "true")]
+    listed = Path(layers.reports.root, fact_export.MANIFEST).read_text().splitlines()
+    texts = (Path(path).read_text("utf-8").splitlines() for path in listed)
+    assert [row["valor"] for text in texts for row in csv.DictReader(text)] == ["20025089982464.00"]
 
 
 def test_staging_twice_leaves_one_untouched_and_one_working_copy(spark, layers):
