@@ -7,8 +7,10 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardmart import model
+from cardmart.errors import IntegrityError
 from cardmart.functions.risk import BY_DESCRIPTION_TEXT, RiskAccounts
 from cardmart.operators.selection import sort_rows
 from cardmart.plans.audit.cutoff import audit_reports
@@ -18,8 +20,11 @@ from cardmart.plans.ingest.export_files import load_export
 from cardmart.plans.maintenance.deliveries import update_mart
 from cardmart.plans.modelling.build import Download
 from cardmart.plans.modelling.dimensions import standard_concepts
+from cardmart.plans.modelling.links import BROKEN_ROWS, offer_star
 from cardmart.plans.modelling.rehearsal import rehearse
 from cardmart.plans.modelling.star import Star
+from cardmart.plans.risk.business import business_reports, rank_published
+from cardmart.plans.risk.measures import keyed_accounts
 from cardmart.registry import SUBJECTS, all_queries, queries_of
 from cardmart.session import build_session
 from cardmart.sources.catalog import register_layers
@@ -89,6 +94,27 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> Results:
     return {RISK_RANKING: sort_rows(ranking, "risk_rank")}
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Publish the star of a data folder with its risk view, unless it has broken links."""
+    layers, star = Layers(spark, options.mart), Star.in_folder(spark, options.data_dir)
+    outcome = offer_star(layers, star, keyed_accounts(star, _accounts(options)))
+    if not outcome.published:
+        raise IntegrityError(f"refused {outcome}; see {model.REPORT_LAYER}.{BROKEN_ROWS}")
+    return {model.RISK_VIEW: layers.curated.read(model.RISK_VIEW)}
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Report the risk view, the largest banks and the system's health of a published star."""
+    return business_reports(Layers(spark, options.mart), options.date, _accounts(options))
+
+
+def _rank(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Rank the institutions of a published star by risk, over a selection of its fact."""
+    layers, selection = Layers(spark, options.mart), F.expr(options.where)
+    ranking = rank_published(layers, selection, options.within, _accounts(options))
+    return {RISK_RANKING: sort_rows(ranking, *options.within, "risk_rank")}
+
+
 def _profile(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Profile a mart's published star."""
     raw = Layers(spark, options.mart).raw.read(model.RAW)
@@ -120,7 +146,8 @@ def _layout(options: argparse.Namespace) -> ExportFormat:
     return ExportFormat(
         date_pattern=options.date_pattern,
         locale_numbers=tuple(options.locale_numbers),
-        fields=tuple(options.fields),
+        fields=tuple(options.fields or STANDARD_EXPORT.fields),
+        by_header=not options.fields,
         max_rejected_share=options.max_rejected_share,
     )
 
@@ -161,6 +188,16 @@ def _parser() -> argparse.ArgumentParser:
     update = add(_update, _mart_arguments, _account_arguments)
     update.add_argument("feed", help="a Parquet file or folder of feed lines")
 
+    publish = add(_publish, _mart_arguments, _account_arguments)
+    publish.add_argument("data_dir", help="a folder with the fact and its dimensions")
+
+    report = add(_report, _mart_arguments, _account_arguments)
+    report.add_argument("--date", type=int, required=True, metavar="YYYYMMDD")
+
+    rank = add(_rank, _mart_arguments, _account_arguments)
+    rank.add_argument("--where", default="true", help="an SQL condition on the fact's columns")
+    rank.add_argument("--within", nargs="+", default=(), metavar="COLUMN")
+
     profile = add(_profile, _mart_arguments)
     profile.add_argument("--description", type=int, required=True, metavar="KEY")
 
@@ -186,7 +223,7 @@ def _mart_arguments(parser: argparse.ArgumentParser) -> None:
 
 def _export_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("export_dir", help="a folder of CSV export files")
-    parser.add_argument("--fields", nargs="+", default=STANDARD_EXPORT.fields, help="in file order")
+    parser.add_argument("--fields", nargs="+", help="in file order, to use in place of the headers")
     parser.add_argument("--date-pattern", default=STANDARD_EXPORT.date_pattern)
     parser.add_argument(
         "--max-rejected-share",

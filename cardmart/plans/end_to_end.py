@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cardmart import model
 from cardmart.functions.risk import BY_DESCRIPTION_TEXT, RiskAccounts
 from cardmart.plans.ingest.export_files import load_export
-from cardmart.plans.modelling.build import Download, build_mart
+from cardmart.plans.modelling.build import Download, build_mart, published_keys
 from cardmart.plans.modelling.star import Star
 from cardmart.plans.risk.measures import keyed_accounts, measure_risk, rank_by_risk
-from cardmart.plans.risk.summaries import RISK_VIEW, risk_by_franchise
+from cardmart.plans.risk.summaries import risk_by_franchise
 from cardmart.sources.csv_files import STANDARD_EXPORT, ExportFormat
 from cardmart.sources.warehouse import Layers
 from cardmart.streaming.loads import load_new_exports
@@ -37,8 +37,7 @@ def rank_export(
     layers = Layers(spark, output)
     load = load_new_exports if only_new_files else load_export
     raw = load(layers.raw, export_dir, layout).select(*model.RAW_COLUMNS)
-    published = layers.curated.current()
-    keys_from = Star(published.read) if model.DIM_DESCRIPTION in published.tables else None
+    keys_from = published_keys(layers.curated)
     star = build_mart(layers, Download(raw, institution_types, keys_from=keys_from), build_id)
     return report_risk(layers, star, accounts)
 
@@ -51,7 +50,7 @@ def report_risk(
     with layers.reports.change() as reports:
         reports.save_all(
             {
-                RISK_VIEW: risk_by_franchise(star, keyed),
+                model.RISK_VIEW: risk_by_franchise(star, keyed),
                 RISK_RANKING: lambda: _rank_every_name(star, keyed),
             }
         )

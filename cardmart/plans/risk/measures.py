@@ -4,10 +4,12 @@ import logging
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart import model
+from cardmart.functions.numbers import ratio, total
 from cardmart.functions.risk import (
     BY_DESCRIPTION_KEY,
     BY_DESCRIPTION_TEXT,
@@ -16,8 +18,9 @@ from cardmart.functions.risk import (
     comparable_index,
     risk_index,
 )
+from cardmart.operators.joins import lookup
 from cardmart.operators.ranking import with_positions
-from cardmart.operators.selection import where_filled
+from cardmart.operators.selection import where_filled, where_in
 from cardmart.plans.modelling.star import Star
 
 logger = logging.getLogger(__name__)
@@ -54,12 +57,34 @@ def measure_risk(
     """Portfolio, impairment and risk index per group of ``by``; one overall row without groups.
 
     Balances are summed over whatever dates the rows cover, so filter or group by date for a
-    snapshot. ``also`` adds further aggregates over the rows of the risk accounts.
+    snapshot. ``also`` adds further aggregates over the rows of the risk accounts. Grouping by
+    description is refused; see :func:`measures_beside_descriptions`.
     """
+    _refuse_selector(rows, by, accounts)
     totals = rows.where(accounts.is_relevant()).groupBy(*by).agg(*accounts.totals(), *also)
     return totals.withColumn("risk_index", risk_index(on_zero))
 
 
+def measures_beside_descriptions(
+    fact: DataFrame, shown: Sequence[int] | None = None, accounts: RiskAccounts = BY_DESCRIPTION_KEY
+) -> DataFrame:
+    """Each description's total in each filing, beside the measures of that whole filing.
+
+    The measures pick their own descriptions, so neither the grouping nor the selection of
+    ``shown`` descriptions changes them. ``portfolio_ratio`` is the row's money over the portfolio.
+    """
+    grain = [*model.FACT_FILING, "id_descripcion"]
+    rows = where_filled(fact, *grain)
+    selected = rows if shown is None else where_in(rows, "id_descripcion", shown)
+    totals = selected.groupBy(*grain).agg(
+        total("valor").alias("total_valor"),
+        total("valor", F.col("id_tipo_metrica") == model.MONEY).alias("money"),
+    )
+    measured = lookup(totals, measure_risk(rows, model.FACT_FILING, accounts), model.FACT_FILING)
+    share = ratio(F.col("money"), F.col("portfolio")).alias("portfolio_ratio")
+    return measured.select(*grain, "total_valor", *MEASURES, share)
+
+
 def rank_by_risk(
     measured: DataFrame, within: Sequence[str] = (), unbacked_first: bool = True
 ) -> DataFrame:
@@ -90,6 +115,23 @@ def rank_selection(
     accounts: RiskAccounts = BY_DESCRIPTION_KEY,
 ) -> DataFrame:
     """Rank institutions in each group of ``within``, as if only the selected rows existed."""
+    _refuse_selector(fact, [selection], accounts)
     grain = [*within, "id_nombre_identidad"]
     selected = where_filled(fact.where(selection), *grain)
     return rank_by_risk(measure_risk(selected, grain, accounts), within)
+
+
+def _refuse_selector(
+    rows: DataFrame, expressions: Sequence[str | Column], accounts: RiskAccounts
+) -> None:
+    """Raise if a grouping or selection would part portfolio from impairment."""
+    if _resolve(rows, expressions) and not _resolve(rows.drop(accounts.selector), expressions):
+        raise ValueError(f"risk cannot be grouped or selected by {accounts.selector}")
+
+
+def _resolve(rows: DataFrame, expressions: Sequence[str | Column]) -> bool:
+    try:
+        rows.select(*expressions)
+    except AnalysisException:
+        return False
+    return True

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from cardmart import model
 from cardmart.functions.risk import BY_DESCRIPTION_KEY
+from cardmart.plans.modelling.build import Download, build_star, published_keys
 from cardmart.plans.modelling.star import Star
-from cardmart.plans.risk import changes, history, measures, summaries
-from cardmart.sources.tables import read_table
+from cardmart.plans.risk import business, changes, history, measures, summaries
+from cardmart.sources.tables import read_table, read_tables
 from cardmart.sources.warehouse import Layers
 
 
@@ -49,7 +50,7 @@ def risk_index(spark: SparkSession, data_dir: str, by: tuple[str, ...] = ()) ->
 def risk_view(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the risk of each institution's franchises for dashboards, replacing earlier rows."""
     view = summaries.risk_by_franchise(Star.in_folder(spark, data_dir))
-    return Layers(spark, output).reports.save(summaries.RISK_VIEW, view)
+    return Layers(spark, output).reports.save(model.RISK_VIEW, view)
 
 
 def financial_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +58,24 @@ def financial_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.system_health(read_table(spark, data_dir, "card_fact"))
 
 
+def mart_business_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, date_key: int = model.AUDIT_DATE
+) -> DataFrame:
+    """Publish a download's star, and report its risk view, largest banks and system health."""
+    layers = Layers(spark, output)
+    raw, types = read_tables(spark, data_dir, "card_raw", "dim_institution_type")
+    build_star(layers.curated, Download(raw, types, keys_from=published_keys(layers.curated)))
+    return business.overview(business.business_reports(layers, date_key))
+
+
+def measures_by_description(
+    spark: SparkSession, data_dir: str, descriptions: tuple[int, ...] | None = None
+) -> DataFrame:
+    """Set each description's total, or only the chosen ones, against its filing's portfolio."""
+    fact = read_table(spark, data_dir, "card_fact")
+    return measures.measures_beside_descriptions(fact, descriptions)
+
+
 def risk_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute the risk measures for every way of slicing by type, franchise and year."""
     return summaries.risk_at_all_grains(read_table(spark, data_dir, "card_fact"))

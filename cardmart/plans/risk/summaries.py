@@ -15,8 +15,6 @@ from cardmart.operators.selection import where_filled
 from cardmart.plans.modelling.star import Star
 from cardmart.plans.risk.measures import MEASURES, measure_risk
 
-RISK_VIEW = "indice_de_riesgo"
-
 HOLDERS = ("persona_natural", "persona_juridica")
 
 

@@ -29,8 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    """The folder that holds the sample tables at each scale; without it, their tests skip."""
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"))
 
 
 @pytest.fixture(scope="session")

@@ -120,10 +120,10 @@ def multiset(rows: DataFrame) -> Counter:
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each input table."""
+    """An in-process DuckDB with a view of each table in a folder."""
     connection = duckdb.connect()
-    for name in INPUT_COLUMNS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 

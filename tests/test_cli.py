@@ -17,7 +17,7 @@ from cardmart.sources.warehouse import Layers
 from tests.support import arrow_table, feed_row, files_under, multiset, tuples
 
 # The last line is made up to be rejected.
-EXPORT = """TIPOENTIDAD,CODIGOENTIDAD
+EXPORT = f"""{",".join(model.RAW_COLUMNS).upper()}
 1,7,Banco Uno,31/01/2025,1,Sello A,85,Saldo de cartera,"1.000,00",0,1000
 1,7,Banco Uno,31/01/2025,1,Sello A,65,Atrasos,50,0,50
 4,8,Caja Dos,31/01/2025,1,Sello A,85,Saldo de cartera,100,0,100
@@ -65,6 +65,38 @@ def test_sql_reaches_the_published_tables(spark, mart, tmp_path):
     assert sorted(tuples(result)) == [(2025, False, 7), (2025, True, 1170)]
 
 
+def test_reports_find_their_descriptions_in_the_published_star(spark, mart, tmp_path):
+    copy = str(shutil.copytree(mart, tmp_path / "mart"))
+    options = [copy, "--save", str(tmp_path), "--arrears", "Atrasos"]
+    main(["report", *options, "--date", "20250131"])
+    main(["rank", *options, "--where", "id_tipo_entidad = 1", "--within", "cod_uca"])
+
+    def saved(name: str, *columns: str) -> list[tuple]:
+        return sorted(tuples(spark.read.parquet(str(tmp_path / name)).select(*columns)))
+
+    assert saved("health", "*") == [(20250131, 1100, 70, 70 / 1100, 2)]
+    assert saved("top_banks", "nombre_entidad", "portfolio", "market_share") == [
+        ("Banco Uno", 1000, 1.0)
+    ]
+    assert saved("risk_view", "risk_index") == [(0.05,), (0.2,)]
+    assert saved("risk_ranking", "nombre_entidad", "risk_rank") == [("Banco Uno", 1)]
+    assert Layers(spark, copy).curated.current().number == 1
+
+
+def test_load_follows_a_reordered_header(spark, tmp_path):
+    swapped = EXPORT.replace("PERSONA_JURIDICA,TOTAL_TARJETAS", "TOTAL_TARJETAS,PERSONA_JURIDICA")
+    (tmp_path / "export.csv").write_text(swapped, "utf-8")
+    main(["load", str(tmp_path / "export.csv"), str(tmp_path / "mart")])
+    raw = Layers(spark, str(tmp_path / "mart")).raw.read(model.RAW)
+    assert max(tuples(raw.select("persona_juridica", "total_tarjetas"))) == (1000, 0)
+
+
+def test_publish_refuses_a_star_with_broken_links(spark, awkward_dir, tmp_path):
+    with pytest.raises(IntegrityError, match="broken_fact_rows"):
+        main(["publish", str(tmp_path), awkward_dir])
+    assert not Layers(spark, str(tmp_path)).curated.current().tables
+
+
 def test_reading_commands_leave_the_mart_alone(mart, export_dir, capsys):
     before = files_under(mart)
     main(["audit", mart, "--date", "20250131", "--institution", "2"])

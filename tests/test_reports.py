@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from cardmart import model
 from cardmart.plans.audit import queries as audit
+from cardmart.plans.audit.cutoff import audit_reports
 from cardmart.plans.identity import queries as identity
+from cardmart.plans.modelling.star import Star
 from cardmart.plans.quality import estimates
 from cardmart.plans.quality import queries as quality
 from cardmart.plans.risk import queries as risk
@@ -122,6 +124,27 @@ def test_audit_jobs_store_their_reports_for_the_given_parameters(spark, layers,
     assert reports.read("profile_dates").first().dia_name == "viernes"
 
 
+def test_an_audit_delivers_its_rows_and_days_in_order(spark, data_dir):
+    reports = audit_reports(Star.in_folder(spark, data_dir), model.AUDIT_DATE, 28)
+    for name, column in (("portfolio_rows", "place"), ("cutoff_days", "dia_num")):
+        delivered = [row[column] for row in reports[name].collect()]
+        assert len(delivered) > 1 and delivered == sorted(delivered)
+
+
+def test_risk_is_not_split_by_description(spark, awkward_dir):
+    fact = Star.in_folder(spark, awkward_dir).fact
+    with pytest.raises(ValueError, match="by id_descripcion"):
+        risk.risk_index(spark, awkward_dir, by=("id_descripcion",))
+    with pytest.raises(ValueError, match="by id_descripcion"):
+        rank_selection(fact, F.expr("cod_uca = 1 AND id_descripcion < 50"), [])
+
+
+def test_selecting_descriptions_changes_no_measure(spark, awkward_dir):
+    everything = risk.measures_by_description(spark, awkward_dir)
+    selected = tuples(risk.measures_by_description(spark, awkward_dir, descriptions=(19, 33)))
+    assert selected and set(selected) == set(tuples(everything.where("id_descripcion IN (19, 33)")))
+
+
 def test_the_audit_sample_covers_every_stratum(spark, data_dir):
     raw = select(data_dir, "FROM card_raw")
     sizes = Counter((row[0], row[3] and row[3].year) for row in raw)
