@@ -9,8 +9,7 @@ part from any state to any other is found in parallel; chaining these small tabl
 at the cuts; and each part is then repaired between its two states. The total is still the minimum.
 """
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import product
 from typing import NamedTuple
@@ -46,8 +45,10 @@ ROLE_ALIASES = {
     "function": "tool",
 }
 
+_KEYS = "conv_id bigint, part bigint"
+_COSTS_SCHEMA = f"{_KEYS}, costs array<struct<entry: string, leave: string, cost: bigint>>"
 _PART_SCHEMA = (
-    "conv_id bigint, part bigint, text string,"
+    f"{_KEYS}, text string,"
     " turns array<struct<role: string, start: int, end: int, n_messages: int>>,"
     " n_merged int, n_relabelled int, n_inserted int, cost bigint"
 )
@@ -95,17 +96,13 @@ class RoleRepair:
     def cheapest(self, roles: Sequence[str | None], entry: str) -> dict[str, tuple[int, tuple]]:
         """For each state that the messages can lead to from ``entry``: the cost and the trail.
 
-        A trail is a linked list ``(last move, earlier trail)``. :data:`END` closes a conversation.
+        :data:`END` as the last role closes the conversation.
         """
-        best = {entry: (0, ())}
-        for role in roles:
-            reached = {}
-            for state, (cost, trail) in best.items():
-                for move in self._moves(state, role):
-                    if cost + move.cost < reached.get(move.role, (math.inf,))[0]:
-                        reached[move.role] = (cost + move.cost, (move, trail))
-            best = reached
-        return best
+
+        def options(state: str, role: str | None) -> Iterator[tuple[int, str, Move]]:
+            return ((move.cost, move.role, move) for move in self._moves(state, role))
+
+        return _cheapest_trails(entry, roles, options)
 
     def repair(self, roles: Sequence[str | None], entry: str, leave: str) -> list[Move]:
         """The cheapest moves, one for each of ``roles``, that lead from one state to another."""
@@ -166,10 +163,10 @@ def format_conversations(
         rows.groupBy("conv_id").count().where(F.col("count") > part_size).select("conv_id")
     )
     short = lookup(rows, long_ids, "conv_id", "left_anti", nulls_match=True)
-    parts = (
+    parts = _from_start_to_end(
         short.groupBy("conv_id")
         .agg(F.sort_array(F.collect_set("message")).alias("messages"))
-        .withColumns({"part": F.lit(0).cast("bigint"), "entry": F.lit(START), "leave": F.lit(END)})
+        .withColumn("part", F.lit(0).cast("bigint"))
     )
     if not long_ids.isEmpty():
         long = lookup(rows, long_ids, "conv_id", "left_semi", nulls_match=True)
@@ -177,6 +174,23 @@ def format_conversations(
     return _map_rows(parts, lambda part: [_render(part, repair, template)], _PART_SCHEMA)
 
 
+def _cheapest_trails(entry: str, steps: Sequence, options: Callable) -> dict[str, tuple]:
+    """The least cost of reaching each state after all steps, with the choices that lead there.
+
+    ``options(state, step)`` yields (cost, next state, choice). A trail of choices is a linked list
+    ``(last choice, earlier trail)``.
+    """
+    best = {entry: (0, ())}
+    for step in steps:
+        reached = {}
+        for state, (so_far, trail) in best.items():
+            for cost, following, choice in options(state, step):
+                if following not in reached or so_far + cost < reached[following][0]:
+                    reached[following] = (so_far + cost, (choice, trail))
+        best = reached
+    return best
+
+
 def _unwind(trail: tuple) -> list:
     steps = []
     while trail:
@@ -185,7 +199,7 @@ def _unwind(trail: tuple) -> list:
     return steps[::-1]
 
 
-def _map_rows(rows: DataFrame, function, schema: str) -> DataFrame:
+def _map_rows(rows: DataFrame, function: Callable[[dict], list[dict]], schema: str) -> DataFrame:
     """Replace each row, as a dictionary, by the list of dictionaries that ``function`` returns."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -200,11 +214,8 @@ def _cut_into_parts(rows: DataFrame, repair: RoleRepair, part_size: int) -> Data
     """The parts of long conversations, each with the states in which to enter and leave it."""
     numbered = with_positions(rows.distinct(), F.col("message"), within=["conv_id"])
     part = F.expr(f"(row_number - 1) div {part_size}").alias("part")
-    parts = materialize(
-        numbered.groupBy("conv_id", part).agg(
-            F.sort_array(F.collect_list("message")).alias("messages")
-        )
-    )
+    in_order = F.sort_array(F.collect_list("message")).alias("messages")
+    parts = materialize(numbered.groupBy("conv_id", part).agg(in_order))
 
     def crossings(part: dict) -> list[dict]:
         costs = [
@@ -212,31 +223,56 @@ def _cut_into_parts(rows: DataFrame, repair: RoleRepair, part_size: int) -> Data
             for entry, ending in product(repair.legal_turns, ([], [END]))
             for leave, (cost, _) in repair.cheapest(part["roles"] + ending, entry).items()
         ]
-        return [{"conv_id": part["conv_id"], "part": part["part"], "costs": costs}]
-
-    def chain(tables: pa.Table) -> pa.Table:
-        tables = tables.sort_by("part")
-        best = {START: (0, ())}
-        for costs in tables["costs"]:
-            reached = {}
-            for entry, leave, cost in map(dict.values, costs.as_py()):
-                if entry in best and best[entry][0] + cost < reached.get(leave, (math.inf,))[0]:
-                    reached[leave] = (best[entry][0] + cost, (entry, best[entry][1]))
-            best = reached
-        entries = _unwind(best[END][1])
-        states = tables.drop_columns("costs").append_column("entry", [entries])
-        return states.append_column("leave", [[*entries[1:], END]])
-
-    keys = "conv_id bigint, part bigint"
-    tables = _map_rows(
-        parts.select("conv_id", "part", F.col("messages.role").alias("roles")),
-        crossings,
-        f"{keys}, costs array<struct<entry: string, leave: string, cost: bigint>>",
-    )
-    states = tables.groupBy("conv_id").applyInArrow(chain, f"{keys}, entry string, leave string")
+        return [part | {"costs": costs}]
+
+    roles = parts.select("conv_id", "part", F.col("messages.role").alias("roles"))
+    tables = _map_rows(roles, crossings, _COSTS_SCHEMA)
+    return _with_states(parts, _fix_states(tables, list(repair.legal_turns), max(part_size, 2)))
+
+
+def _fix_states(tables: DataFrame, states: list[str], bundle_size: int) -> DataFrame:
+    """From each part's crossing costs, the states between which the cheapest repair crosses it.
+
+    The tables are chained in bundles. Where a conversation has several, a bundle is in turn
+    treated as a part.
+    """
+    members = F.sort_array(F.collect_list(F.struct("part", "costs"))).alias("members")
+    number = F.expr(f"part div {bundle_size}").alias("part")
+    bundles = materialize(tables.groupBy("conv_id", number).agg(members))
+
+    def options(state: str, member: dict) -> Iterator[tuple[int, str, dict]]:
+        for crossing in member["costs"]:
+            if crossing["entry"] == state:
+                yield crossing["cost"], crossing["leave"], crossing | {"part": member["part"]}
+
+    def crossings(bundle: dict) -> list[dict]:
+        costs = [
+            (entry, leave, cost)
+            for entry in states
+            for leave, (cost, _) in _cheapest_trails(entry, bundle["members"], options).items()
+        ]
+        return [bundle | {"costs": costs}]
+
+    def trace(bundle: dict) -> list[dict]:
+        _, trail = _cheapest_trails(bundle["entry"], bundle["members"], options)[bundle["leave"]]
+        return [crossing | {"conv_id": bundle["conv_id"]} for crossing in _unwind(trail)]
+
+    if bundles.where(F.col("part") > 0).isEmpty():
+        framed = _from_start_to_end(bundles)
+    else:
+        coarser = _map_rows(bundles, crossings, _COSTS_SCHEMA)
+        framed = _with_states(bundles, _fix_states(coarser, states, bundle_size))
+    return _map_rows(framed, trace, f"{_KEYS}, entry string, leave string")
+
+
+def _with_states(parts: DataFrame, states: DataFrame) -> DataFrame:
     return lookup(parts, states, ["conv_id", "part"], "inner", nulls_match=True)
 
 
+def _from_start_to_end(parts: DataFrame) -> DataFrame:
+    return parts.withColumns({"entry": F.lit(START), "leave": F.lit(END)})
+
+
 def _render(part: dict, repair: RoleRepair, template: Template) -> dict:
     """Repair one part between its two states, and write it out."""
     messages = part["messages"] + [{"role": END, "text": ""}] * (part["leave"] == END)

@@ -1,6 +1,7 @@
 """Role repair against trying every labelling, and the rendering. All chats are made up."""
 
 import random
+from functools import cache
 from itertools import pairwise, product
 
 import pytest
@@ -18,20 +19,17 @@ def is_legal(states) -> bool:
     return all(following in LEGAL_TURNS[state] for state, following in pairwise(states))
 
 
-INSERTIONS = {
-    (one, other): min(
-        (n for n in range(4) for between in product(ROLES, repeat=n) if is_legal([one, *between, other])),
-        default=1000,
-    )
-    for one, other in product(LEGAL_TURNS, (*ROLES, END))
-}
+@cache
+def step_cost(one: str, other: str) -> int:
+    fillings = (between for count in range(4) for between in product(ROLES, repeat=count))
+    costs = [3 * len(between) for between in fillings if is_legal([one, *between, other])]
+    return 2 if one == other else min(costs, default=1000)
 
 
 def least_cost(given: tuple) -> int:
     def cost(labels: tuple) -> int:
         naming = sum(0 if old == new else 5 if old else 1 for old, new in zip(given, labels))
-        steps = pairwise([START, *labels, END])
-        return naming + sum(2 if one == other else 3 * INSERTIONS[one, other] for one, other in steps)
+        return naming + sum(step_cost(*step) for step in pairwise([START, *labels, END]))
 
     return min(map(cost, product(ROLES, repeat=len(given))))
 
