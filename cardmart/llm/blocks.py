@@ -36,7 +36,8 @@ def pack(shards: np.ndarray, *columns: np.ndarray) -> pa.Table:
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         numbers.append(shard)
         blocks.append(b"".join(parts) + stream.flush())
-    return pa.table({"shard": pa.array(numbers, pa.int32()), "block": pa.array(blocks, pa.binary())})
+    schema = pa.schema({"shard": pa.int32(), "block": pa.binary()})
+    return pa.table([numbers, blocks], schema=schema)
 
 
 def unpack(blocks: pa.Table, n_columns: int) -> np.ndarray:

@@ -62,7 +62,8 @@ class JaccardJoin:
         if not further.isEmpty():
             links = roots.select("node", "root").union(further.select("left", "right"))
             roots = connected_components(links, "node", "root")
-        return _with_root(self.members, roots).withColumnRenamed("root", "component_id")
+        component = F.col("root").alias("component_id")
+        return _with_root(self.members, roots).select(*self.members.columns, component)
 
     def _links_among(self, pairs: DataFrame) -> DataFrame:
         """Count the pairs' overlaps fragment by fragment, sum them, and apply the threshold."""

@@ -219,7 +219,8 @@ def _best_languages(word_lists: pa.Array, model: LanguageModel) -> tuple[np.ndar
         return np.zeros(n_texts, np.int64), np.zeros(n_texts)
     words, rows = flatten(word_lists)
     encoded = words.dictionary_encode()
-    by_word, occurrences = model.word_log_likelihoods(encoded.dictionary), encoded.indices.to_numpy()
+    by_word = model.word_log_likelihoods(encoded.dictionary)
+    occurrences = encoded.indices.to_numpy()
     by_text = np.stack([np.bincount(rows, scores[occurrences], n_texts) for scores in by_word.T])
     posterior = 1 / np.exp(by_text - by_text.max(axis=0)).sum(axis=0)
     has_words = np.bincount(rows, minlength=n_texts) > 0

@@ -37,10 +37,10 @@ SIGNALS = {
     "long_words": ("word_chars", "n_words"),
     "short_words": ("n_words", "word_chars"),
 }
-SLACKS = (1.0, 1.1, 1.25, 1.5, 2.0, 3.0, 5.0, 10.0)
 
-# Proposed cutoffs are powers of this number.
+# Proposed cutoffs, and the factors up to ten by which they are loosened, are powers of this.
 _GRID_STEP = 1.05
+SLACKS = tuple(_GRID_STEP**power for power in range(48))
 # A rule must gain this share of the bad examples, and is not tightened for its last few.
 _MIN_GAIN_SHARE = 0.05
 _GAIN_TOLERANCE = 0.995
@@ -239,7 +239,7 @@ def _strictest_cleared(
     held_out: DataFrame, proposals: DataFrame, max_false_rejection: float, level: float
 ) -> DataFrame:
     """Per pool, the smallest slack whose false rejections are significantly below the limit."""
-    worst = F.greatest(*_excesses().values())
+    worst = F.col("worst")
     trials = [
         F.struct(F.lit(slack).alias("slack"), F.count_if(worst > slack).alias("n_rejected"))
         for slack in SLACKS
@@ -248,6 +248,7 @@ def _strictest_cleared(
     # Rejections only fall as the slack grows, so every looser set is cleared with the strictest.
     return (
         lookup(held_out, proposals, "pool", "inner")
+        .withColumn("worst", F.greatest(*_excesses().values()))
         .groupBy("pool")
         .agg(F.count("*").alias("n_held_out"), F.array(*trials).alias("trials"))
         .select("pool", n, F.inline("trials"))

@@ -59,7 +59,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and checksums of its ids and of their decoded text."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     vocabulary = bpe.load_vocabulary(tokenizer_path(BPE_FILE, tokenizer_dir))

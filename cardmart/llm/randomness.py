@@ -26,7 +26,8 @@ _COMMONEST_LETTERS = "etaoinsr"
 
 
 def _symbol_class(symbol: str) -> tuple[bool, ...]:
-    return symbol.isdigit(), symbol.isupper(), symbol.islower(), symbol.lower() in _COMMONEST_LETTERS
+    is_common = symbol.lower() in _COMMONEST_LETTERS
+    return symbol.isdigit(), symbol.isupper(), symbol.islower(), is_common
 
 
 _CLASS_OF = {symbol: _symbol_class(symbol) for symbol in "".join(ENCODINGS.values())}

@@ -98,7 +98,7 @@ def with_secrets(docs: DataFrame, cutoffs: Cutoffs) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, cutoffs: Cutoffs, marker: str = "[SECRET]") -> DataFrame:
-    """Replace each find, or run of overlapping finds, in ``text`` by ``marker``. Null stays null."""
+    """Replace each find, or run of overlapping finds, by ``marker``. A null text stays null."""
     limit_arrow_batches(docs.sparkSession)
 
     def without(text: str, spans: list[tuple[str, int, int]]) -> str:

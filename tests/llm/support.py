@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 from cardmart.llm.tables import SCHEMAS
 from tests.support import physical_plan
 
+SYLLABLES = "ta ne ri so lu ka mi po de an"
 ODD_TEXTS = [
     None,
     "",
     " \t\n\x0b\x0c\r ",
     "one",
-    "no break space \x1c\x85 stays",
-    "ÀÉ Straße İstanbul ΟΔΟΣ 日本語 😀 é",
+    "no\u00a0break\u2003space \x1c\x85 stays",
+    "ÀÉ Straße İstanbul ΟΔΟΣ 日本語 😀 e\u0301",
     "a\n\na\n \n \na\r\nb #*$%&|<>",
     "ab " * 30_000,
 ]
@@ -51,7 +52,7 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def prose(rng: random.Random, n_words: int, syllables: str = "ta ne ri so lu ka mi po de an") -> str:
+def prose(rng: random.Random, n_words: int, syllables: str = SYLLABLES) -> str:
     """Random words of one to three syllables."""
     parts = syllables.split()
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(n_words))

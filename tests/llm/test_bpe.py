@@ -21,10 +21,10 @@ BYTE_FILE = "byte_bpe_50k.json"
 TRICKY_TEXTS = [
     "aaaaaaaaaaaaaaaaaaaaaaa !!!!!!!!!!!!! hahahahahaha 0000000",
     "It's <|endoftext|>we'll<|startoftext|> <|ENDOFTEXT|> <|endof text|>",
-    "two  spaces \n\n and    　 wide ones  ",
+    "two  spaces \n\n and\u00a0 \u2003 \u3000 wide ones  ",
     "x" * 50_000,
 ]
-FRAGMENTS = [*"aeht  \n\t'!1é́  \x00\x1fΣİ日😀", "'s", "in", "<|endoftext|>"]
+FRAGMENTS = [*"aeht  \n\t'!1é\u0301\u00a0\u2028\x00\x1fΣİ日😀", "'s", "in", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[BPE_FILE, BYTE_FILE])

@@ -34,9 +34,9 @@ def test_recall_is_high_and_no_link_is_false(spark):
     assert (n_links <= linked.sum(axis=1)).all()
     assert n_links[:600].sum() >= 0.97 * linked[:600].sum() > 200
     assert n_links.sum() >= 0.99 * linked.sum()
-    assert {n: row.component_id for n, row in groups.items()} == smallest_reachable(groups, pairs + [
-        (2600 + n, 3300 + n) for n in range(50)
-    ])
+    copies = [(2600 + n, 3300 + n) for n in range(50)]
+    components = {n: row.component_id for n, row in groups.items()}
+    assert components == smallest_reachable(groups, pairs + copies)
 
 
 def test_windows_reach_across_blocks(spark):

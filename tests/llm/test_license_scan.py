@@ -60,8 +60,8 @@ def test_ordinary_and_odd_texts_are_unknown(spark, model):
 
 
 def test_every_paragraph_of_a_long_text_is_read(spark, model):
-    text = "filler line\n" * 20_000 + "All rights reserved.\n" + "Released under the MIT License.\n" * 2
-    (row,) = scan(spark, model, [text])
+    notices = "All rights reserved.\n" + "Released under the MIT License.\n" * 2
+    (row,) = scan(spark, model, ["filler line\n" * 20_000 + notices])
     assert row.licenses == ["MIT", "Proprietary"]
     assert [finding.paragraph for finding in row.findings] == [20_000, 20_001, 20_002]
     assert all(finding.probability > 0.9 and finding.similarity == 1 for finding in row.findings)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardmart.llm.mixing import mix_sources, permute, repeating_weights
 from tests.llm.support import by_id, documents, runs_python, table, with_clashes, words_of
-from tests.support import AS_IF_LARGE, multiset, settings, tuples
+from tests.support import AS_IF_LARGE, settings, tuples
 
 BLOCK = 16
 
@@ -105,7 +105,7 @@ def test_no_block_repeats_before_its_source_is_used_up(mixture):
 def test_the_mix_ignores_partitioning_and_runs_no_python(spark, rows, mixture):
     with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "5"}):
         again = plan(documents(spark, rows[::-1]).repartition(7))
-        assert multiset(again.pieces) == multiset(mixture.pieces)
+        assert Counter(again.pieces.collect()) == Counter(mixture.pieces.collect())
     assert not any(map(runs_python, (again.usage(), again.blocks(), again.documents())))
 
 

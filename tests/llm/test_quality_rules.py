@@ -36,7 +36,8 @@ def expected_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    repeated = {start + step for start in starts for step in range(5)}
     return (
         len(words),
         sum(map(len, words)),
@@ -49,8 +50,8 @@ def expected_counts(text: str | None) -> tuple:
 
 def test_counts_equal_brute_force(spark):
     rng = random.Random(4)
-    texts = ODD_TEXTS + ["".join(rng.choices("aab#   \n", k=rng.randrange(400))) for _ in range(150)]
-    texts += [" ".join(rng.choices("abc", k=rng.randrange(40))) for _ in range(150)]
+    texts = ["".join(rng.choices("aab#   \n", k=rng.randrange(400))) for _ in range(150)]
+    texts += [" ".join(rng.choices("abc", k=rng.randrange(40))) for _ in range(150)] + ODD_TEXTS
     docs = with_clashes(documents(spark, list(enumerate(texts))), "n_words", "base_failed", "words")
     counted = by_id(with_text_counts(docs).select("doc_id", *COUNTS))
     assert [counted[n][1:] for n in range(len(texts))] == list(map(expected_counts, texts))
@@ -87,7 +88,7 @@ def test_false_rejections_stay_limited_where_good_and_bad_overlap(spark):
 
     docs = with_clashes(documents(spark, rows), "kept", "cutoffs", "signals", "stratum")
     counted = materialize(with_text_counts(docs))
-    cutoffs = materialize(calibrate_cutoffs(counted, table(spark, labels, LABELS), rejection_cost=1))
+    cutoffs = calibrate_cutoffs(counted, table(spark, labels, LABELS), rejection_cost=1)
     judged = apply_cutoffs(counted, cutoffs)
     kept = {row.doc_id: row.kept for row in judged.collect()}
     rejected = Counter(case for n, case in enumerate(cases) if n % 2 == 0 and not kept[n])
@@ -113,7 +114,7 @@ def test_without_labels_only_the_fixed_rules_reject(spark):
 
 def test_the_query_rejects_junk_and_spares_good_documents(spark, sample_data):
     folder = str(sample_data / "sf0.1")
-    labelled = quality_verdicts(spark, folder).join(read_corpus_table(spark, folder, "labels"), "doc_id")
-    rates = labelled.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
-    kept = dict(rates.collect())
+    judged = quality_verdicts(spark, folder).where("NOT base_failed")
+    labelled = judged.join(read_corpus_table(spark, folder, "labels"), "doc_id")
+    kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.05
