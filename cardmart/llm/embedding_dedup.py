@@ -6,7 +6,8 @@ those that follow it, and the verified pairs of all passes are united into compo
 
 A window cannot hold all partners of a vector in a crowd of near copies, though it does connect
 them. So the links inside each component are then counted exactly, in tiles of bounded size that
-give counts and not pairs. Identical vectors take part once, with their number of copies.
+give counts and not pairs. Identical vectors take part once, with their number of copies, and
+those within half the threshold's angle of one vector are known to link without being compared.
 """
 
 import math
@@ -15,7 +16,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.llm.arrays import column, groups, map_chunks
@@ -26,6 +27,7 @@ from cardmart.operators.ranking import with_positions
 from cardmart.sources.scratch import materialize
 
 _SIGNATURE_BITS = 63
+_ROUNDING_MARGIN = 1e-9
 # Each pass shuffles the vectors once; this many run at a time.
 _PASSES_AT_ONCE = 3
 
@@ -35,7 +37,8 @@ class NearDuplicates:
     """The outcome of the passes; see :func:`find_near_duplicates`.
 
     ``members`` maps each ``vec_id`` to its ``node``, the smallest id with the same vector and
-    label. ``pairs`` holds the verified pairs of nodes: ``left`` < ``right``, and their ``cosine``.
+    label. ``pairs`` holds verified pairs of nodes: ``left`` < ``right``, and their ``cosine``. A
+    pair is left out where two closer neighbours in the same pass already connect it.
     """
 
     members: DataFrame
@@ -47,11 +50,9 @@ class NearDuplicates:
     def groups(self) -> DataFrame:
         """Per ``vec_id``: ``n_links``, ``component_id`` (its smallest id) and whether ``kept``."""
         roots = connected_components(self.pairs, "left", "right")
-        own_roots = roots.select(F.col("root").alias("node"), "root").distinct()
-        linked = materialize(self.nodes.join(roots.union(own_roots), "node"))
         outcome = (
             self.nodes.select("node", "copies")
-            .join(self._count_links(linked), "node", "left")
+            .join(self._count_links(self._mark_cores(roots)), "node", "left")
             .join(roots, "node", "left")
             .where((F.col("copies") > 1) | F.isnotnull("others"))
         )
@@ -63,16 +64,35 @@ class NearDuplicates:
             (component == F.col("vec_id")).alias("kept"),
         )
 
+    def _mark_cores(self, roots: DataFrame) -> DataFrame:
+        """The linked nodes with their ``root``, and whether they lie ``in_core``, close to it."""
+        own_roots = roots.select(F.col("root").alias("node"), "root").distinct()
+        centres = self.nodes.join(own_roots, "node").select("root", F.col("vector").alias("centre"))
+        linked = lookup(self.nodes.join(roots.union(own_roots), "node"), centres, "root")
+        norms = F.sqrt(_dot("vector", "vector")) * F.sqrt(_dot("centre", "centre"))
+        half_angle_cosine = math.sqrt((1 + self.threshold) / 2) + _ROUNDING_MARGIN
+        in_core = _dot("vector", "centre") > half_angle_cosine * norms
+        return materialize(linked.withColumn("in_core", in_core).drop("centre"))
+
     def _count_links(self, linked: DataFrame) -> DataFrame:
         """For each node, the vectors of other nodes in its component that it links with."""
         threshold = self.threshold
-        tile_counts = linked.groupBy("root").agg(
-            F.ceil(F.count("*") / self.block_size).alias("tiles")
+        in_core, rim_tiles, draw = F.col("in_core"), F.col("rim_tiles"), F.xxhash64("node")
+        sizes = linked.groupBy("root").agg(
+            F.ceil(F.count_if(~in_core) / self.block_size).alias("rim_tiles"),
+            F.ceil(F.count_if(in_core) / self.block_size).alias("core_tiles"),
+            F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
         )
-        placed = lookup(linked, tile_counts, "root").withColumns(
-            {"tile": F.pmod(F.xxhash64("node"), "tiles")}
+        core_tile = rim_tiles + F.pmod(draw, "core_tiles")
+        placed = lookup(linked, sizes, "root").withColumns(
+            {
+                "tile": F.when(in_core, core_tile).otherwise(F.pmod(draw, rim_tiles)),
+                "to_visit": rim_tiles + F.when(in_core, 0).otherwise(F.col("core_tiles")),
+            }
         )
-        visits = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        within_core = placed.where(in_core).select("node", F.col("core_copies") - F.col("copies"))
+        others = F.explode(F.sequence(F.lit(0), F.col("to_visit") - 1))
+        visits = placed.where(F.col("to_visit") > 0).withColumn("other", others)
         meetings = visits.select(
             "root",
             F.least("tile", "other").alias("low"),
@@ -92,7 +112,7 @@ class NearDuplicates:
         counts = meetings.groupBy("root", "low", "high").applyInArrow(
             count, "node bigint, others bigint"
         )
-        return counts.groupBy("node").agg(F.sum("others").alias("others"))
+        return counts.union(within_core).groupBy("node").agg(F.sum("others").alias("others"))
 
 
 def find_near_duplicates(
@@ -160,6 +180,11 @@ def _collapse_copies(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members.select("vec_id", "node"), nodes.drop("digest")
 
 
+def _dot(one: str, other: str) -> Column:
+    products = F.zip_with(one, other, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     values /= np.abs(values).max(axis=1, keepdims=True)
@@ -214,12 +239,13 @@ def _compare_windows(block: pa.Table, threshold: float, window: int, block_size:
     block = block.sort_by("place")
     nodes, vectors, found = block["node"].to_numpy(), column(block, "vector"), []
     for _, rows in groups(column(block, "cohort").dictionary_encode().indices.to_numpy()):
-        units = _unit_vectors(vectors.take(rows))
+        units, cosines = _unit_vectors(vectors.take(rows)), np.zeros((len(rows), len(rows)))
         for start in range(0, len(rows), window):
-            cosines = units[start : start + window] @ units[start : start + 2 * window].T
-            one, other = np.nonzero(cosines >= threshold)
-            inside = (one < other) & (other <= one + window) & (rows[start + one] < block_size)
-            one, other = one[inside], other[inside]
-            ends = np.sort([nodes[rows[start + one]], nodes[rows[start + other]]], axis=0)
-            found.append(pa.table([*ends, cosines[one, other]], ["left", "right", "cosine"]))
+            near, reach = slice(start, start + window), slice(start, start + 2 * window)
+            cosines[near, reach] = units[near] @ units[reach].T
+        linked = np.tril(np.triu(cosines >= threshold, 1), window)
+        closest_before = len(rows) - 1 - linked[::-1].argmax(axis=0)
+        one, other = np.nonzero(linked & ~linked[:, closest_before] & (rows < block_size)[:, None])
+        ends = np.sort([nodes[rows[one]], nodes[rows[other]]], axis=0)
+        found.append(pa.table([*ends, cosines[one, other]], ["left", "right", "cosine"]))
     return pa.concat_tables(found)

@@ -18,7 +18,7 @@ def test_recall_is_high_and_no_link_is_false(spark):
     rng = np.random.default_rng(15)
     singles = rng.standard_normal((2000, 32))
     twins = singles[:600] + 0.19 * rng.standard_normal((600, 32))
-    crowd = singles[-1] + 0.12 * rng.standard_normal((700, 32))
+    crowd = singles[-1] + rng.uniform(0.02, 0.17, (700, 1)) * rng.standard_normal((700, 32))
     vectors = np.concatenate([singles, twins, crowd, crowd[:50]]).astype(np.float32)
     labels = np.arange(len(vectors)) % 2
     units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
@@ -39,10 +39,10 @@ def test_recall_is_high_and_no_link_is_false(spark):
     assert components == smallest_reachable(groups, pairs + copies)
 
 
-def test_windows_reach_across_blocks(spark):
+def test_one_pass_chains_a_crowd_across_blocks(spark):
     rows = [(n, [1.0, n * 1e-4], 0) for n in range(40)]
     found = find_near_duplicates(embeddings(spark, rows), window=3, block_size=5, recall=0.01)
-    assert found.pairs.count() == 39 + 38 + 37
+    assert found.pairs.count() == 39
 
 
 def test_odd_vectors_link_with_nothing(spark):
