@@ -11,12 +11,14 @@ from cardmart.sources.scratch import materialize
 # Quantiles are read off a histogram whose bins are a thousandth of a perplexity wide.
 _BINS_PER_NAT = 1000
 
+MIN_HELD_OUT = 50
+
 
 def classify_by_perplexity(
     docs: DataFrame,
     trusted_ids: DataFrame,
     *,
-    keep_quantile: float = 0.995,
+    keep_quantile: float = 0.999,
     holdout_share: float = 0.2,
     seed: int = 0,
     **model_options,
@@ -45,8 +47,10 @@ def apply_quantiles(scored: DataFrame, keep_quantile: float) -> DataFrame:
 
     ``bucket`` is ``head``, ``middle`` or ``tail``: the document's third of its language by
     perplexity. ``cutoff`` is the perplexity that a new trusted text stays within with probability
-    ``keep_quantile``, by its rank among the ``held_out`` ones. Where those are too few to tell, it
-    is that quantile of all the language's documents. Ties fall on the better side.
+    ``keep_quantile``, by its rank among the ``held_out`` ones. A language with too few of them
+    takes the highest held-out perplexity of any language. If it has none, or all together have
+    fewer than :data:`MIN_HELD_OUT`, the cutoff is that quantile of all its documents. Ties fall on
+    the better side.
     """
     if not 0 < keep_quantile <= 1:
         raise ValueError("the quantile lies in (0, 1]")
@@ -66,7 +70,13 @@ def apply_quantiles(scored: DataFrame, keep_quantile: float) -> DataFrame:
     def first_bin(name: str, least: float) -> Column:
         return F.min(F.when(F.col(name) >= least, F.col("bin")))
 
-    last_kept = F.coalesce(first_bin("cover", keep_quantile), first_bin("share", keep_quantile))
+    highest = F.when(F.count("*") >= MIN_HELD_OUT, F.max(own_bin))
+    (highest_held_out,) = scored.where("held_out").agg(highest).first()
+    last_kept = F.coalesce(
+        first_bin("cover", keep_quantile),
+        F.when(F.max("n_held_out") > 0, highest_held_out),
+        first_bin("share", keep_quantile),
+    )
     limits = shares.groupBy("lang").agg(
         F.array(first_bin("share", 1 / 3), first_bin("share", 2 / 3), last_kept).alias("cutoff")
     )

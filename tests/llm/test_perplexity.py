@@ -100,6 +100,14 @@ def test_quantiles_are_taken_within_each_language(spark):
     assert Counter(row.bucket for row in judged) == {"head": 23, "middle": 20, "tail": 20}
 
 
+def test_a_language_with_few_held_out_texts_borrows_the_loosest_cutoff(spark):
+    rows = [("large", 100.0 + n, True) for n in range(99)]
+    rows += [("small", 90.0, True), ("small", 198.0, False), ("small", 199.0, False)]
+    scored = table(spark, rows, "lang string, perplexity double, held_out boolean")
+    judged = apply_quantiles(scored.selectExpr("*", "9 AS n_tokens"), 0.9).collect()
+    assert Counter(row.lang for row in judged if row.kept) == {"large": 90, "small": 2}
+
+
 def test_unseen_good_text_stays_and_junk_goes(spark):
     rng = random.Random(10)
     good = [(n, prose(rng, 80, "ta ne ri so")) for n in range(1500)]
