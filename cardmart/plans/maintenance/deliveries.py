@@ -102,7 +102,8 @@ def update_mart(layers: Layers, feed: DataFrame) -> Star:
     """Apply the feed to a mart's raw table and its star, and return the updated star.
 
     The dimensions grow first, so new institutions are loaded too and every existing key keeps its
-    meaning. Neither layer is committed until the fact has been reconciled with the raw table.
+    meaning. Neither layer is committed until the fact has been reconciled with the raw table. A
+    risk view that was published with the star no longer fits it, and is retired.
     """
     with layers.curated.change() as star, layers.raw.change() as raw:
         delivered = merge_into_raw(raw, feed)
@@ -111,6 +112,7 @@ def update_mart(layers: Layers, feed: DataFrame) -> Star:
             delivered, star.read(model.DIM_INSTITUTION), star.read(model.DIM_DESCRIPTION)
         )
         upsert(star, model.FACT, materialize(keyed), model.FACT_FILING)
+        star.tables.pop(model.RISK_VIEW, None)
         require_sound_keys(star)
         require_same_count(star.read(model.FACT), raw.read(model.RAW))
     return Star(star.read)

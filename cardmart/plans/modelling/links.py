@@ -74,6 +74,9 @@ def offer_star(
         with layers.curated.change() as draft:
             replace_star(draft, staged)
             draft.save(model.RISK_VIEW, risk_by_franchise(offer, accounts))
+        # A risk view among the reports belongs to the star that has just been retired.
+        with layers.reports.change() as reports:
+            reports.tables.pop(model.RISK_VIEW, None)
     return outcome
 
 
