@@ -53,7 +53,7 @@ class ExportFormat:
             raise ValueError(f"an export must have the fields {missing}")
 
     def holds_no_data(self, line: Column) -> Column:
-        """Whether a line is empty or a header, which otherwise starts with the first field."""
+        """Whether a line is empty or a header. By position, one starts with the first name."""
         if self.by_header:
             return (line == "") | (line == F.col("header"))
         return (line == "") | line.rlike(rf'\A\uFEFF?"?{re.escape(self.fields[0].upper())}')
@@ -116,9 +116,8 @@ def read_headers(lines: DataFrame, layout: ExportFormat) -> DataFrame:
     """Per file of :func:`read_export_lines`: its ``header``, checked, and its ``line_count``."""
     place = F.struct("split_start", F.monotonically_increasing_id())
     files = lines.withColumn("place", place).groupBy("file_name")
-    headers = files.agg(
-        F.min_by("line_text", "place").alias("header"), F.count("*").alias("line_count")
-    )
+    header = F.min_by(F.when(F.col("split_start") == 0, F.col("line_text")), "place")
+    headers = files.agg(header.alias("header"), F.count("*").alias("line_count"))
     return headers.withColumns(layout.check_header(F.col("header")))
 
 

@@ -191,3 +191,18 @@ def edit_distance(one: str, other: str) -> int:
 def files_under(folder: str) -> dict[Path, int]:
     """Every file below a folder, with the time at which it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def lose_executors(spark: SparkSession) -> int:
+    """Forget all shuffle output and cached blocks, as Spark does for a lost executor.
+
+    Returns how many map outputs were forgotten.
+    """
+    context = spark.sparkContext._jsc
+    tracker = context.sc().env().mapOutputTracker()
+    shuffles = [int(key) for key in tracker.shuffleStatuses().keys().mkString(" ").split()]
+    lost = sum(tracker.getNumAvailableOutputs(shuffle) for shuffle in shuffles)
+    tracker.removeOutputsOnExecutor(context.sc().env().executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    return lost

@@ -4,22 +4,7 @@ import pytest
 
 from cardmart.expected import expected_sql
 from cardmart.registry import all_queries
-from tests.support import AS_IF_LARGE, assert_same_rows, database, settings, tuples
-
-
-def lose_executors(spark) -> int:
-    """Forget all shuffle output and cached blocks, as Spark does for a lost executor.
-
-    Returns how many map outputs were forgotten.
-    """
-    context = spark.sparkContext._jsc
-    tracker = context.sc().env().mapOutputTracker()
-    shuffles = [int(key) for key in tracker.shuffleStatuses().keys().mkString(" ").split()]
-    lost = sum(tracker.getNumAvailableOutputs(shuffle) for shuffle in shuffles)
-    tracker.removeOutputsOnExecutor(context.sc().env().executorId())
-    for cached in context.getPersistentRDDs().values():
-        cached.unpersist(True)
-    return lost
+from tests.support import AS_IF_LARGE, assert_same_rows, database, lose_executors, settings, tuples
 
 
 @pytest.mark.parametrize(
