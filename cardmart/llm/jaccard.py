@@ -163,7 +163,8 @@ def jaccard_join(
         .join(_private_counts(texts, width, ratio), "doc_id", "left")
         .where(F.col("n_leading") - F.zeroifnull("n_private") >= F.col("must_share"))
     )
-    chosen = filter_by_id(texts, promising).groupBy("doc_id").agg(_standing("text").alias("text"))
+    standing = F.max_by("text", F.xxhash64("text")).alias("text")
+    chosen = filter_by_id(texts, promising).groupBy("doc_id").agg(standing)
     segments = end_phase(
         map_chunks(
             chosen,
@@ -184,12 +185,8 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     single = filter_by_id(docs, groups.where(~is_first | is_repeated), "left_anti")
     repeated = filter_by_id(docs, groups.where(is_first & is_repeated))
     rows = repeated.select("doc_id", "text", F.struct("*").alias("row"))
-    once = rows.groupBy("doc_id").agg(_standing("row").alias("row")).select("row.*")
-    return single.unionByName(once)
-
-
-def _standing(name: str) -> Column:
-    return F.max_by(name, F.xxhash64("text"))
+    standing = F.max_by("row", F.struct(F.xxhash64("text"), F.to_json("row"))).alias("row")
+    return single.unionByName(rows.groupBy("doc_id").agg(standing).select("row.*"))
 
 
 def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:

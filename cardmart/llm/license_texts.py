@@ -117,7 +117,7 @@ OTHER_NAMES = (
 
 # Prose that borrows the words of notices, and also belongs to the unknown class.
 LOOKALIKES = (
-    "The driver lost their license and was released under supervision.",
+    "The trucker lost their license and was released under supervision.",
     "They studied at MIT and later worked on free software.",
     "The Apache web server was updated to version 2.4.",
     "The general public is not admitted without permission.",

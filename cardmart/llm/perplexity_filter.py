@@ -23,7 +23,7 @@ def classify_by_perplexity(
     seed: int = 0,
     **model_options,
 ) -> DataFrame:
-    """Train on the documents listed in ``trusted_ids``, then score and judge all documents.
+    """Train on the documents listed in ``trusted_ids``, then score and classify all documents.
 
     A model finds its own training texts too likely, so ``holdout_share`` of the trusted documents
     are kept from it, to set the cutoffs of :func:`apply_quantiles`. Returns ``doc_id``, ``lang``,

@@ -11,7 +11,7 @@ from cardmart.llm.queries import BPE_FILE
 from cardmart.llm.tables import DOCUMENT_COLUMNS, SCHEMAS
 from cardmart.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes, words_of
-from tests.test_lost_executors import lose_executors
+from tests.support import lose_executors
 
 
 def write_corpus(spark, folder, rows, labels) -> str:
