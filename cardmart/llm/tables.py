@@ -18,6 +18,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 MAX_BROADCAST_IDS = 2_000_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -42,11 +44,14 @@ def filter_by_id(
 
 
 def end_phase(rows: DataFrame) -> DataFrame:
-    """Store the outcome of a heavy phase, and let Spark reclaim the shuffle files behind it.
+    """Store the outcome of a heavy phase, and have Spark release the shuffle files behind it.
 
-    Spark's cleaner only notices unused shuffles when the JVM collects garbage, which it otherwise
-    prompts every half hour.
+    They would otherwise fill the executors' disks until the JVM happens to collect their handles.
     """
-    stored = materialize(rows)
-    rows.sparkSession._jvm.System.gc()
-    return stored
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
