@@ -29,8 +29,8 @@ def map_chunks(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, chunk_bytes):
             yield from _small_batches(function(chunk).to_batches())
-        # The worker outlives the task, and would hold on to its peak memory while idle.
-        pa.default_memory_pool().release_unused()
+            # Arrow would hold on to its peak memory, even while the worker is idle between tasks.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 

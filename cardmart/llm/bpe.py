@@ -26,6 +26,9 @@ from tokenizers import Tokenizer
 from cardmart.llm.arrays import MEGABYTE, groups, map_chunks, offsets, utf8_bytes
 
 _NONE = -1
+# Steps that need much memory for each item take this many items at a time.
+_STRETCHES_AT_ONCE = 50_000
+_POSITIONS_AT_ONCE = 250_000
 
 
 @dataclass(frozen=True)
@@ -119,14 +122,17 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of non-null texts. Each distinct stretch between spaces is encoded once."""
-    stretches, first_stretch = _cut_before_spaces(texts)
-    encoded = stretches.dictionary_encode()
-    symbols, word_ends, stretch_bounds = _spell_out(encoded.dictionary, vocabulary)
-    _apply_merges(symbols, word_ends, vocabulary.merges)
-
-    remains = symbols != _NONE
-    distinct_ids = pa.ListArray.from_arrays(offsets(remains)[stretch_bounds], symbols[remains])
-    ids = distinct_ids.take(encoded.indices)
+    encoded, first_stretch = _cut_before_spaces(texts)
+    spelt = (
+        _spell_out(encoded.dictionary.slice(start, _STRETCHES_AT_ONCE), vocabulary)
+        for start in range(0, len(encoded.dictionary) + 1, _STRETCHES_AT_ONCE)
+    )
+    symbols, ends_word, lengths = map(np.concatenate, zip(*spelt, strict=True))
+    _apply_merges(symbols, ends_word, vocabulary.merges)
+
+    remaining = np.flatnonzero(symbols != _NONE)
+    bounds = np.searchsorted(remaining, offsets(lengths))
+    ids = pa.ListArray.from_arrays(bounds, symbols[remaining]).take(encoded.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(first_stretch), ids.values)
 
 
@@ -137,8 +143,11 @@ def _byte_symbols() -> list[str]:
     return [chr(value if visible[value] else next(stand_ins)) for value in range(256)]
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut where a space follows anything but white space; no word reaches across such a place."""
+def _cut_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts' stretches, and the number of each text's first.
+
+    A stretch ends where a space follows anything but white space, since no word reaches across.
+    """
     data, text_bounds = utf8_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (data[1:] == 32) & (data[:-1] > 32)
@@ -149,13 +158,13 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     stretches = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-    return stretches, np.searchsorted(cuts, text_bounds)
+    return stretches.dictionary_encode(), np.searchsorted(cuts, text_bounds)
 
 
 def _spell_out(
     stretches: pa.Array, vocabulary: Vocabulary
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stretches as one-byte symbols, each word's last position, and each stretch's bounds."""
+    """The stretches as one-byte symbols, whether each ends a word, and each stretch's length."""
     splitter = Tokenizer.from_str(vocabulary.splitter_json)
     normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
     split = splitter.pre_tokenizer.pre_tokenize_str
@@ -182,15 +191,17 @@ def _spell_out(
     symbols, word_ends = inside[codes], starts[1:] - 1
     symbols[word_ends] = at_end[codes[word_ends]]
     symbols[word_ends[list(added_at)]] = list(added_at.values())
-    return symbols, word_ends, starts[word_bounds]
+    ends_word = np.zeros(len(symbols), bool)
+    ends_word[word_ends] = True
+    return symbols, ends_word, np.diff(starts[word_bounds])
 
 
-def _apply_merges(symbols: np.ndarray, word_ends: np.ndarray, merges: np.ndarray) -> None:
+def _apply_merges(symbols: np.ndarray, ends_word: np.ndarray, merges: np.ndarray) -> None:
     """Merge in place. A merged pair lives on at its left position; the right one is emptied."""
     following = np.arange(1, len(symbols) + 1, dtype=np.int32)
     preceding = following - 2
-    following[word_ends] = _NONE
-    preceding[word_ends[:-1] + 1] = _NONE
+    following[ends_word] = _NONE
+    preceding[1:][ends_word[:-1]] = _NONE
 
     pair_keys = merges[:, 0].astype(np.int64) << 32 | merges[:, 1]
     rank_by_key = np.argsort(pair_keys)
@@ -209,7 +220,9 @@ def _apply_merges(symbols: np.ndarray, word_ends: np.ndarray, merges: np.ndarray
                 heapq.heappush(active_ranks, rank)
             occurrences[rank].append(positions[members])
 
-    index_pairs_at(np.flatnonzero(following != _NONE).astype(np.int32))
+    for start in range(0, len(symbols), _POSITIONS_AT_ONCE):
+        has_next = ~ends_word[start : start + _POSITIONS_AT_ONCE]
+        index_pairs_at(start + np.flatnonzero(has_next).astype(np.int32))
     while active_ranks:
         rank = heapq.heappop(active_ranks)
         left, right, merged = merges[rank]
