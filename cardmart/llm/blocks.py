@@ -4,7 +4,7 @@ As a row of its own, an n-gram takes about fifteen bytes in a shuffle file. Sort
 the others for the same shard, it takes three or four.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ def pack(shards: np.ndarray, *columns: np.ndarray) -> pa.Table:
     return pa.table([numbers, blocks], schema=schema)
 
 
-def unpack(blocks: pa.Table, n_columns: int) -> np.ndarray:
+def unpack(blocks: pa.Table | pa.RecordBatch, n_columns: int) -> np.ndarray:
     """The rows of all the blocks, as an array of ``n_columns`` columns."""
     decompressor = zstandard.ZstdDecompressor()
     parts = [np.empty((n_columns, 0), np.int64)]
@@ -52,15 +52,31 @@ def unpack(blocks: pa.Table, n_columns: int) -> np.ndarray:
     return np.concatenate(parts, axis=1)
 
 
-def per_shard(
-    blocks: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str = BLOCK_SCHEMA
-) -> DataFrame:
-    """Shuffle the blocks to their shards, and apply ``function`` to those of each."""
+def per_shard(blocks: DataFrame, function: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Shuffle the blocks to their shards, where ``function`` turns them into new blocks."""
     limit_arrow_batches(blocks.sparkSession)
 
     def apply(shard: pa.Table) -> pa.Table:
         return function(shard)
 
+    return blocks.groupBy("shard").applyInArrow(apply, BLOCK_SCHEMA)
+
+
+def sum_per_shard(
+    blocks: DataFrame, n_columns: int, function: Callable[..., pa.Table], schema: str = BLOCK_SCHEMA
+) -> DataFrame:
+    """Apply ``function`` to the columns of each shard after :func:`sum_by_key`.
+
+    Blocks are added up as they arrive, so a task holds each key once however often it was sent.
+    """
+    limit_arrow_batches(blocks.sparkSession)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.empty((n_columns, 0), np.int64)
+        for batch in batches:
+            totals = sum_by_key(*np.concatenate([totals, unpack(batch, n_columns)], axis=1))
+        yield from function(*totals).to_batches()
+
     return blocks.groupBy("shard").applyInArrow(apply, schema)
 
 

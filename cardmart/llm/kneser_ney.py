@@ -25,7 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.llm.arrays import MEGABYTE, column, map_chunks, offsets, run_starts, split_words
-from cardmart.llm.blocks import BLOCK_SCHEMA, pack, per_shard, shard_of, sum_by_key, unpack
+from cardmart.llm.blocks import (
+    BLOCK_SCHEMA,
+    pack,
+    per_shard,
+    shard_of,
+    sum_by_key,
+    sum_per_shard,
+    unpack,
+)
 from cardmart.llm.tables import end_phase
 from cardmart.llm.text import find_all, text_or_empty
 
@@ -121,7 +129,7 @@ def train_model(
     keys = _choose_keys(texts, order, vocabulary_size, tokens_per_shard)
 
     counts = map_chunks(texts, partial(_count_ngrams, keys=keys), BLOCK_SCHEMA)
-    adjusted = end_phase(per_shard(counts, partial(_adjust_counts, keys=keys)))
+    adjusted = end_phase(sum_per_shard(counts, 2, partial(_adjust_counts, keys=keys)))
     discounts, unigram_log_probs = _global_estimates(adjusted, keys)
     discounted = per_shard(adjusted, partial(_discount, keys=keys, discounts=discounts))
     weigh = partial(_weigh, keys=keys, unigram_log_probs=unigram_log_probs)
@@ -188,9 +196,9 @@ def _count_ngrams(chunk: pa.Table, keys: NgramKeys) -> pa.Table:
     return pack(keys.home_shard(ngrams), ngrams, counts)
 
 
-def _adjust_counts(blocks: pa.Table, keys: NgramKeys) -> pa.Table:
-    """Total the counts, count the words before each suffix, and send all to their contexts."""
-    levels = [sum_by_key(*unpack(blocks, 2))]
+def _adjust_counts(ngrams: np.ndarray, counts: np.ndarray, keys: NgramKeys) -> pa.Table:
+    """Count the different words before each suffix, and send all counts to their contexts."""
+    levels = [(ngrams, counts)]
     for length in range(keys.order - 1, 1, -1):
         levels.insert(0, np.unique(keys.suffix(levels[0][0], length), return_counts=True))
     ngrams, counts = np.concatenate(levels, axis=1)
@@ -300,8 +308,8 @@ def _score_wave(texts: DataFrame, model: NgramModel, copies: np.ndarray) -> Data
         doc_ids, *sums = sum_by_key(doc_ids, weights, (last_words != START).astype(np.int64))
         return pack(shard_of(doc_ids, first_copy[-1]), doc_ids, *sums)
 
-    def total(blocks: pa.Table) -> pa.Table:
-        return pa.table(sum_by_key(*unpack(blocks, 3)), ["doc_id", "weight", "n_tokens"])
+    def as_rows(*sums: np.ndarray) -> pa.Table:
+        return pa.table(list(sums), ["doc_id", "weight", "n_tokens"])
 
     bounds = F.from_json(F.lit(str(first_copy.tolist())), "array<int>")
     own_copies = F.sequence(bounds[F.col("shard")], bounds[F.col("shard") + 1] - 1)
@@ -309,4 +317,5 @@ def _score_wave(texts: DataFrame, model: NgramModel, copies: np.ndarray) -> Data
     questions = map_chunks(texts.withColumn("text", spaced_tokens()), ask, BLOCK_SCHEMA)
     joined = questions.groupBy("shard").cogroup(shards.groupBy("shard"))
     answers = joined.applyInArrow(answer, BLOCK_SCHEMA)
-    return end_phase(per_shard(answers, total, "doc_id bigint, weight bigint, n_tokens bigint"))
+    totals = sum_per_shard(answers, 3, as_rows, "doc_id bigint, weight bigint, n_tokens bigint")
+    return end_phase(totals)
