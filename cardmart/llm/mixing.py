@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from cardmart.llm.text import SPACE, WORD, find_all, let, text_or_empty
 from cardmart.operators.joins import lookup
 from cardmart.operators.ranking import number_distinct, with_positions
+from cardmart.session import shuffle_partitions
 from cardmart.sources.scratch import materialize
 
 _PERMUTATION_ROUNDS = 64
-_TICKETS_PER_ROW = 4096
+_TICKETS_PER_ROW = 1024
 
 
 @dataclass(frozen=True)
@@ -171,6 +172,11 @@ def _slice(words: Column, piece: Column) -> Column:
     return F.slice(words, (piece["first_word"] + 1).cast("int"), piece["n_words"].cast("int"))
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal small rows that each stand for much work to all partitions, and keep those unmerged."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
@@ -242,11 +248,8 @@ def _draw_shard_counts(
     last = F.col("running_total") - 1
     strips = F.sequence(F.col("running_total") - F.col("owed"), last, F.lit(_TICKETS_PER_ROW))
     strip = F.sequence("strip", F.least(F.col("strip") + (_TICKETS_PER_ROW - 1), last))
-    tickets = (
-        holders.withColumn("strip", F.explode(strips))
-        .repartition("strip")
-        .select("stream", F.explode(strip).alias("ticket"))
-    )
+    in_strips = _spread(holders.withColumn("strip", F.explode(strips)), "strip")
+    tickets = in_strips.select("stream", F.explode(strip).alias("ticket"))
     (n_slots,) = holders.agg(F.coalesce(F.sum("owed"), F.lit(1))).first()
     drawn = tickets.withColumn("place", permute(F.col("ticket"), F.lit(n_slots), F.lit(seed)))
     return drawn.groupBy(_quotient(F.col("place"), blocks_per_shard).alias("shard"), "stream").agg(
@@ -260,7 +263,7 @@ def _assign_blocks(
 ) -> DataFrame:
     """For every slot: the pass over its source, the block it reads and how many words of it."""
     numbered = with_positions(counts, F.col("shard"), within=["stream"], accumulate="count")
-    slots = lookup(numbered, targets, "stream").select(
+    slots = _spread(lookup(numbered, targets, "stream"), "shard", "stream").select(
         "*", F.posexplode("slots").alias("nth", "slot")
     )
     size = F.col("source_size")
