@@ -98,7 +98,9 @@ class Mixture:
         return drawn.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def _with_rows(self, wanted: DataFrame) -> DataFrame:
-        rows = self.docs.select(_document().alias("document"), F.struct("*").alias("row"))
+        # Under a key of exactly the stored type, the join reuses the texts' one shuffle.
+        key = _document().cast(wanted.schema["document"].dataType)
+        rows = self.docs.select(key.alias("document"), F.struct("*").alias("row"))
         return rows.repartition("document").dropDuplicates(["document"]).join(wanted, "document")
 
 
