@@ -232,8 +232,11 @@ def _examples(
     draw = F.xxhash64("text", F.lit(seed))
     paragraph = let(F.split("text", separator), lambda all_: all_[F.pmod(draw, F.size(all_))])
     drawn = docs.select(draw.alias("draw"), paragraph.alias("paragraph")).dropna()
+    # Without this cut, every partition would send a full sample to the task that picks the best.
+    share = 1.2 * max_background / max(docs.count(), 1)
     background = materialize(
-        drawn.orderBy("draw")
+        drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+        .orderBy("draw")
         .limit(max_background)
         .where(~F.lower("paragraph").rlike("licen[cs]|copyright|rights|public domain|permi[st]"))
         .select(
