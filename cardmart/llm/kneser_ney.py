@@ -9,8 +9,11 @@ In logarithms the recursion unrolls into a sum with one term for each known n-gr
 every n-gram gets a single weight, which also holds its backoff as a context (as in Heafield et al.,
 2012), and scoring is a join of the texts' n-grams with these weights and a sum per document.
 
-N-grams are sharded by their last two words, so one lookup finds an n-gram and all its suffixes.
-Nothing is pruned: the shards grow in number with the trusted text. Only the vocabulary and its
+The vocabulary is open. A frequent token is one symbol, and any other is spelt out in its bytes, so
+no two tokens are ever confused and an unknown one is as likely as its spelling.
+
+N-grams are sharded by their last two symbols, so one lookup finds an n-gram and all its suffixes.
+Nothing is pruned: the shards grow in number with the trusted text. Only the symbols and their
 unigrams, which ``vocabulary_size`` bounds, are held by every task.
 """
 
@@ -24,7 +27,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.llm.arrays import MEGABYTE, column, map_chunks, offsets, run_starts, split_words
+from cardmart.llm.arrays import (
+    MEGABYTE,
+    column,
+    flatten,
+    map_chunks,
+    offsets,
+    ranges,
+    run_starts,
+    split_words,
+    utf8_bytes,
+)
 from cardmart.llm.blocks import (
     BLOCK_SCHEMA,
     pack,
@@ -37,21 +50,27 @@ from cardmart.llm.blocks import (
 from cardmart.llm.tables import end_phase
 from cardmart.llm.text import find_all, text_or_empty
 
-# Ids begin at 1, so that n-grams of different lengths never have the same key.
-START, END, RARE_WORD, RARE_NUMBER, RARE_SYMBOL, FIRST_WORD = range(1, 7)
+# The ids of the symbols begin at 1, so that n-grams of different lengths never have the same key.
+# Those from END on complete a token.
+START = 1
+FIRST_INNER_BYTE = START + 1
+END = FIRST_INNER_BYTE + 256
+FIRST_FINAL_BYTE = END + 1
+FIRST_WORD = FIRST_FINAL_BYTE + 256
 
 # Used for an order whose counts are too few to estimate its discounts.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # Logarithms are stored as whole multiples of this, so that their sums do not depend on order.
 _LOG_UNIT = 2.0**-12
+_MAX_LOG_PERPLEXITY = 100.0
 _UNIGRAM_SHARD = -1
 _LOAD_SAMPLE = 0.02
 
 
 @dataclass(frozen=True)
 class NgramKeys:
-    """Turns texts into n-gram keys: the ids of the words, side by side in one integer."""
+    """Turns texts into n-gram keys: the ids of the symbols, side by side in one integer."""
 
     vocabulary: pa.Array
     order: int
@@ -66,18 +85,15 @@ class NgramKeys:
         return (self.n_ids - 1).bit_length()
 
     def of_texts(self, spaced_texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each text's start, at each token and at its end, and its row."""
-        tokens, rows = split_words(spaced_texts)
+        """The n-gram that ends at each text's start, at each symbol and at its end, and its row."""
+        tokens, token_rows = split_words(spaced_texts)
         encoded = tokens.dictionary_encode()
-        distinct = encoded.dictionary
-        rare = pc.if_else(pc.utf8_is_alnum(distinct), RARE_NUMBER, RARE_SYMBOL)
-        rare = pc.if_else(pc.utf8_is_alpha(distinct), RARE_WORD, rare)
-        listed = pc.index_in(distinct, self.vocabulary.cast(distinct.type))
-        ids = pc.coalesce(pc.add(listed, FIRST_WORD), rare).take(encoded.indices).to_numpy()
+        ids, owners = flatten(self.spell(encoded.dictionary).take(encoded.indices))
+        rows = token_rows[owners]
 
         lengths = np.bincount(rows, minlength=len(spaced_texts)) + 2
         stream = np.full(lengths.sum(), START, np.int64)
-        stream[np.arange(len(ids)) + 2 * rows + 1] = ids
+        stream[np.arange(len(ids)) + 2 * rows + 1] = ids.to_numpy()
         stream[offsets(lengths)[1:] - 1] = END
         keys, earlier = stream.copy(), stream
         for distance in range(1, self.order):
@@ -85,6 +101,16 @@ class NgramKeys:
             keys |= earlier << (self.bits * distance)
         return keys, np.repeat(np.arange(len(lengths)), lengths)
 
+    def spell(self, tokens: pa.Array) -> pa.ListArray:
+        """The ids of each token: its own if it is in the vocabulary, else one for each byte."""
+        data, bounds = utf8_bytes(tokens)
+        listed = pc.index_in(tokens, self.vocabulary.cast(tokens.type)).fill_null(-1).to_numpy()
+        values, last = data.astype(np.int32), bounds[1:] - 1
+        ids = FIRST_INNER_BYTE + values
+        ids[last] = np.where(listed < 0, FIRST_FINAL_BYTE + values[last], FIRST_WORD + listed)
+        lengths = np.where(listed < 0, np.diff(bounds), 1)
+        return pa.ListArray.from_arrays(offsets(lengths), ids[ranges(last + 1 - lengths, lengths)])
+
     def suffix(self, keys: np.ndarray, length: int) -> np.ndarray:
         return keys & ((1 << self.bits * length) - 1)
 
@@ -115,18 +141,18 @@ def train_model(
     *,
     order: int = 3,
     vocabulary_size: int = 65_000,
-    tokens_per_shard: int = 1_000_000,
+    symbols_per_shard: int = 1_000_000,
 ) -> NgramModel:
     """Estimate a model from every ``text`` of ``trusted``.
 
     The vocabulary is the most frequent tokens that occur at least twice, ties in code point order.
-    Any other token counts as a rare word, number or symbol. Null texts are empty, repeated rows
-    count each time, and without any text all tokens are equally likely.
+    The others are spelt out, which teaches the model how rare tokens are written. Null texts are
+    empty, repeated rows count each time, and without any text all symbols are equally likely.
     """
     if order < 2 or (FIRST_WORD + vocabulary_size - 1).bit_length() * order > 63:
         raise ValueError("the order is at least 2, and an n-gram of ids must fit in 63 bits")
     texts = trusted.select(spaced_tokens().alias("text"))
-    keys = _choose_keys(texts, order, vocabulary_size, tokens_per_shard)
+    keys = _choose_keys(texts, order, vocabulary_size, symbols_per_shard)
 
     counts = map_chunks(texts, partial(_count_ngrams, keys=keys), BLOCK_SCHEMA)
     adjusted = end_phase(sum_per_shard(counts, 2, partial(_adjust_counts, keys=keys)))
@@ -151,14 +177,16 @@ def score_documents(
     exist at a time. A shard that is in demand is copied, so that no task answers many more than
     ``lookups_per_task``. Neither affects the result.
 
-    A null text is scored as the empty one. Rows that share a ``doc_id`` are scored together as one
-    document, and rows without an id are left out.
+    Perplexity is per token, however many symbols spell it, and stops at e^100 so that one endless
+    token cannot overflow it. A null text is scored as the empty one. Rows that share a ``doc_id``
+    are scored together as one document, and rows without an id are left out.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.isnotnull("doc_id"))
     copies = _shard_copies(texts, model.keys, waves * lookups_per_task)
     wave = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
     sums = [_score_wave(texts.where(wave == number), model, copies) for number in range(waves)]
-    perplexity = F.exp(-F.col("weight") * _LOG_UNIT / F.col("n_tokens"))
+    surprise = -F.col("weight") * _LOG_UNIT / F.col("n_tokens")
+    perplexity = F.exp(F.least(surprise, F.lit(_MAX_LOG_PERPLEXITY)))
     return reduce(DataFrame.union, sums).select(
         "doc_id", "n_tokens", perplexity.alias("perplexity")
     )
@@ -180,13 +208,15 @@ def _in_units(logarithms: np.ndarray) -> np.ndarray:
     return np.rint(logarithms / _LOG_UNIT).astype(np.int64)
 
 
-def _choose_keys(texts: DataFrame, order: int, size: int, tokens_per_shard: int) -> NgramKeys:
+def _choose_keys(texts: DataFrame, order: int, size: int, symbols_per_shard: int) -> NgramKeys:
     tokens = texts.select(F.explode(find_all(F.col("text"))).alias("token"))
     counts = end_phase(tokens.groupBy("token").count())
     frequent = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "token").limit(size)
-    (n_tokens,) = counts.agg(F.zeroifnull(F.sum("count"))).first()
-    n_shards = n_tokens // tokens_per_shard + 1
-    return NgramKeys(column(frequent.toArrow(), "token"), order, n_shards)
+    in_bytes = F.col("count") * F.octet_length("token")
+    listed = frequent.select("token", (in_bytes - F.col("count")).alias("saved")).toArrow()
+    (n_bytes,) = counts.agg(F.zeroifnull(F.sum(in_bytes))).first()
+    n_symbols = n_bytes - sum(listed["saved"].to_pylist())
+    return NgramKeys(column(listed, "token"), order, n_symbols // symbols_per_shard + 1)
 
 
 def _count_ngrams(chunk: pa.Table, keys: NgramKeys) -> pa.Table:
@@ -221,13 +251,13 @@ def _global_estimates(adjusted: DataFrame, keys: NgramKeys) -> tuple[np.ndarray,
     summed = tallies.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     cells = np.zeros(n_cells, np.int64)
     cells[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-    counts, counts_of_counts = cells[END : keys.n_ids], cells[keys.n_ids :].reshape(-1, 4)
+    counts, counts_of_counts = cells[START + 1 : keys.n_ids], cells[keys.n_ids :].reshape(-1, 4)
     counts_of_counts[1] = [np.count_nonzero(counts == count) for count in range(1, 5)]
     discounts = np.array([estimate_discounts(row) for row in counts_of_counts])
 
     taken = discounts[1, np.minimum(counts, 3)]
     shares = counts - taken + taken.mean() if counts.any() else np.ones(len(counts))
-    return discounts, np.concatenate([np.zeros(END), np.log(shares / shares.sum())])
+    return discounts, np.concatenate([np.zeros(START + 1), np.log(shares / shares.sum())])
 
 
 def _discount(blocks: pa.Table, keys: NgramKeys, discounts: np.ndarray) -> pa.Table:
@@ -300,12 +330,12 @@ def _score_wave(texts: DataFrame, model: NgramModel, copies: np.ndarray) -> Data
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         doc_ids, ngrams = unpack(questions, 2)
         known, known_weights = unpack(shard, 2)
-        last_words = keys.suffix(ngrams, 1)
+        last_ids = keys.suffix(ngrams, 1)
         suffixes = [keys.suffix(ngrams, length) for length in range(2, keys.order + 1)]
         places = pc.index_in(pa.chunked_array(suffixes), pa.array(known))
         found = pc.take(known_weights, places).fill_null(0).to_numpy()
-        weights = unigram_weights[last_words] + found.reshape(len(suffixes), len(ngrams)).sum(0)
-        doc_ids, *sums = sum_by_key(doc_ids, weights, (last_words != START).astype(np.int64))
+        weights = unigram_weights[last_ids] + found.reshape(len(suffixes), len(ngrams)).sum(0)
+        doc_ids, *sums = sum_by_key(doc_ids, weights, (last_ids >= END).astype(np.int64))
         return pack(shard_of(doc_ids, first_copy[-1]), doc_ids, *sums)
 
     def as_rows(*sums: np.ndarray) -> pa.Table:

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import chain, product
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ class TextbookModel:
     def __init__(self, texts: list[str], order: int, vocabulary_size: int):
         seen = Counter(token for text in texts for token in self.tokens(text))
         frequent = sorted((t for t in seen if seen[t] > 1), key=lambda t: (-seen[t], t))
-        self.words = {*frequent[:vocabulary_size], "</s>", "<word>", "<number>", "<symbol>"}
+        self.words = {*frequent[:vocabulary_size], "</s>", *product(range(256), (False, True))}
         self.order, self.followers, self.discounts = order, defaultdict(dict), {}
         counts = Counter(ngram for text in texts for ngram in self.ngrams(text))
         for length in range(order, 0, -1):
@@ -41,11 +42,11 @@ class TextbookModel:
         return re.findall(r"[a-zé0-9]+|[^\sa-zé0-9]+", (text or "").lower())
 
     def ngrams(self, text: str | None) -> list[tuple]:
-        def known(token: str) -> str:
-            shape = "<word>" if token.isalpha() else "<number>" if token.isalnum() else "<symbol>"
-            return token if token in self.words else shape
+        def spell(token: str) -> list:
+            *inner, final = token.encode()
+            return [token] if token in self.words else [*product(inner, [False]), (final, True)]
 
-        padded = ["<s>"] * (self.order - 1) + [*map(known, self.tokens(text)), "</s>"]
+        padded = ["<s>"] * (self.order - 1) + [*chain(*map(spell, self.tokens(text))), "</s>"]
         return [tuple(padded[n : n + self.order]) for n in range(len(padded) - self.order + 1)]
 
     def probability(self, ngram: tuple) -> float:
@@ -61,7 +62,7 @@ class TextbookModel:
     def perplexity(self, text: str | None) -> float:
         counts = Counter(self.ngrams(text))
         log_sum = sum(n * math.log(self.probability(ngram)) for ngram, n in counts.items())
-        return math.exp(-log_sum / counts.total())
+        return math.exp(-log_sum / (len(self.tokens(text)) + 1))
 
 
 def test_blocks_give_back_their_rows():
@@ -81,7 +82,7 @@ def test_perplexities_equal_the_textbook_model(spark, order):
     assert sum(textbook.probability(("ta", word)) for word in textbook.words) == pytest.approx(1)
 
     training = documents(spark, list(enumerate(trusted)))
-    model = train_model(training, order=order, vocabulary_size=150, tokens_per_shard=3000)
+    model = train_model(training, order=order, vocabulary_size=150, symbols_per_shard=3000)
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, "no id")])
     scores = by_id(score_documents(docs, model, waves=2, lookups_per_task=100))
     assert model.keys.n_shards > 2 and scores[0].n_tokens == 2 * 41
@@ -118,8 +119,19 @@ def test_unseen_good_text_stays_and_junk_goes(spark):
     assert min(kept) >= 0 and len(kept & set(range(300))) > 285
 
 
-def test_without_trusted_text_all_tokens_are_equally_likely(spark):
+def test_text_of_unknown_words_is_not_taken_for_likely(spark):
+    rng = random.Random(11)
+    trusted = documents(spark, [(n, prose(rng, 80)) for n in range(200)])
+    gibberish = " ".join("".join(rng.choices("qxzjvw", k=6)) for _ in range(80))
+    docs = documents(spark, [(0, prose(rng, 80)), (1, gibberish), (2, "qx" * 50_000)])
+    scores = by_id(score_documents(docs, train_model(trusted, vocabulary_size=20), waves=1))
+    assert 100 * scores[0].perplexity < scores[1].perplexity < scores[2].perplexity < math.inf
+
+
+def test_without_trusted_text_all_symbols_are_equally_likely(spark):
     model = train_model(documents(spark, []))
-    (row,) = score_documents(documents(spark, [(1, "any 2 words")]), model, waves=1).collect()
-    assert row.perplexity == pytest.approx(4, rel=1e-3)
+    docs = documents(spark, [(1, "any 2 words"), (2, None)])
+    scores = by_id(score_documents(docs, model, waves=1))
+    assert scores[1].perplexity == pytest.approx(513 ** (10 / 4), rel=1e-3)
+    assert scores[2].perplexity == pytest.approx(513, rel=1e-3)
     assert score_documents(documents(spark, []), model, waves=1).isEmpty()
