@@ -16,8 +16,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from cardmart.llm.text import SPACE, WORD, find_all, let, text_or_empty
+from cardmart.llm.text import SPACE, WORD, find_all, let
 from cardmart.operators.joins import lookup
 from cardmart.operators.ranking import number_distinct, with_positions
 from cardmart.session import shuffle_partitions
@@ -29,7 +30,7 @@ _TICKETS_PER_ROW = 1024
 
 @dataclass(frozen=True)
 class Mixture:
-    """A planned mix. Tokens are words, and ``document`` identifies a row of the input.
+    """A planned mix of the column ``content``, in which ``document`` identifies an input row.
 
     ``sizes`` has a row per document and ``targets`` one per source. ``slots`` says which ``block``
     of which source fills each ``slot`` of each ``shard``, and ``pieces`` which words of which
@@ -37,6 +38,7 @@ class Mixture:
     """
 
     docs: DataFrame
+    content: str
     sizes: DataFrame
     targets: DataFrame
     slots: DataFrame
@@ -67,19 +69,24 @@ class Mixture:
         def cut(words: Column) -> Column:
             return F.transform("at", lambda at: at.withField("tokens", _slice(words, at)))
 
-        placed = self._with_rows(wanted).select(
-            "document.source", F.inline(let(find_all(F.col("row.text")), cut))
-        )
+        content = F.col("row")[self.content]
+        tokens = content if _is_encoded(self.docs, self.content) else find_all(content)
+        placed = self._with_rows(wanted).select("document.source", F.inline(let(tokens, cut)))
         in_order = F.sort_array(F.collect_list(F.struct("offset", "tokens")))
         return placed.groupBy("shard", "slot", "source").agg(
             F.flatten(in_order["tokens"]).alias("tokens")
         )
 
+    def write_shards(self, path: str) -> None:
+        """Write :meth:`blocks` to a new folder, as one Parquet file per shard in slot order."""
+        in_order = self.blocks().repartition("shard").sortWithinPartitions("shard", "slot")
+        in_order.write.parquet(path, partitionBy="shard")
+
     def documents(self) -> DataFrame:
         """The mix as rows of the input: a document appears once for each pass that draws on it.
 
-        Where a source's last, partial pass takes only some of a document's blocks, that row's text
-        holds just their words.
+        Where a source's last, partial pass takes only some of a document's blocks, that row holds
+        just their words.
         """
         passes = self.pieces.groupBy("document", "epoch").agg(
             (F.sum("n_words") == F.max("size")).alias("whole"),
@@ -90,16 +97,20 @@ class Mixture:
         )
 
         def excerpt(words: Column) -> Column:
-            return F.concat_ws("", F.flatten(F.transform("at", lambda at: _slice(words, at))))
-
-        spaced_words = find_all(F.col("row.text"), f"{WORD}{SPACE}*")
-        text = F.when(F.col("whole"), F.col("row.text")).otherwise(let(spaced_words, excerpt))
+            return F.flatten(F.transform("at", lambda at: _slice(words, at)))
+
+        content = F.col("row")[self.content]
+        if _is_encoded(self.docs, self.content):
+            part = excerpt(content)
+        else:
+            part = F.concat_ws("", let(find_all(content, f"{WORD}{SPACE}*"), excerpt))
+        row = F.col("row").withField(self.content, F.when(F.col("whole"), content).otherwise(part))
         drawn = self._with_rows(wanted).select("row", F.inline("passes"))
-        return drawn.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        return drawn.select(row.alias("row")).select("row.*")
 
     def _with_rows(self, wanted: DataFrame) -> DataFrame:
         # Under a key of exactly the stored type, the join reuses the texts' one shuffle.
-        key = _document().cast(wanted.schema["document"].dataType)
+        key = _document(self.content).cast(wanted.schema["document"].dataType)
         rows = self.docs.select(key.alias("document"), F.struct("*").alias("row"))
         return rows.repartition("document").dropDuplicates(["document"]).join(wanted, "document")
 
@@ -108,6 +119,7 @@ def mix_sources(
     docs: DataFrame,
     weights: DataFrame,
     *,
+    content: str = "text",
     budget_share: float = 1.0,
     max_epochs: int = 3,
     block_length: int = 2048,
@@ -116,21 +128,24 @@ def mix_sources(
 ) -> Mixture:
     """Plan a mix of ``budget_share`` times the corpus's words, by ``weights`` (source, weight).
 
+    The column ``content`` holds a text, or an array of token ids, each of which counts as a word.
+
     No source is read more than ``max_epochs`` times; what it cannot supply goes to the others by
     weight. Each source gives its target to the nearest word, so its last draw and the last block
     of each pass may be short.
 
     Null is a source like any other, and a source without a positive weight gives nothing. Null and
     empty texts have size 0 and are never taken; long ones span several blocks. Rows equal in
-    ``doc_id`` (null or not), source and text are one document. An empty table gives an empty mix.
+    ``doc_id`` (null or not), source and content are one document. An empty table mixes nothing.
     """
     if min(max_epochs, block_length, blocks_per_shard) < 1 or budget_share < 0:
         raise ValueError("lengths and epochs must be positive, and the budget not negative")
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
+    count = F.size(content) if _is_encoded(docs, content) else F.regexp_count(content, F.lit(WORD))
+    size = F.greatest(count, F.lit(0)).cast("bigint")
     # As a struct, the source joins with itself even where it is null.
     stream = F.struct("source").alias("stream")
     sizes = materialize(
-        docs.select(_document().alias("document"), stream, size.alias("size")).distinct()
+        docs.select(_document(content).alias("document"), stream, size.alias("size")).distinct()
     )
     sources = (
         sizes.groupBy("stream")
@@ -142,7 +157,7 @@ def mix_sources(
     counts = _draw_shard_counts(targets, block_length, blocks_per_shard, seed)
     slots = _assign_blocks(counts, targets, block_length, seed)
     pieces = _fill_slots(slots, _pack_blocks(sizes, block_length, seed))
-    return Mixture(docs, sizes, targets, slots, pieces)
+    return Mixture(docs, content, sizes, targets, slots, pieces)
 
 
 def repeating_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
@@ -166,8 +181,12 @@ def permute(index: Column, size: Column, *key: Column) -> Column:
     return F.aggregate(steps, index.cast("bigint"), swap_or_not)
 
 
-def _document() -> Column:
-    return F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
+def _document(content: str) -> Column:
+    return F.struct("doc_id", "source", F.xxhash64(content).alias("content_hash"))
+
+
+def _is_encoded(docs: DataFrame, content: str) -> bool:
+    return isinstance(docs.schema[content].dataType, ArrayType)
 
 
 def _slice(words: Column, piece: Column) -> Column:

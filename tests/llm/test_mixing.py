@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,8 +28,9 @@ def rows() -> list[tuple]:
     return [*made, *odd, (902, numbered_words(902, 3000), "en", "hot"), made[0]]
 
 
-def plan(docs):
-    return mix_sources(docs, repeating_weights(docs), block_length=BLOCK, blocks_per_shard=20)
+def plan(docs, **options):
+    weights = repeating_weights(docs)
+    return mix_sources(docs, weights, block_length=BLOCK, blocks_per_shard=20, **options)
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +96,24 @@ def test_documents_hold_the_same_words_and_keep_their_spacing(rows, mixture, usa
     assert {row.stream for row in mixed} == {"clash"}
 
 
+def test_token_ids_are_packed_into_one_ordered_file_per_shard(spark, tmp_path):
+    rows = [(n, "ab"[n % 2], list(range(100 * n, 100 * n + n))) for n in range(50)]
+    docs = table(spark, [*rows, (50, "a", None)], "doc_id bigint, source string, ids array<int>")
+    encoded = plan(docs, content="ids")
+    taken = {row.doc_id: row.taken for row in encoded.usage().collect() if row.taken}
+    assert sum(taken.values()) == sum(range(50))
+
+    encoded.write_shards(str(tmp_path / "mix"))
+    written = Counter()
+    for shard in (tmp_path / "mix").glob("shard=*"):
+        (file,) = shard.glob("*.parquet")
+        blocks = pq.read_table(file).to_pylist()
+        assert [block["slot"] for block in blocks] == list(range(len(blocks)))
+        written.update(token for block in blocks for token in block["tokens"])
+    assert Counter(token // 100 for token in written.elements()) == taken
+    assert Counter(token for row in encoded.documents().collect() for token in row.ids) == written
+
+
 def test_no_block_repeats_before_its_source_is_used_up(mixture):
     slots = mixture.slots.where("stream.source = 'Zed'").orderBy("shard", "slot").collect()
     assert [slot.epoch for slot in slots] == sorted(slot.epoch for slot in slots)
