@@ -13,8 +13,9 @@ The vocabulary is open. A frequent token is one symbol, and any other is spelt o
 no two tokens are ever confused and an unknown one is as likely as its spelling.
 
 N-grams are sharded by their last two symbols, so one lookup finds an n-gram and all its suffixes.
-Nothing is pruned: the shards grow in number with the trusted text. Only the symbols and their
-unigrams, which ``vocabulary_size`` bounds, are held by every task.
+Nothing is pruned: the shards grow in number with the trusted text. Every task holds the unigrams,
+which ``vocabulary_size`` bounds, and a shortlist of the commonest n-grams that is no larger than a
+shard. Those are summed where a text is read, and only the others travel to their shards.
 """
 
 import math
@@ -114,6 +115,10 @@ class NgramKeys:
     def suffix(self, keys: np.ndarray, length: int) -> np.ndarray:
         return keys & ((1 << self.bits * length) - 1)
 
+    def suffixes(self, keys: np.ndarray) -> pa.ChunkedArray:
+        """The suffixes of two or more symbols, in one chunk for each length."""
+        return pa.chunked_array(self.suffix(keys, length) for length in range(2, self.order + 1))
+
     def length(self, keys: np.ndarray) -> np.ndarray:
         return np.searchsorted(1 << self.bits * np.arange(self.order), keys, side="right")
 
@@ -124,11 +129,15 @@ class NgramKeys:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``shards`` holds blocks of (key, weight), and ``unigram_weights`` a weight for each id."""
+    """``shards`` holds blocks of (key, weight), and ``unigram_weights`` a weight for each id.
+
+    ``shortlist`` has the ``weight`` that the shards would return for each common ``ngram``.
+    """
 
     keys: NgramKeys
     unigram_weights: np.ndarray
     shards: DataFrame
+    shortlist: pa.Table
 
 
 def spaced_tokens() -> Column:
@@ -165,7 +174,8 @@ def train_model(
     words, backoffs = unpack(shards.where(is_unigram).toArrow(), 2)
     unigram_weights = _in_units(unigram_log_probs)
     unigram_weights[words] += backoffs
-    return NgramModel(keys, unigram_weights, shards.where(~is_unigram))
+    shards = shards.where(~is_unigram)
+    return NgramModel(keys, unigram_weights, shards, _shortlist(adjusted, shards, keys))
 
 
 def score_documents(
@@ -182,7 +192,7 @@ def score_documents(
     are scored together as one document, and rows without an id are left out.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.isnotnull("doc_id"))
-    copies = _shard_copies(texts, model.keys, waves * lookups_per_task)
+    copies = _shard_copies(texts, model, waves * lookups_per_task)
     wave = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
     sums = [_score_wave(texts.where(wave == number), model, copies) for number in range(waves)]
     surprise = -F.col("weight") * _LOG_UNIT / F.col("n_tokens")
@@ -302,12 +312,47 @@ def _weigh(blocks: pa.Table, keys: NgramKeys, unigram_log_probs: np.ndarray) ->
     return pack(keys.home_shard(grams), grams, weights)
 
 
-def _shard_copies(texts: DataFrame, keys: NgramKeys, lookups_per_copy: int) -> np.ndarray:
+def _shortlist(adjusted: DataFrame, shards: DataFrame, keys: NgramKeys) -> pa.Table:
+    """The n-grams that occur more often than there are shards, and so would all fit in one."""
+
+    def common(chunk: pa.Table) -> pa.Table:
+        ngrams, counts = unpack(chunk, 2)
+        ngrams = ngrams[counts > keys.n_shards]
+        return pa.table({"ngram": ngrams[keys.length(ngrams) == keys.order]})
+
+    listed = map_chunks(adjusted, common, "ngram bigint", 2 * MEGABYTE).toArrow()
+    suffixes = keys.suffixes(listed["ngram"].to_numpy())
+
+    def needed(chunk: pa.Table) -> pa.Table:
+        entries = pa.table(list(unpack(chunk, 2)), ["key", "weight"])
+        return entries.filter(pc.is_in(entries["key"], suffixes))
+
+    entries = map_chunks(shards, needed, "key bigint, weight bigint", 2 * MEGABYTE).toArrow()
+    weights = _summed_weights(suffixes, *(values.to_numpy() for values in entries.columns))
+    return listed.append_column("weight", [weights])
+
+
+def _summed_weights(
+    suffixes: pa.ChunkedArray, known: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """For each n-gram, the total weight of those of its suffixes that are known."""
+    found = pc.take(weights, pc.index_in(suffixes, pa.array(known))).fill_null(0).to_numpy()
+    return found.reshape(suffixes.num_chunks, len(suffixes.chunk(0))).sum(axis=0)
+
+
+def _shortlist_places(ngrams: np.ndarray, shortlist: pa.Table) -> np.ndarray:
+    """Each n-gram's row in the shortlist, or -1."""
+    return pc.index_in(ngrams, shortlist["ngram"]).fill_null(-1).to_numpy()
+
+
+def _shard_copies(texts: DataFrame, model: NgramModel, lookups_per_copy: int) -> np.ndarray:
     """How many copies each shard needs. A sample suffices, as it only balances the load."""
+    keys, shortlist = model.keys, model.shortlist
 
     def demand(chunk: pa.Table) -> pa.Table:
         ngrams, _ = keys.of_texts(column(chunk, "text"))
-        shards, lookups = np.unique(keys.home_shard(ngrams), return_counts=True)
+        asked = ngrams[_shortlist_places(ngrams, shortlist) < 0]
+        shards, lookups = np.unique(keys.home_shard(asked), return_counts=True)
         return pa.table({"shard": shards, "lookups": lookups})
 
     sample = texts.sample(_LOAD_SAMPLE, seed=0).select(spaced_tokens().alias("text"))
@@ -320,31 +365,44 @@ def _shard_copies(texts: DataFrame, keys: NgramKeys, lookups_per_copy: int) -> n
 
 def _score_wave(texts: DataFrame, model: NgramModel, copies: np.ndarray) -> DataFrame:
     """Join the texts' n-grams with the shards, and total the weights and tokens per document."""
-    keys, unigram_weights, first_copy = model.keys, model.unigram_weights, offsets(copies)
-
-    def ask(chunk: pa.Table) -> pa.Table:
-        ngrams, rows = keys.of_texts(column(chunk, "text"))
-        doc_ids, shards = column(chunk, "doc_id").to_numpy()[rows], keys.home_shard(ngrams)
-        return pack(first_copy[shards] + shard_of(doc_ids, copies[shards]), doc_ids, ngrams)
+    keys, unigram_weights, shortlist = model.keys, model.unigram_weights, model.shortlist
+    first_copy = offsets(copies)
 
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        doc_ids, ngrams = unpack(questions, 2)
-        known, known_weights = unpack(shard, 2)
+    def subtotals(doc_ids: np.ndarray, ngrams: np.ndarray, weights: np.ndarray) -> pa.Table:
         last_ids = keys.suffix(ngrams, 1)
-        suffixes = [keys.suffix(ngrams, length) for length in range(2, keys.order + 1)]
-        places = pc.index_in(pa.chunked_array(suffixes), pa.array(known))
-        found = pc.take(known_weights, places).fill_null(0).to_numpy()
-        weights = unigram_weights[last_ids] + found.reshape(len(suffixes), len(ngrams)).sum(0)
-        doc_ids, *sums = sum_by_key(doc_ids, weights, (last_ids >= END).astype(np.int64))
+        n_tokens = (last_ids >= END).astype(np.int64)
+        doc_ids, *sums = sum_by_key(doc_ids, weights + unigram_weights[last_ids], n_tokens)
         return pack(shard_of(doc_ids, first_copy[-1]), doc_ids, *sums)
 
+    def ask(chunk: pa.Table) -> pa.Table:
+        ngrams, rows = keys.of_texts(column(chunk, "text"))
+        doc_ids = column(chunk, "doc_id").to_numpy()[rows]
+        places = _shortlist_places(ngrams, shortlist)
+        listed = places >= 0
+        weights = shortlist["weight"].to_numpy()[places[listed]]
+        answered = subtotals(doc_ids[listed], ngrams[listed], weights)
+
+        doc_ids, ngrams = doc_ids[~listed], ngrams[~listed]
+        shards = keys.home_shard(ngrams)
+        asked = pack(first_copy[shards] + shard_of(doc_ids, copies[shards]), doc_ids, ngrams)
+        blocks = pa.concat_tables([answered, asked])
+        return blocks.append_column("answered", [np.arange(len(blocks)) < len(answered)])
+
+    def answer(blocks: pa.Table, shard: pa.Table) -> pa.Table:
+        doc_ids, ngrams = unpack(blocks.filter(pc.invert(blocks["answered"])), 2)
+        weights = _summed_weights(keys.suffixes(ngrams), *unpack(shard, 2))
+        found = subtotals(doc_ids, ngrams, weights)
+        passed_on = blocks.filter(blocks["answered"]).select(found.column_names)
+        return pa.concat_tables([found, passed_on.cast(found.schema)])
+
     def as_rows(*sums: np.ndarray) -> pa.Table:
         return pa.table(list(sums), ["doc_id", "weight", "n_tokens"])
 
     bounds = F.from_json(F.lit(str(first_copy.tolist())), "array<int>")
     own_copies = F.sequence(bounds[F.col("shard")], bounds[F.col("shard") + 1] - 1)
     shards = model.shards.select(F.explode(own_copies).alias("shard"), "block")
-    questions = map_chunks(texts.withColumn("text", spaced_tokens()), ask, BLOCK_SCHEMA)
+    spaced = texts.withColumn("text", spaced_tokens())
+    questions = map_chunks(spaced, ask, f"{BLOCK_SCHEMA}, answered boolean")
     joined = questions.groupBy("shard").cogroup(shards.groupBy("shard"))
     answers = joined.applyInArrow(answer, BLOCK_SCHEMA)
     totals = sum_per_shard(answers, 3, as_rows, "doc_id bigint, weight bigint, n_tokens bigint")

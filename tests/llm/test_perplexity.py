@@ -85,7 +85,8 @@ def test_perplexities_equal_the_textbook_model(spark, order):
     model = train_model(training, order=order, vocabulary_size=150, symbols_per_shard=3000)
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, "no id")])
     scores = by_id(score_documents(docs, model, waves=2, lookups_per_task=100))
-    assert model.keys.n_shards > 2 and scores[0].n_tokens == 2 * 41
+    assert model.keys.n_shards > 2 and 0 < len(model.shortlist) <= 3000
+    assert scores[0].n_tokens == 2 * 41
     assert [scores.pop(n).perplexity for n in range(len(texts))] == pytest.approx(
         list(map(textbook.perplexity, texts)), rel=1e-3
     )
