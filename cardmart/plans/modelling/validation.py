@@ -106,9 +106,11 @@ def load_and_reconcile(layers: Layers, raw: DataFrame) -> DataFrame:
     The ten largest individuals' figures are stored as a report, to be checked by eye.
     """
     loaded = layers.curated.save(LOADED_FACT, rename_columns(raw, {"total_tarjetas": "valor"}))
-    require_same_count(loaded, raw)
     numeric = convert_locale_numbers(loaded, "persona_natural", on_error="null")
-    fact = layers.curated.save(LOADED_FACT, numeric)
+    with layers.curated.change() as draft:
+        jobs = [lambda: require_same_count(loaded, raw), lambda: draft.save(LOADED_FACT, numeric)]
+        run_concurrently(draft.spark, jobs)
+    fact = draft.read(LOADED_FACT)
     layers.reports.save(LARGEST_FIGURES, top_stored_rows(fact, "persona_natural"))
 
     return _control_totals(fact, FACT_ORIGIN, "valor", total("persona_natural")).unionByName(

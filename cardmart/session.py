@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A build runs dozens of small jobs, whose generated code overflows the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Filings compress to some 15 bytes a row, so one megabyte is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A fact has a folder per cut-off, and some dozens are listed faster without starting a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
