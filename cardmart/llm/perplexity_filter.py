@@ -1,5 +1,7 @@
 """A quality classifier: perplexity under a model of trusted text, cut at quantiles per language."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from cardmart.sources.scratch import materialize
 # Quantiles are read off a histogram whose bins are a thousandth of a perplexity wide.
 _BINS_PER_NAT = 1000
 
-MIN_HELD_OUT = 50
+# Trusted texts may be mislabelled, so the worst tenth, up to this many, count only by their rank.
+_MAX_OUTLIERS = 10
 
 
 def classify_by_perplexity(
@@ -47,10 +50,9 @@ def apply_quantiles(scored: DataFrame, keep_quantile: float) -> DataFrame:
 
     ``bucket`` is ``head``, ``middle`` or ``tail``: the document's third of its language by
     perplexity. ``cutoff`` is the perplexity that a new trusted text stays within with probability
-    ``keep_quantile``, by its rank among the ``held_out`` ones. A language with too few of them
-    takes the highest held-out perplexity of any language. If it has none, or all together have
-    fewer than :data:`MIN_HELD_OUT`, the cutoff is that quantile of all its documents. Ties fall on
-    the better side.
+    ``keep_quantile``, estimated from the ``held_out`` texts of that language alone. That takes two
+    of them; a language with fewer gets that quantile of all its documents. Ties fall on the better
+    side.
     """
     if not 0 < keep_quantile <= 1:
         raise ValueError("the quantile lies in (0, 1]")
@@ -63,23 +65,19 @@ def apply_quantiles(scored: DataFrame, keep_quantile: float) -> DataFrame:
     shares = histogram.withColumns(
         {
             "share": F.sum("n").over(so_far) / F.sum("n").over(language),
-            "cover": F.sum("n_held_out").over(so_far) / (F.sum("n_held_out").over(language) + 1),
+            "rank": F.sum("n_held_out").over(so_far),
+            "sample_size": F.sum("n_held_out").over(language),
         }
     )
 
     def first_bin(name: str, least: float) -> Column:
         return F.min(F.when(F.col(name) >= least, F.col("bin")))
 
-    highest = F.when(F.count("*") >= MIN_HELD_OUT, F.max(own_bin))
-    (highest_held_out,) = scored.where("held_out").agg(highest).first()
-    last_kept = F.coalesce(
-        first_bin("cover", keep_quantile),
-        F.when(F.max("n_held_out") > 0, highest_held_out),
-        first_bin("share", keep_quantile),
-    )
-    limits = shares.groupBy("lang").agg(
+    last_kept = F.coalesce(_held_out_quantile(keep_quantile), first_bin("share", keep_quantile))
+    limits = shares.groupBy("lang", "sample_size").agg(
         F.array(first_bin("share", 1 / 3), first_bin("share", 2 / 3), last_kept).alias("cutoff")
     )
+    limits = limits.drop("sample_size")
     head, middle, cutoff = (F.col("cutoff")[place] for place in range(3))
     bucket = F.when(own_bin <= head, "head").when(own_bin <= middle, "middle").otherwise("tail")
     return lookup(scored.drop("cutoff"), limits, "lang", nulls_match=True).withColumns(
@@ -89,3 +87,26 @@ def apply_quantiles(scored: DataFrame, keep_quantile: float) -> DataFrame:
             "kept": (own_bin <= cutoff) & (F.col("n_tokens") > 1),
         }
     )
+
+
+def _held_out_quantile(quantile: float) -> Column:
+    """The bin of a quantile of one language's held-out scores, as an aggregate of its histogram.
+
+    A new text exceeds the k-th of n with probability 1 - k / (n + 1). The anchor is the rank
+    nearest to the quantile, outliers aside. An exponential tail of log perplexity, through the
+    median and the anchor, covers the rest of the way, which shrinks to nothing as n grows.
+    """
+    size = F.col("sample_size")
+    outliers = F.least(F.floor(size / 10), F.lit(_MAX_OUTLIERS))
+    anchor = F.least(F.ceil(F.round(quantile * (size + 1), 9)), size - outliers)
+    median = F.ceil(size / 2)
+
+    def bin_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("rank") >= rank, F.col("bin")))
+
+    def rarity(rank: Column) -> Column:
+        return -F.log1p(-rank / (size + 1))
+
+    rest = F.round(-math.log(max(1 - quantile, math.ulp(1))) - rarity(anchor), 9)
+    slope = F.try_divide(bin_at(anchor) - bin_at(median), rarity(anchor) - rarity(median))
+    return bin_at(anchor) + F.when(rest > 0, F.ceil(slope * rest)).otherwise(0)

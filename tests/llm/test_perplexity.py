@@ -102,12 +102,32 @@ def test_quantiles_are_taken_within_each_language(spark):
     assert Counter(row.bucket for row in judged) == {"head": 23, "middle": 20, "tail": 20}
 
 
-def test_a_language_with_few_held_out_texts_borrows_the_loosest_cutoff(spark):
-    rows = [("large", 100.0 + n, True) for n in range(99)]
-    rows += [("small", 90.0, True), ("small", 198.0, False), ("small", 199.0, False)]
+def cutoffs(spark, rows, quantile: float) -> dict:
     scored = table(spark, rows, "lang string, perplexity double, held_out boolean")
-    judged = apply_quantiles(scored.selectExpr("*", "9 AS n_tokens"), 0.9).collect()
-    assert Counter(row.lang for row in judged if row.kept) == {"large": 90, "small": 2}
+    judged = apply_quantiles(scored.selectExpr("*", "9 AS n_tokens"), quantile)
+    return dict(judged.select("lang", "cutoff").distinct().collect())
+
+
+def test_a_small_language_has_its_own_cutoff_whatever_the_others_score(spark):
+    small = [("small", 90.0 + n, True) for n in range(8)] + [("small", 198.0, False)]
+    large = [("large", 1000.0 + n, True) for n in range(99)]
+    alone, together = cutoffs(spark, small, 0.999), cutoffs(spark, small + large, 0.999)
+    assert 97 < alone["small"] == together["small"] < 198
+    assert together["large"] > 1098
+
+
+def test_one_mislabelled_text_does_not_set_the_cutoff(spark):
+    rows = [(lang, 100.0 + n, True) for lang in ("clean", "noisy") for n in range(60)]
+    found = cutoffs(spark, [*rows, ("clean", 160.0, True), ("noisy", 1e6, True)], 0.999)
+    assert found["clean"] == found["noisy"] < 1000
+
+
+def test_cutoffs_approach_the_quantile_at_every_size(spark):
+    sizes = (2, 20, 998, 999, 12_000)
+    rows = [(str(n), (1 - k / (n + 1)) ** -0.5, True) for n in sizes for k in range(1, n + 1)]
+    found = cutoffs(spark, [*rows, ("lone", 5.0, True), ("lone", 7.0, False)], 0.999)
+    assert found.pop("lone") == pytest.approx(7, rel=1e-3)
+    assert found == pytest.approx({str(n): 0.001**-0.5 for n in sizes}, rel=0.01)
 
 
 def test_unseen_good_text_stays_and_junk_goes(spark):
