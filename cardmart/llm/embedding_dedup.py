@@ -4,6 +4,10 @@ Each pass gives every vector the signs of 63 random projections and sorts the ve
 string, so that close ones tend to be neighbours. Each vector is compared with a bounded window of
 those that follow it, and the verified pairs of all passes are united into components.
 
+Where vectors lie densely, strangers fill the windows. So every pass also measures each vector's
+chance of meeting a partner at the threshold. Vectors that fall short of the recall get further
+passes among themselves, until they reach it or it is cheaper to compare them exhaustively.
+
 A window cannot hold all partners of a vector in a crowd of near copies, though it does connect
 them. So the links inside each component are then counted exactly, in tiles of bounded size that
 give counts and not pairs. Identical vectors take part once, with their number of copies, and
@@ -11,6 +15,7 @@ those within half the threshold's angle of one vector are known to link without
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,7 +27,7 @@ from pyspark.sql import functions as F
 from cardmart.llm.arrays import column, groups, map_chunks
 from cardmart.llm.tables import end_phase
 from cardmart.operators.components import connected_components
-from cardmart.operators.joins import lookup
+from cardmart.operators.joins import join_in_blocks, lookup
 from cardmart.operators.ranking import with_positions
 from cardmart.sources.scratch import materialize
 
@@ -30,6 +35,11 @@ _SIGNATURE_BITS = 63
 _ROUNDING_MARGIN = 1e-9
 # Each pass shuffles the vectors once; this many run at a time.
 _PASSES_AT_ONCE = 3
+# Exhaustive comparison shuffles a vector once per tile that it meets, so its tiles are larger.
+_BLOCKS_PER_TILE = 4
+_PAIRS = "left bigint, right bigint, cosine double"
+_DEVIATIONS = np.linspace(0, 6, 121)
+_NORMAL_CDF = np.array([(1 + math.erf(z / math.sqrt(2))) / 2 for z in _DEVIATIONS])
 
 
 @dataclass(frozen=True)
@@ -38,7 +48,7 @@ class NearDuplicates:
 
     ``members`` maps each ``vec_id`` to its ``node``, the smallest id with the same vector and
     label. ``pairs`` holds verified pairs of nodes: ``left`` < ``right``, and their ``cosine``. A
-    pair is left out where two closer neighbours in the same pass already connect it.
+    pair may be left out where other pairs already connect it.
     """
 
     members: DataFrame
@@ -126,8 +136,8 @@ def find_near_duplicates(
 ) -> NearDuplicates:
     """Link rows of ``vec_id``, ``embedding`` and ``label`` whose cosine reaches ``threshold``.
 
-    Only vectors of equal label and length are compared, in double precision. There are as many
-    passes as it takes to find a pair at the threshold with probability ``recall``.
+    Only vectors of equal label and length are compared, in double precision. The search goes on
+    until a pair at the threshold is found with probability ``recall``, however dense its region.
 
     Vectors that are null, empty or zero, hold a null or non-finite value or have no label link
     with nothing. Rows that share a ``vec_id`` are one vector, the greatest of their valid ones, and
@@ -136,21 +146,38 @@ def find_near_duplicates(
     if not (0 < threshold <= 1 and 0 < recall < 1 and 0 < window <= block_size):
         raise ValueError("threshold and recall lie between 0 and 1, and a window within a block")
     members, nodes = _collapse_copies(embeddings)
-    (largest,) = nodes.groupBy("cohort").count().agg(F.zeroifnull(F.max("count"))).first()
-    passes = range(passes_needed(largest, threshold, window, recall))
-    found = [
-        _run_passes(nodes, passes[first:][:_PASSES_AT_ONCE], threshold, window, block_size, seed)
-        for first in passes[::_PASSES_AT_ONCE]
-    ]
+    sizes = nodes.groupBy("cohort").count()
+    largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.sum("count")).first()
+    run = partial(_run_passes, threshold=threshold, window=window, block_size=block_size, seed=seed)
+    done = passes_needed(largest, threshold, window, recall)
+    batches = [range(done)[first:][:_PASSES_AT_ONCE] for first in range(0, done, _PASSES_AT_ONCE)]
+    outcome = reduce(DataFrame.union, [run(nodes, batch) for batch in batches])
+    found = [_pairs(outcome)]
+
+    crowded = _short_of_recall(nodes.withColumn("miss", F.lit(1.0)), outcome, recall)
+    if not crowded.isEmpty():
+        rooted = crowded.join(connected_components(found[0], "left", "right"), "node", "left")
+        crowded = end_phase(rooted.withColumn("root", F.coalesce("root", "node")))
+    while remaining := crowded.count():
+        visits, cost = _plan_visits(crowded, threshold, window, _BLOCKS_PER_TILE * block_size)
+        # Finish exhaustively once that shuffles these vectors no more often than the passes have.
+        if cost <= done * remaining:
+            waves = math.ceil(cost / (_PASSES_AT_ONCE * total))
+            found += [_run_visits(visits(wave, waves), threshold, window) for wave in range(waves)]
+            break
+        outcome = run(crowded, range(done, done + _PASSES_AT_ONCE))
+        found.append(_pairs(outcome))
+        crowded, done = _short_of_recall(crowded, outcome, recall), done + _PASSES_AT_ONCE
+
     pairs = reduce(DataFrame.union, found).dropDuplicates(["left", "right"])
     return NearDuplicates(members, nodes, pairs, threshold, block_size)
 
 
 def passes_needed(n_vectors: int, threshold: float, window: int, recall: float) -> int:
-    """How many passes bring a pair at the threshold within a window, with probability ``recall``.
+    """How many passes all vectors get: enough for ``recall`` where they are spread out.
 
-    It must agree on enough leading bits to shut out all but a window of the vectors. Bits of real
-    embeddings are correlated, so each is trusted with only two thirds of a bit of information.
+    A pair must agree on enough leading bits to shut out all but a window of the vectors. Bits of
+    real embeddings are correlated, so each is trusted with only two thirds of a bit of information.
     """
     bits = min(1.5 * math.log2(max(n_vectors / window, 1)), _SIGNATURE_BITS)
     hit = (1 - math.acos(threshold) / math.pi) ** bits
@@ -185,6 +212,11 @@ def _dot(one: str, other: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def _angle(one: str, other: str) -> Column:
+    cosine = _dot(one, other) / (F.sqrt(_dot(one, one)) * F.sqrt(_dot(other, other)))
+    return F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0)))
+
+
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     values /= np.abs(values).max(axis=1, keepdims=True)
@@ -194,7 +226,10 @@ def _unit_vectors(vectors: pa.Array) -> np.ndarray:
 def _run_passes(
     nodes: DataFrame, passes: range, threshold: float, window: int, block_size: int, seed: int
 ) -> DataFrame:
-    """The verified pairs of some passes. Only signatures are sorted; vectors follow by id."""
+    """The verified pairs of some passes, and rows with each ``node``'s ``miss`` in a ``pass``.
+
+    Only signatures are sorted; vectors follow by id.
+    """
     signatures = map_chunks(
         nodes.select("node", "cohort", "vector"),
         partial(_sign, passes=passes, seed=seed),
@@ -209,34 +244,139 @@ def _run_passes(
     is_lent = (place % block_size < window) & (own > 0)
     blocks = F.explode(F.when(is_lent, F.array(own - 1, own)).otherwise(F.array(own)))
     placed = ranked.join(nodes.select("node", "vector"), "node").select(
-        "pass", blocks.alias("block"), place.alias("place"), "node", "cohort", "vector"
+        "pass", blocks.alias("block"), place.alias("place"), "node", "cohort", "signature", "vector"
     )
 
     def compare(block: pa.Table) -> pa.Table:
-        return _compare_windows(block, threshold, window, block_size)
+        block = block.sort_by("place")
+        pairs = _compare_windows(block, threshold, window, block_size)
+        misses = _miss_chances(block, threshold, window, seed)
+        return pa.concat_tables([pairs, misses], promote_options="default")
 
-    pairs = placed.groupBy("pass", "block").applyInArrow(
-        compare, "left bigint, right bigint, cosine double"
+    outcome = placed.groupBy("pass", "block").applyInArrow(
+        compare, f"{_PAIRS}, node bigint, pass bigint, miss float"
     )
-    return end_phase(pairs)
+    return end_phase(outcome)
+
+
+def _pairs(outcome: DataFrame) -> DataFrame:
+    return outcome.where(F.isnotnull("left")).select("left", "right", "cosine")
+
+
+def _short_of_recall(nodes: DataFrame, outcome: DataFrame, recall: float) -> DataFrame:
+    """The nodes whose ``miss``, the chance that a partner has eluded them, is still too high.
+
+    Only these are compared further. Either end of a pair can thus end the search for it, so each
+    is allowed half of the chance that ``recall`` leaves.
+    """
+    # A vector that two blocks share has one side of its window in each.
+    by_pass = outcome.dropna(subset="node").groupBy("node", "pass").agg(F.max("miss").alias("miss"))
+    again = by_pass.groupBy("node").agg(F.product("miss").alias("again"))
+    updated = nodes.join(again, "node").withColumn("miss", F.col("miss") * F.col("again"))
+    return end_phase(updated.where(F.col("miss") > (1 - recall) / 2).drop("again"))
+
+
+def _plan_visits(
+    crowded: DataFrame, threshold: float, window: int, tile_size: int
+) -> tuple[Callable[[int, int], DataFrame], int]:
+    """How to bring together all nodes that could link: the rows of a wave, and those of all waves.
+
+    A component that fills a window is a party of its own. It need not meet itself, nor a party
+    that lies out of its reach. The other nodes of a cohort are one loose party.
+    """
+    large = crowded.groupBy("root").count().where(F.col("count") > window)
+    party = F.struct("cohort", F.when(F.isnotnull("count"), F.col("root")).alias("component"))
+    placed = lookup(crowded, large, "root").select(party.alias("party"), "node", "root", "vector")
+    centres = placed.groupBy("party").agg(F.min_by("vector", "node").alias("centre"))
+    parties = materialize(
+        lookup(placed, centres, "party")
+        .groupBy("party")
+        .agg(
+            F.first("centre").alias("centre"),
+            F.max(_angle("vector", "centre")).alias("radius"),
+            F.count("*").alias("size"),
+            F.ceil(F.count("*") / tile_size).alias("tiles"),
+        )
+    )
+
+    def side(name: str) -> DataFrame:
+        return parties.select("party.cohort", F.struct(*parties.columns).alias(name))
+
+    # Near zero, an error in a cosine shows in the angle as its square root.
+    margin = math.acos(threshold) + math.sqrt(_ROUNDING_MARGIN)
+    reach = F.col("own.radius") + F.col("host.radius") + margin
+    routes = materialize(
+        join_in_blocks(side("own"), side("host"), "cohort")
+        .where(F.isnull("own.party.component") | (F.col("own.party") != F.col("host.party")))
+        .where(_angle("own.centre", "host.centre") <= reach)
+        .withColumn("to", F.col("host").dropFields("centre"))
+        .select("own.party", "own.size", "own.tiles", "to")
+    )
+    (cost,) = routes.agg(F.zeroifnull(F.sum(F.col("size") * F.col("to.tiles")))).first()
+
+    def visits(wave: int, waves: int) -> DataFrame:
+        own = F.struct("party", F.pmod(F.xxhash64("node"), "tiles").alias("tile"))
+        other = F.struct(F.col("to.party").alias("party"), "tile")
+        meeting = F.array(F.least(own, other), F.greatest(own, other))
+        sides = (own <= other).alias("is_low"), (own >= other).alias("is_high")
+        return (
+            lookup(placed, routes, "party", "inner")
+            .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("to.tiles") - 1)))
+            .select(meeting.alias("meeting"), *sides, "node", "root", "vector")
+            .where(F.pmod(F.xxhash64("meeting"), F.lit(waves)) == wave)
+        )
+
+    return visits, cost
+
+
+def _run_visits(visits: DataFrame, threshold: float, step: int) -> DataFrame:
+    """Compare two tiles in full at each meeting, and keep one pair per merger of components."""
+
+    def connect(meeting: pa.Table) -> pa.Table:
+        meeting = meeting.sort_by("node")
+        nodes, roots = meeting["node"].to_numpy(), meeting["root"].to_numpy().copy()
+        low, high = (np.flatnonzero(meeting[name].to_numpy()) for name in ("is_low", "is_high"))
+        units = _unit_vectors(column(meeting, "vector"))
+        hosts, found = units[high].T, [_pair_table(nodes[:0], nodes[:0], np.zeros(0))]
+        for rows in np.split(low, range(step, len(low), step)):
+            cosines = units[rows] @ hosts
+            for place in np.flatnonzero((cosines >= threshold).any(axis=1)):
+                row = rows[place]
+                new = np.flatnonzero((cosines[place] >= threshold) & (roots[high] != roots[row]))
+                if len(new):
+                    merged, firsts = np.unique(roots[high[new]], return_index=True)
+                    roots[np.isin(roots, merged)] = roots[row]
+                    ends = new[firsts]
+                    found.append(_pair_table(nodes[row], nodes[high[ends]], cosines[place, ends]))
+        return pa.concat_tables(found).combine_chunks()
+
+    return end_phase(visits.groupBy("meeting").applyInArrow(connect, _PAIRS))
+
+
+def _pair_table(one: np.ndarray, other: np.ndarray, cosines: np.ndarray) -> pa.Table:
+    ends = np.minimum(one, other), np.maximum(one, other)
+    return pa.table([*ends, cosines], ["left", "right", "cosine"])
+
+
+def _project(units: np.ndarray, number: int, seed: int) -> np.ndarray:
+    random = np.random.default_rng([seed, number])
+    return units @ random.standard_normal((units.shape[1], _SIGNATURE_BITS))
 
 
 def _sign(chunk: pa.Table, passes: range, seed: int) -> pa.Table:
     """Each vector's signature in each pass: its projections' signs, first bit foremost."""
     vectors, signed = column(chunk, "vector"), []
     bit_values = 1 << np.arange(_SIGNATURE_BITS)[::-1]
-    for length, rows in groups(vectors.value_lengths().to_numpy()):
+    for _, rows in groups(vectors.value_lengths().to_numpy()):
         units, named = _unit_vectors(vectors.take(rows)), chunk.drop_columns("vector").take(rows)
         for number in passes:
-            random = np.random.default_rng([seed, number])
-            signs = units @ random.standard_normal((length, _SIGNATURE_BITS)) > 0
+            signs = _project(units, number, seed) > 0
             numbered = named.append_column("pass", [np.full(len(rows), number)])
             signed.append(numbered.append_column("signature", [signs @ bit_values]))
     return pa.concat_tables(signed)
 
 
 def _compare_windows(block: pa.Table, threshold: float, window: int, block_size: int) -> pa.Table:
-    block = block.sort_by("place")
     nodes, vectors, found = block["node"].to_numpy(), column(block, "vector"), []
     for _, rows in groups(column(block, "cohort").dictionary_encode().indices.to_numpy()):
         units, cosines = _unit_vectors(vectors.take(rows)), np.zeros((len(rows), len(rows)))
@@ -246,6 +386,27 @@ def _compare_windows(block: pa.Table, threshold: float, window: int, block_size:
         linked = np.tril(np.triu(cosines >= threshold, 1), window)
         closest_before = len(rows) - 1 - linked[::-1].argmax(axis=0)
         one, other = np.nonzero(linked & ~linked[:, closest_before] & (rows < block_size)[:, None])
-        ends = np.sort([nodes[rows[one]], nodes[rows[other]]], axis=0)
-        found.append(pa.table([*ends, cosines[one, other]], ["left", "right", "cosine"]))
+        found.append(_pair_table(nodes[rows[one]], nodes[rows[other]], cosines[one, other]))
     return pa.concat_tables(found)
+
+
+def _miss_chances(block: pa.Table, threshold: float, window: int, seed: int) -> pa.Table:
+    """For each vector, how likely a partner at the threshold is to lie outside its window.
+
+    The partner is inside if it shares more leading bits than the vectors one window away do. It
+    shares a bit the more surely, the further the vector lies from that bit's hyperplane.
+    """
+    signatures, vectors = block["signature"].to_numpy(), column(block, "vector")
+    spread = max(math.tan(math.acos(threshold)), _ROUNDING_MARGIN)
+    bits, misses = np.arange(_SIGNATURE_BITS), np.ones(len(block), np.float32)
+    for _, rows in groups(column(block, "cohort").dictionary_encode().indices.to_numpy()):
+        differences = signatures[rows[window:]] ^ signatures[rows[:-window]]
+        common = _SIGNATURE_BITS - np.searchsorted(1 << bits, differences, side="right")
+        needed = np.zeros(len(rows), np.int64)
+        needed[window:] = common + 1
+        needed[:-window] = np.maximum(needed[:-window], common + 1)
+        margins = _project(_unit_vectors(vectors.take(rows)), block["pass"][0].as_py(), seed)
+        agrees = np.interp(np.abs(margins) / spread, _DEVIATIONS, _NORMAL_CDF)
+        meets = agrees.prod(axis=1, where=bits < needed[:, None])
+        misses[rows] = np.where(needed > _SIGNATURE_BITS, 1, 1 - meets)
+    return block.select(["node", "pass"]).append_column("miss", [misses])

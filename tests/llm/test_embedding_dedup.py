@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from cardmart.llm.embedding_dedup import find_near_duplicates, passes_needed
 from cardmart.llm.tables import SCHEMAS
@@ -39,6 +40,32 @@ def test_recall_is_high_and_no_link_is_false(spark):
     assert components == smallest_reachable(groups, pairs + copies)
 
 
+@pytest.mark.parametrize(("mutual_cosine", "block_size"), [(0.9, 20), (0.965, 200)])
+def test_pairs_are_found_in_a_dense_cluster_below_the_threshold(spark, mutual_cosine, block_size):
+    rng = np.random.default_rng(18)
+
+    def turned(units: np.ndarray, cosine: float) -> np.ndarray:
+        away = rng.standard_normal(units.shape)
+        away -= (away * units).sum(axis=1, keepdims=True) * units
+        away /= np.linalg.norm(away, axis=1, keepdims=True)
+        return cosine * units + math.sqrt(1 - cosine**2) * away
+
+    cluster = turned(np.full((2000, 64), 1 / 8), math.sqrt(mutual_cosine))
+    twins = turned(cluster[:300], 0.981)
+    near_copies = turned(np.repeat([cluster[0], twins[0], cluster[1]], 20, axis=0), 0.99999)
+    vectors = np.concatenate([cluster, twins, near_copies]).astype(np.float32)
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.98).sum(axis=1) - 1
+
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    found = find_near_duplicates(embeddings(spark, rows), window=4, block_size=block_size)
+    groups = by_id(found.groups())
+    n_links = np.array([groups[n].n_links for n in range(len(vectors))])
+    assert (n_links <= expected).all()
+    assert (n_links == expected)[:300].mean() >= 0.99
+    assert (n_links == expected)[-60:].all()
+
+
 def test_one_pass_chains_a_crowd_across_blocks(spark):
     rows = [(n, [1.0, n * 1e-4], 0) for n in range(40)]
     found = find_near_duplicates(embeddings(spark, rows), window=3, block_size=5, recall=0.01)
