@@ -112,7 +112,11 @@ def with_licenses(
     by name), the calibrated ``probability`` that it is a known notice, its ``similarity`` to the
     closest template and whether that ``confirmed`` it. Paragraphs below ``min_probability`` are
     unknown and not listed. Null and empty texts have no findings. ``separator`` is the pattern
-    between paragraphs; use :data:`BLANK_LINE` for hard-wrapped text.
+    between paragraphs.
+
+    By default every line is a paragraph, and so is every block of lines, since notices are often
+    hard-wrapped. Lines without a word, such as a bare comment mark, separate the blocks. A block
+    has the number of its first line, and is listed unless one of its lines already says as much.
     """
     telling_words = [gram for gram in model.weights if " " not in gram]
     templates = _constant(_template_ngrams(), "map<string, array<array<string>>>")
@@ -149,15 +153,54 @@ def with_licenses(
         families = F.sort_array(F.array_distinct(confirmed["family"]))
         return F.struct(families.alias("licenses"), findings.alias("findings"))
 
-    examined = F.transform(F.split(F.lower(text_or_empty()), separator), examine)
-    findings = F.transform(
-        F.array_compact(examined),
-        lambda finding: finding.withField("confirmed", finding["similarity"] >= min_similarity),
-    )
+    def confirm(examined: Column) -> Column:
+        return F.transform(
+            F.array_compact(examined),
+            lambda finding: finding.withField("confirmed", finding["similarity"] >= min_similarity),
+        )
+
+    def add_blocks(lines: Column, of_lines: Column) -> Column:
+        def examine_block(block: Column) -> Column:
+            def is_new(finding: Column) -> Column:
+                return ~F.exists(
+                    of_lines,
+                    lambda known: known["paragraph"].between(block["first"], block["last"])
+                    & (known["family"] == finding["family"])
+                    & (known["confirmed"] | (finding["similarity"] < min_similarity)),
+                )
+
+            own = F.slice(lines, block["first"] + 1, block["last"] - block["first"] + 1)
+            examined = examine(F.array_join(own, " "), block["first"])
+            return let(examined, lambda finding: F.when(is_new(finding), finding))
+
+        of_blocks = confirm(F.transform(_blocks(lines), examine_block))
+        return F.sort_array(F.concat(of_lines, of_blocks))
+
+    def read(paragraphs: Column) -> Column:
+        found = confirm(F.transform(paragraphs, examine))
+        if separator != LINE_BREAK:
+            return found
+        return let(found, lambda of_lines: add_blocks(paragraphs, of_lines))
+
+    findings = let(F.split(F.lower(text_or_empty()), separator), read)
     scanned = F.inline(F.transform(F.array(findings), summarise))
     return docs.drop("licenses", "findings").select("*", scanned)
 
 
+def _blocks(lines: Column) -> Column:
+    """The numbers of the ``first`` and ``last`` line of each run of several lines with words."""
+    gaps = F.array_compact(F.transform(lines, lambda line, n: F.when(~line.rlike(_WORD), n)))
+
+    def between(gaps: Column) -> Column:
+        return F.zip_with(
+            F.concat(F.array(F.lit(-1)), gaps),
+            F.concat(gaps, F.array(F.size(lines))),
+            lambda before, after: F.struct((before + 1).alias("first"), (after - 1).alias("last")),
+        )
+
+    return F.filter(let(gaps, between), lambda block: block["last"] > block["first"])
+
+
 def _notices() -> Iterator[tuple[str, str]]:
     """The labelled texts: every name in every citation, and the fixed sentences."""
     for family, names in (license_texts.NAMES | {UNKNOWN: license_texts.OTHER_NAMES}).items():

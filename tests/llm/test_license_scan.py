@@ -73,6 +73,23 @@ def test_hard_wrapped_paragraphs_are_read_whole(spark, model):
     assert row.licenses == ["LGPL"]
 
 
+def test_lines_and_wrapped_blocks_are_both_read_by_default(spark, model):
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        'of this software and associated documentation files (the "Software"), to deal\n'
+        "in the Software without restriction."
+    )
+    bsd = (
+        "# Redistribution and use in source and binary forms, with or without\r\n"
+        "# modification, are permitted provided that the following conditions are met:"
+    )
+    texts = [mit, bsd, f"Intro\n\n{mit}\n#\n{bsd}\n \n\nThe logo:\nLicensed under CC BY 4.0."]
+    rows = scan(spark, model, texts)
+    assert [row.licenses for row in rows] == [["MIT"], ["BSD"], ["BSD", "CC-BY", "MIT"]]
+    confirmed = [(found.paragraph, found.family) for found in rows[2].findings if found.confirmed]
+    assert confirmed == [(2, "MIT"), (6, "BSD"), (11, "CC-BY")]
+
+
 def test_scanning_needs_neither_python_nor_a_shuffle(spark, model):
     scanned = with_licenses(spark.range(1).selectExpr("string(id) AS text"), model)
     assert not runs_python(scanned) and "Exchange" not in physical_plan(scanned)
