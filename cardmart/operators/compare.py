@@ -1,11 +1,21 @@
 """Comparing two versions of a table. Nulls are equal, and repeated rows count."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmart.operators.joins import fits_broadcast
 from cardmart.operators.selection import union_labelled
+from cardmart.session import shuffle_partitions
+
+_HASH_BUCKETS = 4096
+_ROWS_PER_TASK = 250_000
+_MAX_ROWS_PER_TASK = 2_000_000
+
+# By default Spark streams rows into this many partitions; for more, it buffers and sorts a split.
+_STREAMED_PARTITIONS = 200
 
 
 def multiset_difference(
@@ -13,9 +23,12 @@ def multiset_difference(
 ) -> DataFrame:
     """The rows that one table has more often: which ``side`` does, and its ``surplus`` of copies.
 
-    One aggregation finds both directions, and copies cancel before they are shuffled.
+    One aggregation finds both directions. Tables over the broadcast limit are first read once, at
+    the call, to size its tasks.
     """
     signed = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))
+    if not (fits_broadcast(left) and fits_broadcast(right)):
+        signed = _deal_evenly(signed, left.columns)
     balance = F.col("_balance")
     return (
         signed.groupBy(*left.columns)
@@ -29,6 +42,30 @@ def multiset_difference(
     )
 
 
+def _deal_evenly(signed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring equal rows together in partitions of bounded size, keeping the sum of their signs.
+
+    Grouping before the shuffle would hold every distinct row of an input split in memory, at many
+    times its size on disk. So that is done only for the few hash buckets with a partition's worth
+    of extra rows, which is where much repeated rows fall.
+    """
+    bucket = F.pmod(F.xxhash64(*columns), F.lit(_HASH_BUCKETS))
+    sizes = dict(signed.groupBy(bucket).count().collect())
+    row_count = sum(sizes.values())
+    partitions = _partition_count(row_count, shuffle_partitions(signed.sparkSession))
+    overfull = row_count / _HASH_BUCKETS + row_count / partitions
+    if crowded := [number for number, size in sizes.items() if size > overfull]:
+        is_crowded = bucket.isin(crowded)
+        combined = signed.where(is_crowded).groupBy(*columns).agg(F.sum("_sign").alias("_sign"))
+        signed = signed.where(~is_crowded).unionByName(combined)
+    return signed.repartition(partitions, *columns)
+
+
+def _partition_count(row_count: int, configured: int) -> int:
+    wanted = max(configured, math.ceil(row_count / _ROWS_PER_TASK))
+    return max(min(wanted, _STREAMED_PARTITIONS), math.ceil(row_count / _MAX_ROWS_PER_TASK))
+
+
 def changes_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pair the rows of two tables that each have one row per key; null is a key like any other.
 

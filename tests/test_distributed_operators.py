@@ -8,13 +8,22 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cardmart.operators import compare
 from cardmart.operators.compare import changes_by_key, group_fingerprints, multiset_difference
 from cardmart.operators.components import connected_components
 from cardmart.operators.joins import first_matches, hot_keys, join_in_blocks, lookup, resolve_key
 from cardmart.operators.ranking import number_distinct, with_positions
 from cardmart.operators.sampling import number_copies, stratified_sample
 from cardmart.operators.similarity import similar_pairs
-from tests.support import AS_IF_LARGE, edit_distance, frame, multiset, settings, tuples
+from tests.support import (
+    AS_IF_LARGE,
+    edit_distance,
+    frame,
+    multiset,
+    physical_plan,
+    settings,
+    tuples,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -204,6 +213,40 @@ def test_difference_counts_copies_in_both_directions(spark):
     assert set(tuples(difference)) == {("left", 2, 1, None), ("right", 1, None, 1)}
 
 
+def test_no_task_of_a_difference_holds_a_whole_split(spark):
+    left = spark.range(600_000, numPartitions=2)
+    right = spark.range(600_000, 900_000, numPartitions=2)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        difference = multiset_difference(left, right)
+        before_shuffle = physical_plan(difference).partition("Exchange ")[2]
+        assert "Range" in before_shuffle and "Aggregate" not in before_shuffle
+        assert largest_partition(difference) < 250_000
+        assert difference.count() == 900_000
+
+
+def test_copies_of_one_row_do_not_meet_in_one_task_of_a_difference(skewed):
+    dealt = compare._deal_evenly(skewed.withColumn("_sign", F.lit(1)), skewed.columns)
+    assert largest_partition(dealt) < 500
+
+
+def test_difference_of_much_repeated_rows_equals_counting_them(skewed):
+    other = skewed.withColumn("key", F.when(F.col("key") != 7, F.col("key") * 2))
+    left, right = multiset(skewed), multiset(other)
+    expected = Counter(
+        (side, surplus, *row)
+        for side, rows in (("left", left - right), ("right", right - left))
+        for row, surplus in rows.items()
+    )
+    assert multiset(multiset_difference(skewed, other)) == expected
+    assert multiset_difference(skewed, skewed).isEmpty()
+    assert multiset_difference(skewed.limit(0), other.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("row_count", [0, 10**6, 10**8, 10**10, 10**12])
+def test_rows_per_task_of_a_difference_are_bounded_at_any_size(row_count):
+    assert row_count / compare._partition_count(row_count, configured=8) <= 2_000_000
+
+
 def test_changes_treat_null_as_a_key_and_as_a_value(spark):
     old = frame(spark, [(None, None), (1, None), (2, 2)], COLUMNS)
     new = frame(spark, [(None, None), (1, 0), (3, None)], COLUMNS)
